@@ -54,6 +54,8 @@ class PolicyTable:
 
     def start_from(self, policies: DataFrame) -> None:
         """Store the cleaned policies that the changes apply to."""
+        if self._rows.last_number() > 0:
+            raise ValueError("The policy table has already taken in changes.")
         untouched = {"changed_at": F.lit(None), "record_id": F.lit(None), "cancelled": F.lit(False)}
         self._rows.upsert(0, policies.withColumns(untouched))
 

@@ -50,19 +50,19 @@ def publish_marts(warehouse: Warehouse, cells: DataFrame, baseline: int) -> dict
     return {name: store_mart(warehouse, name, rows) for name, rows in all_marts(cells).items()}
 
 
-def publish_monitored(warehouse: Warehouse, book: Book) -> None:
+def publish_monitored(warehouse: Warehouse, book: Book, baseline: int | None = None) -> None:
     """Publish the marts against a baseline that follows the book from run to run.
 
-    The baseline is the policy count of the last published run, so that a partial delivery cannot
-    lower the bar for the next one. Until a run has been published it is that of the last run, and
-    for the very first run the number of ids in the raw table. Every run is recorded.
+    Unless given, the baseline is the policy count of the last published run, so that a partial
+    delivery cannot lower the bar for the next one. Until a run has been published it is that of
+    the last run, and for the very first the number of ids in the raw table. Every run is recorded.
     """
     history = warehouse.read_or_empty(RUN_COUNTS, RUN_COUNTS_SCHEMA)
-    last_run, baseline = history.agg(
+    last_run, last_count = history.agg(
         or_zero(F.max("run_no")), F.max_by("row_count", F.struct("published", "run_no"))
     ).first()
     if baseline is None:
-        baseline = book.count_policy_ids()
+        baseline = book.count_policy_ids() if last_count is None else last_count
     cells = book.compute_cells()
 
     def record(published: bool) -> None:

@@ -57,6 +57,13 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("line_count"))
 
 
+def table_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned claims as a stored table that was written twice, which doubles nothing."""
+    warehouse, claims = Warehouse.scratch(spark, "tables"), Book.open(spark, folder).claims()
+    warehouse.replace("stage_claims", claims)
+    return warehouse.replace("stage_claims", claims)
+
+
 def full_build(spark: SparkSession, folder: str) -> DataFrame:
     """The exported marts of a whole build from the delivered files; none if the gate blocks it."""
     landing = _land_files(spark, folder, *_ARCHIVES)
@@ -78,6 +85,13 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return stack_marts(_exported(spark, folder))
 
 
+def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and accident years of each mart: what its export should be found to hold."""
+    marts = all_marts(Book.open(spark, folder).compute_cells())
+    counts = row_counts(marts, F.count_distinct("accident_year").alias("years"))
+    return sort_report(counts, "table_name")
+
+
 def export_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Export the three marts as CSV files, and report what each file holds."""
     return row_counts(

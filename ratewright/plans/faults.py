@@ -15,8 +15,8 @@ def _stored_copy(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return store_faulty_copy(Warehouse.scratch(spark, "faults"), table, source)
 
 
-def _by_id(spark: SparkSession, folder: str, table: str) -> KeyOrder:
-    return KeyOrder(read_table(spark, folder, table), "idpol")
+def _policies_by_id(spark: SparkSession, folder: str) -> KeyOrder:
+    return KeyOrder(read_table(spark, folder, "raw_policies"), "idpol")
 
 
 def inject_policy_faults(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,16 +40,21 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def inject_value_faults(spark: SparkSession, folder: str) -> DataFrame:
     """The policy table with the misspellings and impossible values, but no added rows."""
-    return faults.apply_faults(_by_id(spark, folder, "raw_policies"), faults.POLICY_FAULTS)
+    return faults.apply_faults(_policies_by_id(spark, folder), faults.POLICY_FAULTS)
+
+
+def inject_null_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The claim table with the first policies' claims unvalued, without storing anything."""
+    return faults.faulty_claims(read_table(spark, folder, "raw_claims"))
 
 
 def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The policy table with a run of rows loaded twice, but no changed values."""
-    ordered = _by_id(spark, folder, "raw_policies")
+    ordered = _policies_by_id(spark, folder)
     return ordered.rows.unionByName(faults.duplicates(ordered))
 
 
 def ordered_slice(spark: SparkSession, folder: str, count: int = 50) -> DataFrame:
     """A page from the middle of the policy table in id order, with each row's position."""
-    ordered = _by_id(spark, folder, "raw_policies")
+    ordered = _policies_by_id(spark, folder)
     return ordered.slice(ordered.size // 2, count)

@@ -81,9 +81,9 @@ def balance_check(
     )
     # |rows - mean| / mean, with both parts times the number of years to stay in whole numbers.
     gap = F.abs(F.col("rows") * F.col("years") - F.col("all_rows"))
-    worst_pct, all_rows = F.max(gap) * 100, F.sum("rows")
+    worst_pct, all_rows = F.max(gap) * 100, or_zero(F.sum("rows"))
     return counts.agg(
-        F.coalesce(worst_pct <= all_rows * exact_literal(limit_pct), F.lit(False)).alias("passed"),
+        ((all_rows > 0) & (worst_pct <= all_rows * exact_literal(limit_pct))).alias("passed"),
         *(sum_in_year(year, "rows").alias(f"rows_{year}") for year in expected),
         rounded_ratio(all_rows, F.count("*"), 1).alias("mean_rows"),
         F.min_by("accident_year", F.struct(-gap, "accident_year")).alias("worst_year"),

@@ -21,6 +21,7 @@ MAX_BROADCAST_HEADERS = 200_000
 # How the deliveries spell a missing value and a number.
 _NULL_SPELLINGS = ("", "NA")
 _NUMBER = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})? *$"
+_PLAIN_NUMBER = "0.0" + "#" * 17
 _QUOTING = {"quote": '"', "escape": '"'}
 
 
@@ -122,8 +123,11 @@ def export_csv(report: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     spark = report.sparkSession
     files = Files(spark)
     options = {**_QUOTING, "header": "true"}
+    # Spark would write large and small doubles with an exponent, which spreadsheets may misread.
+    doubles = (name for name, kind in report.dtypes if kind == "double")
+    plain = {name: F.call_function("format_number", name, F.lit(_PLAIN_NUMBER)) for name in doubles}
     with files.staging_folder(path.rpartition("/")[0] or ".") as staging:
-        writer = sort_report(report, *order).write.options(**options)
+        writer = sort_report(report, *order).withColumns(plain).write.options(**options)
         writer.csv(f"{staging}/csv", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         [part] = [name for name in files.names(f"{staging}/csv") if name.startswith("part-")]
         files.publish(f"{staging}/csv/{part}", path)

@@ -73,14 +73,14 @@ def _bin_width(value: Column) -> Column:
 
 def _bin_top(value: Column) -> Column:
     """The value rounded up to two significant digits: under 1,500 bins for any 32-bit factor."""
-    return F.ceil(value / _bin_width(value)) * _bin_width(value)
+    return F.least(F.ceil(value / _bin_width(value)) * _bin_width(value), F.lit(_INT_MAX))
 
 
 def _covering_box(cells: DataFrame, factors: Sequence[str]) -> Box | None:
     """The box that holds all cells, or None if there are none."""
     spans = (F.struct(F.min(name) - _bin_width(F.min(name)) + 1, F.max(name)) for name in factors)
     count, *spans = cells.agg(F.count("*"), *spans).first()
-    return tuple((max(low, _INT_MIN), min(high, _INT_MAX)) for low, high in spans) if count else None
+    return tuple((max(low, _INT_MIN), high) for low, high in spans) if count else None
 
 
 def _histograms(cells: DataFrame, factors: Sequence[str], boxes: Sequence[Box]) -> pd.DataFrame:

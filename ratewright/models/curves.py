@@ -34,8 +34,8 @@ def smooth_factor_curves(base: DataFrame, regions: DataFrame) -> DataFrame:
     Vehicles of ``OLDEST_VEHICLE_AGE`` years and over share the last value.
     """
     curves = [
-        stepped("driv_age", F.col("driv_age"), MIN_DRIVER_AGE, MAX_DRIVER_AGE),
-        stepped("veh_age", F.col("veh_age"), 0, OLDEST_VEHICLE_AGE),
+        stepped("driv_age", MIN_DRIVER_AGE, MAX_DRIVER_AGE),
+        stepped("veh_age", 0, OLDEST_VEHICLE_AGE),
     ]
     controls = risk_factors(regions)
     factors = [*curves, *(controls[name] for name in _CONTROLS)]

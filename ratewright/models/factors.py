@@ -1,5 +1,6 @@
 """Model factors. Each has a fixed list of levels, so a model's size never grows with the book."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.bands import Banding
-from ratewright.functions.numeric import clamped
 from ratewright.session import materialize
 
 OTHER = "other"
@@ -57,17 +57,25 @@ def listed(name: str, known: Sequence[str], value: Column | None = None) -> Fact
     return Factor(name, levels, F.when(position > 0, position - 1).otherwise(len(levels) - 1))
 
 
-def stepped(name: str, value: Column, low: int, high: int) -> Factor:
-    """An ordered factor with a level per whole value; values beyond the ends join the end levels."""
+def _within(value: Column | str, low: int, high: int) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def stepped(name: str, low: int, high: int, scaled: Column | None = None) -> Factor:
+    """An ordered factor with a level per whole value of a column, or of its ``scaled`` form.
+
+    Values beyond the ends join the end levels.
+    """
     levels = (*range(low, high + 1), None)
-    code = F.coalesce(F.floor(clamped(value, low, high)) - low, F.lit(len(levels) - 1))
+    step = _within(name if scaled is None else F.floor(scaled), low, high) - low
+    code = F.when(F.isnull(name), len(levels) - 1).otherwise(step)
     return Factor(name, levels, code, ordered=True)
 
 
 def log_stepped(name: str, low: int, high: int, growth: float) -> Factor:
     """An ordered factor whose levels each start ``growth`` times higher than the one before."""
-    steps = F.log(growth, clamped(name, low, high) / low)
-    return stepped(name, steps, 0, int(np.log(high / low) / np.log(growth)))
+    steps = F.log(_within(name, low, high) / low) / math.log(growth)
+    return stepped(name, 0, int(math.log(high / low, growth)), steps)
 
 
 def collect_settings(lookup: DataFrame) -> list:

@@ -36,9 +36,9 @@ def risk_factors(regions: DataFrame) -> dict[str, Factor]:
 
     factors = [
         log_stepped("driv_age", MIN_DRIVER_AGE, MAX_DRIVER_AGE, growth=1.09),
-        stepped("veh_age", 2 * F.sqrt(clamped("veh_age", 0, 25)), 0, 10),
+        stepped("veh_age", 0, 10, scaled=2 * F.sqrt(F.greatest("veh_age", F.lit(0)))),
         log_stepped("bonus_malus", STANDARD_SCALE.floor, STANDARD_SCALE.ceiling, growth=1.12),
-        stepped("veh_power", F.col("veh_power"), 4, 15),
+        stepped("veh_power", 4, 15),
         log_stepped("density", 5, 30_000, growth=3.0),
         code_list("veh_brand", BRANDS),
         code_list("veh_gas", FUELS),
@@ -88,7 +88,7 @@ def predict_claim_probability(
     short policies need not run at the rate of full ones.
     """
     exposure = F.col("exposure")
-    factors = [*risk_factors(regions).values(), stepped("cover", exposure * 4, 0, 4)]
+    factors = [*risk_factors(regions).values(), stepped("exposure", 0, 4, scaled=exposure * 4)]
     sums = {"claimants": F.col("has_claim"), "at_risk": exposure * (1 - F.col("has_claim") / 2)}
     cells = model_cells(training, factors, sums)
     model = glm.Model(factors, "claimants", "at_risk", glm.POISSON, dispersion=1.0)

@@ -4,32 +4,32 @@ The choice is an aggregate, so each task reduces its own rows first and a key wi
 table sends one row per task through the shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from ratewright.functions.numeric import finite
 from ratewright.operators.skew import MIN_HOT_ROWS, hot_keys, is_crowded
 
+_ABOVE_ALL = {"int": 2**31, "double": math.inf}
 _COPIES_PER_CHUNK = 10_000
 
 
-def _comparable(rows: DataFrame, key: str) -> dict[str, Column]:
-    """The columns other than the key, in table order, with NaN and infinities as null."""
-    return {
-        field.name: finite(field.name) if field.dataType == DoubleType() else F.col(field.name)
-        for field in rows.schema
-        if field.name != key
-    }
+def _rank(rows: DataFrame, key: str) -> Column:
+    """A struct that compares like the columns other than the key, with missing values last.
 
-
-def _rank(values: dict[str, Column]) -> Column:
-    """A struct that compares like the values in order, with nulls last."""
+    Structs put nulls first. So a missing value is replaced by one above all others where its type
+    has room for that, and is preceded by a flag where it has not.
+    """
     parts = []
-    for name, value in values.items():
-        parts += [value.isNull().alias(f"{name}_is_null"), value.alias(name)]
+    for name, kind in rows.drop(key).dtypes:
+        if kind in _ABOVE_ALL:
+            value = finite(name) if kind == "double" else F.col(name)
+            parts.append(F.coalesce(value, F.lit(_ABOVE_ALL[kind])).alias(name))
+        else:
+            parts += [F.isnull(name).alias(f"{name}_is_null"), name]
     return F.struct(*parts)
 
 
@@ -38,9 +38,16 @@ def least_per_key(rows: DataFrame, key: str) -> DataFrame:
 
     Null keys count as one key. NaN and infinities count as null and come out as null.
     """
-    values = _comparable(rows, key)
-    chosen = rows.groupBy(key).agg(F.min(_rank(values)).alias("least"))
-    return chosen.select(key, *(f"least.{name}" for name in values))
+
+    def restored(name: str, kind: str) -> Column:
+        value = F.col(f"least.{name}")
+        if kind not in _ABOVE_ALL:
+            return value
+        return F.when(value < _ABOVE_ALL[kind], value.cast(kind)).alias(name)
+
+    ranked = rows.select(key, _rank(rows, key).alias("rank"))
+    chosen = ranked.groupBy(key).agg(F.min("rank").alias("least"))
+    return chosen.select(key, *(restored(name, kind) for name, kind in rows.dtypes if name != key))
 
 
 def latest_per_key(
@@ -58,7 +65,7 @@ def mark_least_per_key(rows: DataFrame, key: str, min_hot_rows: int = MIN_HOT_RO
     Ordinary keys are numbered by a window. Hot keys would overload that, so their chosen rows
     are found by aggregation and taken away from the rest.
     """
-    rank = _rank(_comparable(rows, key))
+    rank = _rank(rows, key)
     crowded = is_crowded(key, hot_keys(rows, key, min_hot_rows))
     place = F.row_number().over(Window.partitionBy(key).orderBy(rank))
     ordinary = rows.where(~crowded).withColumn("chosen", place == 1)

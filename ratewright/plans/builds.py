@@ -13,7 +13,7 @@ from ratewright.jobs.build import DELIVERY_FOLDERS, EXPORTS, build
 from ratewright.jobs.load import load_files, quarantine_name
 from ratewright.jobs.yearly import YearlyMarts
 from ratewright.operators.marts import all_marts, stack_marts
-from ratewright.operators.reshape import row_counts, union_all
+from ratewright.operators.reshape import row_counts, sort_report, union_all
 from ratewright.session import work_folder
 from ratewright.sources.archive import lay_out_files
 from ratewright.sources.tables import read_table

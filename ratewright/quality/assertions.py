@@ -23,7 +23,9 @@ def not_null(rows: DataFrame, column: str) -> DataFrame:
 
 def unique(rows: DataFrame, *keys: str) -> DataFrame:
     """The non-null keys that occur more than once, with their ``n_records``."""
-    counts = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("n_records"))
+    # Counting skips null keys. A filter would do too, but would be pushed down to the scan and
+    # keep this test from sharing its shuffle with the others.
+    counts = rows.groupBy(*keys).agg(F.call_function("count", *keys).alias("n_records"))
     return counts.where(F.col("n_records") > 1)
 
 

@@ -6,7 +6,6 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from ratewright import Book
 from ratewright.basis import SEVERITY_QUANTILES

@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewright.basis import ACCIDENT_YEARS, CLAIM_CAP, LATEST_YEAR
 from ratewright.book import Book
@@ -60,6 +61,7 @@ _ARGUMENTS = {
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 200, "help": "how many rows to show"},
 }
+_RESULT = ("--output", "--rows")
 
 
 class _Call(argparse.Namespace):
@@ -168,7 +170,7 @@ def _merge_claims(call: _Call) -> None:
     ClaimTable(call.store).apply(call.records("claim_feed"))
 
 
-@_command("update-heatmap", "tables", "warehouse", "delivery", "--cap", "--output", "--rows")
+@_command("update-heatmap", "tables", "warehouse", "delivery", "--cap", *_RESULT)
 def _update_heatmap(call: _Call) -> None:
     """Move the stored heatmap on by a delivery of policy changes, and show it."""
     mart = IncrementalMart(call.store, call.book.regions)
@@ -178,15 +180,15 @@ def _update_heatmap(call: _Call) -> None:
     call.present(mart.read())
 
 
-@_command("check-delivery", "tables", "warehouse", "delivery", "--output", "--rows")
+@_command("check-delivery", "tables", "warehouse", "delivery", *_RESULT)
 def _check_delivery(call: _Call) -> None:
     """Record a policy delivery's counts, and show each night against the one before."""
     monitor = DeliveryMonitor(call.store, call.book.regions)
     monitor.record(call.records("policy_feed"))
-    call.present(monitor.drift().orderBy(["delivered_on", "source_system"], ascending=[False, True]))
+    call.present(monitor.drift().orderBy(F.desc("delivered_on"), "source_system"))
 
 
-@_command("stream", "job", "tables", "warehouse", "landing", "--every", "--cap", "--output", "--rows")
+@_command("stream", "job", "tables", "warehouse", "landing", "--every", "--cap", *_RESULT)
 def _stream(call: _Call) -> None:
     """Run a streaming job on arriving Parquet files, and show its result once it has caught up."""
     job = STREAMS[call.job](call.store, call.book)
@@ -194,13 +196,13 @@ def _stream(call: _Call) -> None:
     call.present(job.read())
 
 
-@_command("run", "plan", "tables", "--output", "--rows")
+@_command("run", "plan", "tables", *_RESULT)
 def _run(call: _Call) -> None:
     """Run one of the ready-made queries."""
     call.present(PLANS[call.plan](call.spark, call.tables))
 
 
-@_command("sql", "statement", "tables", "--cap", "--output", "--rows")
+@_command("sql", "statement", "tables", "--cap", *_RESULT)
 def _sql(call: _Call) -> None:
     """Run an SQL statement over the book's layers."""
     call.book.register_views()

@@ -96,7 +96,9 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     """
     scale = 10 ** (places + 1)
     digits = whole_quotient(exact(numerator) * scale, exact(denominator))
-    return F.round(digits, -1) / scale
+    # A quotient too large for those digits is also too large for a double to show decimals.
+    rough = ratio(numerator, denominator)
+    return F.when(F.abs(rough) < 1e18 / scale, F.round(digits, -1) / scale).otherwise(rough)
 
 
 def settled(value: Column) -> Column:

@@ -9,6 +9,7 @@ from ratewright.jobs.load import load_files
 from ratewright.jobs.publish import export_marts, publish_marts
 from ratewright.operators.marts import all_marts
 from ratewright.quality.suite import TESTS, DataTest, Suite
+from ratewright.session import materialize
 from ratewright.sources.tables import region_lookup
 from ratewright.sources.warehouse import Warehouse
 
@@ -38,7 +39,9 @@ def build(
     warehouse = Warehouse(spark, output_folder)
     for table, folder in DELIVERY_FOLDERS.items():
         load_files(warehouse, table, f"{input_folder}/{folder}")
-    warehouse.replace("region_lookup", region_lookup(spark) if regions is None else regions)
+    # Checkpointed first, as the given lookup may be the very table that it replaces.
+    lookup = region_lookup(spark) if regions is None else materialize(regions)
+    warehouse.replace("region_lookup", lookup)
 
     book = Book.open(spark, output_folder, cap)
     cells = book.compute_cells()
@@ -54,11 +57,17 @@ def failing_rows_name(test: DataTest) -> str:
 
 
 def run_tests(warehouse: Warehouse, book: Book) -> list[DataTest]:
-    """Store the test report and each failed test's rows, and return the failed tests."""
+    """Store the test report and each failed test's rows, and return the failed tests.
+
+    Rows stored for a test that has since been fixed are replaced by none.
+    """
     suite = Suite(book, all_marts(book.compute_cells()))
     report = warehouse.replace(TEST_REPORT, suite.report())
     reported = {row[:3] for row in report.where(~F.col("passed")).collect()}
     failed = [test for test in TESTS if test[:3] in reported]
-    for test in failed:
-        warehouse.replace(failing_rows_name(test), suite.failing_rows(test))
+    for test in TESTS:
+        if test in failed:
+            warehouse.replace(failing_rows_name(test), suite.failing_rows(test))
+        elif warehouse.has(failing_rows_name(test)):
+            warehouse.replace(failing_rows_name(test), suite.failing_rows(test).where("false"))
     return failed

@@ -122,10 +122,10 @@ class RunningMart:
         """The run that wrote the current version, or -1 before the first."""
         return self._versions.last_number()
 
-    def add(self, run: int, *cells: DataFrame) -> None:
-        """Store version ``run``: the version before it plus ``cells``. An emptied cell is dropped."""
+    def add(self, run: int, cells: DataFrame) -> None:
+        """Store version ``run``: the one before it plus ``cells``. An emptied cell is dropped."""
         before = self._versions.read_last(before=run)
-        parts = (part.select(*self.keys, *marts.CELL_SUMS) for part in (before, *cells))
+        parts = (part.select(*self.keys, *marts.CELL_SUMS) for part in (before, cells))
         sums = marts.roll_up(union_all(parts), self.keys).where(F.col("policy_count") > 0)
         self._versions.write(run, marts.with_measures(sums))
 
@@ -157,7 +157,8 @@ class IncrementalMart:
         """Store the book's policies, their losses and the mart that they give."""
         self._policies.start_from(book.policies())
         losses = self._warehouse.replace(self._losses_table, book.policy_losses())
-        self._mart.add(0, self._cells(self._policies.read(), losses))
+        base = policy_base(self._banded(self._policies.read()), losses)
+        self._mart.add(0, marts.sum_cells(base, self._mart.keys))
 
     def apply(self, records: DataFrame) -> None:
         """Take in a delivery of policy changes."""
@@ -165,14 +166,14 @@ class IncrementalMart:
             raise ValueError("The mart must be started before changes are applied.")
         run = self._mart.last_run() + 1
         before, after = self._policies.apply(records, run)
-        delivered_ids = records.select("idpol").distinct()
-        losses = having_keys(self._warehouse.read(self._losses_table), delivered_ids)
-        self._mart.add(run, marts.negated(self._cells(before, losses)), self._cells(after, losses))
+        moves = materialize(changes.signed(self._banded(before), self._banded(after)))
+        losses = having_keys(self._warehouse.read(self._losses_table), moves.select("idpol"))
+        cells = marts.sum_cells(policy_base(moves, losses), ["sign", *self._mart.keys])
+        self._mart.add(run, cells.withColumns({s: changes.with_sign(s) for s in marts.CELL_SUMS}))
 
     def read(self) -> DataFrame:
         """The current mart."""
         return self._mart.read()
 
-    def _cells(self, policies: DataFrame, losses: DataFrame) -> DataFrame:
-        banded = select_policy_columns(policies, ["idpol", "exposure", *self._mart.keys])
-        return marts.sum_cells(policy_base(banded, losses), self._mart.keys)
+    def _banded(self, policies: DataFrame) -> DataFrame:
+        return select_policy_columns(policies, ["idpol", "exposure", *self._mart.keys])

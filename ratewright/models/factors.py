@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.bands import Banding
+from ratewright.functions.numeric import or_zero
 from ratewright.session import materialize
 
 OTHER = "other"
@@ -54,7 +55,8 @@ def listed(name: str, known: Sequence[str], value: Column | None = None) -> Fact
     """A factor with a level per known text and 'other' for all the rest, null included."""
     levels = (*(level for level in dict.fromkeys(known) if level != OTHER), OTHER)
     position = F.array_position(F.lit(list(levels)), F.col(name) if value is None else value)
-    return Factor(name, levels, F.when(position > 0, position - 1).otherwise(len(levels) - 1))
+    # An unknown text has position 0, which wraps around to the last level.
+    return Factor(name, levels, F.pmod(or_zero(position) - 1, len(levels)))
 
 
 def _within(value: Column | str, low: int, high: int) -> Column:
@@ -96,7 +98,9 @@ def with_codes(policies: DataFrame, factors: Sequence[Factor]) -> DataFrame:
     return policies.withColumns({factor.column: factor.code.cast("int") for factor in factors})
 
 
-def model_cells(base: DataFrame, factors: Sequence[Factor], sums: Mapping[str, Column]) -> DataFrame:
+def model_cells(
+    base: DataFrame, factors: Sequence[Factor], sums: Mapping[str, Column]
+) -> DataFrame:
     """Add up the policies that share all their levels: everything a model needs of them."""
     grouped = with_codes(base, factors).groupBy(*(factor.column for factor in factors))
     return materialize(grouped.agg(*(F.sum(v).cast("double").alias(n) for n, v in sums.items())))

@@ -26,7 +26,8 @@ POISSON = 1
 GAMMA = 2
 
 _MAX_PASSES = 100
-_MAX_STEP = 2.0
+_MAX_STEP = 5.0
+_BALANCE_TOLERANCE = 1e-9
 _PASSES_TUNING_PENALTY = 2
 
 
@@ -105,7 +106,11 @@ def fit(model: Model, cells: DataFrame, totals: Totals) -> Fit:
         if shrunk and passes < _PASSES_TUNING_PENALTY:
             penalty = choose_penalty(_contrasts(model, totals), curvature, curvature @ best - slope)
         covariance = invert(curvature + penalty)
-        step = -covariance @ (slope + penalty @ best)
+        imbalance = slope + penalty @ best
+        # Where the best fit exists only as a limit, the levels balance but the steps never shrink.
+        if (np.abs(imbalance) <= _BALANCE_TOLERANCE * np.diag(curvature)).all():
+            return Fit(model, best + excluded, covariance)
+        step = -covariance @ imbalance
         length = np.abs(step).max()
         if length < tolerance:
             return Fit(model, best + step + excluded, covariance)

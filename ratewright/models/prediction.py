@@ -94,4 +94,5 @@ def predict_claim_probability(
     model = glm.Model(factors, "claimants", "at_risk", glm.POISSON, dispersion=1.0)
     fit = glm.fit(model, cells, level_totals(cells, factors))
     chance = clamped(-F.expm1(-exposure * fit.rate()), MIN_PROBABILITY, 1 - MIN_PROBABILITY)
-    return with_codes(policies, factors).select(*policies.columns, chance.alias("claim_probability"))
+    predicted = chance.alias("claim_probability")
+    return with_codes(policies, factors).select(*policies.columns, predicted)

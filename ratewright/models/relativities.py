@@ -72,7 +72,7 @@ def _relativity_table(
 
 
 def balanced_relativities(base: DataFrame, regions: DataFrame) -> DataFrame:
-    """Relativities of the bands and region at which every level's fitted losses are its actual ones.
+    """Relativities of the bands and region at which each level's fitted and actual losses agree.
 
     That balance is the condition for a Poisson fit, so it is found as one.
     """

@@ -85,11 +85,12 @@ def _covering_box(cells: DataFrame, factors: Sequence[str]) -> Box | None:
 
 def _histograms(cells: DataFrame, factors: Sequence[str], boxes: Sequence[Box]) -> pd.DataFrame:
     """Sums per box, factor and bin. The boxes must not overlap."""
-    tests = (
-        " AND ".join(f"`{name}` BETWEEN {low} AND {high}" for name, (low, high) in zip(factors, box))
-        for box in boxes
-    )
-    which = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(tests))
+
+    def inside(box: Box) -> str:
+        spans = (f"`{name}` BETWEEN {low} AND {high}" for name, (low, high) in zip(factors, box))
+        return " AND ".join(spans)
+
+    which = " ".join(f"WHEN {inside(box)} THEN {number}" for number, box in enumerate(boxes))
     return (
         cells.withColumn("box", F.expr(f"CASE {which} END"))
         .dropna(subset="box")

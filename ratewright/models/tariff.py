@@ -104,8 +104,8 @@ def propose_tariff(
     :func:`ratewright.operators.rating.rate_policies` as it is. A book without losses keeps its
     current prices.
     """
-    usable = tariff.select("factor_name", "factor_level", finite("multiplier")).dropna()
-    in_force = {(name, level): value for name, level, value in collect_settings(usable)}
+    usable = tariff.select("factor_name", "factor_level", finite("multiplier").alias("multiplier"))
+    in_force = {(name, level): value for name, level, value in collect_settings(usable.dropna())}
     factors = _tariff_factors(in_force, regions)
     sums = {
         "exposure": F.col("exposure"),
@@ -151,7 +151,8 @@ def _base_row(segments: pd.DataFrame, premium_needed: float, current_rate: float
 
 def _change_limits(segments: pd.DataFrame, appetite: DataFrame, policy: TariffPolicy) -> np.ndarray:
     """Each segment's limit. Those of unknown regions can have no tariff row, and so no limit."""
-    settings = dict(collect_settings(appetite.select(segment_level(), finite("threshold")).dropna()))
+    thresholds = appetite.select(segment_level(), finite("threshold").alias("threshold"))
+    settings = dict(collect_settings(thresholds.dropna()))
     limits = [settings.get(name, policy.default_change_limit) for name in segments.index]
     return np.where(segments.region == OTHER, np.inf, limits)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.numeric import as_column
 from ratewright.functions.periods import accident_year
 from ratewright.operators import cleaning
 from ratewright.operators.dedup import latest_per_key
@@ -70,3 +71,14 @@ def valuations_as_claims(records: DataFrame) -> DataFrame:
         F.col("valued_at").alias("reported_at"),
         "record_id",
     )
+
+
+def signed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Both states of some changed rows, with a ``sign`` of -1 on the old and 1 on the new."""
+    return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+
+
+def with_sign(value: Column | str) -> Column:
+    """What a row of :func:`signed` adds to a total. Multiplying would cost a decimal its scale."""
+    value = as_column(value)
+    return F.when(F.col("sign") < 0, -value).otherwise(value)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewright.basis import CORE_LOSS_SHARE
 from ratewright.functions.numeric import exact, exact_literal, ratio, whole_quotient
-from ratewright.operators.marts import sum_cells
+from ratewright.operators.marts import roll_up, sum_cells
 from ratewright.operators.ordering import running_totals
 from ratewright.operators.reshape import labelled_rows
 
@@ -71,18 +71,37 @@ def sums_per_value(base: DataFrame, factors: Sequence[str]) -> DataFrame:
 
 def equal_exposure_bands(base: DataFrame, factors: Sequence[str], bands: int = 10) -> DataFrame:
     """Cut each numeric factor into ``bands`` of about equal exposure; equal values share one."""
-    ranked = running_totals(
-        sums_per_value(base, factors),
-        [F.asc("value")],
-        {"years": F.col("exposure")},
-        by=["factor_name"],
+    banded = _with_band_no(sums_per_value(base, factors), bands, by=["factor_name"])
+    return banded.groupBy("factor_name", "band_no").agg(
+        F.min("value").alias("low_value"), F.max("value").alias("high_value"), *_band_figures()
     )
+
+
+def lift_table(base: DataFrame, rate: str, bands: int = 10) -> DataFrame:
+    """Policies in ``bands`` of about equal exposure by a predicted ``rate``, with their true cost.
+
+    The further ``burning_cost`` climbs from the first band to the last, the better the rate tells
+    risks apart. Where it outgrows ``mean_rate``, that end of the book is underpriced. Rates are
+    taken to the cent, and equal ones share a band.
+    """
+    in_cents = F.round(F.round(rate, 9), 2)
+    values = roll_up(sum_cells(base, [rate]).withColumn("value", in_cents), ["value"])
+    exposure = F.col("exposure").cast("double")
+    mean_rate = ratio(F.sum(F.col("value") * exposure), F.sum(exposure)).alias("mean_rate")
+    return _with_band_no(values, bands).groupBy("band_no").agg(mean_rate, *_band_figures())
+
+
+def _with_band_no(values: DataFrame, bands: int, by: Sequence[str] = ()) -> DataFrame:
+    """Number each ``value`` by the share of exposure that lies at strictly smaller values."""
+    ranked = running_totals(values, [F.asc("value")], {"years": F.col("exposure")}, by)
     below = F.col("running_years") - F.col("exposure")
     band_no = whole_quotient(below * bands, F.col("total_years")) + 1
-    return ranked.groupBy("factor_name", band_no.cast("int").alias("band_no")).agg(
-        F.min("value").alias("low_value"),
-        F.max("value").alias("high_value"),
+    return ranked.withColumn("band_no", band_no.cast("int"))
+
+
+def _band_figures() -> list[Column]:
+    return [
         F.sum("policy_count").alias("policy_count"),
         F.sum("exposure").cast("double").alias("earned_exposure"),
         ratio(F.sum("losses"), F.sum("exposure")).alias("burning_cost"),
-    )
+    ]

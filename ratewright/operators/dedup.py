@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import finite
+from ratewright.operators.reshape import join_null_safe, union_all
 from ratewright.operators.skew import MIN_HOT_ROWS, hot_keys, is_crowded
 
 _ABOVE_ALL = {"int": 2**31, "double": math.inf}
@@ -62,31 +63,37 @@ def latest_per_key(
 def mark_least_per_key(rows: DataFrame, key: str, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Every row unchanged, with ``chosen`` true on the one that :func:`least_per_key` keeps.
 
-    Ordinary keys are numbered by a window. Hot keys would overload that, so their chosen rows
-    are found by aggregation and taken away from the rest.
+    Ordinary keys are numbered by a window. Hot keys would overload that, so each one's winner is
+    found by aggregation and broadcast, and its rows are judged where they are.
     """
-    rank = _rank(rows, key)
+    rank, whole_row = _rank(rows, key), F.struct(*rows.columns)
     crowded = is_crowded(key, hot_keys(rows, key, min_hot_rows))
     place = F.row_number().over(Window.partitionBy(key).orderBy(rank))
     ordinary = rows.where(~crowded).withColumn("chosen", place == 1)
 
     hot = rows.where(crowded)
-    winner = F.min_by(F.struct(*rows.columns), rank).alias("winner")
-    winners = hot.groupBy(key).agg(winner).select("winner.*")
-    return ordinary.unionByName(winners.withColumn("chosen", F.lit(True))).unionByName(
-        subtract_rows(hot, winners).withColumn("chosen", F.lit(False))
+    winners = hot.groupBy(key).agg(F.min_by(whole_row, rank).alias("winner"))
+    judged = join_null_safe(hot, F.broadcast(winners), [key])
+    beaten = judged.where(whole_row != F.col("winner")).drop("winner")
+    tied = number_copies(judged.where(whole_row == F.col("winner")).drop("winner"))
+    return union_all(
+        [
+            ordinary,
+            beaten.withColumn("chosen", F.lit(False)),
+            tied.withColumn("chosen", F.col("copy") == 1).drop("copy"),
+        ]
     )
 
 
-def subtract_rows(rows: DataFrame, taken: DataFrame) -> DataFrame:
-    """``rows`` with one copy fewer for each equal row in ``taken``.
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Every row with ``copy``, its number from 1 among the rows equal to it.
 
-    ``exceptAll`` rebuilds all copies of a row in one task's memory. Here they are rebuilt in
-    chunks that are spread over the cluster.
+    Equal rows are counted and then made again in chunks, which are spread over the cluster.
     """
-    signed = rows.withColumn("copies", F.lit(1)).unionByName(taken.withColumn("copies", F.lit(-1)))
-    left = signed.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_CHUNK))
-    chunks = left.withColumn("chunk", F.explode(starts)).repartition("chunk", *rows.columns)
-    size = F.least(F.col("copies") - F.col("chunk"), F.lit(_COPIES_PER_CHUNK)).cast("int")
-    return chunks.withColumn("copy", F.explode(F.sequence(F.lit(1), size))).select(*rows.columns)
+    starts = F.sequence(F.lit(1), F.col("count"), F.lit(_COPIES_PER_CHUNK))
+    chunks = rows.groupBy(*rows.columns).count().withColumn("start", F.explode(starts))
+    end = F.least(F.col("start") + _COPIES_PER_CHUNK - 1, "count")
+    numbers = F.explode(F.sequence("start", end)).alias("copy")
+    # Naming the number of partitions keeps Spark from merging these small rows back into one.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return chunks.repartition(tasks, "start", *rows.columns).select(*rows.columns, numbers)

@@ -64,11 +64,6 @@ def roll_up(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cells.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in CELL_SUMS))
 
 
-def negated(cells: DataFrame) -> DataFrame:
-    """Cells that take these sums away when they are rolled up with others."""
-    return cells.withColumns({name: -F.col(name) for name in CELL_SUMS})
-
-
 def with_measures(cells: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the rounded figures of a mart to each cell.
 

@@ -7,7 +7,6 @@ from ratewright.basis import LATEST_YEAR
 from ratewright.functions.bands import BONUS_MALUS
 from ratewright.functions.bonus_malus import STANDARD_SCALE, BonusMalusScale
 from ratewright.operators.losses import slice_period
-from ratewright.session import materialize
 
 
 def _with_paths(rows: DataFrame, scale: BonusMalusScale) -> DataFrame:
@@ -49,7 +48,7 @@ def path_costs(
     scale: BonusMalusScale = STANDARD_SCALE,
 ) -> DataFrame:
     """Each claim-free step with its band's cost in ``year`` and the saving since the first step."""
-    rates = materialize(_band_rates(bonus_malus_mart, year))
+    rates = _band_rates(bonus_malus_mart, year)
     entry_rates = rates.select("bm_band", F.col("burning_cost_capped").alias("entry_cost"))
     # The entry cost is attached before a policy fans out into steps, so no window is needed.
     entries = policies.select("idpol", "bonus_malus", BONUS_MALUS.label())

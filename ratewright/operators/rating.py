@@ -77,3 +77,27 @@ def loss_ratio_indication(
             "above_target": settled(loss_ratio) > target,
         }
     )
+
+
+def premium_changes(
+    policies: DataFrame, current: DataFrame, proposed: DataFrame, step_pct: int = 5
+) -> DataFrame:
+    """How many policies a new tariff moves by how much, in steps of ``step_pct`` percent.
+
+    ``change_from_pct`` is the lower end of a step, and null for policies that now pay nothing.
+    """
+    alike = policies.groupBy(*TARIFF_FACTORS).agg(
+        F.count("*").alias("policy_count"), F.sum("exposure").alias("exposure")
+    )
+    before = rate_policies(alike, current)
+    before = before.select(*alike.columns, F.col("earned_premium").alias("current_premium"))
+    steps = F.floor(settled((ratio("earned_premium", "current_premium") - 1) * 100 / step_pct))
+    return (
+        rate_policies(before, proposed)
+        .groupBy((steps * step_pct).alias("change_from_pct"))
+        .agg(
+            F.sum("policy_count").alias("policy_count"),
+            F.sum("current_premium").alias("current_premium"),
+            F.sum("earned_premium").alias("proposed_premium"),
+        )
+    )

@@ -45,13 +45,15 @@ def lookup_join(
     return ordinary.unionByName(rows.where(crowded).join(hot_lookup, key, how))
 
 
-def having_keys(
-    rows: DataFrame, keys: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """The ``rows`` that match a row of ``keys`` on all its columns.
+def broadcast_if_few(keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Mark keys for broadcast if they are few, so that the table they select from is only scanned.
 
-    The keys are counted first, so they should be stored or checkpointed. If they are few, they
-    are broadcast and ``rows`` is only scanned; otherwise both sides are shuffled.
+    Otherwise the join shuffles both sides. The keys are counted here, so they should come from a
+    stored or checkpointed table.
     """
-    few = keys.count() <= max_broadcast_keys
-    return rows.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
+    return F.broadcast(keys) if keys.count() <= max_keys else keys
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that match a row of ``keys`` on all its columns."""
+    return rows.join(broadcast_if_few(keys), keys.columns, "left_semi")

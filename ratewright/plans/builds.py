@@ -54,7 +54,8 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
         loaded = _load(warehouse, folder, table).select(F.lit("loaded").alias("outcome"))
         rejected = warehouse.read(quarantine_name(table)).select(F.col("reason").alias("outcome"))
         outcomes.append(loaded.unionByName(rejected).withColumn("table_name", F.lit(table)))
-    return union_all(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("line_count"))
+    line_count = F.count("*").alias("line_count")
+    return union_all(outcomes).groupBy("table_name", "outcome").agg(line_count)
 
 
 def table_replace(spark: SparkSession, folder: str) -> DataFrame:

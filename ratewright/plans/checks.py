@@ -32,7 +32,8 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """The fuel types among the cleaned policies that are not accepted ones, with their counts."""
-    return assertions.accepted_values(Book.open(spark, folder).policies("veh_gas"), "veh_gas", FUELS)
+    policies = Book.open(spark, folder).policies("veh_gas")
+    return assertions.accepted_values(policies, "veh_gas", FUELS)
 
 
 def check_valid_regions(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ def _earlier_and_latest(book: Book) -> tuple[DataFrame, DataFrame]:
 
 
 def loss_cost_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The expected capped loss per year of the latest year's policies, learned from earlier ones."""
+    """The expected annual capped loss of the latest year's policies, learned from earlier ones."""
     book = Book.open(spark, folder)
     scored = prediction.predict_loss_cost(*_earlier_and_latest(book), book.regions)
     return scored.select("idpol", "exposure", "predicted_cost")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.book import Book
 from ratewright.models import tariff
-from ratewright.operators import rating
+from ratewright.operators import concentration, rating
 from ratewright.sources.tables import read_table
 
 
@@ -15,11 +15,14 @@ def rate_policies(spark: SparkSession, folder: str) -> DataFrame:
     return rated.select("idpol", "annual_premium", "earned_premium", "defaulted")
 
 
+def _rated_base(spark: SparkSession, folder: str) -> DataFrame:
+    base = Book.open(spark, folder).base(*rating.TARIFF_FACTORS)
+    return rating.rate_policies(base, read_table(spark, folder, "tariff_factors"))
+
+
 def loss_ratio_indication(spark: SparkSession, folder: str) -> DataFrame:
     """The loss ratio of each age and bonus-malus segment, and the rate change that it indicates."""
-    base = Book.open(spark, folder).base(*rating.TARIFF_FACTORS)
-    rated = rating.rate_policies(base, read_table(spark, folder, "tariff_factors"))
-    return rating.loss_ratio_indication(rated, ["age_band", "bm_band"])
+    return rating.loss_ratio_indication(_rated_base(spark, folder), ["age_band", "bm_band"])
 
 
 def loss_projection_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +40,15 @@ def annual_rate_review(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "rate_appetite"),
         book.regions,
     )
+
+
+def rate_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many policies next year's tariff would make how much dearer or cheaper."""
+    policies = Book.open(spark, folder).policies("exposure", *rating.TARIFF_FACTORS)
+    current = read_table(spark, folder, "tariff_factors")
+    return rating.premium_changes(policies, current, annual_rate_review(spark, folder))
+
+
+def tariff_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Burning cost by tenths of the book from cheapest to dearest: does the tariff rank risks?"""
+    return concentration.lift_table(_rated_base(spark, folder), "annual_premium")

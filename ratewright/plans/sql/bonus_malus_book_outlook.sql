@@ -1,5 +1,7 @@
 WITH paths AS (
-    SELECT idpol, list(bm_band ORDER BY claim_free_years) AS bands FROM bonus_malus_path GROUP BY ALL
+    SELECT idpol, list(bm_band ORDER BY claim_free_years) AS bands
+    FROM bonus_malus_path
+    GROUP BY ALL
 ), outlook AS (
     SELECT n::INT AS claim_free_years, coalesce(bands[n + 1], bands[-1]) AS bm_band,
            count(*) AS policy_count, sum(exposure) AS exposure

@@ -4,7 +4,8 @@ SELECT e[1] AS age_exposure, e[2] AS bm_exposure, e[3] AS heatmap_exposure,
            AND greatest(abs(l[1] - l[2]), abs(l[1] - l[3])) <= 5) IS TRUE AS passed,
        CASE WHEN NOT passed THEN 'exposure or losses mismatch across marts' END AS failure_reason
 FROM (
-    SELECT list(total_exposure ORDER BY table_name) AS e, list(total_losses ORDER BY table_name) AS l
+    SELECT list(total_exposure ORDER BY table_name) AS e,
+           list(total_losses ORDER BY table_name) AS l
     FROM export_marts
     WHERE row_count > 0
 )

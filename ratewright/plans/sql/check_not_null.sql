@@ -19,7 +19,8 @@ WITH counts AS (
     LEFT JOIN mart_figures ON mart = table_name
     GROUP BY 1
 )
-SELECT model, 'not_null' AS test_name, column_name, size - present AS failures, failures = 0 AS passed
+SELECT model, 'not_null' AS test_name, column_name, size - present AS failures,
+       failures = 0 AS passed
 FROM counts
 WHERE CASE column_name WHEN 'age_band' THEN model <> 'mart_by_bonus_malus'
                        WHEN 'bm_band' THEN model = 'mart_by_bonus_malus'

@@ -14,7 +14,8 @@ WITH nights AS (
 SELECT c.*, coalesce(tonight.size, 0) AS row_count, previous.size AS baseline,
        (row_count < baseline * 9 // 10) IS NOT TRUE AS passed,
        coalesce(len(previous.regions)
-           - len(list_intersect(previous.regions, coalesce(tonight.regions, []))), 0) AS regions_lost
+           - len(list_intersect(previous.regions, coalesce(tonight.regions, []))), 0)
+           AS regions_lost
 FROM calendar c
 LEFT JOIN nights tonight USING (source_system, delivered_on)
 ASOF LEFT JOIN nights previous

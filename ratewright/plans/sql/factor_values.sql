@@ -1,5 +1,6 @@
 -- Exact sums for every non-null value of each numeric factor.
-SELECT factor_name, value, count(*) AS policy_count, sum(nanoyears) AS nanoyears, sum(cents) AS cents
+SELECT factor_name, value, count(*) AS policy_count,
+       sum(nanoyears) AS nanoyears, sum(cents) AS cents
 FROM (
     SELECT unnest(['driv_age', 'veh_age', 'bonus_malus', 'density', 'veh_power']) AS factor_name,
            unnest([driv_age, veh_age, bonus_malus, density, veh_power]) AS value, nanoyears, cents

@@ -2,7 +2,8 @@ SELECT *, failures = 0 AS passed
 FROM (
     SELECT * EXCLUDE (passed) FROM check_not_null
     UNION ALL
-    SELECT 'stage_policies', unnest(['unique', 'accepted_values']), unnest(['idpol', 'accident_year']),
+    SELECT 'stage_policies', unnest(['unique', 'accepted_values']),
+           unnest(['idpol', 'accident_year']),
            unnest([count(idpol) - count(DISTINCT idpol),
                    count(DISTINCT accident_year) FILTER (accident_year NOT BETWEEN 2017 AND 2019)])
     FROM stage_policies

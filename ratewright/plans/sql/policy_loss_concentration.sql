@@ -11,7 +11,8 @@ WITH raw_curve AS (
 )
 SELECT *
 FROM (
-    SELECT n::INT AS per_mille, ((SELECT count(*) FROM policy_base) * n + 999) // 1000 AS policy_count
+    SELECT n::INT AS per_mille,
+           ((SELECT count(*) FROM policy_base) * n + 999) // 1000 AS policy_count
     FROM range(1, 1001) points(n)
 )
 LEFT JOIN raw_curve USING (policy_count)

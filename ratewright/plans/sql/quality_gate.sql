@@ -12,7 +12,8 @@ WITH deviations AS (
     SELECT 'exposure_reconcile', absolute_diff_py, 1, NULL, passed FROM check_exposure_reconcile
     UNION ALL
     SELECT 'partition_balance', round(max(deviation), 2)::DOUBLE, 50,
-           first(accident_year ORDER BY deviation DESC, accident_year), (max(deviation) <= 50) IS TRUE
+           first(accident_year ORDER BY deviation DESC, accident_year),
+           (max(deviation) <= 50) IS TRUE
     FROM deviations
 )
 SELECT *, bool_and(passed) OVER () AS published FROM checks

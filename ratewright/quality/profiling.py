@@ -54,7 +54,8 @@ def _defect_rows(counts: DataFrame, table_rows: Mapping[str, str]) -> DataFrame:
 
 def _count_defects(rows: DataFrame, defects: Mapping[str, Column]) -> DataFrame:
     counts = (F.count_if(condition).alias(defect) for defect, condition in defects.items())
-    return _defect_rows(rows.agg(F.count("*").alias("rows"), *counts), dict.fromkeys(defects, "rows"))
+    counted = rows.agg(F.count("*").alias("rows"), *counts)
+    return _defect_rows(counted, dict.fromkeys(defects, "rows"))
 
 
 def _count_id_defects(raw_policies: DataFrame, raw_claims: DataFrame) -> DataFrame:
@@ -75,7 +76,9 @@ def _count_id_defects(raw_policies: DataFrame, raw_claims: DataFrame) -> DataFra
     return _defect_rows(counts, {"duplicate_policy": "policy_rows", "orphan_claim": "claim_rows"})
 
 
-def null_rates(tables: Mapping[str, DataFrame], limit_pct: float = NULL_RATE_LIMIT_PCT) -> DataFrame:
+def null_rates(
+    tables: Mapping[str, DataFrame], limit_pct: float = NULL_RATE_LIMIT_PCT
+) -> DataFrame:
     """The share of missing values in every column, from one scan of each table."""
 
     def counted(name: str, rows: DataFrame) -> DataFrame:

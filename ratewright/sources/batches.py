@@ -6,10 +6,12 @@ nothing twice, and readers never see half of one. Superseded folders are left in
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.operators.dedup import latest_per_key
-from ratewright.operators.skew import having_keys
+from ratewright.operators.skew import broadcast_if_few, having_keys
+from ratewright.session import materialize
 from ratewright.sources.tables import small_table
 from ratewright.sources.warehouse import Warehouse
 
@@ -100,25 +102,34 @@ class KeyedTable:
         if not pending:
             return snapshot
         changes = self._changes.read_numbered(pending)
-        if len(pending) > 1:
-            changes = latest_per_key(changes, self._keys, ["batch"])
-        return self._overlay(snapshot, changes.drop("batch"))
+        return self._without(snapshot, changes).unionByName(self._latest(changes))
 
     def rows_for(self, changed: DataFrame, before: int) -> DataFrame:
-        """The rows held before a batch for the keys of ``changed``, which is read twice."""
-        return having_keys(self.read(before), changed.select(*self._keys))
+        """The rows held before a batch for the keys of ``changed``, which is read twice.
+
+        Versions are narrowed to those keys before they are compared, so the rest of the table is
+        scanned but not shuffled.
+        """
+        snapshot = self._snapshots.read_last(before).withColumn("batch", F.lit(-1))
+        versions = snapshot.unionByName(self._changes.read_numbered(self._pending(before)))
+        return self._latest(having_keys(versions, changed.select(*self._keys)))
 
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Store batch ``number``: one row for each key that is new or has changed."""
-        is_first = self._snapshots.last_number(number) < 0
-        if is_first or len(self._pending(number)) >= self._max_changes:
-            self._snapshots.write(number, self._overlay(self.read(number), rows))
-        else:
+        if self._snapshots.last_number(before=number) < 0:
+            self._snapshots.write(number, rows)
+        elif len(self._pending(number)) < self._max_changes:
             self._changes.write(number, rows)
+        else:
+            rows = materialize(rows)
+            self._snapshots.write(number, self._without(self.read(number), rows).unionByName(rows))
 
     def _pending(self, before: int | None) -> list[int]:
         return self._changes.numbers(after=self._snapshots.last_number(before), before=before)
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = rows.join(changes, self._keys, "left_anti")
-        return changes.unionByName(unchanged).select(*rows.columns)
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self._keys, ["batch"]).drop("batch")
+
+    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        keys = broadcast_if_few(changes.select(*self._keys))
+        return rows.join(keys, self._keys, "left_anti").select(*rows.columns)

@@ -49,15 +49,9 @@ def read_delivery(
         lines = lookup_join(lines, headers, "file", "inner")
 
     records = lines.where((F.col("position") != F.col("header_position")) & (F.col("line") != ""))
-    split = _with_fields(records, len(schema))
-    texts = {field.name: F.get("fields", F.col("layout")[n]) for n, field in enumerate(schema)}
-    spelled = split.withColumns(
-        {f"{name}_text": F.when(~text.isin(*_NULL_SPELLINGS), text) for name, text in texts.items()}
-    )
-    typed = spelled.withColumns({f.name: _typed(F.col(f"{f.name}_text"), f) for f in schema})
-
+    typed = _with_values(_with_fields(records, len(schema)), schema)
     reason = F.when(F.isnull("layout"), "bad_header").when(F.isnull("fields"), "field_count")
-    for name in schema.names:
+    for name in (field.name for field in schema if field.dataType != StringType()):
         reason = reason.when(F.isnull(name) & F.isnotnull(f"{name}_text"), f"unreadable_{name}")
     judged = typed.withColumn("reason", reason)
     origin = (F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in ("file", "line"))
@@ -104,17 +98,34 @@ def _headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return _with_fields(first_lines, len(names)).select("file", "header_position", layout)
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    """The text as the field's type, null if it is not a number that the type can hold."""
-    if field.dataType == StringType():
-        return text
-    if not isinstance(field.dataType, IntegralType):
+def _with_values(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add each column's ``<name>_text`` and its value, which is null if the text is unreadable."""
+    fields = {name: F.get("fields", F.get("layout", n)) for n, name in enumerate(schema.names)}
+    texts = lines.withColumns(
+        {f"{name}_text": F.when(~raw.isin(*_NULL_SPELLINGS), raw) for name, raw in fields.items()}
+    )
+    # Whole numbers share one lambda: a copy per column would make the stage too long to compile.
+    whole = [field.name for field in schema if isinstance(field.dataType, IntegralType)]
+    numbers = F.transform(F.array(*(f"{name}_text" for name in whole)), _whole_number)
+
+    def value(field: StructField) -> Column:
+        text = F.col(f"{field.name}_text")
+        if field.name in whole:
+            return F.get("numbers", whole.index(field.name)).try_cast(field.dataType)
+        if field.dataType == StringType():
+            return text
         return F.when(text.rlike(_NUMBER), finite(text.cast("double")))
+
+    return texts.withColumn("numbers", numbers).withColumns({f.name: value(f) for f in schema})
+
+
+def _whole_number(text: Column) -> Column:
+    """The text as a 64-bit integer, null unless it spells exactly one."""
     # Ids such as 5.03e+07 go through a decimal, as a double would lose their last digits.
     number = text.try_cast("decimal(38,19)")
-    whole = number.try_cast(field.dataType)
+    whole = number.try_cast("long")
     is_whole = (whole == number) & (whole == text.try_cast("double"))
-    plain = F.when(text.rlike(r"^-?\d{1,18}$"), text.try_cast(field.dataType))
+    plain = F.when(text.rlike(r"^-?\d{1,18}(\.0*)?$"), F.substring_index(text, ".", 1).cast("long"))
     return plain.when(text.rlike(_NUMBER) & is_whole, whole)
 
 

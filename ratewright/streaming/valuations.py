@@ -7,6 +7,7 @@ from ratewright.book import Book
 from ratewright.functions.numeric import EXACT, capped, exact, exact_sum, finite, ratio
 from ratewright.functions.periods import more_than_hours_apart
 from ratewright.jobs.feeds import ClaimTable
+from ratewright.operators.changes import signed, with_sign
 from ratewright.operators.cleaning import is_payable
 from ratewright.session import materialize
 from ratewright.sources.batches import BatchTable, KeyedTable
@@ -33,9 +34,18 @@ class PolicyLosses(StreamJob):
         schema = f"idpol bigint, claim_count bigint, {amounts}"
         self._totals = KeyedTable(warehouse, f"{self.name}/totals", schema, ["idpol"])
 
+    def transform(self, records: DataFrame) -> DataFrame:
+        # The notes are most of the feed's bytes, and no total needs them.
+        return records.withColumn("handler_note", F.lit(None).cast("string"))
+
     def store(self, batch: DataFrame, number: int) -> None:
-        before, after = self._claims.apply(batch, number)
-        entries = self._entries(before, sign=-1).unionByName(self._entries(after, sign=1))
+        claims = signed(*self._claims.apply(batch, number))
+        entries = claims.where(F.isnotnull("idpol") & is_payable("claim_amount")).select(
+            "idpol",
+            F.col("sign").alias("claim_count"),
+            exact(with_sign("claim_amount")).alias("policy_loss_raw"),
+            exact(with_sign(capped("claim_amount", self.book.cap))).alias("policy_loss_capped"),
+        )
         movements = materialize(self._summed(entries))
         held = self._totals.rows_for(movements, before=number)
         self._totals.upsert(number, self._summed(movements.unionByName(held)))
@@ -44,14 +54,6 @@ class PolicyLosses(StreamJob):
         with_claims = self._totals.read().where(F.col("claim_count") > 0)
         return with_claims.withColumns({name: F.col(name).cast("double") for name in self._AMOUNTS})
 
-    def _entries(self, claims: DataFrame, sign: int) -> DataFrame:
-        return claims.where(F.isnotnull("idpol") & is_payable("claim_amount")).select(
-            "idpol",
-            F.lit(sign).alias("claim_count"),
-            exact(F.col("claim_amount") * sign).alias("policy_loss_raw"),
-            exact(capped("claim_amount", self.book.cap) * sign).alias("policy_loss_capped"),
-        )
-
     def _summed(self, entries: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("claim_count", *self._AMOUNTS))
         return entries.groupBy("idpol").agg(*sums)

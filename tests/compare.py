@@ -80,6 +80,11 @@ def assert_same_rows(actual, expected) -> None:
         assert same, f"{row}, expected {wanted}"
 
 
+def assert_as_defined(actual: DataFrame, folder: str, name: str) -> None:
+    """Assert the result that the SQL definition of that name gives on the folder's tables."""
+    assert_same_table(actual, query(folder, definition(name)))
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Assert equal column names, types and rows."""
     computed = actual.toArrow()

@@ -120,6 +120,7 @@ class _Mischief:
 
     def policy(self) -> tuple:
         misspelt = ["northmoor", " COTE-D'AMBRE  ", "\tNorthmoor", "\u00a0Northmoor", "Côte", ""]
+        unknown = ['see "note", below', "\U0001f600", "\uffee", "other"]
         return (
             self.idpol(),
             self.pick([0, 0, 1, 2], [None, -1]),
@@ -132,7 +133,7 @@ class _Mischief:
             self.pick(["Regular", "Diesel"], [None, "diesel", "Diesel ", "Electric"]),
             self.pick("ACF", [None, "a", "X"]),
             self.pick([1, 99, 100, 995, 27000], [None, 0, -(2**31)]),
-            self.pick(REGIONS, [None, *misspelt, 'see "note", \U0001f600', "\uffee", "other"], 0.25),
+            self.pick(REGIONS, [None, *misspelt, *unknown], 0.25),
         )
 
     def amount(self) -> float | None:

@@ -54,8 +54,8 @@ def test_the_default_lookup_knows_the_french_regions(spark):
 
 
 def test_conforming_accepts_other_letter_cases_and_types(spark):
-    loose = small_table(spark, [(7.0, 29.5, " B2 ")], "IDpol double, DrivAge double, VehBrand string")
-    conformed = cleaning.conform_policies(loose)
+    loose = "IDpol double, DrivAge double, VehBrand string"
+    conformed = cleaning.conform_policies(small_table(spark, [(7.0, 29.5, " B2 ")], loose))
     assert conformed.dtypes == [("idpol", "bigint"), ("driv_age", "int"), ("veh_brand", "string")]
     assert rows_of(conformed) == [(7, 30, "B2")]
 

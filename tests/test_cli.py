@@ -8,8 +8,7 @@ import pytest
 from ratewright import Book, cli, session
 from ratewright.jobs.feeds import ClaimTable, PolicyTable
 from ratewright.plans.catalog import PLANS
-from ratewright.plans.sql import definition
-from tests.compare import assert_same_table, query
+from tests.compare import assert_as_defined
 from tests.samples import policy, write_delivery
 
 
@@ -31,7 +30,7 @@ def test_a_build_can_be_tested_exported_and_queried(warehouse, hostile_book, tmp
 def test_failed_tests_are_signalled_with_their_rows(spark, warehouse, hostile_book, capsys):
     assert cli.main(["test", hostile_book, warehouse.root]) == cli.TESTS_FAILED
     [path] = [word for word in capsys.readouterr().out.split() if "valid_regions" in word]
-    assert_same_table(spark.read.parquet(path), query(hostile_book, definition("check_valid_regions")))
+    assert_as_defined(spark.read.parquet(path), hostile_book, "check_valid_regions")
 
 
 @pytest.mark.parametrize("command", ["publish", "refresh", "backfill"])
@@ -43,15 +42,15 @@ def test_a_failed_gate_is_signalled(warehouse, small_book, command):
 
 
 def test_feeds_are_merged(spark, warehouse, hostile_book):
-    policy_feed, claim_feed = (f"{hostile_book}/{kind}_feed.parquet" for kind in ("policy", "claim"))
-    assert cli.main(["merge-policies", hostile_book, warehouse.root, policy_feed]) == 0
-    assert cli.main(["merge-claims", warehouse.root, claim_feed]) == 0
+    changes, valuations = (f"{hostile_book}/{kind}_feed.parquet" for kind in ("policy", "claim"))
+    assert cli.main(["merge-policies", hostile_book, warehouse.root, changes]) == 0
+    assert cli.main(["merge-claims", warehouse.root, valuations]) == 0
     stored = {
         "policy_feed_upsert": PolicyTable(warehouse, Book.open(spark, hostile_book).regions),
         "claim_feed_upsert": ClaimTable(warehouse),
     }
     for name, table in stored.items():
-        assert_same_table(table.read(), query(hostile_book, definition(name)))
+        assert_as_defined(table.read(), hostile_book, name)
 
 
 @pytest.mark.parametrize(
@@ -69,7 +68,7 @@ def test_results_can_be_written_out(spark, warehouse, hostile_book, tmp_path, co
     arguments = [word.format(**places) for word in command.split()]
     assert cli.main([*arguments, "--output", str(tmp_path / "out")]) == 0
     written = spark.read.parquet(str(tmp_path / "out"))
-    assert_same_table(written, query(hostile_book, definition(result)))
+    assert_as_defined(written, hostile_book, result)
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:

@@ -1,4 +1,4 @@
-"""Reading delivered CSV files and writing exports. The corrupted lines are made up for the tests."""
+"""Delivered CSV files and exports. The corrupted lines are made up for the tests."""
 
 import csv
 import random
@@ -81,7 +81,8 @@ def test_awkward_text_survives_in_a_file_read_in_many_splits(spark, tmp_path, qu
     rows = [policy(n, vehbrand=text(), area=text(), region=text()) for n in range(1500)]
     rows.append(policy(-1, region="long note, " * 5000))
     with open(tmp_path / "policies.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, quoting=quoting).writerows(row[::-1] for row in [RAW_POLICIES.names, *rows])
+        backwards = (row[::-1] for row in [RAW_POLICIES.names, *rows])
+        csv.writer(file, quoting=quoting).writerows(backwards)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         delivery = read_delivery(spark, str(tmp_path / "policies.csv"), RAW_POLICIES)
         assert_same_rows(accepted_lines(delivery), rows)

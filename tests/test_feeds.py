@@ -6,11 +6,10 @@ from pyspark.sql import DataFrameWriter
 from ratewright import Book
 from ratewright.jobs.feeds import ClaimTable, IncrementalMart, PolicyTable
 from ratewright.jobs.monitoring import DeliveryMonitor
-from ratewright.plans.sql import definition
 from ratewright.sources.archive import deliveries
 from ratewright.sources.batches import BatchTable, KeyedTable
 from ratewright.sources.tables import small_table
-from tests.compare import assert_same_rows, assert_same_table, query, rows_of
+from tests.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.samples import book, change, ids_in, policy, table
 from tests.stops import file_states, stop_at
 
@@ -77,15 +76,13 @@ def test_policies_do_not_depend_on_the_order_of_deliveries(spark, warehouse, hos
     PolicyTable(warehouse, hostile.regions).start_from(hostile.policies())
     for delivery in disorderly(spark, hostile_book, "policy_feed"):
         PolicyTable(warehouse, hostile.regions).apply(delivery)
-    expected = query(hostile_book, definition("policy_feed_upsert"))
-    assert_same_table(PolicyTable(warehouse, hostile.regions).read(), expected)
+    assert_as_defined(PolicyTable(warehouse, hostile.regions).read(), hostile_book, "policy_feed_upsert")
 
 
 def test_claims_do_not_depend_on_the_order_of_deliveries(spark, warehouse, hostile_book):
     for delivery in disorderly(spark, hostile_book, "claim_feed"):
         ClaimTable(warehouse).apply(delivery)
-    expected = query(hostile_book, definition("claim_feed_upsert"))
-    assert_same_table(ClaimTable(warehouse).read(), expected)
+    assert_as_defined(ClaimTable(warehouse).read(), hostile_book, "claim_feed_upsert")
 
 
 def test_a_policy_takes_its_losses_to_its_new_cell(spark, warehouse):
@@ -94,7 +91,11 @@ def test_a_policy_takes_its_losses_to_its_new_cell(spark, warehouse):
     sample = book(spark, [policy(mover), policy(leaver, drivage=80)], claims)
     mart = IncrementalMart(warehouse, sample.regions, "mart_by_age")
     mart.start_from(sample)
-    records = [change(1, mover, 0, drivage=20), change(2, leaver, 0, "cancel"), change(3, joiner, 0)]
+    records = [
+        change(1, mover, 0, drivage=20),
+        change(2, leaver, 0, "cancel"),
+        change(3, joiner, 0),
+    ]
     mart.apply(table(spark, "policy_feed", records))
     assert sorted(rows_of(mart.read())) == [
         (2019, "1_18-24", 1, 1.0, 100.0, 100.0, 0.5),
@@ -111,11 +112,11 @@ def test_the_mart_counts_nothing_twice_through_stops_and_replays(spark, warehous
             with stop_at(DataFrameWriter, "parquet", "/mart/"):
                 mart.apply(delivery)
         mart.apply(delivery)
-    assert_same_table(mart.read(), query(hostile_book, definition("incremental_mart_refresh")))
+    assert_as_defined(mart.read(), hostile_book, "incremental_mart_refresh")
 
 
 def test_drift_is_judged_from_the_stored_counts_of_earlier_nights(spark, warehouse, hostile_book):
     monitor = DeliveryMonitor(warehouse, Book.open(spark, hostile_book).regions)
     for delivery in disorderly(spark, hostile_book, "policy_feed"):
         monitor.record(delivery)
-    assert_same_table(monitor.drift(), query(hostile_book, definition("delivery_volume_drift")))
+    assert_as_defined(monitor.drift(), hostile_book, "delivery_volume_drift")

@@ -40,9 +40,16 @@ def test_totals_are_exact_and_do_not_overflow(spark, values, expected):
 
 @pytest.mark.parametrize(
     ("numerator", "denominator", "expected"),
-    [(1.005, 1, 1.01), (-1.005, 1, -1.01), (1.004999999999, 1, 1.0), (0.01, 0.08, 0.13), (1, 0, None)],
+    [
+        (1.005, 1, 1.01),
+        (-1.005, 1, -1.01),
+        (1.004999999999, 1, 1.0),
+        (0.01, 0.08, 0.13),
+        (2**50, 2**-10, 2.0**60),
+        (1, 0, None),
+    ],
 )
-def test_ratios_are_rounded_once_with_halves_away_from_zero(spark, numerator, denominator, expected):
+def test_ratios_round_once_with_halves_away_from_zero(spark, numerator, denominator, expected):
     ratio = numeric.rounded_ratio("x", F.lit(denominator), 2)
     assert evaluate(spark, "double", [float(numerator)], ratio) == [expected]
 

@@ -23,7 +23,7 @@ TREE_FACTORS = ("driv_age", "veh_age", "bonus_malus", "density")
 def held_out(folder: str, scores, response: str) -> pd.DataFrame:
     """The latest year with its scores, and its bonus-malus band's earlier rate as ``benchmark``."""
     policies = defined(folder, "banded_policies")
-    earlier = policies.query("accident_year < 2019").groupby("bm_band")[[response, "exposure"]].sum()
+    earlier = policies.query("accident_year < 2019").groupby("bm_band").sum(numeric_only=True)
     latest = policies.query("accident_year == 2019")
     scored = latest.merge(scores.toPandas(), validate="one_to_one")
     assert len(scored) == len(latest)
@@ -31,14 +31,16 @@ def held_out(folder: str, scores, response: str) -> pd.DataFrame:
 
 
 def test_predicted_costs_beat_the_bonus_malus_bands(spark, medium_book):
-    rows = held_out(medium_book, modelling.loss_cost_model(spark, medium_book), "policy_loss_capped")
+    scores = modelling.loss_cost_model(spark, medium_book)
+    rows = held_out(medium_book, scores, "policy_loss_capped")
     actual = rows.policy_loss_capped / rows.exposure
 
     def deviance(cost: pd.Series) -> float:
         return (rows.exposure * 4 * (actual**0.5 - cost**0.5) ** 2 / cost**0.5).sum()
 
     assert deviance(rows.predicted_cost) < deviance(rows.benchmark)
-    assert rows.exposure @ rows.predicted_cost == pytest.approx(rows.exposure @ rows.benchmark, 0.05)
+    expected_losses = rows.exposure @ rows.benchmark
+    assert rows.exposure @ rows.predicted_cost == pytest.approx(expected_losses, rel=0.05)
 
 
 def test_claim_probabilities_beat_the_bonus_malus_bands(spark, medium_book):
@@ -67,7 +69,8 @@ def test_scoring_needs_no_id_or_claims_and_copes_with_unseen_values(spark, predi
     training = book(spark, [policy(1), policy(2)], [(1, 500.0)])
     strange = {"vehpower": None, "vehage": 99, "bonusmalus": 999, "density": -1, "region": "Mars"}
     unseen = book(spark, [policy(3), policy(4, drivage=100, **strange)]).policies()
-    scored = predict(training.base().drop("claim_nb"), unseen.drop("idpol", "claim_nb"), training.regions)
+    hidden = ("idpol", "claim_nb")
+    scored = predict(training.base().drop(*hidden), unseen.drop(*hidden), training.regions)
     plain, odd = (row[-1] for row in scored.collect())
     assert odd == pytest.approx(plain, rel=0.01)
 
@@ -131,8 +134,9 @@ def test_segments_divide_the_book_better_than_bands(spark, request, which, min_p
     policies = defined(folder, "banded_policies").dropna(subset=list(TREE_FACTORS))
     homes = 0
     for _, segment in segments.iterrows():
-        spans = (policies[f].between(segment[f"{f}_low"], segment[f"{f}_high"]) for f in TREE_FACTORS)
-        inside = np.logical_and.reduce(list(spans))
+        inside = np.logical_and.reduce(
+            [policies[f].between(segment[f"{f}_low"], segment[f"{f}_high"]) for f in TREE_FACTORS]
+        )
         homes += inside
         members = policies[inside]
         assert segment.policy_count == len(members) >= min_policies
@@ -153,8 +157,8 @@ def merged_by_brute_force(values: pd.DataFrame, min_policies: int) -> list[tuple
         return sum(row.policy_count for row in bands[n])
 
     def cost(n: int) -> Fraction:
-        cents, nanoyears = (sum(int(getattr(r, c)) for r in bands[n]) for c in ("cents", "nanoyears"))
-        return Fraction(cents * 10**7, nanoyears)
+        cents = sum(int(row.cents) for row in bands[n])
+        return Fraction(cents * 10**7, sum(int(row.nanoyears) for row in bands[n]))
 
     while len(bands) > 1 and size(thinnest := min(range(len(bands)), key=size)) < min_policies:
         beside = [n for n in (thinnest - 1, thinnest + 1) if 0 <= n < len(bands)]

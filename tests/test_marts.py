@@ -61,7 +61,8 @@ def test_movement_must_strictly_exceed_the_threshold(spark):
 
 def test_an_outlier_is_strictly_above_the_multiple_of_its_peers(spark):
     costs = {("a", "new"): 50, ("a", "old"): 150, ("b", "new"): 50, ("b", "old"): 151}
-    outliers = mart_analysis.outlier_cells(heatmap(spark, {(2019, *k): c for k, c in costs.items()}))
+    mart = heatmap(spark, {(2019, *cell): cost for cell, cost in costs.items()})
+    outliers = mart_analysis.outlier_cells(mart)
     assert rows_of(outliers) == [(2019, "b", "old", 151.0, 100.5, 1.502, 1, 1.0)]
 
 

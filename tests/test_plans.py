@@ -3,14 +3,14 @@
 import pytest
 
 from ratewright.plans.catalog import PLANS
-from ratewright.plans.sql import defined_names, definition
-from tests.compare import SPREAD_OUT, assert_same_table, query, settings
+from ratewright.plans.sql import defined_names
+from tests.compare import SPREAD_OUT, assert_as_defined, settings
 
 pytestmark = pytest.mark.parametrize("name", [name for name in defined_names() if name in PLANS])
 
 
 def check(spark, folder: str, name: str) -> None:
-    assert_same_table(PLANS[name](spark, folder), query(folder, definition(name)))
+    assert_as_defined(PLANS[name](spark, folder), folder, name)
 
 
 def test_on_a_realistic_book(spark, medium_book, name):

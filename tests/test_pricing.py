@@ -1,5 +1,6 @@
 """Loss development, bonus-malus costs, and next year's tariff judged by repricing the book."""
 
+import math
 from datetime import UTC, date, datetime
 
 import numpy as np
@@ -75,7 +76,10 @@ def test_the_new_tariff_meets_the_target_within_every_limit(spark, request, whic
     losses = projected.policy_loss_raw @ projected.projection_factor
     assert losses / new.earned_premium.sum() == pytest.approx(0.70)
 
-    before, after = (p.groupby(SEGMENT).earned_premium.sum() / p.earned_premium.sum() for p in (old, new))
+    before, after = (
+        rated.groupby(SEGMENT).earned_premium.sum() / rated.earned_premium.sum()
+        for rated in (old, new)
+    )
     limits = {row[:2]: row[2] for row in rows_of(sample.tables["rate_appetite"])}
     regions = {row.region_canonical for row in sample.regions.collect()}
     for segment, change in (after / before - 1).items():
@@ -91,3 +95,21 @@ def test_the_new_tariff_meets_the_target_within_every_limit(spark, request, whic
 def test_a_book_without_losses_keeps_its_prices(spark, request, which):
     proposal = pricing.annual_rate_review(spark, request.getfixturevalue(which)).toPandas()
     assert np.allclose(proposal.multiplier, proposal.current_multiplier)
+
+
+def test_premium_changes_equal_repricing_each_policy(spark, hostile_book):
+    sample = Book.open(spark, hostile_book)
+    proposal = pricing.annual_rate_review(spark, hostile_book)
+    policies = sample.policies("exposure", *rating.TARIFF_FACTORS)
+    old, new = (
+        dict(rows_of(rating.rate_policies(policies, prices).select("idpol", "earned_premium")))
+        for prices in (sample.tables["tariff_factors"], proposal)
+    )
+    steps = {}
+    for idpol in old:
+        steps.setdefault(math.floor((new[idpol] / old[idpol] - 1) * 20) * 5, []).append(idpol)
+    expected = [
+        (step, len(ids), sum(map(old.get, ids)), sum(map(new.get, ids)))
+        for step, ids in steps.items()
+    ]
+    assert_same_rows(pricing.rate_change_impact(spark, hostile_book), expected)

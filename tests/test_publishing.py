@@ -82,7 +82,10 @@ def test_a_refresh_replaces_one_year_and_no_other_file(spark, warehouse):
 
 @pytest.mark.parametrize(
     ("policies", "problem"),
-    [(POLICIES[:20], "no policies"), ([policy(row[0], bonusmalus=None) for row in POLICIES], "null")],
+    [
+        (POLICIES[:20], "no policies"),
+        ([policy(row[0], bonusmalus=None) for row in POLICIES], "null_rate"),
+    ],
 )
 def test_a_refused_refresh_changes_nothing_and_is_recorded(spark, warehouse, policies, problem):
     marts = YearlyMarts(warehouse)

@@ -84,7 +84,8 @@ def test_marts_reconcile_up_to_the_tolerances(spark, heatmap, passed):
 
 
 def test_uniqueness_ignores_null_keys(spark):
-    rows = small_table(spark, [(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None)], "n int, s string")
+    keys = [(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None)]
+    rows = small_table(spark, keys, "n int, s string")
     assert rows_of(assertions.unique(rows, "n", "s")) == [(1, "a", 2)]
 
 

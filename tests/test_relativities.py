@@ -1,7 +1,5 @@
 """The fitted relativities keep the laws that define them, checked policy by policy."""
 
-import itertools
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -94,13 +92,14 @@ def test_loadings_are_actual_over_modelled_claims(spark, request, which):
 def frequency_fit(spark, cells: list[tuple[dict, int]]) -> dict[str, pd.DataFrame]:
     """Fit one policy per cell, given its columns and its number of claims."""
     policies = [policy(n, **columns) for n, (columns, _) in enumerate(cells)]
-    sample = book(spark, policies, [(n, 1.0) for n, cell in enumerate(cells) for _ in range(cell[1])])
+    claims = [(n, 1.0) for n, (_, count) in enumerate(cells) for _ in range(count)]
+    sample = book(spark, policies, claims)
     return by_factor(relativities.frequency_model(sample.base(), sample.regions))
 
 
 def test_a_multiplicative_book_is_recovered(spark):
     ages, areas = {20: 3, 40: 1, 80: 0}, {"A": 1, "F": 4}
-    cells = [({"drivage": a, "area": b}, ages[a] * areas[b]) for a, b in itertools.product(ages, areas)]
+    cells = [({"drivage": a, "area": b}, ages[a] * areas[b]) for a in ages for b in areas]
     fit = frequency_fit(spark, cells)
     assert fit["age_band"].relativity.tolist() == pytest.approx([1, 1 / 3, 0])
     assert fit["area"].relativity.tolist() == pytest.approx([1 / 4, 1])
@@ -109,12 +108,13 @@ def test_a_multiplicative_book_is_recovered(spark):
 
 def test_factors_that_duplicate_each_other_share_one_effect(spark):
     fit = frequency_fit(spark, [({"drivage": 20, "area": "A"}, 8), ({"area": "F"}, 2)])
-    assert fit["age_band"].relativity["3_35-44"] * fit["area"].relativity["F"] == pytest.approx(0.25)
+    together = fit["age_band"].relativity["3_35-44"] * fit["area"].relativity["F"]
+    assert together == pytest.approx(0.25)
 
 
 def test_a_fit_that_exists_only_as_a_limit_is_approached(spark):
-    cells = [({"drivage": 20, "area": "A"}, 2), ({"drivage": 20, "area": "F"}, 0), ({"area": "F"}, 1)]
-    fit = frequency_fit(spark, cells)
+    young = [({"drivage": 20, "area": "A"}, 2), ({"drivage": 20, "area": "F"}, 0)]
+    fit = frequency_fit(spark, [*young, ({"area": "F"}, 1)])
     assert fit["base"].relativity["all"] == pytest.approx(2)
     assert fit["area"].relativity["F"] < 1e-8
     assert fit["age_band"].relativity["3_35-44"] * fit["area"].relativity["F"] == pytest.approx(0.5)

@@ -63,7 +63,8 @@ def test_a_hot_key_stays_spread_over_tasks(spark):
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(2, True), (1, False)])
 def test_keys_are_broadcast_only_when_few(spark, skewed, capsys, limit, broadcast):
-    found = skew.having_keys(skewed, small_table(spark, [(0,), (HOT,)], "key bigint"), limit)
+    keys = skew.broadcast_if_few(small_table(spark, [(0,), (HOT,)], "key bigint"), limit)
+    found = skewed.join(keys, "key", "left_semi")
     assert ("Broadcast" in physical_plan(found, capsys)) == broadcast
     assert_same_rows(found, skewed.where(F.col("key").isin(0, HOT)))
 
@@ -85,9 +86,9 @@ def test_marking_agrees_with_choosing_whichever_keys_are_hot(skewed, min_hot_row
 
 
 @pytest.mark.parametrize("copies", [1, 10_001, 25_000])
-def test_subtracting_leaves_all_other_copies(spark, copies):
+def test_copies_are_numbered_without_gaps(spark, copies):
     rows = spark.range(copies).select(F.lit(HOT).alias("key"))
-    assert dedup.subtract_rows(rows, small_table(spark, [(HOT,)], "key int")).count() == copies - 1
+    assert_same_rows(dedup.number_copies(rows), [(HOT, n + 1) for n in range(copies)])
 
 
 def test_running_totals_cross_partitions_within_groups(spark):

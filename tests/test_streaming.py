@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from ratewright import Book
 from ratewright.cli import STREAMS
-from ratewright.plans.sql import definition
 from ratewright.sources.archive import in_arrival_order
 from ratewright.streaming import claims, valuations
-from tests.compare import assert_same_rows, assert_same_table, query, rows_of, settings
+from tests.compare import assert_as_defined, assert_same_rows, rows_of, settings
 from tests.samples import book, policy, table, valuation
 from tests.stops import STOP
 
@@ -43,7 +42,7 @@ def test_scattered_arrival_and_a_repeated_batch_change_nothing(
 
     restarted = STREAMS[name](warehouse, hostile)
     restarted.start(landing, files_per_batch=1).awaitTermination()
-    assert_same_table(restarted.read(), query(hostile_book, definition(f"stream_{name}")))
+    assert_as_defined(restarted.read(), hostile_book, f"stream_{name}")
 
 
 def test_intake_accounts_for_every_claim(spark, warehouse):

@@ -82,7 +82,8 @@ class Book:
         """Read the book once into the few hundred cells that all marts and checks derive from."""
         keys = ["accident_year", *BANDINGS, F.isnull("bonus_malus").alias("no_bonus_malus")]
         cells = marts.sum_cells(self.base("bonus_malus", *BANDINGS), keys)
-        return materialize(cells.repartition(1))
+        # In one partition, whatever is derived from them needs no shuffle.
+        return materialize(cells).coalesce(1)
 
     def count_policy_ids(self) -> int:
         """How many policies the raw table names: the volume to expect after cleaning."""

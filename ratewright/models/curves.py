@@ -13,7 +13,7 @@ from ratewright.models.prediction import risk_factors
 from ratewright.sources.tables import small_table
 
 OLDEST_VEHICLE_AGE = 30
-# Standard errors beyond which a bend counts as real; stricter than usual, as a curve has many points.
+# Standard errors beyond which a bend counts as real; strict, because a curve has many points.
 BEND_SIGNIFICANCE = 3.0
 
 _SCHEMA = """

@@ -2,7 +2,7 @@
 
 Policies are added up once into *cells*, which hold exact, unrounded sums. Cells can be merged,
 subtracted and rolled up without error; rounding happens last, when a mart is made from them.
-Cells are keyed by years and bands only, so a book of any size has a few hundred of them.
+A mart's cells are keyed by years and bands, so a book of any size has a few hundred of them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -65,7 +65,7 @@ def roll_up(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_measures(cells: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add the rounded figures of a mart to each cell.
+    """Add the rounded figures of a mart to cells keyed by years and bands.
 
     Relativity compares the cell with all cells that share its ``within`` columns, by default
     the whole book. Every ratio is a ratio of unrounded sums.
@@ -73,7 +73,7 @@ def with_measures(cells: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     book = Window.partitionBy(*within)
     book_cost = ratio(F.sum("losses").over(book), F.sum("exposure").over(book))
     relativity = ratio(ratio("losses", "exposure"), book_cost)
-    return cells.withColumns(
+    return cells.coalesce(1).withColumns(
         {
             "earned_exposure": rounded("exposure", 1),
             "total_capped_losses": rounded("losses", 0),

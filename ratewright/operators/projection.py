@@ -1,6 +1,6 @@
 """Where the bonus-malus scale takes each policy, and what the policy is then expected to cost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.basis import LATEST_YEAR
@@ -49,12 +49,13 @@ def path_costs(
 ) -> DataFrame:
     """Each claim-free step with its band's cost in ``year`` and the saving since the first step."""
     rates = _band_rates(bonus_malus_mart, year)
-    entry_rates = rates.select("bm_band", F.col("burning_cost_capped").alias("entry_cost"))
-    # The entry cost is attached before a policy fans out into steps, so no window is needed.
-    entries = policies.select("idpol", "bonus_malus", BONUS_MALUS.label())
-    entries = entries.join(F.broadcast(entry_rates), "bm_band", "left").drop("bm_band")
-    steps = claim_free_paths(entries, scale).join(F.broadcast(rates), "bm_band", "left")
-    cents = F.rint((F.col("burning_cost_capped") - F.col("entry_cost")) * 100)
+    # Each band carries the costs of all bands, so a step finds its entry cost without a window.
+    costs = F.collect_list(F.struct("bm_band", "burning_cost_capped")).over(Window.partitionBy())
+    bands = rates.withColumn("costs", F.map_from_entries(costs))
+    paths = claim_free_paths(policies.select("idpol", "bonus_malus"), scale)
+    steps = paths.join(F.broadcast(bands), "bm_band", "left")
+    entry_cost = F.try_element_at("costs", BONUS_MALUS.label())
+    cents = F.rint((F.col("burning_cost_capped") - entry_cost) * 100)
     return steps.select(
         "idpol",
         "claim_free_years",

@@ -6,13 +6,17 @@ that picks the two runs around its position.
 """
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.numeric import exact_literal, ratio
+from ratewright.functions.numeric import or_zero, ratio
 from ratewright.operators.ordering import running_totals
 
+# Probabilities are exact to five decimals.
+_FINEST_PROBABILITY = 100_000
+
 
 def describe(
     rows: DataFrame,
@@ -39,12 +43,15 @@ def describe(
 
 
 def _rows_where(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
+    return or_zero(F.sum(F.when(condition, F.col("copies"))))
 
 
 def _quantile(probability: float) -> Column:
     """The value at zero-based position ``probability * (n - 1)``, interpolated linearly."""
-    position = exact_literal(probability) * (F.col("total_values") - 1)
-    below = F.min(F.when(F.col("running_values") > F.floor(position), F.col("value")))
-    above = F.min(F.when(F.col("running_values") > F.ceil(position), F.col("value")))
-    return below + F.max(position % 1).cast("double") * (above - below)
+    # Positions are counted in parts of a place, which keeps them whole numbers.
+    share, parts = Fraction(probability).limit_denominator(_FINEST_PROBABILITY).as_integer_ratio()
+    position = (F.col("total_values") - 1) * share
+    run_end = (F.col("running_values") - 1) * parts
+    below = F.min(F.when(run_end + parts > position, F.col("value")))
+    above = F.min(F.when(run_end >= position, F.col("value")))
+    return below + F.max(position % parts) / parts * (above - below)

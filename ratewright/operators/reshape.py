@@ -40,8 +40,8 @@ def row_counts(tables: Mapping[str, DataFrame], *also: Column) -> DataFrame:
 
 
 def sort_report(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort a table that has a row per band or year, and so is small for a book of any size.
+    """Sort an aggregate that has a row per band or year, and so is small for a book of any size.
 
-    ``orderBy`` would first run an extra job to find range bounds for these few rows.
+    ``orderBy`` would run an extra job and a shuffle to spread these few rows over ranges.
     """
-    return rows.repartition(1).sortWithinPartitions(*order)
+    return rows.coalesce(1).sortWithinPartitions(*order)

@@ -76,7 +76,8 @@ def test_policies_do_not_depend_on_the_order_of_deliveries(spark, warehouse, hos
     PolicyTable(warehouse, hostile.regions).start_from(hostile.policies())
     for delivery in disorderly(spark, hostile_book, "policy_feed"):
         PolicyTable(warehouse, hostile.regions).apply(delivery)
-    assert_as_defined(PolicyTable(warehouse, hostile.regions).read(), hostile_book, "policy_feed_upsert")
+    stored = PolicyTable(warehouse, hostile.regions).read()
+    assert_as_defined(stored, hostile_book, "policy_feed_upsert")
 
 
 def test_claims_do_not_depend_on_the_order_of_deliveries(spark, warehouse, hostile_book):

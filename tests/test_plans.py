@@ -1,26 +1,37 @@
 """Every plan that has an SQL definition returns what that definition does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from ratewright.plans.catalog import PLANS
 from ratewright.plans.sql import defined_names
 from tests.compare import SPREAD_OUT, assert_as_defined, settings
 
-pytestmark = pytest.mark.parametrize("name", [name for name in defined_names() if name in PLANS])
-
-
-def check(spark, folder: str, name: str) -> None:
-    assert_as_defined(PLANS[name](spark, folder), folder, name)
+# The books, and the session settings that each is compared under.
+BOOKS = {
+    "medium_book": {},
+    "hostile_book": {**SPREAD_OUT, "spark.sql.session.timeZone": "America/St_Johns"},
+    "empty_book": {},
+}
 
 
-def test_on_a_realistic_book(spark, medium_book, name):
-    check(spark, medium_book, name)
+@pytest.fixture(scope="module", params=BOOKS)
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected comparisons on one book, run side by side as each leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(name: str) -> None:
+        assert_as_defined(PLANS[name](spark, folder), folder, name)
 
-def test_on_hostile_rows_spread_over_partitions_in_another_time_zone(spark, hostile_book, name):
-    with settings(spark, {**SPREAD_OUT, "spark.sql.session.timeZone": "America/St_Johns"}):
-        check(spark, hostile_book, name)
+    with settings(spark, BOOKS[request.param]), ThreadPoolExecutor(max_workers=5) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_an_empty_book(spark, empty_book, name):
-    check(spark, empty_book, name)
+@pytest.mark.parametrize("name", [name for name in defined_names() if name in PLANS])
+def test_a_plan_equals_its_definition(comparisons, name):
+    comparisons[name].result()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewright.book import Book
 from ratewright.jobs.publish import BlockedError, pass_gate
-from ratewright.operators.marts import MART_BANDS, all_marts, mart_schema
+from ratewright.operators.marts import MART_BANDS, all_marts, mart_schema, stack_marts
 from ratewright.sources.tables import small_table
 from ratewright.sources.warehouse import Warehouse
 
@@ -46,10 +46,17 @@ class YearlyMarts:
         """One row per run and year that it attempted, with the ``status``."""
         return self._warehouse.read_or_empty(LEDGER, LEDGER_SCHEMA)
 
+    def finished_years(self) -> set[int]:
+        """The years that all three marts hold from one and the same finished run."""
+        written = ["accident_year", "run_no"]
+        held = stack_marts(self.marts()).select("mart", *written).distinct()
+        whole = held.groupBy(*written).count().where(F.col("count") == len(MART_BANDS))
+        finished = self.ledger().where(F.col("status") == FINISHED).join(whole, written)
+        return {row.accident_year for row in finished.collect()}
+
     def refresh(self, book: Book, year: int, baseline: int | None = None) -> None:
         """Rebuild one year. Raises :class:`BlockedError` if the gate fails or the year is empty."""
-        run_no, _ = self._progress()
-        if not self._run(book, [year], baseline, run_no):
+        if not self._run(book, [year], baseline):
             raise BlockedError(f"Accident year {year} was not refreshed. {NO_POLICIES}")
 
     def backfill(self, book: Book, years: Sequence[int], baseline: int | None = None) -> list[int]:
@@ -58,9 +65,8 @@ class YearlyMarts:
         Raises :class:`BlockedError` if the gate fails. A year without policies is recorded as
         failed and does not hold up the others.
         """
-        run_no, finished = self._progress()
-        pending = [year for year in years if not (year in finished and self._is_stored(year))]
-        return self._run(book, pending, baseline, run_no) if pending else []
+        pending = sorted(set(years) - self.finished_years())
+        return self._run(book, pending, baseline) if pending else []
 
     def store(self, cells: DataFrame, run_no: int) -> None:
         """Replace the years that the cells have, with no checks and no entry in the ledger."""
@@ -68,10 +74,9 @@ class YearlyMarts:
             stamped = rows.withColumn("run_no", F.lit(run_no))
             self._warehouse.replace_partitions(self.table_name(name), stamped, "accident_year")
 
-    def _run(
-        self, book: Book, years: Sequence[int], baseline: int | None, run_no: int
-    ) -> list[int]:
+    def _run(self, book: Book, years: Sequence[int], baseline: int | None) -> list[int]:
         """Check the whole book and write ``years`` from the same pass over it."""
+        run_no = self._next_run_no()
         try:
             cells = book.compute_cells()
             expected_policies = book.count_policy_ids() if baseline is None else baseline
@@ -94,14 +99,5 @@ class YearlyMarts:
         rows = small_table(self._warehouse.spark, entries, LEDGER_SCHEMA)
         self._warehouse.append(LEDGER, rows.coalesce(1))
 
-    def _progress(self) -> tuple[int, list[int]]:
-        """The next run's number, and the years that some run has finished."""
-        finished = F.collect_set(F.when(F.col("status") == FINISHED, F.col("accident_year")))
-        last_run, years = self.ledger().agg(F.max("run_no"), finished).first()
-        return (last_run or 0) + 1, years
-
-    def _is_stored(self, year: int) -> bool:
-        return all(
-            self._warehouse.has_partition(self.table_name(name), "accident_year", year)
-            for name in MART_BANDS
-        )
+    def _next_run_no(self) -> int:
+        return (self.ledger().agg(F.max("run_no")).first()[0] or 0) + 1

@@ -6,7 +6,7 @@ Poisson count with their number as its mean, which folds the claim-free majority
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -58,34 +58,38 @@ def _resample(
     batches: Iterator[pd.DataFrame], keys: list[str], resamples: int
 ) -> Iterator[pd.DataFrame]:
     """Each batch's sums per segment and resample, where resample 0 is the book itself."""
+    poisson = lru_cache(maxsize=64)(_poisson_table)
     for batch in batches:
-        counts = batch["count"].to_numpy()
-        draws = _poisson(counts, _uniforms(batch["seed"].to_numpy(), resamples))
-        weights = np.column_stack([counts, draws])
+        counts, seeds = batch["count"].to_numpy(), batch["seed"].to_numpy()
         values = batch.assign(policies=1.0)[_SUMS].to_numpy()
-        for members in batch.groupby(keys, dropna=False).indices.values():
-            sums = pd.DataFrame(weights[members].T @ values[members], columns=_SUMS)
-            segment = {key: batch[key].iat[members[0]] for key in keys}
-            yield sums.assign(resample=np.arange(resamples + 1), **segment)
-
-
-def _uniforms(seeds: np.ndarray, count: int) -> np.ndarray:
-    """The first ``count`` numbers in [0, 1) of the SplitMix64 sequence of each seed."""
-    steps = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        segments = list(batch.groupby(keys, dropna=False).indices.values())
+        sums = []
+        for members in segments:
+            tickets = _tickets(seeds[members], resamples)
+            weights = np.empty((len(members), 1 + resamples))
+            weights[:, 0] = means = counts[members]
+            for mean in np.unique(means):
+                weights[means == mean, 1:] = poisson(mean)[tickets[means == mean]]
+            sums.append(weights.T @ values[members])
+        labels = batch[keys].take(np.repeat([members[0] for members in segments], 1 + resamples))
+        numbers = np.tile(np.arange(1 + resamples), len(segments))
+        yield labels.assign(resample=numbers, **dict(zip(_SUMS, np.vstack(sums).T)))
+
+
+def _tickets(seeds: np.ndarray, count: int) -> np.ndarray:
+    """For each seed, ``count`` random 16-bit numbers cut from its SplitMix64 sequence."""
+    steps = np.arange(1, count // 4 + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     state = seeds.astype(np.uint64)[:, None] + steps
     state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
-    return ((state ^ (state >> 31)) >> 11) / 2.0**53
-
-
-def _poisson(means: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
-    """Turn each row of uniform numbers into Poisson draws with that row's mean."""
-    draws = np.empty(uniforms.shape)
-    for mean in np.unique(means):
-        reach = 8 * int(np.sqrt(mean)) + 16
-        outcomes = np.arange(max(mean - reach, 0), mean + reach)
-        log_chances = np.cumsum(np.log(mean / np.maximum(outcomes, 1)))
-        cumulative = np.cumsum(np.exp(log_chances - log_chances.max()))
-        rows = means == mean
-        draws[rows] = outcomes[np.searchsorted(cumulative / cumulative[-1], uniforms[rows])]
-    return draws
+    return (state ^ (state >> 31)).view(np.uint16)[:, :count]
+
+
+def _poisson_table(mean: int) -> np.ndarray:
+    """An outcome for every 16-bit number, each as often as a Poisson with that mean gives it."""
+    reach = 8 * int(np.sqrt(mean)) + 16
+    outcomes = np.arange(max(mean - reach, 0), mean + reach, dtype=float)
+    log_chances = np.cumsum(np.log(mean / np.maximum(outcomes, 1)))
+    cumulative = np.cumsum(np.exp(log_chances - log_chances.max()))
+    edges = np.rint(cumulative / cumulative[-1] * 2**16).astype(int)
+    return np.repeat(outcomes, np.diff(edges, prepend=0))

@@ -3,66 +3,62 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import ratio
-from ratewright.operators.reshape import join_null_safe
+from ratewright.operators.reshape import join_null_safe, labelled_rows
 from ratewright.session import materialize
 from ratewright.sources.tables import small_table
 
-_PAIR = ("factor_a", "factor_b")
+_PAIR = ["factor_a", "factor_b"]
+# The product of two policy counts can exceed 64 bits.
+_WIDE_COUNT = "decimal(18,0)"
 
 
 def factor_association(policies: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Pearson's chi-square and Cramer's V for each pair of factors; null is a level.
+    """Pearson's chi-square and Cramer's V for each pair of factors; null is a level."""
+    cells = materialize(policies.groupBy(*factors).count())
+    levels = labelled_rows("factor", {f: {"level": F.col(f).cast("string")} for f in factors})
+    margins = materialize(_counts(cells, levels).withColumnRenamed("count", "margin"))
+    level_counts = margins.groupBy("factor").agg(F.count("*").alias("levels"))
+    size = margins.where(F.col("factor") == factors[0]).agg(F.sum("margin").cast(_WIDE_COUNT))
 
-    Only combinations that occur are ever listed. An empty one adds its expected count to the
-    statistic, and together those make up whatever the occurring ones leave of the total.
-    """
     pairs = list(combinations(factors, 2))
-    observed = materialize(_contingency_tables(policies, factors, pairs))
-    cells = observed
+    observed = _counts(cells, _level_pairs(pairs)).withColumn("size", size.scalar())
+    report = small_table(policies.sparkSession, pairs, "factor_a string, factor_b string")
     for side in "ab":
-        keys = [*_PAIR, f"level_{side}"]
-        margins = observed.groupBy(*keys).agg(
-            F.sum("observed").cast("decimal(18,0)").alias(f"margin_{side}"),
-            (1 / F.count("*")).alias(f"level_share_{side}"),
-        )
-        cells = join_null_safe(cells, margins, keys)
-
-    size = observed.agg((F.sum("observed") / len(pairs)).cast("decimal(18,0)")).scalar()
-    product = F.col("margin_a") * F.col("margin_b")
-    expected = ratio(product, "size")
-    sums = (
-        cells.withColumn("size", size)
-        .groupBy(*_PAIR, "size")
-        .agg(
-            F.round(F.sum("level_share_a")).cast("long").alias("levels_a"),
-            F.round(F.sum("level_share_b")).cast("long").alias("levels_b"),
-            F.sum(F.pow(F.col("observed") - expected, 2) / expected).alias("occurring"),
-            F.sum(product).alias("products"),
-        )
-    )
-    empty = ratio(F.col("size") * F.col("size") - F.col("products"), "size")
-    chi_square = F.col("occurring") + empty
+        keys = [f"factor_{side}", f"level_{side}"]
+        observed = join_null_safe(observed, _suffixed(margins, side), keys)
+        report = report.join(_suffixed(level_counts, side), f"factor_{side}", "left")
+
+    report = report.join(_chi_squares(observed), _PAIR, "left").fillna(0)
     freedom = F.least("levels_a", "levels_b") - 1
-    measured = sums.select(
-        *_PAIR,
-        "levels_a",
-        "levels_b",
-        chi_square.alias("chi_square"),
-        F.sqrt(ratio(chi_square, F.col("size") * freedom)).alias("cramers_v"),
-    )
-    all_pairs = small_table(policies.sparkSession, pairs, "factor_a string, factor_b string")
-    listed = all_pairs.join(measured, list(_PAIR), "left")
-    return listed.fillna(0, ["levels_a", "levels_b", "chi_square"])
+    cramers_v = F.sqrt(ratio("chi_square", F.col("size") * freedom)).alias("cramers_v")
+    return report.select(*_PAIR, "levels_a", "levels_b", "chi_square", cramers_v)
+
 
+def _chi_squares(observed: DataFrame) -> DataFrame:
+    """The statistic of each pair of factors, from the combinations of levels that occur.
 
-def _contingency_tables(
-    policies: DataFrame, factors: Sequence[str], pairs: Sequence[tuple[str, str]]
-) -> DataFrame:
-    """Policy counts per pair of factors and levels, spread out from counts over all factors."""
+    An empty combination adds its expected count, and together the empty ones make up whatever the
+    occurring ones leave of the total. So they never have to be listed.
+    """
+    size = F.col("size")
+    product = F.col("margin_a").cast(_WIDE_COUNT) * F.col("margin_b").cast(_WIDE_COUNT)
+    expected = ratio(product, size)
+    occurring = F.sum(F.pow(F.col("count") - expected, 2) / expected)
+    empty = ratio(size * size - F.sum(product), size)
+    return observed.groupBy(*_PAIR, "size").agg((occurring + empty).alias("chi_square"))
+
+
+def _counts(cells: DataFrame, entries: Column) -> DataFrame:
+    """The policy ``count`` of every distinct row that a generator makes from the cells."""
+    spread = cells.select(entries, "count")
+    return spread.groupBy(*spread.columns[:-1]).agg(F.sum("count").alias("count"))
+
+
+def _level_pairs(pairs: Sequence[tuple[str, str]]) -> Column:
     entries = (
         F.struct(
             F.lit(a).alias("factor_a"),
@@ -72,5 +68,8 @@ def _contingency_tables(
         )
         for a, b in pairs
     )
-    spread = policies.groupBy(*factors).count().select("count", F.inline(F.array(*entries)))
-    return spread.groupBy(*_PAIR, "level_a", "level_b").agg(F.sum("count").alias("observed"))
+    return F.inline(F.array(*entries))
+
+
+def _suffixed(rows: DataFrame, side: str) -> DataFrame:
+    return rows.toDF(*(f"{name}_{side}" for name in rows.columns))

@@ -40,10 +40,6 @@ class Warehouse:
         """Whether the table was ever written."""
         return self.files.exists(self.path(name))
 
-    def has_partition(self, name: str, column: str, value: int) -> bool:
-        """Whether a table stored by ``column`` holds that value."""
-        return self.files.exists(f"{self.path(name)}/{column}={value}")
-
     def read(self, name: str) -> DataFrame:
         """A stored table, which must exist."""
         return self.spark.read.parquet(self.path(name))

@@ -9,7 +9,7 @@ import pytest
 
 from ratewright import Book
 from ratewright.basis import SEVERITY_QUANTILES
-from ratewright.models import banding, curves, prediction, segmentation
+from ratewright.models import banding, bootstrap, curves, prediction, segmentation
 from ratewright.plans import modelling
 from ratewright.plans.claims import approx_severity_quantiles
 from ratewright.plans.segments import bootstrap_burning_cost
@@ -196,6 +196,22 @@ def test_the_bootstrap_agrees_with_theory_where_claims_are_many(spark, medium_bo
     assert ((cells.boot_high - cells.ci_high).abs() < 1.25 * cells.std_error).all()
 
 
+@pytest.mark.parametrize("claimants", [1, 7, 400])
+def test_the_bootstrap_draws_equal_policies_as_if_one_by_one(spark, claimants):
+    policies = spark.range(100_000).selectExpr(
+        "CAST(NULL AS string) AS region",
+        "1D AS exposure",
+        f"IF(id < {claimants}, 1e5, 0) AS policy_loss_capped",
+    )
+    [row] = bootstrap.bootstrap_burning_cost(policies, ["region"], resamples=4001).collect()
+    counts = np.random.default_rng(0).poisson(claimants, 100_000)
+    assert (row.region, row.burning_cost) == (None, pytest.approx(claimants))
+    assert row.boot_error == pytest.approx(counts.std(), rel=0.05)
+    assert [row.boot_low, row.boot_high] == pytest.approx(
+        np.quantile(counts, [0.025, 0.975]), abs=max(1.1, 0.15 * counts.std())
+    )
+
+
 def test_the_bootstrap_repeats_exactly_under_other_partitioning(spark, hostile_book):
     first = sorted(rows_of(bootstrap_burning_cost(spark, hostile_book)))
     with settings(spark, SPREAD_OUT):

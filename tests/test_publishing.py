@@ -113,6 +113,14 @@ def test_a_backfill_resumes_without_redoing_finished_years(spark, warehouse, tmp
     assert_same_rows(*(stack_marts(store.marts()).drop("run_no") for store in (marts, unbroken)))
 
 
+def test_a_year_left_half_refreshed_is_no_longer_finished(spark, warehouse):
+    sample, marts = book(spark, POLICIES, CLAIMS), YearlyMarts(warehouse)
+    marts.backfill(sample, YEARS)
+    with stop_at(Warehouse, "replace_partitions", marts.table_name("mart_heatmap")):
+        marts.refresh(sample, 2019)
+    assert marts.finished_years() == {2017, 2018}
+
+
 def test_replacing_a_table_doubles_nothing(spark, hostile_book):
     expected = query(hostile_book, definition("stage_claims"))
     assert_same_table(table_replace(spark, hostile_book), expected)

@@ -7,6 +7,8 @@ from ratewright.basis import LATEST_YEAR
 from ratewright.functions.bands import BONUS_MALUS
 from ratewright.functions.bonus_malus import STANDARD_SCALE, BonusMalusScale
 from ratewright.operators.losses import slice_period
+from ratewright.operators.marts import mart, sum_cells
+from ratewright.session import materialize
 
 
 def _with_paths(rows: DataFrame, scale: BonusMalusScale) -> DataFrame:
@@ -66,27 +68,27 @@ def path_costs(
 
 
 def book_outlook(
-    policies: DataFrame,
-    bonus_malus_mart: DataFrame,
-    year: int = LATEST_YEAR,
-    scale: BonusMalusScale = STANDARD_SCALE,
+    base: DataFrame, year: int = LATEST_YEAR, scale: BonusMalusScale = STANDARD_SCALE
 ) -> DataFrame:
     """The book by band after each number of claim-free years, priced at the costs of ``year``.
 
-    Policies with the same coefficient move together, so they are followed as one cohort.
+    Policies with the same coefficient move together, so they are followed as one cohort. The same
+    cohorts give the band costs, so the book is read once.
     """
-    cohorts = policies.groupBy("bonus_malus").agg(
-        F.count("*").alias("policy_count"), F.sum("exposure").alias("exposure")
-    )
+    cohorts = materialize(sum_cells(base, ["accident_year", "bonus_malus", BONUS_MALUS.label()]))
     years = F.explode(F.sequence(F.lit(0), F.lit(scale.horizon_years)))
     value = F.coalesce(F.get("path", "claim_free_years"), F.element_at("path", -1))
     outlook = (
         _with_paths(cohorts, scale)
         .withColumn("claim_free_years", years)
         .groupBy("claim_free_years", BONUS_MALUS.label(value))
-        .agg(F.sum("policy_count").alias("policy_count"), F.sum("exposure").alias("exposure"))
+        .agg(
+            F.sum("policy_count").alias("policy_count"),
+            F.sum("exposure").cast("double").alias("exposure"),
+        )
     )
-    priced = outlook.join(F.broadcast(_band_rates(bonus_malus_mart, year)), "bm_band", "left")
+    rates = _band_rates(mart(cohorts, "mart_by_bonus_malus"), year)
+    priced = outlook.join(F.broadcast(rates), "bm_band", "left")
     expected = F.col("exposure") * F.col("burning_cost_capped")
     return priced.select(*outlook.columns, expected.alias("expected_losses"))
 

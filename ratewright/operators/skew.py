@@ -15,9 +15,8 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
     A hot key must hold over 1 / ``MAX_HOT_KEYS`` of all rows, so there are fewer than
     ``MAX_HOT_KEYS`` of them whatever the size of the table.
     """
-    keys = rows.select(key).where(F.col(key).isNotNull())
-    fair_share = keys.agg(F.count("*") / MAX_HOT_KEYS).scalar()
-    counts = keys.groupBy(key).count()
+    fair_share = rows.agg(F.count("*") / MAX_HOT_KEYS).scalar()
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     hot = counts.where((F.col("count") > min_rows) & (F.col("count") > fair_share))
     return [row[key] for row in hot.select(key).collect()]
 

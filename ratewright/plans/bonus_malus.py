@@ -20,9 +20,7 @@ def bonus_malus_path_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def bonus_malus_book_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """The whole book by band over 25 claim-free years, and what it would then cost."""
-    book = Book.open(spark, folder)
-    policies = book.policies("bonus_malus", "exposure")
-    return projection.book_outlook(policies, book.mart("mart_by_bonus_malus"))
+    return projection.book_outlook(Book.open(spark, folder).base("bonus_malus"))
 
 
 def bonus_malus_renewal(spark: SparkSession, folder: str) -> DataFrame:

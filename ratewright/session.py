@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -35,7 +36,14 @@ def build_session(
     builder = SparkSession.builder.appName("ratewright")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    if _is_on_one_machine(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_on_one_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="ratewright-")
     if context.getCheckpointDir() is None:

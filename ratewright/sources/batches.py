@@ -29,21 +29,19 @@ class BatchTable:
     def _folder(self, number: int) -> str:
         return f"{self._root}/{_PREFIX}{number}"
 
-    def _started(self, before: int | None) -> list[int]:
-        names = self._warehouse.files.names(self._root)
-        numbers = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        return sorted(number for number in numbers if before is None or number < before)
-
-    def _is_complete(self, number: int) -> bool:
-        return self._warehouse.files.exists(f"{self._folder(number)}/_SUCCESS")
-
     def numbers(self, after: int = -1, before: int | None = None) -> list[int]:
         """The complete batches strictly between two numbers, in order."""
-        return [n for n in self._started(before) if n > after and self._is_complete(n)]
+        files = self._warehouse.files
+        names = (name for name in files.names(self._root) if name.startswith(_PREFIX))
+        started = sorted(int(name.removeprefix(_PREFIX)) for name in names)
+        # A stopped batch is redone before the next one starts, so only the last can be unfinished.
+        if started and not files.exists(f"{self._folder(started[-1])}/_SUCCESS"):
+            started.pop()
+        return [n for n in started if n > after and (before is None or n < before)]
 
     def last_number(self, before: int | None = None) -> int:
         """The latest complete batch, or -1 if there is none."""
-        return next((n for n in reversed(self._started(before)) if self._is_complete(n)), -1)
+        return max(self.numbers(before=before), default=-1)
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as that batch, and return them as stored."""

@@ -39,7 +39,10 @@ class Files:
         system, located = self._locate(folder)
         if not system.exists(located):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(located))
+        # Joined inside the JVM, so that a long listing does not cost a call per entry.
+        paths = self._hadoop.FileUtil.stat2Paths(system.listStatus(located))
+        listing = self._gateway.jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def publish(self, source: str, target: str) -> None:
         """Rename a finished file to ``target`` in one step, so readers never see half a file."""

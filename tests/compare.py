@@ -37,8 +37,10 @@ def query(folder: str, statement: str, **replaced: pa.Table) -> pa.Table:
     """Run SQL in DuckDB over a folder's tables, some of which may be ``replaced``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
+        # Copied in, because DuckDB would trust the files' statistics, which leave out NaN.
         for name in SCHEMAS.keys() - replaced.keys():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            if name in statement:
+                connection.execute(f"CREATE TABLE {name} AS FROM '{folder}/{name}.parquet'")
         for name, rows in replaced.items():
             connection.register(name, rows)
         return connection.sql(statement).to_arrow_table()

@@ -78,3 +78,18 @@ def test_a_pivot_tells_no_policies_from_no_losses(spark):
     mart = heatmap(spark, {(2019, "a", "new"): 0})
     matrix = mart_analysis.pivot_costs(mart, ["age_band"], "veh_age_band", {"new": "n", "old": "o"})
     assert rows_of(matrix) == [("a", 0.0, None)]
+
+
+def test_movement_on_figures_worked_out_by_hand(spark):
+    costs = {"young": (322.70, 283.81), "retired": (84.22, 98.45)}
+    cells = {(y, band, "all"): c for band in costs for y, c in zip((2017, 2019), costs[band])}
+    movement = mart_analysis.period_movement(heatmap(spark, cells), ["age_band"])
+    changes = movement.select("age_band", "bc_change_eur", "bc_change_pct")
+    assert sorted(rows_of(changes)) == [("retired", 14.23, 16.9), ("young", -38.89, -12.1)]
+
+
+def test_outliers_on_figures_worked_out_by_hand(spark):
+    costs = enumerate([102.08, 137.78, 79.81, 79.36, 48.97])
+    mart = heatmap(spark, {(2019, "retired", str(n)): cost for n, cost in costs})
+    [outlier] = rows_of(mart_analysis.outlier_cells(mart))
+    assert outlier[3:6] == (137.78, 89.6, 1.538)

@@ -7,9 +7,12 @@ import numpy as np
 import pytest
 
 from ratewright import Book
+from ratewright.functions.bands import BONUS_MALUS
 from ratewright.models import tariff
 from ratewright.operators import development, projection, rating
+from ratewright.operators.marts import mart_schema
 from ratewright.plans import pricing
+from ratewright.sources.tables import small_table
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import book, ids_in, policy, table
 
@@ -46,6 +49,15 @@ def test_a_steady_rise_in_claim_size_is_found_as_the_trend(spark):
     assert_same_rows(tariff.loss_projection_factors(feed), expected)
 
 
+def test_savings_on_figures_worked_out_by_hand(spark):
+    costs = zip(BONUS_MALUS.labels(), [79.62, 143.58, 209.15, 630.19])
+    rows = [(2019, band, 1, 1.0, cost, cost, 1.0) for band, cost in costs]
+    mart = small_table(spark, rows, mart_schema("mart_by_bonus_malus"))
+    steps = projection.path_costs(book(spark, [policy(1, bonusmalus=130)]).policies(), mart)
+    savings = [step.bc_vs_entry_eur for step in steps.orderBy("claim_free_years").collect()]
+    assert savings == [0.0] * 6 + [-421.04] * 6 + [-486.61] * 7 + [-550.57]
+
+
 def test_steps_stay_when_their_band_has_no_cost(spark):
     [loaded], [safe] = ids_in(2017, 1), ids_in(2019, 1)
     sample = book(spark, [policy(loaded, bonusmalus=52), policy(safe)], [(safe, 80.0)])

@@ -1,4 +1,4 @@
-"""A stored history of the nightly deliveries, to judge each new one against."""
+"""A stored history of the nightly deliveries, to compare each new one with."""
 
 from pyspark.sql import DataFrame
 

@@ -72,7 +72,9 @@ def mark_least_per_key(rows: DataFrame, key: str, min_hot_rows: int = MIN_HOT_RO
     ordinary = rows.where(~crowded).withColumn("chosen", place == 1)
 
     hot = rows.where(crowded)
-    winners = hot.groupBy(key).agg(F.min_by(whole_row, rank).alias("winner"))
+    # The row itself settles ties between kinds of missing value, so both uses get one winner.
+    winner = F.min_by(whole_row, F.struct(rank, whole_row)).alias("winner")
+    winners = hot.groupBy(key).agg(winner)
     judged = join_null_safe(hot, F.broadcast(winners), [key])
     beaten = judged.where(whole_row != F.col("winner")).drop("winner")
     tied = number_copies(judged.where(whole_row == F.col("winner")).drop("winner"))

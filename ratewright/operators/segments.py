@@ -194,7 +194,7 @@ def appetite_movement(
     year: int = LATEST_YEAR,
     default_threshold: float = MOVEMENT_THRESHOLD,
 ) -> DataFrame:
-    """Judge each segment's move in cost by its own ``threshold`` in ``appetite``.
+    """Hold each segment's move in cost against its own ``threshold`` in ``appetite``.
 
     The other columns of ``appetite`` name the segment.
     """

@@ -12,18 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from ratewright.functions.numeric import finite
+from ratewright.operators.dedup import number_copies
 from ratewright.operators.reshape import sort_report
 from ratewright.operators.skew import lookup_join
 from ratewright.sources.files import Files
 
 MAX_BROADCAST_HEADERS = 200_000
+_MAX_HEADER_LENGTH = 1000
 
 # How the deliveries spell a missing value and a number.
 _NULL_SPELLINGS = ("", "NA")
-_NUMBER = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})? *$"
-_PLAIN_NUMBER = "0.0" + "#" * 17
+_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})? *\z"
+_SHORT_WHOLE_NUMBER = r"^-?\d{1,18}(\.0*)?\z"
 _QUOTING = {"quote": '"', "escape": '"'}
 
+_HEADER = "header"
+_EXPORTED_NUMBER = "0.0" + "#" * 17
+
 
 def read_delivery(
     spark: SparkSession,
@@ -31,7 +36,7 @@ def read_delivery(
     schema: StructType,
     max_broadcast_headers: int = MAX_BROADCAST_HEADERS,
 ) -> DataFrame:
-    """One row per data line of the CSV files at or under ``path``.
+    """One row per non-empty line of the CSV files at or under ``path``.
 
     A readable line has the typed columns of ``schema`` and a null ``reason``. Any other line has
     its ``file``, its text as ``line`` and the ``reason`` why it cannot be loaded.
@@ -39,7 +44,6 @@ def read_delivery(
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.monotonically_increasing_id().alias("position"),
         F.rtrim("value", F.lit("\r")).alias("line"),
     )
     headers = _headers(lines, schema.names)
@@ -48,9 +52,12 @@ def read_delivery(
     else:
         lines = lookup_join(lines, headers, "file", "inner")
 
-    records = lines.where((F.col("position") != F.col("header_position")) & (F.col("line") != ""))
-    typed = _with_values(_with_fields(records, len(schema)), schema)
-    reason = F.when(F.isnull("layout"), "bad_header").when(F.isnull("fields"), "field_count")
+    typed = _with_values(_with_fields(lines.where(F.col("line") != ""), len(schema)), schema)
+    reason = (
+        F.when(F.isnull("layout"), "bad_header")
+        .when(F.col("line") == F.col("header"), _HEADER)
+        .when(F.isnull("fields"), "field_count")
+    )
     for name in (field.name for field in schema if field.dataType != StringType()):
         reason = reason.when(F.isnull(name) & F.isnotnull(f"{name}_text"), f"unreadable_{name}")
     judged = typed.withColumn("reason", reason)
@@ -64,8 +71,10 @@ def accepted_lines(delivery: DataFrame) -> DataFrame:
 
 
 def rejected_lines(delivery: DataFrame) -> DataFrame:
-    """The unreadable lines of :func:`read_delivery`."""
-    return delivery.where(F.isnotnull("reason")).select("file", "line", "reason")
+    """The unreadable lines of :func:`read_delivery`. A usable header is one only if repeated."""
+    unread = delivery.select("file", "line", "reason")
+    repeats = number_copies(unread.where(F.col("reason") == _HEADER)).where(F.col("copy") > 1)
+    return unread.where(F.col("reason") != _HEADER).unionByName(repeats.drop("copy"))
 
 
 def _with_fields(lines: DataFrame, width: int) -> DataFrame:
@@ -79,23 +88,26 @@ def _with_fields(lines: DataFrame, width: int) -> DataFrame:
 
 
 def _headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per file: ``header_position`` and ``layout``, the place of each name among its fields.
+    """Per file: its ``header`` and ``layout``, the place of each name among its fields.
 
     The layout is null if the first line does not name exactly those columns.
     """
     # Lines that cannot be a header are blanked, so they all collapse before the shuffle.
-    candidate = F.when(F.col("line").rlike(f"(?i){names[0]}"), F.col("line")).alias("line")
+    line = F.col("line")
+    plausible = line.rlike(f"(?i){names[0]}") & (F.length(line) <= _MAX_HEADER_LENGTH)
+    candidate = F.when(plausible, line).alias("line")
     first_lines = (
-        lines.where("in_first_split")
+        lines.withColumn("position", F.monotonically_increasing_id())
+        .where("in_first_split")
         .groupBy("file", candidate)
         .agg(F.min("position").alias("position"))
         .groupBy("file")
-        .agg(F.min_by("line", "position").alias("line"), F.min("position").alias("header_position"))
+        .agg(F.min_by("line", "position").alias("line"))
     )
     titles = F.transform("fields", lambda title: F.lower(F.trim(title)))
     places = F.transform(F.lit(list(names)), lambda name: F.array_position(titles, name) - 1)
     layout = F.when(F.array_min(places) >= 0, places.cast("array<int>")).alias("layout")
-    return _with_fields(first_lines, len(names)).select("file", "header_position", layout)
+    return _with_fields(first_lines, len(names)).select("file", line.alias("header"), layout)
 
 
 def _with_values(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -125,7 +137,7 @@ def _whole_number(text: Column) -> Column:
     number = text.try_cast("decimal(38,19)")
     whole = number.try_cast("long")
     is_whole = (whole == number) & (whole == text.try_cast("double"))
-    plain = F.when(text.rlike(r"^-?\d{1,18}(\.0*)?$"), F.substring_index(text, ".", 1).cast("long"))
+    plain = F.when(text.rlike(_SHORT_WHOLE_NUMBER), F.substring_index(text, ".", 1).cast("long"))
     return plain.when(text.rlike(_NUMBER) & is_whole, whole)
 
 
@@ -136,7 +148,7 @@ def export_csv(report: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     options = {**_QUOTING, "header": "true"}
     # Spark would write large and small doubles with an exponent, which spreadsheets may misread.
     doubles = (name for name, kind in report.dtypes if kind == "double")
-    plain = {name: F.call_function("format_number", name, F.lit(_PLAIN_NUMBER)) for name in doubles}
+    plain = {c: F.call_function("format_number", c, F.lit(_EXPORTED_NUMBER)) for c in doubles}
     with files.staging_folder(path.rpartition("/")[0] or ".") as staging:
         writer = sort_report(report, *order).withColumns(plain).write.options(**options)
         writer.csv(f"{staging}/csv", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

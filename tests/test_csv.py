@@ -39,7 +39,8 @@ UNREADABLE = {
     "9223372036854775808,2": "unreadable_idpol",
     "na,2": "unreadable_idpol",
     "#1,2": "unreadable_idpol",
-    "idpol,claimamount": "unreadable_idpol",
+    "1\u2028,2": "unreadable_idpol",
+    "idpol,claimamount": "header",
 }
 
 
@@ -92,8 +93,9 @@ def test_awkward_text_survives_in_a_file_read_in_many_splits(spark, tmp_path, qu
 def test_a_number_must_fit_its_column(spark, tmp_path):
     lines = (",".join(map(str, policy(1, density=density))) for density in (2**31 - 1, 2**31))
     folder = write(tmp_path / "in" / "a.csv", ",".join(RAW_POLICIES.names), *lines)
-    outcomes = read_delivery(spark, folder, RAW_POLICIES).select("density", "reason")
-    assert_same_rows(outcomes, [(2**31 - 1, None), (None, "unreadable_density")])
+    delivery = read_delivery(spark, folder, RAW_POLICIES)
+    assert rows_of(accepted_lines(delivery)) == [policy(1, density=2**31 - 1)]
+    assert rows_of(rejected_lines(delivery).select("reason")) == [("unreadable_density",)]
 
 
 def test_loading_twice_doubles_nothing(warehouse, tmp_path):
@@ -109,7 +111,8 @@ def test_every_delivered_line_is_accounted_for(spark, hostile_book):
     for name, kind in (("raw_policies", "policy"), ("raw_claims", "claim")):
         lines = read_table(spark, hostile_book, f"{kind}_file_lines")
         outcomes = counts.line_count[name]
-        assert outcomes.sum() == lines.where("line_no > 1 AND line_text != ''").count()
+        usable_headers = 2
+        assert outcomes.sum() + usable_headers == lines.where("line_text != ''").count()
         assert outcomes["loaded"] == len(defined(hostile_book, f"load_{kind}_files"))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,25 +12,31 @@ from ratewright.functions.bands import BANDINGS
 from ratewright.operators import cleaning, losses, marts
 from ratewright.operators.skew import lookup_join
 from ratewright.session import materialize
+from ratewright.sources.stored_base import StoredBase
 from ratewright.sources.tables import TableFolder
 
 
+def _once(*columns: str) -> list[str]:
+    return list(dict.fromkeys(columns))
+
+
 @dataclass(frozen=True)
 class Book:
     """The layers between the raw tables and the marts.
 
     ``tables`` holds ``raw_policies``, ``raw_claims`` and ``region_lookup``. Methods that take
     ``columns`` return ``idpol`` and those staged columns or rating bands; asking for fewer makes
-    the one large shuffle, by policy id, narrower.
+    the one large shuffle, by policy id, narrower. An up-to-date ``stored`` base avoids it.
     """
 
     tables: Mapping[str, DataFrame]
     cap: float = CLAIM_CAP
+    stored: StoredBase | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, cap: float = CLAIM_CAP) -> "Book":
         """The book whose Parquet tables lie in ``folder``."""
-        return cls(TableFolder(spark, folder), cap)
+        return cls(TableFolder(spark, folder), cap, StoredBase(spark, folder))
 
     @property
     def raw_policies(self) -> DataFrame:
@@ -46,9 +53,15 @@ class Book:
         """The proper spelling of each region."""
         return self.tables["region_lookup"]
 
+    @cached_property
+    def _stored_base(self) -> DataFrame | None:
+        return self.stored.read(self.cap) if self.stored else None
+
     def policies(self, *columns: str) -> DataFrame:
         """The cleaned policies, with all staged columns if none are named."""
-        wanted = list(dict.fromkeys(["idpol", *(columns or cleaning.POLICY_COLUMNS)]))
+        wanted = _once("idpol", *(columns or cleaning.POLICY_COLUMNS))
+        if self._stored_base is not None:
+            return cleaning.select_policy_columns(self._stored_base, wanted)
         return cleaning.stage_policies(self.raw_policies, self.regions, wanted)
 
     def claims(self) -> DataFrame:
@@ -65,8 +78,11 @@ class Book:
 
     def base(self, *columns: str, year: int | None = None) -> DataFrame:
         """The cleaned policies of all years or of one, with their exposure and losses."""
-        wanted = (*columns, "exposure") if columns else cleaning.POLICY_COLUMNS
-        policies = losses.slice_period(self.policies("accident_year", *wanted), year)
+        wanted = _once("idpol", "accident_year", *(columns or cleaning.POLICY_COLUMNS), "exposure")
+        if self._stored_base is not None:
+            stored = losses.slice_period(self._stored_base, year)
+            return cleaning.select_policy_columns(stored, [*wanted, *losses.BASE_FIGURES])
+        policies = losses.slice_period(self.policies(*wanted), year)
         return losses.policy_base(policies, self.policy_losses())
 
     def insured_claims(self, *columns: str) -> DataFrame:

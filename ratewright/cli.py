@@ -16,6 +16,7 @@ from ratewright.jobs.drills import FAULTY_COPIES, store_faulty_copy
 from ratewright.jobs.feeds import ClaimTable, IncrementalMart, PolicyTable
 from ratewright.jobs.load import load_files
 from ratewright.jobs.monitoring import DeliveryMonitor
+from ratewright.jobs.stage import store_base, store_rejected_policies
 from ratewright.jobs.yearly import YearlyMarts
 from ratewright.operators.marts import MART_BANDS
 from ratewright.plans.catalog import PLANS
@@ -114,6 +115,13 @@ def _load(call: _Call) -> None:
     load_files(call.store, call.table, call.landing)
 
 
+@_command("stage", "warehouse", "--cap")
+def _stage(call: _Call) -> None:
+    """Clean the warehouse's raw tables once for all later reports, and store what is removed."""
+    store_base(call.store, call.cap)
+    store_rejected_policies(call.store, call.store.read("raw_policies"))
+
+
 @_command("test", "tables", "warehouse", "--cap")
 def _test(call: _Call) -> int:
     """Run the data tests, and store their report and the failing rows."""

@@ -17,14 +17,10 @@ from ratewright.operators.reshape import union_all
 from ratewright.operators.skew import having_keys
 from ratewright.session import materialize
 from ratewright.sources.batches import BatchTable, KeyedTable
-from ratewright.sources.schemas import POLICY_FEED
+from ratewright.sources.schemas import POLICY_FEED, STAGED_POLICIES
 from ratewright.sources.warehouse import Warehouse
 
-_POLICY_SCHEMA = """
-    idpol bigint, claim_nb bigint, exposure double, veh_power int, veh_age int, driv_age int,
-    bonus_malus int, veh_brand string, veh_gas string, area string, density int, region string,
-    accident_year int, changed_at timestamp_ltz, record_id bigint, cancelled boolean
-"""
+_CHANGE_COLUMNS = "changed_at timestamp_ltz, record_id bigint, cancelled boolean"
 _CLAIM_SCHEMA = """
     claim_id bigint, idpol bigint, loss_date date, claim_amount double, handler_note string,
     valued_at timestamp_ltz, reported_at timestamp_ltz, record_id bigint
@@ -44,7 +40,8 @@ class PolicyTable:
 
     def __init__(self, warehouse: Warehouse, regions: DataFrame, name: str = "policies"):
         self._regions = regions
-        self._rows = KeyedTable(warehouse, name, _POLICY_SCHEMA, ["idpol"])
+        schema = StructType([*STAGED_POLICIES, *StructType.fromDDL(_CHANGE_COLUMNS)])
+        self._rows = KeyedTable(warehouse, name, schema, ["idpol"])
         unusable = StructType(list(POLICY_FEED)).add("reason", "string")
         self._quarantine = BatchTable(warehouse, f"{name}/quarantine", unusable)
 

@@ -11,24 +11,11 @@ from ratewright.basis import MAX_DRIVER_AGE, MIN_DRIVER_AGE
 from ratewright.functions.bands import BANDINGS
 from ratewright.functions.periods import accident_year
 from ratewright.operators.dedup import least_per_key, mark_least_per_key
-from ratewright.sources.schemas import RAW_POLICIES
-
-# Staged names of the raw policy columns, in table order.
-STAGED_NAMES = {
-    "idpol": "idpol",
-    "claimnb": "claim_nb",
-    "exposure": "exposure",
-    "vehpower": "veh_power",
-    "vehage": "veh_age",
-    "drivage": "driv_age",
-    "bonusmalus": "bonus_malus",
-    "vehbrand": "veh_brand",
-    "vehgas": "veh_gas",
-    "area": "area",
-    "density": "density",
-    "region": "region",
-}
-POLICY_COLUMNS = (*STAGED_NAMES.values(), "accident_year")
+from ratewright.sources.schemas import RAW_POLICIES, STAGED_POLICIES
+
+POLICY_COLUMNS = tuple(STAGED_POLICIES.names)
+# Staging keeps the raw columns in their order, and adds the accident year at the end.
+STAGED_NAMES = dict(zip(RAW_POLICIES.names, POLICY_COLUMNS))
 
 
 def _true_only_if(condition: Column) -> Column:

@@ -7,6 +7,7 @@ from ratewright.basis import CLAIM_CAP
 from ratewright.functions.numeric import capped, or_zero, total
 
 LOSS_COLUMNS = ("claim_count", "policy_loss_raw", "policy_loss_capped")
+BASE_FIGURES = (*LOSS_COLUMNS, "has_claim")
 
 
 def cap_claims(claims: DataFrame, cap: float = CLAIM_CAP) -> DataFrame:

@@ -7,6 +7,7 @@ from ratewright.book import Book
 from ratewright.functions.bands import BANDINGS
 from ratewright.functions.periods import accident_year
 from ratewright.jobs.publish import store_mart
+from ratewright.jobs.stage import store_rejected_policies
 from ratewright.operators import cleaning
 from ratewright.operators.dedup import least_per_key
 from ratewright.operators.reshape import row_counts
@@ -47,8 +48,8 @@ def stage_policies(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_policies(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of raw policy rows that cleaning removes, each with the reason."""
-    rejected = cleaning.rejected_policies(read_table(spark, folder, "raw_policies"))
-    return Warehouse.scratch(spark, "quarantine").replace("rejected_policies", rejected)
+    raw_policies = read_table(spark, folder, "raw_policies")
+    return store_rejected_policies(Warehouse.scratch(spark, "quarantine"), raw_policies)
 
 
 def stage_claims(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,18 @@ class Files:
         listing = self._gateway.jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
+    def signature(self, path: str) -> tuple:
+        """Something that changes when a file or a table's folder is written again or added to."""
+        system, located = self._locate(path)
+        status = system.getFileStatus(located)
+        written = status.getModificationTime() if status.isFile() else sorted(self.names(path))
+        return written, self.size(path)
+
+    def touch(self, path: str) -> None:
+        """Create an empty file."""
+        system, located = self._locate(path)
+        system.createNewFile(located)
+
     def publish(self, source: str, target: str) -> None:
         """Rename a finished file to ``target`` in one step, so readers never see half a file."""
         system, located = self._locate(target)

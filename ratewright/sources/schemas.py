@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables. Nothing is inferred from data."""
+"""The declared schemas of the input tables and the cleaned policies."""
 
 from pyspark.sql.types import (
     DataType,
@@ -72,6 +72,34 @@ RATE_APPETITE = StructType(
     _fields(region=StringType(), age_band=StringType(), threshold=DoubleType())
 )
 
+STAGED_POLICIES = StructType(
+    _fields(
+        idpol=LongType(),
+        claim_nb=LongType(),
+        exposure=DoubleType(),
+        veh_power=IntegerType(),
+        veh_age=IntegerType(),
+        driv_age=IntegerType(),
+        bonus_malus=IntegerType(),
+        veh_brand=StringType(),
+        veh_gas=StringType(),
+        area=StringType(),
+        density=IntegerType(),
+        region=StringType(),
+        accident_year=IntegerType(),
+    )
+)
+
+POLICY_BASE = StructType(
+    STAGED_POLICIES.fields
+    + _fields(
+        claim_count=LongType(),
+        policy_loss_raw=DoubleType(),
+        policy_loss_capped=DoubleType(),
+        has_claim=IntegerType(),
+    )
+)
+
 # Tables of settings, which do not grow with the book.
 LOOKUPS = {
     "region_lookup": REGION_LOOKUP,

@@ -10,7 +10,7 @@ from ratewright.operators.dedup import latest_per_key
 
 
 def _quarterly_movements(valuations: DataFrame, cap: float) -> DataFrame:
-    """New claims and change in value, per quarter of ``loss`` and quarter ``valued``.
+    """New claims and change in value, per quarter of ``loss`` and ``dev_quarter`` since.
 
     A claim is first cut down to its closing record of each quarter, so the window over its
     history has at most a row per quarter, however many records it has.
@@ -32,7 +32,10 @@ def _quarterly_movements(valuations: DataFrame, cap: float) -> DataFrame:
         "worth",
         F.lag("worth").over(history).alias("worth_before"),
     )
-    return steps.groupBy("loss", "valued").agg(
+    # A record dated before its accident counts from the accident's own quarter.
+    age = F.greatest(F.col("valued") - F.col("loss"), F.lit(0)).alias("dev_quarter")
+    return steps.groupBy("loss", age).agg(
+        F.max("valued").alias("last"),
         F.count_if(F.isnull("worth_before")).alias("new_claims"),
         F.sum(exact("worth") - exact(or_zero("worth_before"))).alias("movement"),
     )
@@ -44,23 +47,25 @@ def development_triangle(valuations: DataFrame, cap: float = CLAIM_CAP) -> DataF
     A claim belongs to the loss date on its latest record. Movements are added up over the small
     triangle, so no claim is repeated for the quarters in which nothing happened to it.
     """
-    movements = _quarterly_movements(valuations, cap)
-    dated = movements.withColumn("horizon", F.max("valued").over(Window.partitionBy()))
+    by_age = F.struct("dev_quarter", F.struct("new_claims", "movement"))
+    quarters = (
+        _quarterly_movements(valuations, cap)
+        .groupBy("loss")
+        .agg(F.map_from_entries(F.collect_list(by_age)).alias("ages"), F.max("last").alias("last"))
+        .withColumn("oldest_age", F.max("last").over(Window.partitionBy()) - F.col("loss"))
+    )
+    every_age = F.explode(F.sequence(F.lit(0), "oldest_age"))
+    grid = quarters.where(F.col("oldest_age") >= 0).withColumn("dev_quarter", every_age)
 
     def so_far(name: str) -> Column:
-        return or_zero(F.sum(F.when(F.col("valued") <= F.col("quarter"), F.col(name))))
+        change = F.try_element_at("ages", "dev_quarter")[name]
+        return or_zero(F.sum(change).over(Window.partitionBy("loss").orderBy("dev_quarter")))
 
-    return (
-        dated.where(F.col("loss") <= F.col("horizon"))
-        .withColumn("quarter", F.explode(F.sequence("loss", "horizon")))
-        .groupBy(
-            quarter_start("loss").alias("loss_quarter"),
-            (F.col("quarter") - F.col("loss")).alias("dev_quarter"),
-        )
-        .agg(
-            so_far("new_claims").alias("reported_claims"),
-            so_far("movement").cast("double").alias("incurred_capped"),
-        )
+    return grid.select(
+        quarter_start("loss").alias("loss_quarter"),
+        "dev_quarter",
+        so_far("new_claims").alias("reported_claims"),
+        so_far("movement").cast("double").alias("incurred_capped"),
     )
 
 
@@ -72,19 +77,22 @@ def chain_ladder(triangle: DataFrame, measure: str = "incurred_capped") -> DataF
     along_row = Window.partitionBy("loss_quarter").orderBy("dev_quarter")
     paired = triangle.withColumn("next", F.lead(measure).over(along_row))
 
-    same_age = Window.partitionBy("dev_quarter")
-    developed = F.when(F.col("next").isNotNull(), F.col(measure))
-    factor = ratio(F.sum("next").over(same_age), F.sum(developed).over(same_age))
-    # The oldest quarter has a row for every age, so it carries each factor exactly once.
-    is_oldest = F.col("loss_quarter") == F.min("loss_quarter").over(same_age)
-    factors = paired.withColumn("factor", F.coalesce(F.when(is_oldest, factor), F.lit(1.0)))
-
+    has_next = F.col("next").isNotNull()
+    factor = ratio(F.sum("next"), F.sum(F.when(has_next, F.col(measure))))
+    # All rows of a triangle end at the same date, so at most one of them ends at any given age.
+    ending_here = F.max(F.when(~has_next, F.struct("loss_quarter", F.col(measure).alias("value"))))
+    ages = paired.groupBy("dev_quarter").agg(
+        F.coalesce(factor, F.lit(1.0)).alias("factor"), ending_here.alias("latest")
+    )
     to_ultimate = F.product("factor").over(Window.orderBy(F.desc("dev_quarter")))
-    diagonal = factors.withColumn("to_ultimate", to_ultimate).where(F.col("next").isNull())
-    return diagonal.select(
-        "loss_quarter",
-        F.col("dev_quarter").alias("latest_dev"),
-        F.col(measure).cast("double").alias("latest_incurred"),
-        "to_ultimate",
-        (F.col(measure) * F.col("to_ultimate")).alias("ultimate_losses"),
+    return (
+        ages.withColumn("to_ultimate", to_ultimate)
+        .where(F.col("latest").isNotNull())
+        .select(
+            "latest.loss_quarter",
+            F.col("dev_quarter").alias("latest_dev"),
+            F.col("latest.value").cast("double").alias("latest_incurred"),
+            "to_ultimate",
+            (F.col("latest.value") * F.col("to_ultimate")).alias("ultimate_losses"),
+        )
     )

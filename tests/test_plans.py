@@ -1,5 +1,6 @@
 """Every plan that has an SQL definition returns what that definition does."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -15,6 +16,7 @@ BOOKS = {
     "hostile_book": {**SPREAD_OUT, "spark.sql.session.timeZone": "America/St_Johns"},
     "empty_book": {},
 }
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 @pytest.fixture(scope="module", params=BOOKS)
@@ -25,7 +27,9 @@ def comparisons(request, spark) -> Iterator[dict[str, Future]]:
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name: str) -> None:
-        assert_as_defined(PLANS[name](spark, folder), folder, name)
+        result = PLANS[name](spark, folder)
+        assert_as_defined(result, folder, name)
+        assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
 
     with settings(spark, BOOKS[request.param]), ThreadPoolExecutor(max_workers=5) as pool:
         yield {name: pool.submit(compare, name) for name in names}

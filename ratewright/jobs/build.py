@@ -7,6 +7,7 @@ from ratewright.basis import CLAIM_CAP
 from ratewright.book import Book
 from ratewright.jobs.load import load_files
 from ratewright.jobs.publish import export_marts, publish_marts
+from ratewright.jobs.stage import store_base
 from ratewright.operators.marts import all_marts
 from ratewright.quality.suite import TESTS, DataTest, Suite
 from ratewright.session import materialize
@@ -42,6 +43,7 @@ def build(
     # Checkpointed first, as the given lookup may be the very table that it replaces.
     lookup = region_lookup(spark) if regions is None else materialize(regions)
     warehouse.replace("region_lookup", lookup)
+    store_base(warehouse, cap)
 
     book = Book.open(spark, output_folder, cap)
     cells = book.compute_cells()

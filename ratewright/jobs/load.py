@@ -19,7 +19,8 @@ def load_files(warehouse: Warehouse, table: str, path: str) -> DataFrame:
     """
     delivery = read_delivery(warehouse.spark, path, SCHEMAS[table]).persist()
     try:
+        loaded = warehouse.replace(table, accepted_lines(delivery))
         warehouse.replace(quarantine_name(table), rejected_lines(delivery))
-        return warehouse.replace(table, accepted_lines(delivery))
+        return loaded
     finally:
         delivery.unpersist()

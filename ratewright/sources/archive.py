@@ -19,13 +19,13 @@ def lay_out_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER
     """
     piece = whole_quotient(F.col("line_no"), lines_per_file).alias("piece")
     pieces = lines.select("file_id", piece, "line_no", "line_text")
-    first_line = F.min(F.struct("line_no", "piece", "line_text")).alias("first")
-    starts = pieces.groupBy("file_id", "piece").agg(first_line)
-    files = starts.groupBy("file_id").agg(
-        F.min("first").alias("header"), F.collect_list("piece").alias("pieces")
+    files = pieces.groupBy("file_id").agg(
+        F.min("line_no").alias("line_no"), F.collect_set("piece").alias("pieces")
     )
-    later_piece = F.explode(F.array_remove("pieces", F.col("header.piece"))).alias("piece")
-    repeated_headers = files.select("file_id", later_piece, "header.line_no", "header.line_text")
+    near_the_top = F.col("line_no") <= files.agg(F.max("line_no")).scalar()
+    headers = pieces.where(near_the_top).join(files, ["file_id", "line_no"])
+    later_piece = F.explode(F.array_remove("pieces", F.col("piece")))
+    repeated_headers = headers.withColumn("piece", later_piece).drop("pieces")
     (
         pieces.unionByName(repeated_headers)
         .repartition("file_id", "piece")

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -189,11 +190,12 @@ def _update_heatmap(call: _Call) -> None:
 
 
 @_command("check-delivery", "tables", "warehouse", "delivery", *_RESULT)
-def _check_delivery(call: _Call) -> None:
+def _check_delivery(call: _Call) -> int:
     """Record a policy delivery's counts, and show each night against the one before."""
     monitor = DeliveryMonitor(call.store, call.book.regions)
     monitor.record(call.records("policy_feed"))
     call.present(monitor.drift().orderBy(F.desc("delivered_on"), "source_system"))
+    return 0 if monitor.last_night_passed() else TESTS_FAILED
 
 
 @_command("stream", "job", "tables", "warehouse", "landing", "--every", "--cap", *_RESULT)
@@ -239,6 +241,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
     call = _parser().parse_args(arguments, _Call())
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ratewright").setLevel(logging.INFO)
     try:
         return call.command(call) or 0
     except publish.BlockedError as error:

@@ -1,5 +1,7 @@
 """The whole build: from delivered CSV files to tested, checked and exported marts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ EXPORTS = "exports"
 # The subfolder of a delivery that holds each raw table's files.
 DELIVERY_FOLDERS = {"raw_policies": "policies", "raw_claims": "claims"}
 
+_log = logging.getLogger(__name__)
+
 
 def build(
     spark: SparkSession,
@@ -47,12 +51,21 @@ def build(
 
     book = Book.open(spark, output_folder, cap)
     cells = book.compute_cells()
-    warehouse.replace(TEST_REPORT, Suite(book, all_marts(cells)).report())
+    _report_tests(warehouse, Suite(book, all_marts(cells)))
     expected_policies = book.count_policy_ids() if baseline is None else baseline
     marts = publish_marts(warehouse, cells, expected_policies)
     return export_marts(marts, warehouse.folder(EXPORTS))
 
 
+def _report_tests(warehouse: Warehouse, suite: Suite) -> list[DataTest]:
+    """Store the suite's report, and log and return the failed tests."""
+    report = warehouse.replace(TEST_REPORT, suite.report())
+    failures = {row[:3]: row.failures for row in report.where(~F.col("passed")).collect()}
+    for (model, test_name, column), count in failures.items():
+        _log.warning("%s.%s fails %s: %d", model, column, test_name, count)
+    return [test for test in TESTS if test[:3] in failures]
+
+
 def failing_rows_name(test: DataTest) -> str:
     """The table in which :func:`run_tests` keeps the rows that broke a test."""
     return f"test_failures/{test.model}-{test.test_name}-{test.column_name}"
@@ -64,9 +77,7 @@ def run_tests(warehouse: Warehouse, book: Book) -> list[DataTest]:
     Rows stored for a test that has since been fixed are replaced by none.
     """
     suite = Suite(book, all_marts(book.compute_cells()))
-    report = warehouse.replace(TEST_REPORT, suite.report())
-    reported = {row[:3] for row in report.where(~F.col("passed")).collect()}
-    failed = [test for test in TESTS if test[:3] in reported]
+    failed = _report_tests(warehouse, suite)
     for test in TESTS:
         if test in failed:
             warehouse.replace(failing_rows_name(test), suite.failing_rows(test))

@@ -1,6 +1,7 @@
 """A stored history of the nightly deliveries, to compare each new one with."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratewright.quality.deliveries import DELIVERY, delivery_counts, volume_drift
 from ratewright.sources.batches import KeyedTable
@@ -23,3 +24,8 @@ class DeliveryMonitor:
     def drift(self) -> DataFrame:
         """Every recorded night of every source against its previous delivery."""
         return volume_drift(self._counts.read())
+
+    def last_night_passed(self) -> bool:
+        """Whether every source delivered enough on the latest recorded night."""
+        nights = self.drift().groupBy("delivered_on").agg(F.bool_and("passed").alias("passed"))
+        return nights.agg(F.max_by("passed", "delivered_on")).first()[0] is not False

@@ -5,6 +5,8 @@ Spark has marked it as complete. A batch that was stopped or is run twice theref
 nothing twice, and readers never see half of one. Superseded folders are left in place.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,8 @@ from ratewright.sources.warehouse import Warehouse
 
 _PREFIX = "batch="
 
+_log = logging.getLogger(__name__)
+
 
 class BatchTable:
     """Numbered batches, read all together as a log or one at a time as snapshots."""
@@ -48,6 +52,7 @@ class BatchTable:
         writer = rows.to(self.schema).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(number))
+        _log.info("Wrote %s", self._folder(number))
         return self.read_numbered([number]).drop("batch")
 
     def read_numbered(self, numbers: list[int]) -> DataFrame:

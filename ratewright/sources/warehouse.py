@@ -1,5 +1,6 @@
 """A folder of named Parquet tables that jobs write to."""
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,6 +11,8 @@ from ratewright.session import work_folder
 from ratewright.sources.files import Files
 from ratewright.sources.tables import small_table, table_path
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -55,12 +58,14 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         rows.write.mode("overwrite").parquet(self.path(name))
+        _log.info("Replaced %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the partitions that ``rows`` has values for, and touch no other file."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).parquet(self.path(name))
+        _log.info("Replaced partitions of %s", self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, creating it if need be."""

@@ -9,7 +9,7 @@ from ratewright import Book, cli, session
 from ratewright.jobs.feeds import ClaimTable, PolicyTable
 from ratewright.plans.catalog import PLANS
 from tests.compare import assert_as_defined
-from tests.samples import policy, write_delivery
+from tests.samples import change, policy, table, write_delivery
 
 
 def test_list_describes_every_plan(capsys):
@@ -49,8 +49,8 @@ def test_feeds_are_merged(spark, warehouse, hostile_book):
         "policy_feed_upsert": PolicyTable(warehouse, Book.open(spark, hostile_book).regions),
         "claim_feed_upsert": ClaimTable(warehouse),
     }
-    for name, table in stored.items():
-        assert_as_defined(table.read(), hostile_book, name)
+    for name, merged in stored.items():
+        assert_as_defined(merged.read(), hostile_book, name)
 
 
 @pytest.mark.parametrize(
@@ -71,6 +71,16 @@ def test_results_can_be_written_out(spark, warehouse, hostile_book, tmp_path, co
     assert_as_defined(written, hostile_book, result)
 
 
+def test_a_short_delivery_is_signalled(spark, warehouse, hostile_book, tmp_path):
+    statuses = []
+    for night, size in enumerate([20, 18, 15]):
+        records = [change(100 * night + n, n, hour=24 * night) for n in range(size)]
+        delivery = str(tmp_path / f"night-{night}")
+        table(spark, "policy_feed", records).write.parquet(delivery)
+        statuses.append(cli.main(["check-delivery", hostile_book, warehouse.root, delivery]))
+    assert statuses == [0, 0, cli.TESTS_FAILED]
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     """A made-up stand-in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)

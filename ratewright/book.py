@@ -107,6 +107,7 @@ class Book:
 
     def layers(self) -> dict[str, DataFrame]:
         """Every layer by name, from the raw tables to the marts."""
+        cells = marts.sum_cells(self.base(*BANDINGS), ["accident_year", *BANDINGS]).coalesce(1)
         return {
             "raw_policies": self.raw_policies,
             "raw_claims": self.raw_claims,
@@ -115,7 +116,7 @@ class Book:
             "cap_claims": self.capped_claims(),
             "policy_losses": self.policy_losses(),
             "policy_base": self.base(),
-            **marts.all_marts(marts.sum_cells(self.base(*BANDINGS), ["accident_year", *BANDINGS])),
+            **marts.all_marts(cells),
         }
 
     def register_views(self) -> list[str]:

@@ -73,6 +73,11 @@ class Fit:
         """One multiplier per level of the factor."""
         return np.exp(self.coefficients[self.model.block(factor)])
 
+    def times(self, other: "Fit") -> "Fit":
+        """The product of two independent fits on the same factors."""
+        coefficients = self.coefficients + other.coefficients
+        return Fit(self.model, coefficients, self.covariance + other.covariance)
+
     def rate(self) -> Column:
         """The fitted response per unit of weight, for rows that have the code columns."""
         rate = F.lit(self.base_rate)

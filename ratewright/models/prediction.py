@@ -73,7 +73,7 @@ def predict_loss_cost(training: DataFrame, policies: DataFrame, regions: DataFra
     size_noise = max(book["sizes_squared"] * book["claims"] / book["losses"] ** 2 - 1, 0.1)
     frequency = glm.Model(factors, "claims", "exposure", glm.POISSON, count_noise)
     severity = glm.Model(factors, "losses", "claims", glm.GAMMA, size_noise)
-    cost = glm.fit(frequency, cells, totals).rate() * glm.fit(severity, cells, totals).rate()
+    cost = glm.fit(frequency, cells, totals).times(glm.fit(severity, cells, totals)).rate()
     predicted = F.greatest(cost, F.lit(MIN_COST)).alias("predicted_cost")
     return with_codes(policies, factors).select(*policies.columns, predicted)
 

@@ -54,7 +54,7 @@ def discover_segments(
     examined: dict[Box, _Examined] = {}
     segments = [whole]
     while unseen := [box for box in segments if box not in examined]:
-        for number, histograms in _histograms(cells, factors, unseen).groupby("box"):
+        for number, histograms in _histograms(cells, factors, whole, unseen).groupby("box"):
             examined[unseen[number]] = _examine(unseen[number], histograms, min_policies)
         segments = _best_segments(whole, examined, max_segments)
 
@@ -73,7 +73,7 @@ def _bin_width(value: Column) -> Column:
 
 def _bin_top(value: Column) -> Column:
     """The value rounded up to two significant digits: under 1,500 bins for any 32-bit factor."""
-    return F.least(F.ceil(value / _bin_width(value)) * _bin_width(value), F.lit(_INT_MAX))
+    return F.least(value + F.pmod(-value.cast("long"), _bin_width(value)), F.lit(_INT_MAX))
 
 
 def _covering_box(cells: DataFrame, factors: Sequence[str]) -> Box | None:
@@ -83,12 +83,15 @@ def _covering_box(cells: DataFrame, factors: Sequence[str]) -> Box | None:
     return tuple((max(low, _INT_MIN), high) for low, high in spans) if count else None
 
 
-def _histograms(cells: DataFrame, factors: Sequence[str], boxes: Sequence[Box]) -> pd.DataFrame:
-    """Sums per box, factor and bin. The boxes must not overlap."""
+def _histograms(
+    cells: DataFrame, factors: Sequence[str], whole: Box, boxes: Sequence[Box]
+) -> pd.DataFrame:
+    """Sums per box, factor and bin, for boxes within the ``whole`` that do not overlap."""
 
     def inside(box: Box) -> str:
-        spans = (f"`{name}` BETWEEN {low} AND {high}" for name, (low, high) in zip(factors, box))
-        return " AND ".join(spans)
+        cut = ((name, span) for name, span, full in zip(factors, box, whole) if span != full)
+        tests = (f"`{name}` BETWEEN {low} AND {high}" for name, (low, high) in cut)
+        return " AND ".join(tests) or "true"
 
     which = " ".join(f"WHEN {inside(box)} THEN {number}" for number, box in enumerate(boxes))
     return (

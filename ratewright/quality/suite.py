@@ -49,7 +49,7 @@ TESTS = (
     DataTest("marts", "totals_reconcile", "totals"),
 )
 
-_ROW_BY_ROW = ("not_null", "accepted_values")
+_ROW_BY_ROW = ("not_null", "accepted_values", "valid_regions")
 
 
 class Suite:
@@ -89,7 +89,7 @@ class Suite:
             else:
                 failures = F.lit(1).cast("long").alias("failures")
                 counts.append(self.failing_rows(test).select(F.lit(number).alias("test"), failures))
-        counts += [_failures(self._models[model], group) for model, group in row_by_row.items()]
+        counts += [self._failures(model, group) for model, group in row_by_row.items()]
 
         listed = small_table(
             self._regions.sparkSession,
@@ -100,18 +100,27 @@ class Suite:
         report = listed.join(totals, "test", "left").fillna(0, ["failures"]).drop("test")
         return report.withColumn("passed", F.col("failures") == 0)
 
+    def _failures(self, model: str, tests: Mapping[int, DataTest]) -> DataFrame:
+        """Failures per test number: every failing row counts, but an unlisted value counts once."""
+        rows = self._models[model]
+        if any(test.test_name == "valid_regions" for test in tests.values()):
+            names = self._regions.select("region_canonical").distinct()
+            rows = rows.join(names, F.col("region") == F.col("region_canonical"), "left")
+        offences = rows.select(F.inline(F.array(*(_offence(*test) for test in tests.items()))))
+        counts = offences.dropna(subset="test").groupBy("test", "unlisted").count()
+        failures = F.when(F.isnull("unlisted"), F.col("count")).otherwise(1)
+        return counts.select("test", failures.alias("failures"))
+
 
 def _offence(number: int, test: DataTest) -> Column:
-    """The test's number and the offending value where a row breaks the test, else null."""
-    value = F.col(test.column_name)
-    broken = value.isNull() if test.test_name == "not_null" else ~value.isin(*test.values)
-    offence = F.struct(F.lit(number).alias("test"), value.cast("string").alias("value"))
+    """The test's number, and any ``unlisted`` value, where a row breaks the test; else null."""
+    value, unlisted = F.col(test.column_name), F.lit(None)
+    match test.test_name:
+        case "not_null":
+            broken = value.isNull()
+        case "valid_regions":
+            broken = value.isNotNull() & F.isnull("region_canonical")
+        case _:
+            broken, unlisted = ~value.isin(*test.values), value
+    offence = F.struct(F.lit(number).alias("test"), unlisted.cast("string").alias("unlisted"))
     return F.when(broken, offence)
-
-
-def _failures(rows: DataFrame, tests: Mapping[int, DataTest]) -> DataFrame:
-    """Failures per test number: every null counts, but an unlisted value counts once."""
-    offences = F.array(*(_offence(number, test) for number, test in tests.items()))
-    counts = rows.select(F.inline(offences)).dropna(subset="test").groupBy("test", "value").count()
-    failures = F.when(F.isnull("value"), F.col("count")).otherwise(1)
-    return counts.select("test", failures.alias("failures"))

@@ -35,9 +35,9 @@ class Banding:
     rest: str
 
     def labels(self, prefixed: bool = True) -> list[str]:
-        """All labels in band order; the numeric prefix makes that their text order too."""
-        plain = [*(band.label for band in self.bands), self.rest]
-        return [f"{n}_{label}" for n, label in enumerate(plain, 1)] if prefixed else plain
+        """All labels in band order, with or without the numeric prefix that makes them sort."""
+        labels = [*(band.label for band in self.bands), self.rest]
+        return labels if prefixed else [label.split("_", 1)[-1] for label in labels]
 
     def label(self, value: Column | str | None = None, prefixed: bool = True) -> Column:
         """The band's label for ``value``, by default the factor's own column."""
@@ -64,26 +64,26 @@ DRIVER_AGE = Banding(
     name="age_band",
     factor="driv_age",
     bands=(
-        Band("18-24", 24),
-        Band("25-34", 34),
-        Band("35-44", 44),
-        Band("45-54", 54),
-        Band("55-64", 64),
-        Band("65-74", 74),
+        Band("1_18-24", 24),
+        Band("2_25-34", 34),
+        Band("3_35-44", 44),
+        Band("4_45-54", 54),
+        Band("5_55-64", 64),
+        Band("6_65-74", 74),
     ),
-    rest="75+",
+    rest="7_75+",
 )
 VEHICLE_AGE = Banding(
     name="veh_age_band",
     factor="veh_age",
-    bands=(Band("0-1", 1), Band("2-5", 5), Band("6-10", 10), Band("11-15", 15)),
-    rest="16+",
+    bands=(Band("1_0-1", 1), Band("2_2-5", 5), Band("3_6-10", 10), Band("4_11-15", 15)),
+    rest="5_16+",
 )
 BONUS_MALUS = Banding(
     name="bm_band",
     factor="bonus_malus",
-    bands=(Band("floor (BM=50)", 50, low=50), Band("51-70", 70), Band("71-100", 100)),
-    rest="101+",
+    bands=(Band("1_floor (BM=50)", 50, low=50), Band("2_51-70", 70), Band("3_71-100", 100)),
+    rest="4_101+",
 )
 
 BANDINGS = {banding.name: banding for banding in (DRIVER_AGE, VEHICLE_AGE, BONUS_MALUS)}

@@ -14,6 +14,7 @@ from tests.compare import SPREAD_OUT, assert_as_defined, settings
 BOOKS = {
     "medium_book": {},
     "hostile_book": {**SPREAD_OUT, "spark.sql.session.timeZone": "America/St_Johns"},
+    "claim_free_book": {},
     "empty_book": {},
 }
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")

@@ -13,6 +13,7 @@ from ratewright import Book
 from ratewright.operators import dedup, skew
 from ratewright.operators.ordering import KeyOrder, running_totals
 from ratewright.operators.quantiles import describe
+from ratewright.plans.catalog import PLANS
 from ratewright.sources import tables
 from ratewright.sources.tables import small_table
 from tests.compare import SPREAD_OUT, assert_same_rows, rows_of, settings
@@ -124,3 +125,12 @@ def test_a_mart_shuffles_each_table_once_and_reads_no_text(spark, small_book, ca
     assert len(re.findall(r"Exchange hashpartitioning\(idpol", plan)) == 2
     assert re.search(r"partial_(min|max)", plan) and "GreaterThan(claimamount,0.0)" in plan
     assert not re.search("region|vehbrand|bonusmalus|Python|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("name", ["fine_cell_pareto", "segment_severity_quantiles", "policy_base"])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, hostile_book, name):
+    result = PLANS[name](spark, hostile_book)
+    before = result.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(result.collect(), before)

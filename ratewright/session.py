@@ -71,3 +71,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` as a new table in the shared folder and read them from there.
+
+    Unlike a checkpoint, the table is compressed, can be read by column and has a known size.
+    """
+    path = work_folder(rows.sparkSession, label)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,12 +1,14 @@
 """The tables of a corpus, and bounded samples of its labelled documents."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewright.llm.batches import id_and_text
 from ratewright.session import stored
 from ratewright.sources.tables import table_path
 
+_SHINGLE_WORDS = 5
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``pages`` or ``embeddings`` from a folder of tables."""
@@ -24,10 +26,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
 
     They are chosen by a hash of the id, so the sample does not depend on partitioning. Labels
     other than 0 and 1 and null ids are passed over. An id with several labels gets their mean, and
-    one with several texts the first in sort order. Only the sampled texts are shuffled.
+    one with several texts the first in sort order. Copies are thinned out, lest one much repeated
+    text teach a model its every word. Only the sampled texts are shuffled.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(column).cast("double").isin(0, 1))
     per_id = usable.groupBy("doc_id").agg(F.avg(F.col(column).cast("double")).alias("label"))
     chosen = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     matched = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
-    return stored(matched.groupBy("doc_id", "label").agg(F.min("text").alias("text")), "sample")
+    sample = matched.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return stored(_thin_copies(sample), "sample")
+
+
+def _thin_copies(sample: DataFrame) -> DataFrame:
+    """Keep one of the texts that share a label and their lowest or highest shingle hash."""
+    words = F.col("words")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
+    hashed = sample.withColumn("words", F.split("text", " ")).withColumn("hashes", hashes)
+    extremes = {"lowest": F.array_min("hashes"), "highest": F.array_max("hashes")}
+    thinned = hashed.withColumns(extremes).drop("words", "hashes")
+    for extreme in extremes:
+        copy = F.row_number().over(Window.partitionBy("label", extreme).orderBy("doc_id"))
+        thinned = thinned.withColumn("copy", copy).where("copy = 1")
+    return thinned.select(sample.columns)

@@ -3,13 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.llm import byte_bpe, html_text, packing, simhash
-from ratewright.llm.corpus import read
+from ratewright.llm import (
+    byte_bpe,
+    html_text,
+    licenses,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
+from ratewright.llm.corpus import is_held_out, read
+from ratewright.llm.neighbours import NeighbourIndex
 from ratewright.llm.tokens import tokenizer_file
+from ratewright.session import stored
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+SHARDS = 24
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +38,59 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """Fit toxicity to a folder's documents, without the labels of the held-out third."""
+    labels = read(spark, folder, "labels").where(~is_held_out())
+    return toxicity.fit_toxicity(read(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was kept from the model."""
+    scored = toxicity.score_documents(read(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """Fit quality to a folder's labelled documents."""
+    return quality.fit_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's rule counts, quality score and verdict."""
+    return quality.assess_documents(read(spark, folder, "documents"), quality_model(spark, folder))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
+    rows = read(spark, folder, "embeddings")
+    return NeighbourIndex(rows).search(rows.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence phrases and notices in every document."""
+    return licenses.scan_licenses(read(spark, folder, "documents"))
+
+
+def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of equal row counts that keep equal texts together.
+
+    A record takes the bytes of its text and 8 for its id. The shards depend on the links and not on
+    ids alone, so ``grown_shard``, the shard with one more of them, cannot be foretold and is null.
+    """
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    measured = read(spark, folder, "documents").select(
+        "doc_id",
+        (F.length(content).cast("long") + 8).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        F.unhex(F.sha2(content, 256)).alias("digest"),
+    )
+    records = stored(measured, "records")
+    links = sharding.star_links(records, "digest")
+    placed = sharding.assign_shards(records.drop("digest"), links, SHARDS)
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read(spark, folder, "documents"))

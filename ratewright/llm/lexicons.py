@@ -16,11 +16,11 @@ from ratewright.llm.logistic import SparseRows
 
 STEM_LENGTHS = range(3, 8)
 MAX_CANDIDATES = 4_000
+# Among very many terms, smaller margins arise by chance.
+MIN_MARGIN = 4
 
 _MIN_PRECISION = 0.6
 _MIN_POSITIVES = 2
-# More than two single occurrences in documents that nothing else explains would give.
-_MIN_GAIN = 1.1
 
 
 def letter_words(texts: pa.Array) -> Words:
@@ -67,36 +67,30 @@ def candidate_terms(sample: DataFrame, max_terms: int = MAX_CANDIDATES) -> list[
     partial = map_slices(sample.select("text", "label"), lambda: _document_frequencies, columns)
     totals = partial.groupBy("term").sum("positives", "negatives").toDF(*partial.columns)
     positives, negatives = F.col("positives"), F.col("negatives")
-    leaning = (positives >= _MIN_POSITIVES) & (positives >= _MIN_PRECISION * (positives + negatives))
-    best = totals.where(leaning).orderBy((positives - negatives).desc(), "term").limit(max_terms)
+    precise = positives >= _MIN_PRECISION * (positives + negatives)
+    leaning = totals.where(precise & (positives >= _MIN_POSITIVES))
+    best = leaning.orderBy((positives - negatives).desc(), "term").limit(max_terms)
     return [row.term for row in best.collect()]
 
 
-def is_plausible(counts: SparseRows, labels: np.ndarray) -> np.ndarray:
-    """For each term, whether the labels leave open that it marks class 1."""
-    return counts.with_values(counts.values > 0).column_sums(2 * labels - 1) >= -_MIN_POSITIVES
+def margins(counts: SparseRows, labels: np.ndarray) -> np.ndarray:
+    """Each term's occurrences under label 1 less those under label 0, at most two per document."""
+    return counts.with_values(np.minimum(counts.values, 2)).column_sums(2 * labels - 1)
 
 
-def cover_positives(
-    terms: Sequence[str], counts: SparseRows, labels: np.ndarray, listed: np.ndarray
-) -> np.ndarray:
-    """Choose, one by one, the terms that best explain the positives which ``listed`` terms do not.
+def telling_terms(terms: Sequence[str], margins: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which terms have a margin beyond chance, and match no word that a listed or better one does.
 
-    Every occurrence halves what is left to explain of a document. Explaining a negative counts
-    against a term. No word is matched by two of the chosen and listed terms.
+    On a tie the longer term wins, as it claims less.
     """
-    shares = counts.with_values(1 - 0.5**counts.values)
-    chosen, available = listed.copy(), np.ones(len(terms), bool)
-    added = np.flatnonzero(listed)
-    while True:
-        for index in added:
-            available &= [not _overlap(terms[index], term) for term in terms]
-        unexplained = 0.5 ** counts.row_sums(chosen)
-        gains = available * shares.column_sums(labels * unexplained - (1 - labels))
-        if gains.max(initial=0.0) < _MIN_GAIN:
-            return chosen & ~listed
-        added = [gains.argmax()]
-        chosen[added] = True
+    taken = [terms[index] for index in np.flatnonzero(listed)]
+    chosen = np.zeros(len(terms), bool)
+    telling = np.flatnonzero(margins >= MIN_MARGIN)
+    for index in sorted(telling, key=lambda n: (-margins[n], -len(terms[n].rstrip("*")))):
+        if not any(_overlap(terms[index], term) for term in taken):
+            taken.append(terms[index])
+            chosen[index] = True
+    return chosen
 
 
 def _overlap(one: str, other: str) -> bool:

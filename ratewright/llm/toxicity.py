@@ -40,7 +40,7 @@ LEXICONS = {
 }
 # Abusive turns of phrase, as RE2 patterns on lower-cased text. Each is one voter.
 PATTERNS = {
-    "name_calling": r"\byou(?:'re| are)? (?:such an?|nothing but an?|an? (?:total|complete|utter))\b",
+    "name_calling": r"\byou(?:'re| are) (?:nothing but|an utter|a waste of|a piece of)\b",
     "threat": r"\b(?:i'll|i will|gonna|going to) (?:kill|hurt|beat|destroy) you\b",
     "ill_wish": r"\b(?:kill yourself|drop dead|hope you die|rot in hell)\b",
     "dismissal": r"\b(?:shut up|go to hell|get lost|screw you|nobody likes you)\b",
@@ -116,13 +116,15 @@ def _recruit_voters(sample: DataFrame) -> Voters:
 
     counted = sample.withColumn("counts", text_function(count, SPARSE_ROW, "text")).drop("text")
     counted = counted.toArrow().sort_by("doc_id")
-    counts, labels = SparseRows.from_arrow(counted["counts"], len(terms)), np.array(counted["label"])
+    counts = SparseRows.from_arrow(counted["counts"], len(terms))
+    margins = lexicons.margins(counts, np.array(counted["label"]))
 
-    plausible = lexicons.is_plausible(counts, labels)
-    members = {name: np.isin(terms, each.split()) & plausible for name, each in LEXICONS.items()}
-    mined = lexicons.cover_positives(terms, counts, labels, np.isin(terms, built_in) & plausible)
+    unrefuted = margins > -lexicons.MIN_MARGIN
+    members = {name: np.isin(terms, each.split()) & unrefuted for name, each in LEXICONS.items()}
+    mined = lexicons.telling_terms(terms, margins, np.isin(terms, built_in) & unrefuted)
     is_stem = np.char.endswith(terms, "*")
-    return Voters(terms, members | {"mined_stems": mined & is_stem, "mined_words": mined & ~is_stem})
+    members.update(mined_stems=mined & is_stem, mined_words=mined & ~is_stem)
+    return Voters(terms, members)
 
 
 def fit_toxicity(
@@ -142,7 +144,8 @@ def fit_toxicity(
 
     def observe(texts: pa.Array) -> pa.Array:
         votes, features = voters.observe(texts)
-        return pa.StructArray.from_arrays([votes @ bits, features.to_arrow()], ["votes", "features"])
+        seen = {"votes": votes @ bits, "features": features.to_arrow()}
+        return pa.RecordBatch.from_pydict(seen).to_struct_array()
 
     def votes_of(rows: pa.Table) -> np.ndarray:
         return np.array(rows["votes"])[:, None] & bits != 0

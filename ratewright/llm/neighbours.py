@@ -57,7 +57,8 @@ def exact_neighbours(
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the true neighbours that were found; 1 if there are none."""
-    compared = exact.join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
+    pair = ["query_id", "vec_id"]
+    compared = exact.join(found.select(*pair, F.lit(1).alias("hit")), pair, "left")
     hits, wanted = compared.agg(F.count("hit"), F.count("*")).first()
     return hits / wanted if wanted else 1.0
 
@@ -108,7 +109,7 @@ class NeighbourIndex:
         return found.join(served, "query_id", "left_semi").unionByName(completed)
 
     def _probes_needed(self, queries: DataFrame, k: int, target: float, sample_size: int) -> int:
-        """The fewest probes per table at which a sample of the queries reaches the target recall."""
+        """The fewest probes per table that give a sample of the queries the target recall."""
         sample = stored(queries.orderBy(F.xxhash64("vec_id")).limit(sample_size), "tuning")
         exact = exact_neighbours(self.entries, sample, k, self._block_rows)
         true_pairs = self.entries.join(F.broadcast(exact), "vec_id").select("query_id", "buckets")
@@ -188,7 +189,8 @@ def _nearest_in_buckets(rows: DataFrame, queries: DataFrame, k: int, block_rows:
 
     # A dense rank, because several tables may find the same pair.
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = groups.applyInArrow(rank, _SCORED).withColumn("rank", F.dense_rank().over(nearest_first))
+    scored = groups.applyInArrow(rank, _SCORED)
+    ranked = scored.withColumn("rank", F.dense_rank().over(nearest_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()
 
 

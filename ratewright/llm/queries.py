@@ -46,7 +46,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, and whether its label was kept from the model."""
-    scored = toxicity.score_documents(read(spark, folder, "documents"), toxicity_model(spark, folder))
+    model = toxicity_model(spark, folder)
+    scored = toxicity.score_documents(read(spark, folder, "documents"), model)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 

@@ -35,7 +35,7 @@ def star_links(docs: DataFrame, key: Column | str) -> DataFrame:
 def assign_shards(
     docs: DataFrame, links: DataFrame, shards: int, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
-    """Add ``shard`` and ``slot``, gapless from 0, so that the shards' row counts differ by 1 at most.
+    """Add ``shard`` and ``slot``, gapless from 0. The shards' row counts differ by 1 at most.
 
     ``links`` has two columns of ids. Direction, repeats, loops and links to absent documents are
     ignored. A group that outgrows a shard fills it and spreads over others.
@@ -138,9 +138,8 @@ def _admitted(wishes: DataFrame, rooms: list[int]) -> DataFrame:
     """
     route, routes = ["source", "target"], len(rooms) ** 2
     demand = wishes.groupBy(route).count()
-    both_ways = demand.selectExpr(
-        "stack(2, source, target, count, 0L, target, source, 0L, count) AS (source, target, out, back)"
-    )
+    both_ways = demand.selectExpr("stack(2, source, target, count, 0L, target, source, 0L, count)")
+    both_ways = both_ways.toDF(*route, "out", "back")
     swaps = F.least(F.sum("out"), F.sum("back"))
     flows = both_ways.groupBy(route).agg(swaps.alias("swaps"), (F.sum("out") - swaps).alias("rest"))
     taken = F.sum("rest").over(Window.partitionBy("target").orderBy("source")) - F.col("rest")
@@ -167,7 +166,9 @@ def _numbered(
     ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     marks = {"block": F.spark_partition_id(), "mark": F.monotonically_increasing_id()}
     marked = stored(ranged.withColumns(marks), "ranked")
-    runs = marked.groupBy(*by, "block").agg(F.count("*").alias("rows"), F.min("mark").alias("first"))
+    runs = marked.groupBy(*by, "block").agg(
+        F.count("*").alias("rows"), F.min("mark").alias("first")
+    )
     before = F.sum("rows").over(Window.partitionBy(*by).orderBy("block")) - F.col("rows")
     shifts = runs.select(*by, "block", (before - F.col("first")).alias("shift"))
     shifted = marked.join(_broadcast_within(shifts, groups), [*by, "block"])

@@ -3,6 +3,10 @@
 A floating-point sum changes in its last digits with the order of its terms, which is enough to
 flip a rounded figure between two runs. Published figures are therefore summed as decimals, each
 input counting as the number it prints as, and rounded with halves away from zero.
+
+Decimals have 18 places and end at 1e20, but a miskeyed value can be any double. What a decimal
+cannot hold is therefore carried beside the sum as a double, in a column named ``<sum>_rest``. It is
+0 for ordinary data.
 """
 
 import math
@@ -13,8 +17,10 @@ from pyspark.sql import functions as F
 
 EXACT = "decimal(38,18)"
 
-# Values from here on are kept out of decimal sums, which end at 1e20.
-_ASTRONOMICAL = 1e15
+# Values from here on are kept out of decimal sums.
+_ASTRONOMICAL = 1e13
+# Values below this would keep too few of their digits in a decimal.
+_MINUTE = 1e-6
 
 
 def as_column(value: Column | str) -> Column:
@@ -49,15 +55,62 @@ def exact_sum(value: Column | str) -> Column:
     return F.sum(exact(value))
 
 
+def is_huge(value: Column | str) -> Column:
+    """Whether a double is too large to take part in decimal arithmetic."""
+    return F.abs(value) >= _ASTRONOMICAL
+
+
+def exact_part(value: Column | str) -> Column:
+    """As much of any finite double as a decimal sum can take: nothing of a huge one."""
+    return exact(F.when(is_huge(value), 0.0).otherwise(as_column(value)))
+
+
+def full_sum(value: Column | str, name: str) -> list[Column]:
+    """Aggregates: the exact sum ``name``, null without values, and ``<name>_rest``."""
+    value = as_column(value)
+    rest = F.when(is_huge(value), value).when(
+        F.abs(value) < _MINUTE, value - exact_part(value).cast("double")
+    )
+    return [F.sum(exact_part(value)).alias(name), or_zero(F.sum(rest)).alias(f"{name}_rest")]
+
+
+def full_product(name: str, count: Column | str) -> list[Column]:
+    """Both columns of a :func:`full_sum` times a whole number.
+
+    Spark would cut a plain product to six places, so the fraction is multiplied apart.
+    """
+    amount, count = F.col(name), as_column(count)
+    rough = amount.cast("double") * count
+    fraction = (amount % 1).cast("decimal(18,18)") * count.cast("decimal(19,0)")
+    whole = F.try_multiply(amount.try_cast("long"), count).cast("decimal(19,0)")
+    too_large = (count > 1) & is_huge(rough)
+    product = F.when(count == 1, amount).when(too_large, 0)
+    rest = F.col(f"{name}_rest") * count + F.when(too_large, rough).otherwise(0.0)
+    return [
+        product.otherwise(fraction.cast("decimal(37,18)") + whole).alias(name),
+        rest.alias(f"{name}_rest"),
+    ]
+
+
+def full_value(name: str) -> Column:
+    """A :func:`full_sum` as one double."""
+    return F.col(name).cast("double") + F.col(f"{name}_rest")
+
+
 def total(value: Column | str) -> Column:
-    """Aggregate: the exact sum as a double, null without values.
+    """Aggregate: the :func:`full_sum` as one double, null without values."""
+    ordinary, rest = full_sum(value, "total")
+    return ordinary.cast("double") + rest
+
+
+def unit_of(value: Column | str) -> Column:
+    """A power of two in which a decimal holds a positive double in full; 1 for ordinary ones.
 
-    A miskeyed value too large for a decimal is added in floating point instead of overflowing.
+    Sums kept per unit can be subtracted from again without any error, which a rest cannot.
     """
     value = as_column(value)
-    huge = F.abs(value) >= _ASTRONOMICAL
-    ordinary = exact_sum(F.when(huge, 0.0).otherwise(value))
-    return ordinary.cast("double") + F.sum(F.when(huge, value).otherwise(0.0))
+    power = F.pow(2.0, F.least(F.floor(F.log2(value)), F.lit(1023)))
+    return F.when(is_huge(value) | (value < _MINUTE), power).otherwise(1.0)
 
 
 def capped(amount: Column | str, cap: float) -> Column:

@@ -112,8 +112,8 @@ class RunningMart:
 
     def __init__(self, warehouse: Warehouse, mart: str, name: str):
         self.keys = marts.mart_keys(mart)
-        schema = f"{marts.mart_schema(mart)}, exposure {EXACT}, losses {EXACT}"
-        self._versions = BatchTable(warehouse, name, schema)
+        sums = f"exposure {EXACT}, exposure_rest double, losses {EXACT}, losses_rest double"
+        self._versions = BatchTable(warehouse, name, f"{marts.mart_schema(mart)}, {sums}")
 
     def last_run(self) -> int:
         """The run that wrote the current version, or -1 before the first."""

@@ -10,6 +10,7 @@ from ratewright.functions.numeric import exact, exact_literal, ratio, whole_quot
 from ratewright.operators.marts import roll_up, sum_cells
 from ratewright.operators.ordering import running_totals
 from ratewright.operators.reshape import labelled_rows
+from ratewright.session import materialize
 
 _PER_MILLE = 1000
 
@@ -34,11 +35,16 @@ def loss_concentration(base: DataFrame) -> DataFrame:
     """The share of raw and of capped losses held by each thousandth of the dearest policies.
 
     Policies with equal losses, above all the claim-free ones, are ranked as a single run. Each
-    run then reports the points of the curve that fall inside it.
+    run then reports the points of the curve that fall inside it. Losses are added up as shares of
+    the largest, which fit a decimal whatever their size.
     """
     measures = {name: {"loss": F.col(f"policy_loss_{name}")} for name in ("raw", "capped")}
-    runs = base.select(labelled_rows("measure", measures)).groupBy("measure", "loss").count()
-    amounts = {"policies": F.col("count"), "losses": exact("loss") * F.col("count")}
+    alike = base.select(labelled_rows("measure", measures)).groupBy("measure", "loss")
+    runs = materialize(alike.count())
+    # One row per measure.
+    largest = F.broadcast(runs.groupBy("measure").agg(F.max("loss").alias("largest")))
+    runs = runs.join(largest, "measure").withColumn("size", or_zero(ratio("loss", "largest")))
+    amounts = {"policies": F.col("count"), "losses": exact(F.col("size") * F.col("count"))}
     ranked = running_totals(runs, [F.desc("loss")], amounts, by=["measure"])
 
     def last_point_within(policies: Column) -> Column:
@@ -49,7 +55,7 @@ def loss_concentration(base: DataFrame) -> DataFrame:
     points = ranked.where(first <= last).withColumn("per_mille", F.explode(F.sequence(first, last)))
 
     wanted = whole_quotient(F.col("total_policies") * F.col("per_mille") - 1, _PER_MILLE) + 1
-    beyond = exact("loss") * (F.col("running_policies") - wanted)
+    beyond = exact(F.col("size") * (F.col("running_policies") - wanted))
     share = ratio(F.col("running_losses") - beyond, "total_losses")
     curve = points.groupBy("per_mille").agg(
         F.max(wanted).alias("policy_count"),
@@ -63,9 +69,7 @@ def loss_concentration(base: DataFrame) -> DataFrame:
 def sums_per_value(base: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Exact cell sums for each ``factor_name`` and non-null ``value`` of numeric factors."""
     values = labelled_rows("factor_name", {name: {"value": F.col(name)} for name in factors})
-    # Converted before the rows are repeated per factor, so that it happens once per policy.
-    converted = base.withColumn("exposure", exact("exposure"))
-    by_factor = converted.select("exposure", "policy_loss_capped", values).dropna(subset="value")
+    by_factor = base.select("exposure", "policy_loss_capped", values).dropna(subset="value")
     return sum_cells(by_factor, ["factor_name", "value"])
 
 

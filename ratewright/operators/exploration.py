@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.bands import Banding
-from ratewright.functions.numeric import capped, exact_sum, finite, or_zero, ratio, total
+from ratewright.functions.numeric import (
+    capped,
+    finite,
+    full_product,
+    full_sum,
+    full_value,
+    or_zero,
+    ratio,
+    total,
+)
 from ratewright.operators.cleaning import conform_policies
 from ratewright.operators.marts import MEASURES, roll_up, with_measures
 
@@ -38,17 +47,17 @@ def raw_cells(
         "idpol", "exposure", *(banding.index() for banding in bandings)
     )
     volume = policies.groupBy(*bands).agg(
-        F.count("*").alias("policy_count"), exact_sum(finite("exposure")).alias("exposure")
+        F.count("*").alias("policy_count"), *full_sum(finite("exposure"), "exposure")
     )
 
     amount = finite("claimamount") if cap is None else capped(finite("claimamount"), cap)
-    id_losses = raw_claims.groupBy("idpol").agg(exact_sum(amount).alias("loss"))
+    id_losses = raw_claims.groupBy("idpol").agg(*full_sum(amount, "losses"))
     carried = policies.groupBy("idpol", *bands).count().join(id_losses, "idpol")
-    losses = carried.select(*bands, (F.col("loss") * F.col("count")).alias("losses"))
+    losses = carried.select(*bands, *full_product("losses", "count"))
 
     cells = roll_up(volume.unionByName(losses, allowMissingColumns=True), bands)
     labels = {banding.name: banding.label_at(banding.name, prefixed) for banding in bandings}
-    return cells.withColumns({**labels, "losses": or_zero("losses")})
+    return cells.withColumns(labels | {name: or_zero(name) for name in ("losses", "losses_rest")})
 
 
 def unrounded_costs(cells: DataFrame, bands: Sequence[str]) -> DataFrame:
@@ -56,9 +65,9 @@ def unrounded_costs(cells: DataFrame, bands: Sequence[str]) -> DataFrame:
     return cells.select(
         *bands,
         "policy_count",
-        F.col("exposure").cast("double").alias("earned_exposure"),
-        F.col("losses").cast("double").alias("total_losses"),
-        ratio("losses", "exposure").alias("burning_cost"),
+        full_value("exposure").alias("earned_exposure"),
+        full_value("losses").alias("total_losses"),
+        ratio(full_value("losses"), full_value("exposure")).alias("burning_cost"),
     )
 
 

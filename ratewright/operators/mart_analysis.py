@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ratewright.basis import BASE_YEAR, CORE_LOSS_SHARE, LATEST_YEAR, MOVEMENT_THRESHOLD
 from ratewright.functions.numeric import (
-    exact,
     exact_literal,
+    exact_part,
     exact_sum,
+    is_huge,
     ratio,
     rounded,
     rounded_ratio,
@@ -98,15 +99,24 @@ def period_movement(
             )
         )
     )
-    before, after = exact(f"bc_{base_year}"), exact(f"bc_{year}")
+    before, after = F.col(f"bc_{base_year}"), F.col(f"bc_{year}")
+    change = _difference(after, before)
+    percent = F.when(is_huge(F.greatest(before, after)), F.round(ratio(change, before) * 100, 1))
+    exact_percent = rounded_ratio(exact_part(change) * 100, exact_part(before), 1)
     return side_by_side.dropna(subset=[f"exposure_{y}_py" for y in (base_year, year)]).select(
         "*",
-        rounded(after - before, 2).alias("bc_change_eur"),
-        rounded_ratio((after - before) * 100, before, 1).alias("bc_change_pct"),
+        F.round(change, 2).alias("bc_change_eur"),
+        percent.otherwise(exact_percent).alias("bc_change_pct"),
         pricing_action(before, after, F.lit(threshold)),
     )
 
 
+def _difference(one: Column, other: Column) -> Column:
+    """The difference of two published figures, without floating-point noise unless one is huge."""
+    exact_difference = (exact_part(one) - exact_part(other)).cast("double")
+    return F.when(is_huge(one) | is_huge(other), one - other).otherwise(exact_difference)
+
+
 def outlier_cells(
     mart: DataFrame,
     peer_band: str = "age_band",
@@ -115,21 +125,27 @@ def outlier_cells(
 ) -> DataFrame:
     """Cells that cost over ``multiple`` times the plain mean of their year and ``peer_band``."""
     peers = Window.partitionBy("accident_year", peer_band)
-    # cost / (sum / n) is kept as cost * n / sum, so that the mean is never rounded.
-    scaled_cost = exact("burning_cost_capped") * F.col("peer_count")
+    cost, mean = F.col("burning_cost_capped"), F.col("rough_mean")
     with_peers = mart.withColumns(
         {
-            "peer_sum": exact_sum("burning_cost_capped").over(peers),
-            "peer_count": F.count("burning_cost_capped").over(peers),
+            "peer_sum": F.sum(exact_part(cost)).over(peers),
+            "peer_count": F.count(cost).over(peers),
+            # Set only where a cost is too large for the exact sum.
+            "rough_mean": F.when(is_huge(F.max(cost).over(peers)), F.avg(cost).over(peers)),
         }
     )
-    return with_peers.where(scaled_cost > F.col("peer_sum") * exact_literal(multiple)).select(
+    # cost / (sum / n) is kept as cost * n / sum, so that the mean is never rounded.
+    scaled_cost = exact_part(cost) * F.col("peer_count")
+    stands_out = scaled_cost > F.col("peer_sum") * exact_literal(multiple)
+    average = F.coalesce(F.round(mean, 2), rounded_ratio("peer_sum", "peer_count", 2))
+    times = F.coalesce(F.round(cost / mean, 3), rounded_ratio(scaled_cost, "peer_sum", 3))
+    return with_peers.where(F.coalesce(cost > mean * multiple, stands_out)).select(
         "accident_year",
         peer_band,
         cell_band,
-        F.col("burning_cost_capped").alias("cell_bc"),
-        rounded_ratio("peer_sum", "peer_count", 2).alias(f"{peer_band}_avg_bc"),
-        rounded_ratio(scaled_cost, "peer_sum", 3).alias("ratio_to_band_avg"),
+        cost.alias("cell_bc"),
+        average.alias(f"{peer_band}_avg_bc"),
+        times.alias("ratio_to_band_avg"),
         "policy_count",
         F.col("earned_exposure").alias("earned_exposure_py"),
     )
@@ -143,12 +159,12 @@ def _label_with_least(label: str, value: Column) -> Column:
 def scorecard(mart: DataFrame, band: str = "age_band", year: int = LATEST_YEAR) -> DataFrame:
     """The headline figures of one year: cost, volume, dearest band and width of the curve."""
     exposure = exact_sum("earned_exposure")
-    spread = exact(F.max("relativity")) - exact(F.min("relativity"))
+    spread = _difference(F.max("relativity"), F.min("relativity"))
     return slice_period(mart, year).agg(
         ratio(exact_sum("total_capped_losses"), exposure).alias("portfolio_burning_cost"),
         exposure.cast("double").alias("total_exposure"),
         _label_with_least(band, -F.col("burning_cost_capped")).alias("highest_risk_band"),
-        spread.cast("double").alias("relativity_spread"),
+        spread.alias("relativity_spread"),
     )
 
 

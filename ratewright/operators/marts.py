@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import (
-    exact_sum,
+    full_sum,
+    full_value,
     or_zero,
     ratio,
     rounded,
@@ -33,7 +34,7 @@ MEASURES = (
     "burning_cost_capped",
     "relativity",
 )
-CELL_SUMS = ("policy_count", "exposure", "losses")
+CELL_SUMS = ("policy_count", "exposure", "exposure_rest", "losses", "losses_rest")
 
 
 def mart_keys(name: str) -> list[str]:
@@ -51,12 +52,13 @@ def mart_schema(name: str) -> str:
 def sum_cells(base: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Add policies up into cells: ``policy_count`` and the exact ``exposure`` and ``losses``."""
     loss = F.col("policy_loss_capped")
-    return base.groupBy(*keys).agg(
+    cells = base.groupBy(*keys).agg(
         F.count("*").alias("policy_count"),
-        exact_sum("exposure").alias("exposure"),
+        *full_sum("exposure", "exposure"),
         # Most policies have no loss, and skipping them saves converting zeros to decimals.
-        or_zero(exact_sum(F.when(loss != 0, loss))).alias("losses"),
+        *full_sum(F.when(loss != 0, loss), "losses"),
     )
+    return cells.withColumn("losses", or_zero("losses"))
 
 
 def roll_up(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,14 +73,20 @@ def with_measures(cells: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     the whole book. Every ratio is a ratio of unrounded sums.
     """
     book = Window.partitionBy(*within)
-    book_cost = ratio(F.sum("losses").over(book), F.sum("exposure").over(book))
-    relativity = ratio(ratio("losses", "exposure"), book_cost)
+    exposure, losses = full_value("exposure"), full_value("losses")
+    book_exposure, book_losses = (
+        F.sum(name).over(book).cast("double") + F.sum(f"{name}_rest").over(book)
+        for name in ("exposure", "losses")
+    )
+    cost = ratio(losses, exposure)
+    is_exact = (F.col("exposure_rest") == 0) & (F.col("losses_rest") == 0)
+    in_cents = F.when(is_exact, rounded_ratio("losses", "exposure", 2)).otherwise(F.round(cost, 2))
     return cells.coalesce(1).withColumns(
         {
-            "earned_exposure": rounded("exposure", 1),
-            "total_capped_losses": rounded("losses", 0),
-            "burning_cost_capped": rounded_ratio("losses", "exposure", 2),
-            "relativity": F.round(settled(relativity), 3),
+            "earned_exposure": rounded("exposure", 1) + F.round("exposure_rest", 1),
+            "total_capped_losses": rounded("losses", 0) + F.round("losses_rest", 0),
+            "burning_cost_capped": in_cents,
+            "relativity": F.round(settled(ratio(cost, ratio(book_losses, book_exposure))), 3),
         }
     )
 

@@ -91,7 +91,9 @@ def premium_changes(
     )
     before = rate_policies(alike, current)
     before = before.select(*alike.columns, F.col("earned_premium").alias("current_premium"))
-    steps = F.floor(settled((ratio("earned_premium", "current_premium") - 1) * 100 / step_pct))
+    change = settled((ratio("earned_premium", "current_premium") - 1) * 100 / step_pct)
+    # Rounded down as a double, since a miskeyed multiplier can take it beyond any integer.
+    steps = F.rint(change) - (F.rint(change) > change).cast("int") + 0.0
     return (
         rate_policies(before, proposed)
         .groupBy((steps * step_pct).alias("change_from_pct"))

@@ -88,7 +88,7 @@ class BurningCost(StreamJob):
         per_policy = materialize(losses.policy_losses(claims))
         claimants = self._policies.of(per_policy).join(per_policy, "idpol")
         cells = marts.sum_cells(claimants, self._mart.keys)
-        no_volume = {"policy_count": F.lit(0), "exposure": F.lit(0)}
+        no_volume = dict.fromkeys(("policy_count", "exposure", "exposure_rest"), F.lit(0))
         self._mart.add(number + 1, cells.withColumns(no_volume))
 
     def read(self) -> DataFrame:

@@ -1,10 +1,12 @@
 """Streams over the feed of claim valuations."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.book import Book
-from ratewright.functions.numeric import EXACT, capped, exact, exact_sum, finite, ratio
+from ratewright.functions.numeric import EXACT, capped, exact, exact_sum, finite, ratio, unit_of
 from ratewright.functions.periods import more_than_hours_apart
 from ratewright.jobs.feeds import ClaimTable
 from ratewright.operators.changes import signed, with_sign
@@ -20,7 +22,8 @@ class PolicyLosses(StreamJob):
     """Keep each policy's claim count and losses current while claims are revalued and closed.
 
     A revaluation takes back what the claim counted for before, possibly under another policy, and
-    adds what it counts for now. The sums are decimals, so taking back leaves nothing behind.
+    adds what it counts for now. The sums are decimals, so taking back leaves nothing behind. A
+    miskeyed amount beyond their range is kept in a row of its own, counted in a fitting ``unit``.
     """
 
     name = "policy_losses"
@@ -31,8 +34,8 @@ class PolicyLosses(StreamJob):
         super().__init__(warehouse, book)
         self._claims = ClaimTable(warehouse, f"{self.name}/claims")
         amounts = ", ".join(f"{name} {EXACT}" for name in self._AMOUNTS)
-        schema = f"idpol bigint, claim_count bigint, {amounts}"
-        self._totals = KeyedTable(warehouse, f"{self.name}/totals", schema, ["idpol"])
+        schema = f"idpol bigint, unit double, claim_count bigint, {amounts}"
+        self._totals = KeyedTable(warehouse, f"{self.name}/totals", schema, ["idpol", "unit"])
 
     def transform(self, records: DataFrame) -> DataFrame:
         # The notes are most of the feed's bytes, and no total needs them.
@@ -40,11 +43,16 @@ class PolicyLosses(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         claims = signed(*self._claims.apply(batch, number))
-        entries = claims.where(F.isnotnull("idpol") & is_payable("claim_amount")).select(
+        counted = claims.where(F.isnotnull("idpol") & is_payable("claim_amount"))
+        amounts = (F.col("claim_amount"), capped("claim_amount", self.book.cap))
+        entries = counted.withColumn("unit", unit_of("claim_amount")).select(
             "idpol",
+            "unit",
             F.col("sign").alias("claim_count"),
-            exact(with_sign("claim_amount")).alias("policy_loss_raw"),
-            exact(with_sign(capped("claim_amount", self.book.cap))).alias("policy_loss_capped"),
+            *(
+                exact(with_sign(amount) / unit).alias(name)
+                for amount, (name, unit) in zip(amounts, self._units().items())
+            ),
         )
         movements = materialize(self._summed(entries))
         held = self._totals.rows_for(movements, before=number)
@@ -52,11 +60,16 @@ class PolicyLosses(StreamJob):
 
     def read(self) -> DataFrame:
         with_claims = self._totals.read().where(F.col("claim_count") > 0)
-        return with_claims.withColumns({name: F.col(name).cast("double") for name in self._AMOUNTS})
+        euros = {name: F.col(name).cast("double") * unit for name, unit in self._units().items()}
+        return self._summed(with_claims.withColumns(euros), by=["idpol"])
+
+    def _units(self) -> dict[str, Column]:
+        """What each amount is counted in. Capping makes a huge claim an ordinary one."""
+        return dict(zip(self._AMOUNTS, (F.col("unit"), F.least("unit", F.lit(1.0)))))
 
-    def _summed(self, entries: DataFrame) -> DataFrame:
+    def _summed(self, entries: DataFrame, by: Sequence[str] = ("idpol", "unit")) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("claim_count", *self._AMOUNTS))
-        return entries.groupBy("idpol").agg(*sums)
+        return entries.groupBy(*by).agg(*sums)
 
 
 class ClaimWindows(StreamJob):

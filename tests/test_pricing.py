@@ -119,7 +119,7 @@ def test_premium_changes_equal_repricing_each_policy(spark, hostile_book):
     )
     steps = {}
     for idpol in old:
-        steps.setdefault(math.floor((new[idpol] / old[idpol] - 1) * 20) * 5, []).append(idpol)
+        steps.setdefault(math.floor((new[idpol] / old[idpol] - 1) * 20) * 5.0, []).append(idpol)
     expected = [
         (step, len(ids), sum(map(old.get, ids)), sum(map(new.get, ids)))
         for step, ids in steps.items()

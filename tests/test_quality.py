@@ -16,12 +16,15 @@ from tests.samples import book, policy
 
 CELL_SCHEMA = """
     accident_year int, policy_count bigint, no_bonus_malus boolean, age_band string,
-    bm_band string, exposure decimal(38,18), losses decimal(38,18)
+    bm_band string, exposure decimal(38,18), exposure_rest double, losses decimal(38,18),
+    losses_rest double
 """
+NOTHING_MORE = (0.0, Decimal(0), 0.0)
 
 
 def cells(spark, *counts: tuple[int, int, bool]):
-    return small_table(spark, [(*c, "a", "b", Decimal(1), Decimal(0)) for c in counts], CELL_SCHEMA)
+    rows = [(*count, "a", "b", Decimal(1), *NOTHING_MORE) for count in counts]
+    return small_table(spark, rows, CELL_SCHEMA)
 
 
 def marts(spark, **totals: tuple[float, float]):
@@ -50,7 +53,7 @@ def test_the_null_rate_is_judged_before_it_is_rounded(spark, missing, passed):
 
 @pytest.mark.parametrize(("bands", "passed"), [(20, True), (22, False)])
 def test_exposure_may_differ_between_marts_by_one_year(spark, bands, passed):
-    rows = [(2019, 1, False, str(n), "b", Decimal("0.05"), Decimal(0)) for n in range(bands)]
+    rows = [(2019, 1, False, str(n), "b", Decimal("0.05"), *NOTHING_MORE) for n in range(bands)]
     assert gate.exposure_check(small_table(spark, rows, CELL_SCHEMA)).first().passed == passed
 
 

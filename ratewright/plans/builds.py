@@ -16,6 +16,7 @@ from ratewright.operators.marts import all_marts, stack_marts
 from ratewright.operators.reshape import row_counts, sort_report, union_all
 from ratewright.session import work_folder
 from ratewright.sources.archive import lay_out_files
+from ratewright.sources.schemas import SCHEMAS
 from ratewright.sources.tables import read_table
 from ratewright.sources.warehouse import Warehouse
 
@@ -28,7 +29,7 @@ def _land_files(spark: SparkSession, folder: str, *tables: str) -> str:
     landing = work_folder(spark, "landing")
     for table in tables:
         lines = read_table(spark, folder, _ARCHIVES[table])
-        lay_out_files(lines, f"{landing}/{DELIVERY_FOLDERS[table]}")
+        lay_out_files(lines, f"{landing}/{DELIVERY_FOLDERS[table]}", SCHEMAS[table].names)
     return landing
 
 

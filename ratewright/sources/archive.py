@@ -1,9 +1,12 @@
 """Turning archived deliveries back into the files or batches in which they arrived."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import as_column, whole_quotient
+from ratewright.sources.csv_files import with_layout
 from ratewright.sources.tables import read_table
 
 LINES_PER_FILE = 250_000
@@ -11,11 +14,14 @@ LINES_PER_FILE = 250_000
 _ARRIVAL_COLUMNS = {"policy_feed": "delivered_on", "claim_feed": "received_at"}
 
 
-def lay_out_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+def lay_out_files(
+    lines: DataFrame, folder: str, names: Sequence[str], lines_per_file: int = LINES_PER_FILE
+) -> None:
     """Write a table of ``file_id``, ``line_no`` and ``line_text`` as CSV files in a new folder.
 
     A long file is written as several pieces, each starting with the file's header, so that no
-    task has to sort and write a whole delivery.
+    task has to sort and write a whole delivery. A header that does not give the columns ``names``
+    would be rejected with every piece, so later pieces start with an empty line in its place.
     """
     piece = whole_quotient(F.col("line_no"), lines_per_file).alias("piece")
     pieces = lines.select("file_id", piece, "line_no", "line_text")
@@ -25,7 +31,9 @@ def lay_out_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER
     near_the_top = F.col("line_no") <= files.agg(F.max("line_no")).scalar()
     headers = pieces.where(near_the_top).join(files, ["file_id", "line_no"])
     later_piece = F.explode(F.array_remove("pieces", F.col("piece")))
-    repeated_headers = headers.withColumn("piece", later_piece).drop("pieces")
+    judged = with_layout(headers.withColumnRenamed("line_text", "line"), names)
+    opening = F.when(F.isnotnull("layout"), F.col("line")).otherwise("").alias("line_text")
+    repeated_headers = judged.select("file_id", later_piece.alias("piece"), "line_no", opening)
     (
         pieces.unionByName(repeated_headers)
         .repartition("file_id", "piece")

@@ -18,12 +18,15 @@ from ratewright.operators.skew import lookup_join
 from ratewright.sources.files import Files
 
 MAX_BROADCAST_HEADERS = 200_000
-_MAX_HEADER_LENGTH = 1000
+# Spark's parser gives up on the whole job at a line of 20,480 fields. A shorter line has fewer.
+_SAFE_LINE_BYTES = 20_000
 
 # How the deliveries spell a missing value and a number.
 _NULL_SPELLINGS = ("", "NA")
-_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})? *\z"
+_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 _SHORT_WHOLE_NUMBER = r"^-?\d{1,18}(\.0*)?\z"
+_ZERO = r"^[^1-9]*([eE]|\z)"
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _QUOTING = {"quote": '"', "escape": '"'}
 
 _HEADER = "header"
@@ -81,21 +84,22 @@ def _with_fields(lines: DataFrame, width: int) -> DataFrame:
     """Add the array ``fields``, null unless the line has exactly ``width`` of them."""
     names = [f"field_{n}" for n in range(width)]
     shape = ", ".join(f"{name} string" for name in (*names, "malformed"))
-    parsed = F.from_csv("line", shape, {**_QUOTING, "columnNameOfCorruptRecord": "malformed"})
+    line = F.col("line")
+    has_width = line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+    # A long line of another width is stood in for by a short one with a field too many.
+    is_short = F.octet_length(line) < _SAFE_LINE_BYTES
+    safe = F.when(is_short | has_width, line).otherwise("," * width)
+    parsed = F.from_csv(safe, shape, {**_QUOTING, "columnNameOfCorruptRecord": "malformed"})
     # Behind a generator the line is parsed once; a plain column would be inlined into each filter.
     fields = F.when(F.isnull("malformed"), F.array(*names)).alias("fields")
     return lines.select("*", F.inline(F.array(parsed))).select(*lines.columns, fields)
 
 
 def _headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per file: its ``header`` and ``layout``, the place of each name among its fields.
-
-    The layout is null if the first line does not name exactly those columns.
-    """
+    """Per file: its first line as ``header``, and the ``layout`` that it gives."""
     # Lines that cannot be a header are blanked, so they all collapse before the shuffle.
     line = F.col("line")
-    plausible = line.rlike(f"(?i){names[0]}") & (F.length(line) <= _MAX_HEADER_LENGTH)
-    candidate = F.when(plausible, line).alias("line")
+    candidate = F.when(line.rlike(f"(?i){names[0]}"), line).alias("line")
     first_lines = (
         lines.withColumn("position", F.monotonically_increasing_id())
         .where("in_first_split")
@@ -104,10 +108,18 @@ def _headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         .groupBy("file")
         .agg(F.min_by("line", "position").alias("line"))
     )
+    return with_layout(first_lines, names).select("file", line.alias("header"), "layout")
+
+
+def with_layout(headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``layout``, the place of each name among the fields of ``line``.
+
+    It is null if the line does not name exactly those columns.
+    """
     titles = F.transform("fields", lambda title: F.lower(F.trim(title)))
     places = F.transform(F.lit(list(names)), lambda name: F.array_position(titles, name) - 1)
     layout = F.when(F.array_min(places) >= 0, places.cast("array<int>")).alias("layout")
-    return _with_fields(first_lines, len(names)).select("file", line.alias("header"), layout)
+    return _with_fields(headers, len(names)).select(*headers.columns, layout)
 
 
 def _with_values(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -133,12 +145,16 @@ def _with_values(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def _whole_number(text: Column) -> Column:
     """The text as a 64-bit integer, null unless it spells exactly one."""
-    # Ids such as 5.03e+07 go through a decimal, as a double would lose their last digits.
-    number = text.try_cast("decimal(38,19)")
+    # Ids such as 5.03e+07 go through a decimal, as a double would lose their last digits. The
+    # double goes first, because a decimal would work out a power of ten of any size.
+    rough, number = F.abs(text.cast("double")), text.try_cast("decimal(38,19)")
     whole = number.try_cast("long")
-    is_whole = (whole == number) & (whole == text.try_cast("double"))
-    plain = F.when(text.rlike(_SHORT_WHOLE_NUMBER), F.substring_index(text, ".", 1).cast("long"))
-    return plain.when(text.rlike(_NUMBER) & is_whole, whole)
+    return (
+        F.when(text.rlike(_SHORT_WHOLE_NUMBER), F.substring_index(text, ".", 1).cast("long"))
+        .when(~text.rlike(_NUMBER), None)
+        .when(text.rlike(_ZERO), 0)
+        .when(rough.between(1, 1e19), F.when(whole == number, whole))
+    )
 
 
 def export_csv(report: DataFrame, path: str, order: Sequence[str]) -> DataFrame:

@@ -23,12 +23,20 @@ READABLE = {
     '"8","NA"': (8, None),
     'NA,""': (None, None),
     ",": (None, None),
+    "1e+0005,25e-00001": (100_000, 2.5),
+    "0.0e-999999999,1e-999999999": (0, 0.0),
+    "3" + " " * 21_000 + ",4": (3, 4.0),
 }
 UNREADABLE = {
     "1": "field_count",
     "1,2,": "field_count",
     "1,2,checked": "field_count",
     "   ": "field_count",
+    "," * 21_000: "field_count",
+    '1,"' + '","' * 21_000: "field_count",
+    '1,"a"b' + "," * 21_000 + '"': "field_count",
+    "1e-999999999,2": "unreadable_idpol",
+    "1e999999999,2": "unreadable_idpol",
     '1,"2,5"': "unreadable_claimamount",
     "1,tbc": "unreadable_claimamount",
     "1,NaN": "unreadable_claimamount",
@@ -62,14 +70,16 @@ def test_each_file_follows_its_own_header(spark, tmp_path, max_broadcast_headers
     folder = tmp_path / "in"
     write(folder / "windows.csv", '\ufeff"ClaimAmount","IDpol"', "10,1", ending="\r\n")
     write(folder / "plain.csv", "IDPOL,CLAIMAMOUNT", "2,20")
+    write(folder / "padded.csv", "idpol" + " " * 30_000 + ",claimamount", "6,60")
+    write(folder / "commas.csv", "idpol" + "," * 21_000, "7,70")
     write(folder / "empty.csv")
     write(folder / "twice.csv", "idpol,idpol", "3,3")
     write(folder / "wide.csv", "idpol,claimamount,note", "4,40")
     write(folder / "late.csv", "5,50", "idpol,claimamount")
     delivery = read_delivery(spark, str(folder), RAW_CLAIMS, max_broadcast_headers)
-    assert_same_rows(accepted_lines(delivery), [(1, 10.0), (2, 20.0)])
+    assert_same_rows(accepted_lines(delivery), [(1, 10.0), (2, 20.0), (6, 60.0)])
     rejected = {(Path(file).stem, reason) for file, _, reason in rows_of(rejected_lines(delivery))}
-    assert rejected == {(name, "bad_header") for name in ("twice", "wide", "late")}
+    assert rejected == {(name, "bad_header") for name in ("twice", "wide", "late", "commas")}
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -80,7 +90,7 @@ def test_awkward_text_survives_in_a_file_read_in_many_splits(spark, tmp_path, qu
         return "".join(draw.choices(' ,"\\#\té\'x', k=draw.randrange(1, 6)))
 
     rows = [policy(n, vehbrand=text(), area=text(), region=text()) for n in range(1500)]
-    rows.append(policy(-1, region="long note, " * 5000))
+    rows.append(policy(-1, region='a "long" note, ' * 21_000))
     with open(tmp_path / "policies.csv", "w", newline="", encoding="utf-8") as file:
         backwards = (row[::-1] for row in [RAW_POLICIES.names, *rows])
         csv.writer(file, quoting=quoting).writerows(backwards)
@@ -117,13 +127,24 @@ def test_every_delivered_line_is_accounted_for(spark, hostile_book):
 
 
 def test_a_long_file_is_laid_out_in_pieces_that_each_have_the_header(spark, tmp_path):
-    lines = [(9, n, f"line {n}") for n in range(25, 2, -1)]
-    lay_out_files(table(spark, "claim_file_lines", lines), str(tmp_path / "out"), lines_per_file=10)
+    header = "idpol,claimamount"
+    lines = [*((9, n, f"line {n}") for n in range(25, 3, -1)), (9, 3, header)]
+    archive = table(spark, "claim_file_lines", lines)
+    lay_out_files(archive, str(tmp_path / "out"), RAW_CLAIMS.names, lines_per_file=10)
     pieces = [path.read_text().splitlines() for path in sorted(tmp_path.glob("out/*/*/part-*"))]
-    assert [piece[0] for piece in pieces] == ["line 3"] * 3
+    assert [piece[0] for piece in pieces] == [header] * 3
     assert [line for piece in pieces for line in piece[1:]] == [f"line {n}" for n in range(4, 26)]
 
 
+@pytest.mark.parametrize("lines_per_file", [10, 100])
+def test_the_quarantine_does_not_depend_on_the_size_of_the_pieces(spark, tmp_path, lines_per_file):
+    texts = ["no,header", *(f"{n},1" if n % 10 else "idpol,claimamount" for n in range(1, 30))]
+    archive = table(spark, "claim_file_lines", [(1, *line) for line in enumerate(texts)])
+    lay_out_files(archive, str(tmp_path / "out"), RAW_CLAIMS.names, lines_per_file)
+    rejected = rejected_lines(read_delivery(spark, str(tmp_path / "out"), RAW_CLAIMS))
+    assert_same_rows(rejected.drop("file"), [(text, "bad_header") for text in texts])
+
+
 @pytest.mark.parametrize("batches", [1, 3, 12])
 def test_arrival_batches_hold_every_record_once_and_in_order(spark, hostile_book, batches):
     feed = read_table(spark, hostile_book, "policy_feed").select("delivered_on", "record_id")

@@ -37,11 +37,14 @@ _UNSEEN = _names(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video"
 )
+_PAGE = _names("#document html body")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _PROSE = _HEADINGS | _names(
     "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody td tfoot th "
     "thead tr ul"
 )
+# A cell of several lines is a column of the page's layout, not a part of the running text.
+_WITHIN_TEXT = _PROSE - {"td"}
 _FURNITURE = _names("aside dialog footer form header menu nav")
 _BLOCKS = _PROSE | _FURNITURE
 _BLOCKS |= _names("address article body center details div fieldset hr html main section summary")
@@ -111,7 +114,7 @@ class _LineReader(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
         self.lines: list[_Line] = []
-        self.elements = [_Element("", None, 0)]
+        self.elements = [_Element("#document", None, 0)]
         self._current = self.elements[0]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -135,7 +138,7 @@ class _LineReader(HTMLParser):
             return
         if tag == "a":
             self._in_link = any(name == "href" for name, _ in attributes)
-        marked = bool(attributes) and tag not in ("html", "body", "main")
+        marked = bool(attributes) and tag not in _PAGE and tag != "main"
         furniture = tag in _FURNITURE or marked and _is_named_furniture(attributes)
         unseen = tag in _UNSEEN or marked and _is_hidden(attributes)
         if tag in _BLOCKS:
@@ -227,11 +230,34 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
 def _region(line: _Line) -> _Element:
     """The article around a line, or else the nearest container that holds more than this line."""
     element = line.element
-    while element.parent and (element.tag in _PROSE or element.end - element.first == 1):
+    while element.parent and (element.tag in _WITHIN_TEXT or element.end - element.first == 1):
         element = element.parent
     return line.element.article or element
 
 
+def _content_span(lines: list[_Line], chars: np.ndarray, dense: np.ndarray) -> range:
+    """The lines from the first content region to the last, with the headings that lead up to them.
+
+    Where the headline's own region holds enough dense text, anything beside it is not the article.
+    """
+    dense_before = np.cumsum([0, *(chars * dense)])
+
+    def weight(region: _Element) -> int:
+        return dense_before[region.end] - dense_before[region.first]
+
+    regions = {_region(lines[index]) for index in np.flatnonzero(dense)}
+    least = MIN_REGION_SHARE * max(map(weight, regions))
+    headlines = (line for line, size in zip(lines, chars) if size and line.element.tag == "h1")
+    titled = [region for region in map(_region, headlines) if region.tag not in _PAGE]
+    for candidates in (titled, regions):
+        if chosen := [region for region in candidates if weight(region) >= least]:
+            break
+    first = min(region.first for region in chosen)
+    while first and lines[first - 1].element.tag in _HEADINGS:
+        first -= 1
+    return range(first, max(region.end for region in chosen))
+
+
 def extract_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     """The main text of one page."""
     page = _LineReader(html)
@@ -239,22 +265,13 @@ def extract_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     _settle_furniture(page.elements, lines)
     usable = np.array([not line.element.furniture for line in lines], bool)
     in_article = usable & np.array([line.element.article is not None for line in lines], bool)
-    usable = in_article if in_article.any() else usable
-    chars = usable * np.array([len(line.text) - line.link_chars for line in lines])
-    if not chars.any():
+    chars = np.array([len(line.text) - line.link_chars for line in lines])
+    usable = in_article if (chars * in_article).any() else usable
+    if not (chars := chars * usable).any():
         return ""
 
     ratios = chars / np.array([max(line.tags, 1) for line in lines])
     dense = high_cluster(smooth(ratios, sigma) * (chars > 0))
-    weights: Counter[_Element] = Counter()
-    for index in np.flatnonzero(dense):
-        weights[_region(lines[index])] += chars[index]
-    least = MIN_REGION_SHARE * max(weights.values())
-    regions = [region for region, weight in weights.items() if weight >= least]
-    first, end = min(region.first for region in regions), max(region.end for region in regions)
-    while first and usable[first - 1] and lines[first - 1].element.tag in _HEADINGS:
-        first -= 1
-
     prose_tags = _PROSE | {lines[index].element.tag for index in np.flatnonzero(dense)}
 
     def belongs(line: _Line) -> bool:
@@ -262,7 +279,7 @@ def extract_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
             return not line.is_links or line.element.tag in _HEADINGS | {"p"}
         return not line.is_links and line.element.tag in prose_tags
 
-    chosen = (lines[index] for index in range(first, end) if usable[index])
+    chosen = (lines[index] for index in _content_span(lines, chars, dense) if usable[index])
     return " ".join(line.text for line in chosen if belongs(line))
 
 

@@ -11,6 +11,8 @@ LATEST_YEAR = ACCIDENT_YEARS[-1]
 
 MIN_DRIVER_AGE = 18
 MAX_DRIVER_AGE = 100
+# The policy system sends this, more, or a negative number for a vehicle of unknown age.
+UNKNOWN_VEHICLE_AGE = 99
 
 # The codes that the policy system is meant to send.
 FUELS = ("Regular", "Diesel")

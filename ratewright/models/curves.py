@@ -6,13 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.basis import MAX_DRIVER_AGE, MIN_DRIVER_AGE, Z_95
+from ratewright.basis import MAX_DRIVER_AGE, MIN_DRIVER_AGE, UNKNOWN_VEHICLE_AGE, Z_95
 from ratewright.models import glm
-from ratewright.models.factors import Factor, grand_total, level_totals, model_cells, stepped
+from ratewright.models.factors import Factor, grand_total, level_totals, model_cells, whole_values
 from ratewright.models.prediction import risk_factors
 from ratewright.sources.tables import small_table
 
-OLDEST_VEHICLE_AGE = 30
 # Standard errors beyond which a bend counts as real; strict, because a curve has many points.
 BEND_SIGNIFICANCE = 3.0
 
@@ -21,7 +20,6 @@ _SCHEMA = """
     observed_relativity double, smooth_relativity double, relativity_low double,
     relativity_high double, trend_relativity double, departs_from_trend boolean
 """
-_CONTROLS = ("bonus_malus", "veh_power", "veh_gas", "area", "region")
 
 
 def smooth_factor_curves(base: DataFrame, regions: DataFrame) -> DataFrame:
@@ -31,14 +29,13 @@ def smooth_factor_curves(base: DataFrame, regions: DataFrame) -> DataFrame:
     ``smooth_relativity`` the graduated curve, with a 95% band. Both are 1 for the average policy.
     ``trend_relativity`` is the steady rise or fall closest to the curve. Where
     ``departs_from_trend`` is true, the curve's unevenness is more than noise would explain.
-    Vehicles of ``OLDEST_VEHICLE_AGE`` years and over share the last value.
+    A vehicle of unknown age takes no part in the fit of the vehicle curve.
     """
     curves = [
-        stepped("driv_age", MIN_DRIVER_AGE, MAX_DRIVER_AGE),
-        stepped("veh_age", 0, OLDEST_VEHICLE_AGE),
+        whole_values("driv_age", MIN_DRIVER_AGE, MAX_DRIVER_AGE),
+        whole_values("veh_age", 0, UNKNOWN_VEHICLE_AGE - 1),
     ]
-    controls = risk_factors(regions)
-    factors = [*curves, *(controls[name] for name in _CONTROLS)]
+    factors = list((risk_factors(regions) | {curve.name: curve for curve in curves}).values())
     loss = F.col("policy_loss_capped")
     sums = {
         "exposure": F.col("exposure"),
@@ -47,17 +44,21 @@ def smooth_factor_curves(base: DataFrame, regions: DataFrame) -> DataFrame:
         "losses_squared": loss * loss,
     }
     cells = model_cells(base, factors, sums)
-    totals = level_totals(cells, factors)
-    if grand_total(totals, "losses") <= 0:
-        return small_table(base.sparkSession, [], _SCHEMA)
-
-    noise = grand_total(totals, "losses_squared") / grand_total(totals, "losses")
-    fit = glm.fit(glm.Model(factors, "losses", "exposure", glm.POISSON, noise), cells, totals)
-    totals = level_totals(cells.withColumn("fitted", F.col("exposure") * fit.rate()), factors)
-    rows = [row for curve in curves for row in _curve_rows(fit, curve, totals[curve.name])]
+    rows = [row for curve in curves for row in _fit_curve(cells, factors, curve)]
     return small_table(base.sparkSession, rows, _SCHEMA)
 
 
+def _fit_curve(cells: DataFrame, factors: list[Factor], curve: Factor) -> Iterator[tuple]:
+    """Fit all factors to the cells in which the curve's own value is known."""
+    known = cells.where(F.col(curve.column) < len(curve.levels) - 1)
+    totals = level_totals(known, factors)
+    if grand_total(totals, "losses") > 0:
+        noise = grand_total(totals, "losses_squared") / grand_total(totals, "losses")
+        fit = glm.fit(glm.Model(factors, "losses", "exposure", glm.POISSON, noise), known, totals)
+        totals = level_totals(known.withColumn("fitted", F.col("exposure") * fit.rate()), factors)
+        yield from _curve_rows(fit, curve, totals[curve.name])
+
+
 def _curve_rows(fit: glm.Fit, curve: Factor, sums: dict[str, np.ndarray]) -> Iterator[tuple]:
     """The curve at the values that have policies, leaving out the level for nulls."""
     present = np.flatnonzero(sums["exposure"][:-1] > 0)

@@ -1,5 +1,6 @@
 """Model factors. Each has a fixed list of levels, so a model's size never grows with the book."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from ratewright.functions.bands import Banding
 from ratewright.functions.numeric import or_zero
 from ratewright.session import materialize
+from ratewright.sources.tables import small_table
 
 OTHER = "other"
-MAX_LEVELS = 2000
+_MAX_BROADCAST_LEVELS = 100_000
 
 Totals = dict[str, dict[str, np.ndarray]]
 
@@ -22,13 +24,15 @@ Totals = dict[str, dict[str, np.ndarray]]
 class Factor:
     """A factor's levels, and the ``code`` that gives a policy's position among them.
 
-    In an ``ordered`` factor, neighbouring levels are alike and the last one is for nulls.
+    In an ``ordered`` factor, neighbouring levels are alike and the last one is for nulls. A factor
+    with a long list of levels has it as the table ``codes``, which is joined by the factor's name.
     """
 
     name: str
     levels: tuple
     code: Column
     ordered: bool = False
+    codes: DataFrame | None = None
 
     @property
     def column(self) -> str:
@@ -37,7 +41,8 @@ class Factor:
 
     def label(self) -> Column:
         """The level that the row's code stands for."""
-        return F.lit(list(self.levels))[F.col(self.column)].alias(self.name)
+        levels = F.from_json(F.lit(json.dumps(self.levels)), "array<string>")
+        return levels[F.col(self.column)].alias(self.name)
 
     def lookup(self, values: Sequence[float]) -> Column:
         """Of one number per level, the one for the row's code."""
@@ -74,27 +79,35 @@ def stepped(name: str, low: int, high: int, scaled: Column | None = None) -> Fac
     return Factor(name, levels, code, ordered=True)
 
 
+def whole_values(name: str, low: int, high: int) -> Factor:
+    """An ordered factor with a level per whole value; those beyond the ends count as null."""
+    levels = (*range(low, high + 1), None)
+    code = F.when(F.col(name).between(low, high), F.col(name) - low).otherwise(len(levels) - 1)
+    return Factor(name, levels, code, ordered=True)
+
+
 def log_stepped(name: str, low: int, high: int, growth: float) -> Factor:
     """An ordered factor whose levels each start ``growth`` times higher than the one before."""
     steps = F.log(_within(name, low, high) / low) / math.log(growth)
     return stepped(name, 0, int(math.log(high / low, growth)), steps)
 
 
-def collect_settings(lookup: DataFrame) -> list:
-    """The rows of a lookup table that is to shape a model, refusing one too large for that."""
-    rows = lookup.take(MAX_LEVELS + 1)
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"A lookup table with over {MAX_LEVELS} rows cannot shape a model.")
-    return rows
-
-
-def region_factor(regions: DataFrame) -> Factor:
-    """A factor with a level per proper region name."""
-    return listed("region", sorted(row.region_canonical for row in collect_settings(regions)))
+def region_factor(regions: DataFrame, others: Sequence[str] = ()) -> Factor:
+    """A factor with a level per proper region name, however many, and per name in ``others``."""
+    names = sorted(regions.select("region_canonical").toArrow().column(0).to_pylist())
+    known = [name for name in dict.fromkeys([*names, *others]) if name != OTHER]
+    codes = small_table(regions.sparkSession, enumerate(known), "region_code int, region string")
+    if len(known) <= _MAX_BROADCAST_LEVELS:
+        codes = F.broadcast(codes)
+    code = F.coalesce("region_code", F.lit(len(known)))
+    return Factor("region", (*known, OTHER), code, codes=codes)
 
 
 def with_codes(policies: DataFrame, factors: Sequence[Factor]) -> DataFrame:
     """The policies with each factor's code column."""
+    for factor in factors:
+        if factor.codes is not None:
+            policies = policies.join(factor.codes, factor.name, "left")
     return policies.withColumns({factor.column: factor.code.cast("int") for factor in factors})
 
 

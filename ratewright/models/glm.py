@@ -18,15 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.models.curvature import Curvature
 from ratewright.models.factors import Factor, Totals, grand_total
-from ratewright.models.shrinkage import choose_penalty, contrasts, invert
+from ratewright.models.shrinkage import choose_penalty, contrasts
 
 # The power of the mean to which the variance is proportional.
 POISSON = 1
 GAMMA = 2
 
-_MAX_PASSES = 100
-_MAX_STEP = 5.0
+_MAX_PASSES = 200
+_FIRST_REACH = 5.0
+# A gamma cell far below its fitted mean has next to no curvature; this keeps it in view.
+_MIN_GAMMA_BEND = 1e-6
 _BALANCE_TOLERANCE = 1e-9
 _PASSES_TUNING_PENALTY = 2
 
@@ -37,6 +40,8 @@ class Model:
 
     Without a ``dispersion`` the fit is plain maximum likelihood. With one, thin levels are pulled
     towards their neighbours or the average, as far as noise of that size warrants.
+
+    The last factor must be unordered, and is the one that may have any number of levels.
     """
 
     factors: Sequence[Factor]
@@ -58,7 +63,10 @@ class Model:
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """A fitted model. Coefficients are logarithms; only their differences within a factor count."""
+    """A fitted model. Coefficients are logarithms; only their differences within a factor count.
+
+    ``covariance`` leaves out the last factor.
+    """
 
     model: Model
     coefficients: np.ndarray
@@ -89,7 +97,7 @@ class Fit:
 def fit(model: Model, cells: DataFrame, totals: Totals) -> Fit:
     """Fit the model to checkpointed cells, given their totals per level."""
     start = _one_way_start(model, totals)
-    size = len(start)
+    size, levels = model.edges[-2], len(model.factors[-1].levels)
     if start[0] == -np.inf:
         return Fit(model, start, np.zeros((size, size)))
 
@@ -99,27 +107,29 @@ def fit(model: Model, cells: DataFrame, totals: Totals) -> Fit:
     shrunk = model.dispersion is not None
     # The step after which we stop leaves an error of about its own square.
     tolerance = 0.05 if shrunk else 1e-5
-    penalty = np.zeros((size, size))
-    best, best_loss = trial, np.inf
+    penalty = Curvature(np.zeros((size, size)), np.zeros((size, levels)), np.zeros(levels))
+    best, best_loss, reach = trial, np.inf, _FIRST_REACH
     for passes in range(_MAX_PASSES):
         loss, slope, curvature = _measure(model, cells, trial + excluded)
-        rise = loss - best_loss + (trial @ penalty @ trial - best @ penalty @ best) / 2
+        rise = loss - best_loss + (trial @ (penalty @ trial) - best @ (penalty @ best)) / 2
         if not rise <= 1e-11 * abs(best_loss):
-            trial = (trial + best) / 2
+            trial, reach = (trial + best) / 2, _FIRST_REACH
             continue
         best, best_loss = trial, loss
         if shrunk and passes < _PASSES_TUNING_PENALTY:
             penalty = choose_penalty(_contrasts(model, totals), curvature, curvature @ best - slope)
-        covariance = invert(curvature + penalty)
+        inverse = (curvature + penalty).inverse()
         imbalance = slope + penalty @ best
         # Where the best fit exists only as a limit, the levels balance but the steps never shrink.
-        if (np.abs(imbalance) <= _BALANCE_TOLERANCE * np.diag(curvature)).all():
-            return Fit(model, best + excluded, covariance)
-        step = -covariance @ imbalance
+        if (np.abs(imbalance) <= _BALANCE_TOLERANCE * curvature.diagonal).all():
+            return Fit(model, best + excluded, inverse.narrow)
+        step = -(inverse @ imbalance)
         length = np.abs(step).max()
         if length < tolerance:
-            return Fit(model, best + step + excluded, covariance)
-        trial = best + step * min(1.0, _MAX_STEP / length)
+            return Fit(model, best + step + excluded, inverse.narrow)
+        trial = best + step * min(1.0, reach / length)
+        # Steps that keep succeeding may grow, so that a far-off level is reached in a few.
+        reach = 2 * reach if length > reach else _FIRST_REACH
     raise ArithmeticError(f"The model of {model.response} did not settle in {_MAX_PASSES} passes.")
 
 
@@ -139,18 +149,18 @@ def _one_way_start(model: Model, totals: Totals) -> np.ndarray:
 
 
 def _contrasts(model: Model, totals: Totals) -> list[np.ndarray]:
-    """Every factor's groups of differences to keep small, as rows over all coefficients."""
-    everything = np.eye(model.edges[-1])
+    """The narrow factors' groups of differences to keep small, as rows over their coefficients."""
+    everything = np.eye(model.edges[-2])
     return [
         group @ everything[model.block(factor)]
-        for factor in model.factors
+        for factor in model.factors[:-1]
         for group in contrasts(factor, totals[factor.name][model.weight])
     ]
 
 
 def _measure(
     model: Model, cells: DataFrame, coefficients: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
+) -> tuple[float, np.ndarray, Curvature]:
     """One pass: the negative log-likelihood at these coefficients, its slope and curvature."""
     used = cells.where(F.col(model.weight) > 0).select(
         model.response, model.weight, *(factor.column for factor in model.factors)
@@ -159,35 +169,39 @@ def _measure(
     terms = used.mapInArrow(task, "slot long, value double")
     summed = terms.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
 
-    size = len(coefficients)
-    sums = np.zeros(1 + size + size * size)
+    narrow, size = model.edges[-2:]
+    sums = np.zeros(1 + size + narrow * size)
     sums[summed["slot"].to_numpy()] = summed["value"].to_numpy() / (model.dispersion or 1.0)
-    upper = sums[1 + size :].reshape(size, size)
-    return sums[0], sums[1 : 1 + size], upper + np.triu(upper, 1).T
+    upper, cross = np.hsplit(sums[1 + size :].reshape(narrow, size), [narrow])
+    # Every cell has the base rate, so its row is also the diagonal.
+    return sums[0], sums[1 : 1 + size], Curvature(upper + np.triu(upper, 1).T, cross, cross[0])
 
 
 def _sum_terms(
     batches: Iterator[pa.RecordBatch], coefficients: np.ndarray, edges: list[int], family: int
 ) -> Iterator[pa.RecordBatch]:
     """One task's share of :func:`_measure`, as the non-zero slots of one flat array."""
-    size = len(coefficients)
-    loss, slope, curvature = 0.0, np.zeros(size), np.zeros(size * size)
+    narrow, size = edges[-2:]
+    loss, slope, curvature = 0.0, np.zeros(size), np.zeros(narrow * size)
     for batch in batches:
         response, weight, *codes = (column.to_numpy() for column in batch.columns)
-        places = [np.zeros(len(weight), int), *(code + edge for code, edge in zip(codes, edges))]
+        places = [np.zeros(len(weight), int)]
+        places += [code.astype(int) + edge for code, edge in zip(codes, edges)]
         log_rate = sum(coefficients[place] for place in places)
         if family == POISSON:
             bend = weight * np.exp(log_rate)
             pull = bend - response
             loss += (bend - response * np.where(response > 0, log_rate, 0.0)).sum()
         else:
-            bend = response * np.exp(-log_rate)
+            bend = np.exp(np.log(response) - log_rate)
             pull = weight - bend
             loss += (bend + weight * log_rate).sum()
-        for n, place in enumerate(places):
+            bend = np.maximum(bend, _MIN_GAMMA_BEND * weight)
+        for place in places:
             slope += np.bincount(place, pull, size)
+        for n, place in enumerate(places[:-1]):
             for other in places[n:]:
-                curvature += np.bincount(place * size + other, bend, size * size)
+                np.add.at(curvature, place * size + other, bend)
     sums = np.concatenate([[loss], slope, curvature])
     slots = np.flatnonzero(sums)
     yield pa.record_batch({"slot": slots, "value": sums[slots]})

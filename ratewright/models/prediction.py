@@ -88,7 +88,7 @@ def predict_claim_probability(
     short policies need not run at the rate of full ones.
     """
     exposure = F.col("exposure")
-    factors = [*risk_factors(regions).values(), stepped("exposure", 0, 4, scaled=exposure * 4)]
+    factors = [stepped("exposure", 0, 4, scaled=exposure * 4), *risk_factors(regions).values()]
     sums = {"claimants": F.col("has_claim"), "at_risk": exposure * (1 - F.col("has_claim") / 2)}
     cells = model_cells(training, factors, sums)
     model = glm.Model(factors, "claimants", "at_risk", glm.POISSON, dispersion=1.0)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from ratewright.models.curvature import Curvature
 from ratewright.models.factors import Factor
 
 # Bounds on the variance of a penalised difference between logarithms of relativities.
@@ -17,17 +18,6 @@ _MAX_VARIANCE = 4.0
 _UPDATES = 12
 
 
-def invert(matrix: np.ndarray) -> np.ndarray:
-    """A generalised inverse of a curvature matrix, which leaves undetermined directions alone.
-
-    Rows are first brought to one scale, so a thin level is not mistaken for an undetermined one.
-    """
-    diagonal = np.diag(matrix)
-    scale = np.divide(1.0, np.sqrt(diagonal), out=np.zeros(len(matrix)), where=diagonal > 0)
-    scales = np.outer(scale, scale)
-    return np.linalg.pinv(matrix * scales, rcond=1e-12, hermitian=True) * scales
-
-
 def contrasts(factor: Factor, weights: np.ndarray) -> list[np.ndarray]:
     """Groups of differences among a factor's levels that are expected to be small."""
     levels = np.eye(len(factor.levels))
@@ -41,24 +31,29 @@ def contrasts(factor: Factor, weights: np.ndarray) -> list[np.ndarray]:
 
 
 def choose_penalty(
-    groups: Sequence[np.ndarray], curvature: np.ndarray, evidence: np.ndarray
-) -> np.ndarray:
+    groups: Sequence[np.ndarray], curvature: Curvature, evidence: np.ndarray
+) -> Curvature:
     """The penalty matrix under which the data are most likely.
 
+    ``groups`` are the contrasts of the narrow factors. The levels of the wide one are pulled to 0,
+    which is their mean because the base rate is free.
+
     ``curvature`` and ``evidence`` describe the likelihood near the current fit: with a penalty
     ``P``, the best coefficients solve ``(curvature + P) @ coefficients = evidence``.
     """
-    squares = [group.T @ group for group in groups]
-    ranks = np.array([np.linalg.matrix_rank(group) for group in groups])
+    squares = np.array([group.T @ group for group in groups]).reshape(-1, *curvature.narrow.shape)
+    ranks = np.array([*(np.linalg.matrix_rank(group) for group in groups), len(curvature.wide)])
 
-    def penalty(variances: np.ndarray) -> np.ndarray:
-        return sum(square / variance for square, variance in zip(squares, variances))
+    def penalty(variances: np.ndarray) -> Curvature:
+        narrow = np.tensordot(1 / variances[:-1], squares, axes=1)
+        return Curvature(narrow, np.zeros_like(curvature.cross), np.ones(ranks[-1]) / variances[-1])
 
-    variances = np.full(len(groups), 0.01)
+    variances = np.full(len(ranks), 0.01)
     for _ in range(_UPDATES):
-        covariance = invert(curvature + penalty(variances))
-        coefficients = covariance @ evidence
-        spread = np.array([coefficients @ square @ coefficients for square in squares])
-        freedom = ranks - np.array([(covariance * square).sum() for square in squares]) / variances
+        inverse = (curvature + penalty(variances)).inverse()
+        narrow, wide = np.split(inverse @ evidence, [len(curvature.narrow)])
+        spread = np.append(squares @ narrow @ narrow, wide @ wide)
+        unsure = np.append((squares * inverse.narrow).sum((1, 2)), inverse.wide_variances.sum())
+        freedom = ranks - unsure / variances
         variances = np.clip(spread / np.maximum(freedom, 1e-6), _MIN_VARIANCE, _MAX_VARIANCE)
     return penalty(variances)

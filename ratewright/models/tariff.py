@@ -24,7 +24,6 @@ from ratewright.models.factors import (
     OTHER,
     Factor,
     banded,
-    collect_settings,
     grand_total,
     level_totals,
     listed,
@@ -62,9 +61,10 @@ def loss_projection_factors(
 ) -> DataFrame:
     """Per accident year, the ``projection_factor`` from its known losses to those of the rate year.
 
-    It is the year's chain-ladder ``development_factor`` times the ``annual_trend`` compounded. The
-    trend is the growth of the developed cost per claim over the loss quarters. Without evidence,
-    losses are taken as final and level.
+    It is the year's chain-ladder ``development_factor`` times the ``annual_trend`` compounded.
+    ``fitted_trend`` is the growth of the developed cost per claim over the loss quarters, and the
+    annual trend is as much of it as ``policy`` allows. Without evidence, losses are taken as final
+    and level.
     """
     triangle = materialize(development_triangle(valuations))
     counts = chain_ladder(triangle, "reported_claims")
@@ -75,7 +75,7 @@ def loss_projection_factors(
 
     log_cost = F.log(ratio("ultimate_losses", "ultimate_claims"))
     growth = or_zero(F.expm1(F.regr_slope(log_cost, quarter_number("loss_quarter") / 4)))
-    trend = quarters.agg(clamped(growth, -policy.max_annual_trend, policy.max_annual_trend))
+    trend = clamped("fitted_trend", -policy.max_annual_trend, policy.max_annual_trend)
     development = quarters.groupBy("accident_year").agg(
         ratio(F.sum("ultimate_losses"), F.sum("latest_incurred")).alias("development_factor")
     )
@@ -84,7 +84,8 @@ def loss_projection_factors(
     return (
         years.join(development, "accident_year", "left")
         .fillna({"development_factor": 1.0})
-        .withColumn("annual_trend", trend.scalar())
+        .withColumn("fitted_trend", quarters.agg(growth).scalar())
+        .withColumn("annual_trend", trend)
         .withColumn("projection_factor", F.col("development_factor") * compounded)
     )
 
@@ -105,7 +106,9 @@ def propose_tariff(
     current prices.
     """
     usable = tariff.select("factor_name", "factor_level", finite("multiplier").alias("multiplier"))
-    in_force = {(name, level): value for name, level, value in collect_settings(usable.dropna())}
+    is_segment = F.col("factor_name") == SEGMENT_FACTOR
+    by_level = usable.where(~is_segment).dropna()
+    in_force = {(name, level): value for name, level, value in by_level.collect()}
     factors = _tariff_factors(in_force, regions)
     sums = {
         "exposure": F.col("exposure"),
@@ -119,12 +122,12 @@ def propose_tariff(
     fit = glm.fit(glm.Model(factors, "capped", "exposure"), cells, totals)
 
     levels = {f: _steadied_levels(f, fit, totals[f.name], in_force, policy) for f in factors}
-    segments = _segment_premiums(cells, levels).sort_index()
-    segments["held"] = [in_force.get((SEGMENT_FACTOR, name), 1.0) for name in segments.index]
+    held = usable.where(is_segment).drop("factor_name").toDF(SEGMENT_FACTOR, "held")
+    segments = _with_settings(_segment_premiums(cells, levels), held, appetite, policy)
     segments["limiter"] = change_limiters(
         (segments.current * segments.held).to_numpy(),
         segments.proposed.to_numpy(),
-        _change_limits(segments, appetite, policy),
+        segments.threshold.to_numpy(),
     )
 
     premium_needed = grand_total(totals, "uncapped") / policy.target_loss_ratio
@@ -149,22 +152,32 @@ def _base_row(segments: pd.DataFrame, premium_needed: float, current_rate: float
     return (*BASE_ROW, *volume, current_rate, rate(segments.indicated.sum()), 1.0, proposed)
 
 
-def _change_limits(segments: pd.DataFrame, appetite: DataFrame, policy: TariffPolicy) -> np.ndarray:
-    """Each segment's limit. Those of unknown regions can have no tariff row, and so no limit."""
+def _with_settings(
+    segments: DataFrame, held: DataFrame, appetite: DataFrame, policy: TariffPolicy
+) -> pd.DataFrame:
+    """The segments that have policies, with their multiplier in force and their ``threshold``.
+
+    Segments of unknown regions can have no tariff row, and so no threshold.
+    """
     thresholds = appetite.select(segment_level(), finite("threshold").alias("threshold"))
-    settings = dict(collect_settings(thresholds.dropna()))
-    limits = [settings.get(name, policy.default_change_limit) for name in segments.index]
-    return np.where(segments.region == OTHER, np.inf, limits)
+    joined = segments.join(held, SEGMENT_FACTOR, "left").join(thresholds, SEGMENT_FACTOR, "left")
+    filled = joined.fillna({"held": 1.0, "threshold": policy.default_change_limit})
+    table = filled.toArrow().to_pandas().set_index(SEGMENT_FACTOR).sort_index()
+    return table.assign(threshold=table.threshold.where(table.region != OTHER, np.inf))
 
 
 def _tariff_factors(in_force: Mapping[tuple[str, str], float], regions: DataFrame) -> list[Factor]:
     """The tariff's factors, with every level that is known or already priced."""
-    known = {"area": basis.AREAS, "veh_gas": basis.FUELS, "region": region_factor(regions).levels}
-    texts = (
-        listed(name, [*levels, *sorted(level for factor, level in in_force if factor == name)])
-        for name, levels in known.items()
-    )
-    return [*(banded(banding) for banding in BANDINGS.values()), *texts]
+
+    def priced(name: str) -> list[str]:
+        return sorted(level for factor, level in in_force if factor == name)
+
+    return [
+        *(banded(banding) for banding in BANDINGS.values()),
+        listed("area", [*basis.AREAS, *priced("area")]),
+        listed("veh_gas", [*basis.FUELS, *priced("veh_gas")]),
+        region_factor(regions, priced("region")),
+    ]
 
 
 def _steadied_levels(
@@ -194,7 +207,7 @@ def _steadied_levels(
     return pd.DataFrame(columns, index=list(factor.levels))
 
 
-def _segment_premiums(cells: DataFrame, levels: Mapping[Factor, pd.DataFrame]) -> pd.DataFrame:
+def _segment_premiums(cells: DataFrame, levels: Mapping[Factor, pd.DataFrame]) -> DataFrame:
     """Per region and age band: its volume, and its premium under each set of multipliers."""
 
     def premium(multipliers: str) -> Column:
@@ -208,7 +221,7 @@ def _segment_premiums(cells: DataFrame, levels: Mapping[Factor, pd.DataFrame]) -
         *(F.sum(name).alias(name) for name in ("exposure", "claims")),
         *(premium(name) for name in ("current", "indicated", "proposed")),
     )
-    return sums.select(segment_level(), "*").toArrow().to_pandas().set_index(SEGMENT_FACTOR)
+    return sums.select(segment_level(), "*")
 
 
 def change_limiters(current: np.ndarray, proposed: np.ndarray, limits: np.ndarray) -> np.ndarray:

@@ -43,10 +43,10 @@ def annual_rate_review(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_change_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """How many policies next year's tariff would make how much dearer or cheaper."""
+    """How many policies the proposed tariff would make how much dearer or cheaper."""
     policies = Book.open(spark, folder).policies("exposure", *rating.TARIFF_FACTORS)
-    current = read_table(spark, folder, "tariff_factors")
-    return rating.premium_changes(policies, current, annual_rate_review(spark, folder))
+    tariffs = (read_table(spark, folder, name) for name in ("tariff_factors", "proposed_tariff"))
+    return rating.premium_changes(policies, *tariffs)
 
 
 def tariff_lift(spark: SparkSession, folder: str) -> DataFrame:

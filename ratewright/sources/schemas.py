@@ -104,6 +104,7 @@ POLICY_BASE = StructType(
 LOOKUPS = {
     "region_lookup": REGION_LOOKUP,
     "tariff_factors": TARIFF_FACTORS,
+    "proposed_tariff": TARIFF_FACTORS,
     "rate_appetite": RATE_APPETITE,
 }
 

@@ -25,13 +25,25 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture(scope="session")
-def small_book() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder() -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return folder
 
 
 @pytest.fixture(scope="session")
-def medium_book() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_book(data_folder) -> str:
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_book(data_folder) -> str:
+    return os.path.join(data_folder, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def many_regions_book(tmp_path_factory) -> str:
+    return samples.write_tables(tmp_path_factory.mktemp("regions"), samples.many_region_tables())
 
 
 @pytest.fixture(scope="session")

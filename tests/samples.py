@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratewright import Book
+from ratewright.functions.bands import DRIVER_AGE
 from ratewright.sources.schemas import RAW_CLAIMS, RAW_POLICIES, SCHEMAS
 from ratewright.sources.tables import region_lookup, small_table
 
@@ -200,5 +201,28 @@ def hostile_tables(seed: int = 1, ids: int = 300) -> dict[str, list[tuple]]:
             ("veh_gas", "Diesel", 1.05),
             ("region", "Northmoor", 1.1),
         ],
+        "proposed_tariff": [
+            ("base", "all", 411.0),
+            ("age_band", "1_18-24", 1.27),
+            ("bm_band", "4_101+", 2.31),
+            ("veh_gas", "Electric", 0.83),
+        ],
         "rate_appetite": [("Northmoor", "1_18-24", 0.05), ("Val-de-Brume", "7_75+", 0.3)],
     }
+
+
+def many_region_tables(regions: int = 3000) -> dict[str, list[tuple]]:
+    """A book with a few policies in each of many regions, all of them priced and given limits."""
+    draw, names = random.Random(2), [f"District-{n}" for n in range(regions)]
+    policies = [
+        policy(n, drivage=draw.randrange(18, 90), area=draw.choice("ACF"), region=name)
+        for n, name in enumerate(names * 5)
+    ]
+    claimants = draw.choices(range(len(policies)), k=len(policies))
+    return {
+        "raw_policies": policies,
+        "raw_claims": [(idpol, float(draw.randrange(100, 3000))) for idpol in claimants],
+        "region_lookup": [(name.lower(), name) for name in names],
+        "tariff_factors": [("base", "all", 400.0), *(("region", name, 1.1) for name in names)],
+        "rate_appetite": [(name, band, 0.1) for name in names for band in DRIVER_AGE.labels()],
+    }

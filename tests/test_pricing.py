@@ -42,10 +42,12 @@ def test_a_young_quarter_is_developed_like_the_older_ones(spark):
     )
 
 
-def test_a_steady_rise_in_claim_size_is_found_as_the_trend(spark):
+@pytest.mark.parametrize(("fitted", "applied"), [(0.1, 0.1), (0.4, 0.15)])
+def test_a_steady_rise_in_claim_size_is_found_as_the_trend(spark, fitted, applied):
     days = [date(year, 2, 1) for year in (2017, 2018, 2019)]
-    feed = valuations(spark, *((n, day, day, 1000 * 1.1**n) for n, day in enumerate(days)))
-    expected = [(2017, 1.0, 0.1, 1.331), (2018, 1.0, 0.1, 1.21), (2019, 1.0, 0.1, 1.1)]
+    records = ((n, day, day, 1000 * (1 + fitted) ** n) for n, day in enumerate(days))
+    feed = valuations(spark, *records)
+    expected = [(2020 - n, 1.0, fitted, applied, (1 + applied) ** n) for n in (1, 2, 3)]
     assert_same_rows(tariff.loss_projection_factors(feed), expected)
 
 
@@ -74,7 +76,7 @@ def test_what_a_limited_segment_cannot_bear_falls_to_the_others():
     assert premiums / premiums.sum() * 300 == pytest.approx([110, 98, 92])
 
 
-@pytest.mark.parametrize("which", ["medium_book", "hostile_book"])
+@pytest.mark.parametrize("which", ["medium_book", "hostile_book", "many_regions_book"])
 def test_the_new_tariff_meets_the_target_within_every_limit(spark, request, which):
     folder = request.getfixturevalue(which)
     sample, proposal = Book.open(spark, folder), pricing.annual_rate_review(spark, folder)
@@ -111,7 +113,7 @@ def test_a_book_without_losses_keeps_its_prices(spark, request, which):
 
 def test_premium_changes_equal_repricing_each_policy(spark, hostile_book):
     sample = Book.open(spark, hostile_book)
-    proposal = pricing.annual_rate_review(spark, hostile_book)
+    proposal = sample.tables["proposed_tariff"]
     policies = sample.policies("exposure", *rating.TARIFF_FACTORS)
     old, new = (
         dict(rows_of(rating.rate_policies(policies, prices).select("idpol", "earned_premium")))

@@ -9,7 +9,7 @@ from ratewright.plans import modelling
 from tests.compare import defined, query
 from tests.samples import book, policy
 
-BOOKS = ["medium_book", "small_book", "hostile_book"]
+BOOKS = ["medium_book", "small_book", "hostile_book", "many_regions_book"]
 CELL = ["age_band", "veh_age_band"]
 
 

@@ -5,22 +5,22 @@ task draws for its own rows. Policies with equal exposure and loss are drawn tog
 Poisson count with their number as its mean, which folds the claim-free majority into a few rows.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.functions.numeric import or_zero, ratio
 
-# Exposure and euros are counted in whole small units. Doubles add whole numbers exactly, so the
-# order in which tasks finish does not show in the result.
-_UNITS_PER_YEAR = 1e9
-_UNITS_PER_EURO = 1e4
-_SUMS = ["policies", "years", "euros"]
+# Values are cut into binary digits of this many bits, which are added up as integers. No sum is
+# rounded, so neither the order of the rows nor the size of the book shows in the result.
+_DIGIT_BITS = 20
+_MEASURES = ["policies", "exposure", "policy_loss_capped"]
 
 
 def bootstrap_burning_cost(
@@ -30,50 +30,76 @@ def bootstrap_burning_cost(
 
     Draws depend only on the data and ``seed``, so reruns and retried tasks repeat them.
     """
-    units = (
-        F.ceil(F.round(F.col("exposure") * _UNITS_PER_YEAR, 3)).cast("double").alias("years"),
-        F.rint(F.col("policy_loss_capped") * _UNITS_PER_EURO).alias("euros"),
-    )
     alike = base.groupBy(*keys, "exposure", "policy_loss_capped").count()
-    seeded = alike.select(*keys, *units, "count", F.xxhash64(F.lit(seed), "*").alias("seed"))
+    seeded = alike.select("*", F.xxhash64(F.lit(seed), "*").alias("seed"))
 
-    figures = StructType.fromDDL("resample int, policies double, years double, euros double")
+    figures = StructType.fromDDL("measure string, place int, digits array<long>")
     shape = StructType([*base.select(*keys).schema, *figures])
     drawn = seeded.mapInPandas(partial(_resample, keys=list(keys), resamples=resamples), shape)
-    sums = drawn.groupBy(*keys, "resample").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    digits = drawn.select("*", F.posexplode("digits").alias("resample", "digit"))
+    worth = (F.sum("digit") * F.pow(2.0, "place")).alias("worth")
+    places = digits.groupBy(*keys, "resample", "measure", "place").agg(worth)
+    sums = places.groupBy(*keys, "resample").agg(*map(_assembled, _MEASURES))
 
-    cost = ratio("euros", "years") * (_UNITS_PER_YEAR / _UNITS_PER_EURO)
+    cost = ratio("policy_loss_capped", "exposure")
     is_book = F.col("resample") == 0
     resampled = F.when(~is_book, cost)
     return sums.groupBy(*keys).agg(
         F.max(F.when(is_book, F.col("policies"))).cast("long").alias("policy_count"),
         F.max(F.when(is_book, cost)).alias("burning_cost"),
-        or_zero(F.round(F.stddev(resampled), 6)).alias("boot_error"),
+        _deviation(resampled).alias("boot_error"),
         F.percentile(resampled, 0.025).alias("boot_low"),
         F.percentile(resampled, 0.975).alias("boot_high"),
     )
 
 
+def _sum_in_order(values: Column) -> Column:
+    return F.aggregate(F.sort_array(values), F.lit(0.0), lambda total, value: total + value)
+
+
+def _assembled(measure: str) -> Column:
+    """Aggregate: a measure from the worth of its few places."""
+    worths = F.collect_list(F.when(F.col("measure") == measure, F.col("worth")))
+    return _sum_in_order(worths).alias(measure)
+
+
+def _deviation(cost: Column) -> Column:
+    """Aggregate: the standard deviation of the resamples, whatever order they come in."""
+    costs = F.collect_list(cost)
+    mean = ratio(_sum_in_order(costs), F.count(cost))
+    squares = F.zip_with(costs, F.array_repeat(mean, F.size(costs)), lambda a, b: F.pow(a - b, 2))
+    return or_zero(F.sqrt(ratio(_sum_in_order(squares), F.count(cost) - 1)))
+
+
 def _resample(
     batches: Iterator[pd.DataFrame], keys: list[str], resamples: int
 ) -> Iterator[pd.DataFrame]:
-    """Each batch's sums per segment and resample, where resample 0 is the book itself."""
+    """One task's sums of digits for each resample, where resample 0 is the book itself."""
     poisson = lru_cache(maxsize=64)(_poisson_table)
+    sums = defaultdict(int)
     for batch in batches:
-        counts, seeds = batch["count"].to_numpy(), batch["seed"].to_numpy()
-        values = batch.assign(policies=1.0)[_SUMS].to_numpy()
-        segments = list(batch.groupby(keys, dropna=False).indices.values())
-        sums = []
-        for members in segments:
-            tickets = _tickets(seeds[members], resamples)
-            weights = np.empty((len(members), 1 + resamples))
-            weights[:, 0] = means = counts[members]
+        for segment, alike in batch.assign(policies=1.0).groupby(keys, dropna=False):
+            tickets = _tickets(alike["seed"].to_numpy(), resamples)
+            weights = np.empty((len(alike), 1 + resamples), np.int64)
+            weights[:, 0] = means = alike["count"].to_numpy()
             for mean in np.unique(means):
                 weights[means == mean, 1:] = poisson(mean)[tickets[means == mean]]
-            sums.append(weights.T @ values[members])
-        labels = batch[keys].take(np.repeat([members[0] for members in segments], 1 + resamples))
-        numbers = np.tile(np.arange(1 + resamples), len(segments))
-        yield labels.assign(resample=numbers, **dict(zip(_SUMS, np.vstack(sums).T)))
+            labels = [None if pd.isna(label) else label for label in segment]
+            for measure in _MEASURES:
+                for place, digits in _digits(alike[measure].to_numpy()):
+                    sums[*labels, measure, place] += np.einsum("i,ij", digits, weights)
+    if sums:
+        rows = [(*key, digits) for key, digits in sums.items()]
+        yield pd.DataFrame(rows, columns=[*keys, "measure", "place", "digits"])
+
+
+def _digits(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Cut finite values, none negative, into digits that are worth two to the power of a place."""
+    while (values > 0).any():
+        place = (int(np.frexp(values.max())[1]) - 1) // _DIGIT_BITS * _DIGIT_BITS
+        digits = np.floor(np.ldexp(values, -place))
+        yield place, digits.astype(np.int64)
+        values = values - np.ldexp(digits, place)
 
 
 def _tickets(seeds: np.ndarray, count: int) -> np.ndarray:

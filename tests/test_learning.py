@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from ratewright import Book
-from ratewright.basis import SEVERITY_QUANTILES
+from ratewright.basis import RELIABLE_BAND_POLICIES, RELIABLE_CELL_POLICIES, SEVERITY_QUANTILES
 from ratewright.models import banding, bootstrap, curves, prediction, segmentation
 from ratewright.plans import modelling
 from ratewright.plans.claims import approx_severity_quantiles
@@ -53,7 +53,9 @@ def test_claim_probabilities_beat_the_bonus_malus_bands(spark, medium_book):
     assert rows.claim_probability.mean() == pytest.approx(rows.has_claim.mean(), rel=0.1)
 
 
-@pytest.mark.parametrize("which", ["hostile_book", "claim_free_book", "empty_book"])
+@pytest.mark.parametrize(
+    "which", ["hostile_book", "claim_free_book", "empty_book", "many_regions_book"]
+)
 def test_every_latest_policy_gets_a_proper_score(spark, request, which):
     folder = request.getfixturevalue(which)
     costs = modelling.loss_cost_model(spark, folder).toPandas().predicted_cost
@@ -101,12 +103,24 @@ def test_curves_find_a_real_hump_and_invent_none(spark):
     assert smooth_error < observed_error
 
 
-@pytest.mark.parametrize("which", ["small_book", "hostile_book"])
+def test_vehicles_of_unknown_age_do_not_move_their_curve(spark):
+    policies = [policy(n, drivage=20 + n % 50, vehage=n % 60) for n in range(600)]
+    claims = [(n, 900.0 + n) for n in range(0, 700, 7)]
+    unknown = [policy(n, vehage=(-1, 99, None)[n % 3]) for n in range(600, 700)]
+    books = (book(spark, rows, claims) for rows in (policies, policies + unknown))
+    fits = (curves.smooth_factor_curves(each.base(), each.regions) for each in books)
+    assert_same_rows(*(points.where("factor_name = 'veh_age'") for points in fits))
+
+
+@pytest.mark.parametrize("which", ["small_book", "hostile_book", "many_regions_book"])
 def test_curves_cover_the_book_and_lie_within_their_bands(spark, request, which):
     folder = request.getfixturevalue(which)
     points = modelling.smooth_factor_curves(spark, folder).toPandas()
-    exposure = points.groupby("factor_name").exposure.sum()
-    assert exposure["driv_age"] == pytest.approx(defined(folder, "policy_base").exposure.sum())
+    exposure = points.set_index(["factor_name", "factor_value"]).exposure
+    policies = defined(folder, "policy_base")
+    for name, rows in (("driv_age", policies), ("veh_age", policies.query("0 <= veh_age < 99"))):
+        own = rows.groupby(name).exposure.sum()
+        assert exposure[name].to_dict() == pytest.approx(own.to_dict())
     assert points.smooth_relativity.between(points.relativity_low, points.relativity_high).all()
 
 
@@ -129,8 +143,11 @@ def separation(exposure: pd.Series, cost: pd.Series) -> float:
 @pytest.mark.parametrize(("which", "min_policies"), [("medium_book", 500), ("hostile_book", 10)])
 def test_segments_divide_the_book_better_than_bands(spark, request, which, min_policies):
     folder = request.getfixturevalue(which)
-    base = Book.open(spark, folder).base()
-    segments = segmentation.discover_segments(base, TREE_FACTORS, 16, min_policies).toPandas()
+    if min_policies == RELIABLE_CELL_POLICIES:
+        segments = modelling.risk_segment_discovery(spark, folder).toPandas()
+    else:
+        base = Book.open(spark, folder).base()
+        segments = segmentation.discover_segments(base, TREE_FACTORS, 16, min_policies).toPandas()
     policies = defined(folder, "banded_policies").dropna(subset=list(TREE_FACTORS))
     homes = 0
     for _, segment in segments.iterrows():
@@ -172,15 +189,20 @@ def merged_by_brute_force(values: pd.DataFrame, min_policies: int) -> list[tuple
     [("medium_book", 3000), ("small_book", 40), ("hostile_book", 3000), ("claim_free_book", 30)],
 )
 def test_merged_bands_equal_brute_force(spark, request, which, min_policies):
-    folder, factors = request.getfixturevalue(which), ("bonus_malus", "driv_age", "veh_power")
+    folder = request.getfixturevalue(which)
+    factors = ("bonus_malus", "driv_age", "veh_age", "veh_power")
     values = defined(folder, "factor_values")
     expected = [
         (name, *band)
         for name in factors
         for band in merged_by_brute_force(values[values.factor_name == name], min_policies)
     ]
-    base = Book.open(spark, folder).base(*factors)
-    assert_same_rows(banding.merge_thin_bands(base, factors, min_policies), expected)
+    if min_policies == RELIABLE_BAND_POLICIES:
+        merged = modelling.merge_thin_bands(spark, folder)
+    else:
+        base = Book.open(spark, folder).base(*factors)
+        merged = banding.merge_thin_bands(base, factors, min_policies)
+    assert_same_rows(merged, expected)
 
 
 def test_the_bootstrap_agrees_with_theory_where_claims_are_many(spark, medium_book):
@@ -212,6 +234,19 @@ def test_the_bootstrap_draws_equal_policies_as_if_one_by_one(spark, claimants):
     )
 
 
+def test_the_bootstrap_repeats_exactly_where_sums_outgrow_a_double(spark):
+    def in_tasks(tasks: int) -> list[tuple]:
+        policies = spark.range(20_000_000).selectExpr(
+            "1 AS cell",
+            "0.999999999D - id % 97 * 1e-9 AS exposure",
+            "id % 89 * 100.01D AS policy_loss_capped",
+        )
+        with settings(spark, {**SPREAD_OUT, "spark.sql.shuffle.partitions": str(tasks)}):
+            return rows_of(bootstrap.bootstrap_burning_cost(policies, ["cell"]))
+
+    assert in_tasks(2) == in_tasks(7)
+
+
 def test_the_bootstrap_repeats_exactly_under_other_partitioning(spark, hostile_book):
     first = sorted(rows_of(bootstrap_burning_cost(spark, hostile_book)))
     with settings(spark, SPREAD_OUT):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.basis import CORE_LOSS_SHARE
-from ratewright.functions.numeric import exact, exact_literal, ratio, whole_quotient
+from ratewright.functions.numeric import exact, exact_literal, or_zero, ratio, whole_quotient
 from ratewright.operators.marts import roll_up, sum_cells
 from ratewright.operators.ordering import running_totals
 from ratewright.operators.reshape import labelled_rows

@@ -8,7 +8,7 @@ tie, which is the merge rule of byte-level BPE. Nothing is trained and nothing i
 import base64
 import struct
 from collections.abc import Mapping
-from itertools import chain
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.batches import SliceFunction, id_and_text, map_slices
-from ratewright.llm.tokens import ID_TYPE, WordCache, cut_ids
+from ratewright.llm.tokens import ID_TYPE, cut_ids
 
 # The GPT-2 pre-tokens: contractions, words, numbers, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+MAX_CACHED_PRE_TOKENS = 400_000
+
 # Byte b is written as the letter U+0100 + b, none of which means anything to sentencepiece.
 _SYMBOL_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in _SYMBOL_OF_BYTE.items()}
@@ -90,7 +92,7 @@ class Codec:
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._pre_tokens = regex.compile(pattern).findall
-        self._cache = WordCache(self._merge)
+        self._known: dict[str, bytes] = {}
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
         self._piece_ids = {piece: [rank] for rank, piece in enumerate(pieces)}
         self._token_bytes = pa.array(map(_as_bytes, pieces), pa.binary())
@@ -101,11 +103,16 @@ class Codec:
         # A pre-token that is itself a token stays whole, even if no chain of merges leads to it.
         ids = list(map(self._piece_ids.get, mapped, merged))
         bounds = np.cumsum([0, *map(len, ids)])
-        return cut_ids(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds[:-1], bounds[1:])
+        return cut_ids(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        return self._cache.encode([self._pre_tokens(text) for text in texts])
+        """The ids of each text. A pre-token is merged once and then remembered."""
+        split, known = [self._pre_tokens(text) for text in texts], self._known
+        if len(known) > MAX_CACHED_PRE_TOKENS:
+            known.clear()
+        if unseen := list(set(filterfalse(known.__contains__, chain.from_iterable(split)))):
+            known.update(zip(unseen, self._merge(unseen), strict=True))
+        return [b"".join(map(known.__getitem__, pre_tokens)) for pre_tokens in split]
 
     def decode(self, encoded: list[bytes]) -> pa.Array:
         """The bytes that each run of ids stands for; null if it holds an id that is no token."""

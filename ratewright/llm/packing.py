@@ -16,23 +16,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ratewright.llm.batches import arrow_schema, id_and_text, slices
-from ratewright.llm.tokens import ID_TYPE, WordCache, cut_ids
+from ratewright.llm.batches import Words, arrow_schema, id_and_text, slices
+from ratewright.llm.tokens import ID_TYPE, cut_ids
 from ratewright.operators.skew import hot_keys, is_crowded
 
 SEQUENCE_TOKENS = 4096
-BIN_BYTES = 16 * 1024 * 1024
+BIN_BYTES = 32 * 1024 * 1024
 
 # A layer of width d spends 24 d^2 operations on each token and 2 d n^2 on causal attention over n
 # tokens. This is their ratio for d = 4096.
 ATTENTION_WEIGHT = 1 / (12 * 4096)
 
 _MAX_ROWS_PER_ID = 64
-_WORDS_PER_CALL = 256
+_UNITS_PER_CALL = 256
+_DOCUMENTS_PER_RUN = 256
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "cost double, token_ids binary"
@@ -87,35 +89,58 @@ def place(
             heapq.heappush(waiting, (length - wanted, document, start + length))
 
 
-class _Encoder:
-    """A tokenizer for use inside one task, which may encode each distinct word only once."""
-
-    def __init__(self, definition: str, by_word: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words) if by_word else None
-        if by_word:
-            # No word holds a line break, so as a token it can part many words in a single call.
-            self._tokenizer.add_special_tokens(["\n"])
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(each.ids, ID_TYPE) for each in encoded]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        runs = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.concatenate(self._ids([b"\n".join(run).decode() + "\n" for run in runs]))
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        return cut_ids(ids, np.append(0, ends[:-1] + 1), ends)
-
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        for part in slices(texts):
-            if self._cache:
-                raw = texts[part].cast(pa.binary()).to_pylist()
-                yield from self._cache.encode([text.split() for text in raw])
-            else:
-                yield from (ids.tobytes() for ids in self._ids(texts[part].to_pylist()))
+def _encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> list[bytes]:
+    encoded = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+    return [np.array(each.ids, ID_TYPE).tobytes() for each in encoded]
+
+
+def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> list[bytes]:
+    """Encode the words as one text, which is cheaper, and part its ids by their offsets."""
+    encoded = tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+    word_starts = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy() + 1))
+    bounds = np.searchsorted([start for start, _ in encoded.offsets], word_starts)
+    return cut_ids(np.array(encoded.ids), bounds)
+
+
+def _load_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+class _EncodedBin:
+    """The documents of a bin as lists of units, words or whole texts, each encoded only once."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch], definition: str, by_word: bool):
+        doc_ids, coded, counts = [], [], [[0]]
+        for batch in batches:
+            doc_ids += batch["doc_id"].to_pylist()
+            for texts in (batch["text"][part] for part in slices(batch["text"])):
+                if by_word:
+                    words = Words(texts)
+                    coded.append(pa.DictionaryArray.from_arrays(words.codes, words.vocabulary))
+                    counts.append(words.counts)
+                else:
+                    coded.append(texts.dictionary_encode())
+                    counts.append([1] * len(texts))
+        self.doc_ids = pa.array(doc_ids, pa.int64())
+        self._bounds = np.cumsum(np.concatenate(counts))
+        units = pa.chunked_array(coded).unify_dictionaries()
+        self._codes = pa.chunked_array(chunk.indices for chunk in units.chunks)
+
+        tokenizer, distinct = _load_tokenizer(definition), units.chunk(0).dictionary
+        encode = _encode_words if by_word else _encode_texts
+        starts = range(0, len(distinct), _UNITS_PER_CALL)
+        encoded = (encode(distinct.slice(start, _UNITS_PER_CALL), tokenizer) for start in starts)
+        self._unit_ids = pa.chunked_array(encoded, pa.binary()).combine_chunks()
+
+    def runs(self) -> Iterator[tuple[int, pa.Array]]:
+        """The ids of a few documents at a time, with the number of the first of them."""
+        for first in range(0, len(self.doc_ids), _DOCUMENTS_PER_RUN):
+            bounds = self._bounds[first : first + _DOCUMENTS_PER_RUN + 1]
+            ids = self._unit_ids.take(self._codes[bounds[0] : bounds[-1]].combine_chunks())
+            yield first, pc.binary_join(pa.LargeListArray.from_arrays(bounds - bounds[0], ids), b"")
 
 
 def pack_documents(
@@ -151,27 +176,32 @@ def pack_documents(
     salt = F.when(crowded, F.monotonically_increasing_id())
     binned = texts.withColumn("bin", F.pmod(F.xxhash64("doc_id", salt), F.lit(bins)).cast("int"))
 
-    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        encoder = _Encoder(definition, by_word)
-        encoded = [ids + ending for ids in encoder.encode(rows["text"].combine_chunks())]
-        lengths = [len(ids) // width for ids in encoded]
-        placed = sorted(place(lengths, capacity, attention_weight), key=lambda at: at.sequence)
-        document, start, length, sequence, offset = np.array(placed).T
-        pieces = (
-            encoded[at.document][at.start * width : (at.start + at.length) * width] for at in placed
-        )
-        columns = {
-            "doc_id": rows["doc_id"].take(document),
-            "start": start,
-            "length": length,
-            "doc_tokens": np.array(lengths)[document],
-            "sequence_id": sequence * bins + key[0].as_py(),
-            "offset": offset,
-            "cost": piece_cost(length, attention_weight),
-            "token_ids": pa.array(pieces, pa.binary()),
-        }
-        return pa.Table.from_pydict(columns, schema)
+    def pack(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        encoded = _EncodedBin(batches, definition, by_word)
+        pa.default_memory_pool().release_unused()
+        sizes = [pc.binary_length(ids).to_numpy() for _, ids in encoded.runs()]
+        lengths = np.concatenate(sizes).astype(np.int64) // width + 1
+        by_id = pc.sort_indices(encoded.doc_ids).to_numpy()
+        placed = np.array(list(place(lengths[by_id].tolist(), capacity, attention_weight)))
+        placed[:, 0] = by_id[placed[:, 0]]
+        for first, ids in encoded.runs():
+            ended = [each + ending for each in ids.to_pylist()]
+            in_run = (first <= placed[:, 0]) & (placed[:, 0] < first + len(ids))
+            document, start, length, sequence, offset = placed[in_run].T
+            cuts = zip(document - first, start * width, (start + length) * width)
+            columns = {
+                "doc_id": encoded.doc_ids.take(document),
+                "start": start,
+                "length": length,
+                "doc_tokens": lengths[document],
+                "sequence_id": sequence * bins + key[0].as_py(),
+                "offset": offset,
+                "cost": piece_cost(length, attention_weight),
+                "token_ids": [ended[index][begin:end] for index, begin, end in cuts],
+            }
+            yield pa.RecordBatch.from_pydict(columns, schema)
 
     return binned.repartitionById(bins, "bin").groupBy("bin").applyInArrow(pack, _PIECES)
 

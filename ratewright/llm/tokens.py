@@ -1,14 +1,12 @@
-"""What the tokenizers share: the stored form of ids, their files, and a cache of encoded words."""
+"""What the tokenizers share: their files and the stored form of ids."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, filterfalse
+from itertools import pairwise
 
 import numpy as np
 
 # Token ids travel as binary values: little-endian unsigned 32-bit integers, back to back.
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 400_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -19,25 +17,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def cut_ids(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    """The given stretches of ``ids``, each in stored form."""
+def cut_ids(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The stretches of ``ids`` between successive ``bounds``, each in stored form."""
     packed = ids.astype(ID_TYPE).tobytes()
-    bounds = zip((starts * ID_TYPE.itemsize).tolist(), (ends * ID_TYPE.itemsize).tolist())
-    return [packed[start:end] for start, end in bounds]
-
-
-class WordCache:
-    """Encodes texts that are cut into independent words, merging each distinct word only once."""
-
-    def __init__(self, encode_words: Callable[[list], Iterable[bytes]]):
-        self._encode_words = encode_words
-        self._known: dict = {}
-
-    def encode(self, texts: Sequence[Sequence]) -> list[bytes]:
-        """The ids of each text, given as its list of words."""
-        known = self._known
-        if len(known) > MAX_CACHED_WORDS:
-            known.clear()
-        if unseen := list(set(filterfalse(known.__contains__, chain.from_iterable(texts)))):
-            known.update(zip(unseen, self._encode_words(unseen), strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in texts]
+    return [packed[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist())]

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import finite
-from ratewright.operators.reshape import join_null_safe, union_all
+from ratewright.operators.reshape import join_null_safe
 from ratewright.operators.skew import MIN_HOT_ROWS, hot_keys, is_crowded
+from ratewright.session import stored
 
 _ABOVE_ALL = {"int": 2**31, "double": math.inf}
 _COPIES_PER_CHUNK = 10_000
@@ -63,28 +64,19 @@ def latest_per_key(
 def mark_least_per_key(rows: DataFrame, key: str, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Every row unchanged, with ``chosen`` true on the one that :func:`least_per_key` keeps.
 
-    Ordinary keys are numbered by a window. Hot keys would overload that, so each one's winner is
-    found by aggregation and broadcast, and its rows are judged where they are.
+    Ordinary keys are numbered by a window. Hot keys would overload that, so their rows are set
+    aside with a number each. Every winner is found by aggregation and its number broadcast.
     """
-    rank, whole_row = _rank(rows, key), F.struct(*rows.columns)
+    rank = _rank(rows, key)
     crowded = is_crowded(key, hot_keys(rows, key, min_hot_rows))
     place = F.row_number().over(Window.partitionBy(key).orderBy(rank))
     ordinary = rows.where(~crowded).withColumn("chosen", place == 1)
 
-    hot = rows.where(crowded)
-    # The row itself settles ties between kinds of missing value, so both uses get one winner.
-    winner = F.min_by(whole_row, F.struct(rank, whole_row)).alias("winner")
-    winners = hot.groupBy(key).agg(winner)
+    hot = stored(rows.where(crowded).withColumn("row_no", F.monotonically_increasing_id()), "hot")
+    winners = hot.groupBy(key).agg(F.min(F.struct(rank, "row_no"))["row_no"].alias("winner"))
     judged = join_null_safe(hot, F.broadcast(winners), [key])
-    beaten = judged.where(whole_row != F.col("winner")).drop("winner")
-    tied = number_copies(judged.where(whole_row == F.col("winner")).drop("winner"))
-    return union_all(
-        [
-            ordinary,
-            beaten.withColumn("chosen", F.lit(False)),
-            tied.withColumn("chosen", F.col("copy") == 1).drop("copy"),
-        ]
-    )
+    chosen = (F.col("row_no") == F.col("winner")).alias("chosen")
+    return ordinary.unionByName(judged.select(*rows.columns, chosen))
 
 
 def number_copies(rows: DataFrame) -> DataFrame:

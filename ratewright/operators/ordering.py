@@ -3,14 +3,17 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ratewright.functions.numeric import or_zero
+from ratewright.functions.numeric import or_zero, whole_quotient
 from ratewright.session import materialize
 
 # Width of a key bucket on a logarithmic scale; all 64-bit keys fit in under 23,000 buckets.
 _BUCKETS_PER_LOG_UNIT = 256
+# A larger bucket at either end of a slice is cut into this many even parts, again if need be.
+_MAX_BUCKET_ROWS = 2_000
+_FINER_BUCKETS = 4_096
 
 
 def running_totals(
@@ -55,7 +58,7 @@ class KeyOrder:
 
     ``orderBy().offset().limit()`` sends ``offset + limit`` rows from every partition to one task.
     Here a small histogram of the key tells which key range holds the wanted positions, and only
-    that range is read and ranked.
+    that range is read and ranked. Where keys lie too densely for it, a finer one is made.
     """
 
     def __init__(self, rows: DataFrame, key: str):
@@ -63,10 +66,35 @@ class KeyOrder:
         self.key = key
         size = F.log1p(F.abs(F.col(key).cast("double")))
         bucket = F.floor(F.signum(key) * size * _BUCKETS_PER_LOG_UNIT)
-        histogram = rows.groupBy(bucket).agg(
-            F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("size")
+        self._buckets = self._histogram(rows, bucket)
+
+    def _histogram(self, rows: DataFrame, bucket: Column) -> list[Row]:
+        buckets = rows.groupBy(bucket).agg(
+            F.min(self.key).alias("low"), F.max(self.key).alias("high"), F.count("*").alias("size")
         )
-        self._buckets = sorted(histogram.collect(), key=lambda row: (row.low is None, row.low))
+        return sorted(buckets.collect(), key=lambda row: (row.low is None, row.low))
+
+    def buckets_around(self, offset: int, count: int) -> list[tuple[int, Row]]:
+        """The buckets that hold these positions, each after the position at which it starts."""
+        while True:
+            starts = accumulate((bucket.size for bucket in self._buckets), initial=0)
+            overlapping = [
+                (start, bucket)
+                for start, bucket in zip(starts, self._buckets)
+                if max(start, offset) < min(start + bucket.size, offset + count)
+            ]
+            ends = (bucket for _, bucket in overlapping[:1] + overlapping[-1:])
+            coarse = [end for end in ends if end.size > _MAX_BUCKET_ROWS and end.low != end.high]
+            if not coarse:
+                return overlapping
+            self._refine(coarse[0])
+
+    def _refine(self, bucket: Row) -> None:
+        width = (bucket.high - bucket.low) // _FINER_BUCKETS + 1
+        part = whole_quotient(F.col(self.key) - bucket.low, width)
+        place = self._buckets.index(bucket)
+        inside = self.rows.where(self._within([bucket]))
+        self._buckets[place : place + 1] = self._histogram(inside, part)
 
     @property
     def size(self) -> int:
@@ -76,12 +104,7 @@ class KeyOrder:
     def slice(self, offset: int, count: int) -> DataFrame:
         """The ``count`` rows from zero-based ``offset`` on, each with its ``position``."""
         columns = self.rows.columns
-        starts = accumulate((bucket.size for bucket in self._buckets), initial=0)
-        overlapping = [
-            (start, bucket)
-            for start, bucket in zip(starts, self._buckets)
-            if max(start, offset) < min(start + bucket.size, offset + count)
-        ]
+        overlapping = self.buckets_around(offset, count)
         if not overlapping:
             return self.rows.where(F.lit(False)).withColumn("position", F.lit(0).cast("long"))
 

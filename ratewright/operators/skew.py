@@ -12,13 +12,12 @@ MAX_BROADCAST_KEYS = 2_000_000
 def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
     """The non-null keys with too many rows to send to one task.
 
-    A hot key must hold over 1 / ``MAX_HOT_KEYS`` of all rows, so there are fewer than
-    ``MAX_HOT_KEYS`` of them whatever the size of the table.
+    At most the ``MAX_HOT_KEYS`` largest are given, whatever the size of the table. Any other key
+    holds under one part in that many of the rows, and is joined in the ordinary way.
     """
-    fair_share = rows.agg(F.count("*") / MAX_HOT_KEYS).scalar()
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    hot = counts.where((F.col("count") > min_rows) & (F.col("count") > fair_share))
-    return [row[key] for row in hot.select(key).collect()]
+    hot = counts.where(F.col("count") > min_rows).orderBy(F.desc("count"), key)
+    return [row[key] for row in hot.take(MAX_HOT_KEYS)]
 
 
 def is_crowded(key: str, hot: list) -> Column:

@@ -14,9 +14,9 @@ from ratewright.operators import changes, marts
 from ratewright.operators.cleaning import select_policy_columns
 from ratewright.operators.losses import policy_base
 from ratewright.operators.reshape import union_all
-from ratewright.operators.skew import having_keys
 from ratewright.session import materialize
 from ratewright.sources.batches import BatchTable, KeyedTable
+from ratewright.sources.clustering import clustered, look_up
 from ratewright.sources.schemas import POLICY_FEED, STAGED_POLICIES
 from ratewright.sources.warehouse import Warehouse
 
@@ -153,7 +153,8 @@ class IncrementalMart:
     def start_from(self, book: Book) -> None:
         """Store the book's policies, their losses and the mart that they give."""
         self._policies.start_from(book.policies())
-        losses = self._warehouse.replace(self._losses_table, book.policy_losses())
+        by_id = clustered(book.policy_losses(), ["idpol"])
+        losses = self._warehouse.replace(self._losses_table, by_id)
         base = policy_base(self._banded(self._policies.read()), losses)
         self._mart.add(0, marts.sum_cells(base, self._mart.keys))
 
@@ -164,7 +165,7 @@ class IncrementalMart:
         run = self._mart.last_run() + 1
         before, after = self._policies.apply(records, run)
         moves = materialize(changes.signed(self._banded(before), self._banded(after)))
-        losses = having_keys(self._warehouse.read(self._losses_table), moves.select("idpol"))
+        losses = look_up(self._warehouse.read(self._losses_table), moves.select("idpol"))
         cells = marts.sum_cells(policy_base(moves, losses), ["sign", *self._mart.keys])
         self._mart.add(run, cells.withColumns({s: changes.with_sign(s) for s in marts.CELL_SUMS}))
 

@@ -6,18 +6,24 @@ nothing twice, and readers never see half of one. Superseded folders are left in
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.operators.dedup import latest_per_key
-from ratewright.operators.skew import broadcast_if_few, having_keys
+from ratewright.operators.reshape import union_all
+from ratewright.operators.skew import broadcast_if_few
 from ratewright.session import materialize
+from ratewright.sources.clustering import clustered, look_up
 from ratewright.sources.tables import small_table
 from ratewright.sources.warehouse import Warehouse
 
 _PREFIX = "batch="
+# Parquet skips whole pages, so small ones let a lookup read little besides its rows.
+_PAGE_ROWS = 2_000
+# The tiers of a keyed table, each of whose batches replaces the earlier ones of those before it.
+_TIERS = ("changes", "merged", "twice_merged", "snapshots")
 
 _log = logging.getLogger(__name__)
 
@@ -51,7 +57,7 @@ class BatchTable:
         """Store ``rows`` as that batch, and return them as stored."""
         writer = rows.to(self.schema).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(number))
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(self._folder(number))
         _log.info("Wrote %s", self._folder(number))
         return self.read_numbered([number]).drop("batch")
 
@@ -64,6 +70,10 @@ class BatchTable:
         reader = spark.read.schema(schema).option("basePath", self._root)
         return reader.parquet(*(self._folder(number) for number in numbers))
 
+    def size(self, numbers: list[int]) -> int:
+        """The bytes that those batches take."""
+        return sum(self._warehouse.files.size(self._folder(number)) for number in numbers)
+
     def read_all(self) -> DataFrame:
         """The rows of all complete batches."""
         return self.read_numbered(self.numbers()).drop("batch")
@@ -75,10 +85,12 @@ class BatchTable:
 
 
 class KeyedTable:
-    """One current row per key, where a batch writes only the rows that it changes.
+    """One current row per key, where the cost of a batch follows its own size.
 
-    Readers lay the changes over the last snapshot. After ``max_changes`` batches the next one
-    writes a new snapshot, which keeps reading cheap.
+    A batch writes only the rows that it changes, sorted by key so that later ones can look theirs
+    up without reading the rest. Every ``max_changes`` batches are merged into one, and so in turn
+    are the merged ones, which keeps reading cheap. The whole table is written again only once the
+    changes have grown to half its size, or when the last tier of merges is full.
     """
 
     def __init__(
@@ -89,46 +101,67 @@ class KeyedTable:
         keys: list[str],
         max_changes: int = 30,
     ):
-        self._snapshots = BatchTable(warehouse, f"{name}/snapshots", schema)
-        self._changes = BatchTable(warehouse, f"{name}/changes", self._snapshots.schema)
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._tiers = [BatchTable(warehouse, f"{name}/{tier}", schema) for tier in _TIERS]
+        self._snapshots = self._tiers[-1]
         self._keys = keys
         self._max_changes = max_changes
 
     def last_number(self) -> int:
         """The latest complete batch, or -1 if there is none."""
-        return max(self._snapshots.last_number(), self._changes.last_number())
+        return max(tier.last_number() for tier in self._tiers)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before batch ``before``."""
-        snapshot = self._snapshots.read_last(before)
-        pending = self._pending(before)
-        if not pending:
+        *pending, base = self._current(before)
+        snapshot = self._snapshots.read_numbered(base).drop("batch")
+        if not any(pending):
             return snapshot
-        changes = self._changes.read_numbered(pending)
+        changes = self._versions(pending)
         return self._without(snapshot, changes).unionByName(self._latest(changes))
 
-    def rows_for(self, changed: DataFrame, before: int) -> DataFrame:
-        """The rows held before a batch for the keys of ``changed``, which is read twice.
-
-        Versions are narrowed to those keys before they are compared, so the rest of the table is
-        scanned but not shuffled.
-        """
-        snapshot = self._snapshots.read_last(before).withColumn("batch", F.lit(-1))
-        versions = snapshot.unionByName(self._changes.read_numbered(self._pending(before)))
-        return self._latest(having_keys(versions, changed.select(*self._keys)))
+    def rows_for(self, changed: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows held before a batch for the keys of ``changed``, which is read twice."""
+        current = self._current(before)
+        found = look_up(self._versions(current), changed.select(*self._keys))
+        return self._latest(found) if any(current[:-1]) else found.drop("batch")
 
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Store batch ``number``: one row for each key that is new or has changed."""
-        if self._snapshots.last_number(before=number) < 0:
-            self._snapshots.write(number, rows)
-        elif len(self._pending(number)) < self._max_changes:
-            self._changes.write(number, rows)
-        else:
-            rows = materialize(rows)
-            self._snapshots.write(number, self._without(self.read(number), rows).unionByName(rows))
-
-    def _pending(self, before: int | None) -> list[int]:
-        return self._changes.numbers(after=self._snapshots.last_number(before), before=before)
+        current = self._current(before=number)
+        tier = self._tier_after(current)
+        if tier == 0:
+            self._tiers[0].write(number, rows.sortWithinPartitions(*self._keys))
+            return
+        rows = materialize(rows.to(self._snapshots.schema))
+        if self._tiers[tier] is not self._snapshots:
+            held = self._latest(self._versions(current[:tier]))
+            rows = self._without(held, rows).unionByName(rows)
+        elif any(current):
+            rows = self._without(self.read(number), rows).unionByName(rows)
+        self._tiers[tier].write(number, clustered(rows, self._keys))
+
+    def _current(self, before: int | None) -> list[list[int]]:
+        """For each tier, the batches that no later merge or snapshot has replaced."""
+        current = [self._snapshots.numbers(before=before)[-1:]]
+        for tier in reversed(self._tiers[:-1]):
+            replaced_up_to = max((n for numbers in current for n in numbers), default=-1)
+            current.insert(0, tier.numbers(replaced_up_to, before))
+        return current
+
+    def _tier_after(self, current: list[list[int]]) -> int:
+        """The tier that takes the next batch, merged with all of the tiers before it."""
+        *pending, base = current
+        with_room = (n for n, numbers in enumerate(pending) if len(numbers) < self._max_changes)
+        tier = next(with_room, len(pending)) if base else len(pending)
+        if 0 < tier < len(pending):
+            changed = sum(table.size(numbers) for table, numbers in zip(self._tiers, pending))
+            return len(pending) if 2 * changed >= self._snapshots.size(base) else tier
+        return tier
+
+    def _versions(self, batches: Sequence[list[int]]) -> DataFrame:
+        held = [tier.read_numbered(each) for tier, each in zip(self._tiers, batches) if each]
+        return union_all(held or [self._snapshots.read_numbered([])])
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self._keys, ["batch"]).drop("batch")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ratewright.book import Book
 from ratewright.jobs.feeds import RunningMart
 from ratewright.operators import cleaning, losses, marts
-from ratewright.operators.skew import having_keys, lookup_join
+from ratewright.operators.skew import lookup_join
 from ratewright.session import materialize
-from ratewright.sources.batches import BatchTable
+from ratewright.sources.batches import BatchTable, KeyedTable
 from ratewright.sources.warehouse import Warehouse
 from ratewright.streaming.job import StreamJob
 
@@ -21,12 +21,14 @@ class StaticPolicies:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, policies: DataFrame):
-        table = BatchTable(warehouse, name, policies.schema.toNullable())
-        self.rows = table.read_last() if table.last_number() >= 0 else table.write(0, policies)
+        self._table = KeyedTable(warehouse, name, policies.schema.toNullable(), ["idpol"])
+        if self._table.last_number() < 0:
+            self._table.upsert(0, policies)
+        self.rows = self._table.read()
 
     def of(self, claims: DataFrame) -> DataFrame:
         """Just the policies that a batch of claims refers to."""
-        return having_keys(self.rows, claims.select("idpol").distinct())
+        return self._table.rows_for(claims.select("idpol").distinct())
 
     def attach(self, claims: DataFrame) -> DataFrame:
         """The claims with their policy's columns, null where they have no policy."""

@@ -150,8 +150,8 @@ class UnvaluedClaims(StreamJob):
     """List the claims that went without a value for more than ``hours`` after being reported.
 
     Time is the feed's own: the latest valuation seen. Claims not valued in time are kept on a
-    watch list, and each batch marks those whose deadline has passed, so a claim falls overdue
-    without a record of its own. A late record can take a claim off the list again.
+    watch list, of which a batch writes only the changes. The stored clock tells whose deadline has
+    passed, so a claim falls overdue without a record of its own. A late record can clear a claim.
     """
 
     name = "unvalued_claims"
@@ -163,9 +163,9 @@ class UnvaluedClaims(StreamJob):
         self._hours = hours
         schema = """
             claim_id bigint, reported_at timestamp_ltz, first_valued_at timestamp_ltz,
-            overdue boolean
+            at_risk boolean
         """
-        self._watch_list = BatchTable(warehouse, f"{self.name}/watch_list", schema)
+        self._watch_list = KeyedTable(warehouse, f"{self.name}/watch_list", schema, ["claim_id"])
         self._clock = BatchTable(warehouse, f"{self.name}/clock", "latest timestamp_ltz")
 
     def transform(self, records: DataFrame) -> DataFrame:
@@ -177,16 +177,19 @@ class UnvaluedClaims(StreamJob):
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        touched = materialize(batch)
-        times = self._clock.read_last(before=number).unionByName(touched.select("latest"))
-        clock = self._clock.write(number, times.agg(F.max("latest").alias("latest")))
-
         too_late = more_than_hours_apart("reported_at", "first_valued_at", self._hours)
-        at_risk = touched.where(F.isnull("first_valued_at") | too_late).drop("latest")
-        waiting = self._watch_list.read_last(before=number).join(touched, "claim_id", "left_anti")
-        overdue = more_than_hours_apart("reported_at", clock.scalar(), self._hours)
-        watched = waiting.drop("overdue").unionByName(at_risk)
-        self._watch_list.write(number, watched.withColumn("overdue", overdue))
+        touched = materialize(batch.withColumn("at_risk", F.isnull("first_valued_at") | too_late))
+        valued = touched.where("NOT at_risk")
+        listed = self._watch_list.rows_for(valued, before=number).where("at_risk")
+        cleared = valued.join(listed, "claim_id", "left_semi")
+        self._watch_list.upsert(number, touched.where("at_risk").unionByName(cleared))
+
+        # The clock is written last, and a batch counts once it has been.
+        times = self._clock.read_last(before=number).unionByName(touched.select("latest"))
+        self._clock.write(number, times.agg(F.max("latest").alias("latest")))
 
     def read(self) -> DataFrame:
-        return self._watch_list.read_last().where("overdue").drop("overdue")
+        upcoming = self._clock.last_number() + 1
+        now = self._clock.read_last(before=upcoming).scalar()
+        overdue = F.col("at_risk") & more_than_hours_apart("reported_at", now, self._hours)
+        return self._watch_list.read(before=upcoming).where(overdue).drop("at_risk")

@@ -12,6 +12,7 @@ from ratewright.sources.tables import small_table
 from tests.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.samples import book, change, ids_in, policy, table
 from tests.stops import file_states, stop_at
+from tests.work import rows_scanned
 
 PAIR = "key int, value string"
 
@@ -43,6 +44,29 @@ def test_a_keyed_table_equals_a_dictionary_across_snapshots(spark, warehouse):
     assert BatchTable(warehouse, "keyed/snapshots", PAIR).numbers() == [0, 3]
 
 
+def test_ten_keys_read_and_write_a_small_part_of_a_large_table(spark, warehouse):
+    size = 1_000_000
+    keyed = KeyedTable(warehouse, "keyed", PAIR, ["key"], max_changes=1)
+    scrambled = spark.range(size).selectExpr(f"int(id * 7919 % {size}) AS key", "string(id) value")
+    keyed.upsert(0, scrambled)
+    snapshot = file_states(warehouse.root, "snapshots")
+    stored_bytes = warehouse.files.size(warehouse.root)
+
+    expected = {}
+    for number in range(1, 8):
+        batch = {key + number % 3: f"batch {number}" for key in range(0, size, size // 10)}
+        keyed.upsert(number, small_table(spark, batch.items(), PAIR).coalesce(1))
+        expected |= batch
+    held = keyed.rows_for(small_table(spark, expected.items(), PAIR))
+    assert_same_rows(held, expected.items())
+    assert_same_rows(keyed.read().where("value LIKE 'batch%'"), expected.items())
+    assert keyed.read().count() == size
+
+    assert len(expected) <= rows_scanned(held) < size / 25
+    assert warehouse.files.size(warehouse.root) < 1.01 * stored_bytes
+    assert file_states(warehouse.root, "snapshots") == snapshot
+
+
 def test_a_late_change_neither_overrides_nor_revives(spark, warehouse):
     sample = book(spark, [policy(1), policy(2), policy(3)])
     policies = PolicyTable(warehouse, sample.regions)

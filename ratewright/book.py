@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.basis import CLAIM_CAP
 from ratewright.functions.bands import BANDINGS
+from ratewright.functions.numeric import or_zero
 from ratewright.operators import cleaning, losses, marts
 from ratewright.operators.skew import lookup_join
 from ratewright.session import materialize
@@ -20,6 +21,18 @@ def _once(*columns: str) -> list[str]:
     return list(dict.fromkeys(columns))
 
 
+def _lacks_bonus_malus() -> Column:
+    return F.isnull("bonus_malus").alias("no_bonus_malus")
+
+
+def _has_id() -> Column:
+    return F.isnotnull("idpol").alias("has_id")
+
+
+def _ids_in(census: DataFrame) -> int:
+    return census.where("has_id").agg(or_zero(F.sum("policy_count"))).first()[0]
+
+
 @dataclass(frozen=True)
 class Book:
     """The layers between the raw tables and the marts.
@@ -94,17 +107,45 @@ class Book:
         keys = marts.mart_keys(name)
         return marts.mart(marts.sum_cells(self.base(*keys), keys), name)
 
+    @cached_property
+    def _census(self) -> DataFrame:
+        """The cells of the valid and the invalid policies, from a single pass over the book."""
+        columns = ["idpol", "exposure", "accident_year", "bonus_malus", *BANDINGS]
+        if self._stored_base is None:
+            judged = cleaning.judge_policies(self.raw_policies, self.regions, columns)
+            base = losses.policy_base(judged, self.policy_losses())
+        else:
+            base = self.base(*columns).withColumn("is_valid", F.lit(True))
+        keys = ["is_valid", _has_id(), "accident_year", *BANDINGS, _lacks_bonus_malus()]
+        # In one partition, whatever is derived from them needs no shuffle.
+        return materialize(marts.sum_cells(base, keys)).coalesce(1)
+
     def compute_cells(self) -> DataFrame:
         """Read the book once into the few hundred cells that all marts and checks derive from."""
-        keys = ["accident_year", *BANDINGS, F.isnull("bonus_malus").alias("no_bonus_malus")]
-        cells = marts.sum_cells(self.base("bonus_malus", *BANDINGS), keys)
-        # In one partition, whatever is derived from them needs no shuffle.
-        return materialize(cells).coalesce(1)
+        return self._census.where("is_valid")
 
     def count_policy_ids(self) -> int:
-        """How many policies the raw table names: the volume to expect after cleaning."""
+        """How many policies the raw table names: the volume to expect after cleaning.
+
+        Unless the base is stored, this comes from the same pass as :meth:`compute_cells`.
+        """
+        if self._stored_base is None:
+            return _ids_in(self._census)
         return self.raw_policies.agg(F.count_distinct("idpol")).first()[0]
 
+    def policy_counts(self) -> DataFrame:
+        """Cells with only a ``policy_count``, for the checks that need no claims."""
+        policies = self.policies("accident_year", "bonus_malus")
+        alike = policies.groupBy("accident_year", _lacks_bonus_malus())
+        return alike.agg(F.count("*").alias("policy_count"))
+
+    def volumes(self) -> tuple[DataFrame, int]:
+        """Cells with only a ``policy_count``, and :meth:`count_policy_ids`, from one shuffle."""
+        judged = cleaning.judge_policies(self.raw_policies, self.regions, ["idpol"])
+        counts = judged.groupBy("is_valid", _has_id()).agg(F.count("*").alias("policy_count"))
+        census = materialize(counts).coalesce(1)
+        return census.where("is_valid"), _ids_in(census)
+
     def layers(self) -> dict[str, DataFrame]:
         """Every layer by name, from the raw tables to the marts."""
         cells = marts.sum_cells(self.base(*BANDINGS), ["accident_year", *BANDINGS]).coalesce(1)

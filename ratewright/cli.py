@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from ratewright.basis import ACCIDENT_YEARS, CLAIM_CAP, LATEST_YEAR
 from ratewright.book import Book
 from ratewright.jobs import publish
-from ratewright.jobs.build import build, failing_rows_name, run_tests
+from ratewright.jobs.audit import audit_marts, failing_rows_name, run_tests
+from ratewright.jobs.build import build
 from ratewright.jobs.drills import FAULTY_COPIES, store_faulty_copy
 from ratewright.jobs.feeds import ClaimTable, IncrementalMart, PolicyTable
 from ratewright.jobs.load import load_files
 from ratewright.jobs.monitoring import DeliveryMonitor
 from ratewright.jobs.stage import store_base, store_rejected_policies
 from ratewright.jobs.yearly import YearlyMarts
-from ratewright.operators.marts import MART_BANDS
 from ratewright.plans.catalog import PLANS
+from ratewright.quality.suite import DataTest
 from ratewright.session import build_session
 from ratewright.sources.schemas import SCHEMAS
 from ratewright.sources.warehouse import Warehouse
@@ -55,7 +56,7 @@ _ARGUMENTS = {
     "job": {"choices": list(STREAMS)},
     "statement": {"help": "Spark SQL over the layers, such as policy_base or mart_by_age"},
     "--regions": {"metavar": "TABLES", "help": "folder with a region_lookup; default: France"},
-    "--baseline": {"type": int, "help": "the number of cleaned policies to expect"},
+    "--baseline": {"type": int, "help": "cleaned policies to expect; default: as last published"},
     "--cap": {"type": float, "default": CLAIM_CAP, "help": "large-loss cap per claim, in euros"},
     "--year": {"type": int, "default": LATEST_YEAR},
     "--years": {"type": int, "nargs": "+", "default": ACCIDENT_YEARS},
@@ -123,25 +124,36 @@ def _stage(call: _Call) -> None:
     store_rejected_policies(call.store, call.store.read("raw_policies"))
 
 
-@_command("test", "tables", "warehouse", "--cap")
-def _test(call: _Call) -> int:
-    """Run the data tests, and store their report and the failing rows."""
-    failed = run_tests(call.store, call.book)
+def _verdict(call: _Call, failed: Sequence[DataTest]) -> int:
     for test in failed:
         print(f"Failed, see {call.store.path(failing_rows_name(test))}")
     return TESTS_FAILED if failed else 0
 
 
+@_command("test", "tables", "warehouse", "--cap")
+def _test(call: _Call) -> int:
+    """Test the cleaned book and the published marts, and store the report and failing rows."""
+    return _verdict(call, run_tests(call.store, call.book))
+
+
+@_command("audit", "warehouse")
+def _audit(call: _Call) -> int:
+    """Test only the published marts, for rows lost or altered since they were built."""
+    return _verdict(call, audit_marts(call.store))
+
+
 @_command("publish", "tables", "warehouse", "--baseline", "--cap")
 def _publish(call: _Call) -> None:
-    """Replace the marts if the checks pass; the baseline defaults to the last published run."""
-    publish.publish_monitored(call.store, call.book, call.baseline)
+    """Replace the three marts together if the checks pass."""
+    publish.publish_marts(call.store, call.book, call.baseline)
 
 
 @_command("export", "warehouse", "exports")
 def _export(call: _Call) -> None:
     """Write each published mart as one sorted CSV file."""
-    publish.export_marts({name: call.store.read(name) for name in MART_BANDS}, call.exports)
+    if not publish.published_version(call.store):
+        raise publish.BlockedError("No marts have been published.")
+    publish.export_marts(publish.stored_marts(call.store), call.exports)
 
 
 @_command("refresh", "tables", "warehouse", "--year", "--baseline", "--cap")

@@ -1,28 +1,22 @@
 """The whole build: from delivered CSV files to tested, checked and exported marts."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewright.basis import CLAIM_CAP
 from ratewright.book import Book
+from ratewright.jobs.audit import store_report
 from ratewright.jobs.load import load_files
 from ratewright.jobs.publish import export_marts, publish_marts
 from ratewright.jobs.stage import store_base
-from ratewright.operators.marts import all_marts
-from ratewright.quality.suite import TESTS, DataTest, Suite
+from ratewright.quality.suite import Suite
 from ratewright.session import materialize
 from ratewright.sources.tables import region_lookup
 from ratewright.sources.warehouse import Warehouse
 
-TEST_REPORT = "model_test_report"
 EXPORTS = "exports"
 # The subfolder of a delivery that holds each raw table's files.
 DELIVERY_FOLDERS = {"raw_policies": "policies", "raw_claims": "claims"}
 
-_log = logging.getLogger(__name__)
-
 
 def build(
     spark: SparkSession,
@@ -38,8 +32,8 @@ def build(
     :class:`~ratewright.jobs.publish.BlockedError` before any mart or export is replaced. Every
     step replaces its whole output, so a stopped build is simply run again.
 
-    ``regions`` defaults to those of France and ``baseline`` to the number of delivered policy ids.
-    Returns the exported files as read back.
+    ``regions`` defaults to those of France and ``baseline`` to the warehouse's last published
+    policy count. Returns the exported files as read back.
     """
     warehouse = Warehouse(spark, output_folder)
     for table, folder in DELIVERY_FOLDERS.items():
@@ -50,37 +44,5 @@ def build(
     store_base(warehouse, cap)
 
     book = Book.open(spark, output_folder, cap)
-    cells = book.compute_cells()
-    _report_tests(warehouse, Suite(book, all_marts(cells)))
-    expected_policies = book.count_policy_ids() if baseline is None else baseline
-    marts = publish_marts(warehouse, cells, expected_policies)
-    return export_marts(marts, warehouse.folder(EXPORTS))
-
-
-def _report_tests(warehouse: Warehouse, suite: Suite) -> list[DataTest]:
-    """Store the suite's report, and log and return the failed tests."""
-    report = warehouse.replace(TEST_REPORT, suite.report())
-    failures = {row[:3]: row.failures for row in report.where(~F.col("passed")).collect()}
-    for (model, test_name, column), count in failures.items():
-        _log.warning("%s.%s fails %s: %d", model, column, test_name, count)
-    return [test for test in TESTS if test[:3] in failures]
-
-
-def failing_rows_name(test: DataTest) -> str:
-    """The table in which :func:`run_tests` keeps the rows that broke a test."""
-    return f"test_failures/{test.model}-{test.test_name}-{test.column_name}"
-
-
-def run_tests(warehouse: Warehouse, book: Book) -> list[DataTest]:
-    """Store the test report and each failed test's rows, and return the failed tests.
-
-    Rows stored for a test that has since been fixed are replaced by none.
-    """
-    suite = Suite(book, all_marts(book.compute_cells()))
-    failed = _report_tests(warehouse, suite)
-    for test in TESTS:
-        if test in failed:
-            warehouse.replace(failing_rows_name(test), suite.failing_rows(test))
-        elif warehouse.has(failing_rows_name(test)):
-            warehouse.replace(failing_rows_name(test), suite.failing_rows(test).where("false"))
-    return failed
+    store_report(warehouse, Suite(book).report())
+    return export_marts(publish_marts(warehouse, book, baseline), warehouse.folder(EXPORTS))

@@ -1,6 +1,11 @@
-"""Publish the marts behind the quality gate, and export them."""
+"""Publish the marts behind the quality gate, and export them.
 
-from collections.abc import Mapping
+Each publication writes all three marts as a new version, and then marks that version as the one to
+read. Readers therefore always find three marts that belong together. Old versions stay in place.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +23,56 @@ GATE_REPORT = "quality_gate_report"
 RUN_COUNTS = "run_counts"
 RUN_COUNTS_SCHEMA = "run_no int, row_count bigint, baseline bigint, published boolean"
 
+_VERSIONS = "marts"
+_PUBLISHED = "_PUBLISHED"
+
 
 class BlockedError(RuntimeError):
     """A job refused to publish what it computed. What was published before is untouched."""
 
 
-def pass_gate(warehouse: Warehouse, cells: DataFrame, baseline: int) -> None:
-    """Store the report of the blocking checks, and raise :class:`BlockedError` if any failed."""
-    report = warehouse.replace(GATE_REPORT, gate_report(cells, baseline))
+@contextmanager
+def gated_run(warehouse: Warehouse, book: Book, baseline: int | None = None) -> Iterator[DataFrame]:
+    """Run the blocking checks, and give the book's cells to a block that publishes from them.
+
+    The report is stored either way, and a failed check raises :class:`BlockedError`. Unless given,
+    the baseline is the policy count of the last published run, so that a partial delivery cannot
+    lower the bar for the next one. Without such a run it is the number of ids in the raw table.
+    Every run that is published or blocked is recorded.
+    """
+    last_run, last_count = _history(warehouse)
+    if baseline is None:
+        baseline = book.count_policy_ids() if last_count is None else last_count
+    cells = book.compute_cells()
+    checks = warehouse.replace(GATE_REPORT, gate_report(cells, baseline)).collect()
+
+    def record(published: bool) -> None:
+        [row_count] = [int(check.observed) for check in checks if check.check_name == "row_count"]
+        run = (last_run + 1, row_count, baseline, published)
+        warehouse.append(RUN_COUNTS, small_table(warehouse.spark, [run], RUN_COUNTS_SCHEMA))
+
     failures = [
         f"{check.check_name} is {check.observed} against a threshold of {check.threshold}"
-        for check in report.where(~F.col("passed")).collect()
+        for check in checks
+        if not check.passed
     ]
-    if failures:
-        raise BlockedError("The quality gate failed: " + "; ".join(failures))
+    try:
+        if failures:
+            raise BlockedError("The quality gate failed: " + "; ".join(failures))
+        yield cells
+    except BlockedError:
+        record(published=False)
+        raise
+    record(published=True)
+
+
+def _history(warehouse: Warehouse) -> tuple[int, int | None]:
+    """The number of the last run, and the policy count of the last published one."""
+    if not warehouse.has(RUN_COUNTS):
+        return 0, None
+    published_run = F.when(F.col("published"), F.col("run_no"))
+    runs = warehouse.read_or_empty(RUN_COUNTS, RUN_COUNTS_SCHEMA)
+    return runs.agg(or_zero(F.max("run_no")), F.max_by("row_count", published_run)).first()
 
 
 def store_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -39,43 +80,41 @@ def store_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return warehouse.replace(name, sort_report(rows, *mart_keys(name)))
 
 
-def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The published marts by name; empty before the first publication."""
-    return {name: warehouse.read_or_empty(name, mart_schema(name)) for name in MART_BANDS}
+def _started_versions(warehouse: Warehouse) -> list[int]:
+    names = warehouse.files.names(warehouse.folder(_VERSIONS))
+    return sorted(int(name) for name in names if name.isdigit())
 
 
-def publish_marts(warehouse: Warehouse, cells: DataFrame, baseline: int) -> dict[str, DataFrame]:
-    """Replace the three marts if the cells pass the gate, and return them as stored."""
-    pass_gate(warehouse, cells, baseline)
-    return {name: store_mart(warehouse, name, rows) for name, rows in all_marts(cells).items()}
+def _version(warehouse: Warehouse, number: int) -> Warehouse:
+    return Warehouse(warehouse.spark, warehouse.folder(f"{_VERSIONS}/{number}"))
 
 
-def publish_monitored(warehouse: Warehouse, book: Book, baseline: int | None = None) -> None:
-    """Publish the marts against a baseline that follows the book from run to run.
+def published_version(warehouse: Warehouse) -> Warehouse | None:
+    """The folder that holds the current marts; None before the first publication."""
+    versions = (_version(warehouse, number) for number in reversed(_started_versions(warehouse)))
+    return next((v for v in versions if warehouse.files.exists(v.folder(_PUBLISHED))), None)
 
-    Unless given, the baseline is the policy count of the last published run, so that a partial
-    delivery cannot lower the bar for the next one. Until a run has been published it is that of
-    the last run, and for the very first the number of ids in the raw table. Every run is recorded.
-    """
-    history = warehouse.read_or_empty(RUN_COUNTS, RUN_COUNTS_SCHEMA)
-    last_run, last_count = history.agg(
-        or_zero(F.max("run_no")), F.max_by("row_count", F.struct("published", "run_no"))
-    ).first()
-    if baseline is None:
-        baseline = book.count_policy_ids() if last_count is None else last_count
-    cells = book.compute_cells()
 
-    def record(published: bool) -> None:
-        row_count = cells.agg(or_zero(F.sum("policy_count"))).first()[0]
-        run = (last_run + 1, row_count, baseline, published)
-        warehouse.append(RUN_COUNTS, small_table(warehouse.spark, [run], RUN_COUNTS_SCHEMA))
+def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The published marts by name; empty before the first publication."""
+    version = published_version(warehouse) or _version(warehouse, 0)
+    return {name: version.read_or_empty(name, mart_schema(name)) for name in MART_BANDS}
 
-    try:
-        publish_marts(warehouse, cells, baseline)
-    except BlockedError:
-        record(published=False)
-        raise
-    record(published=True)
+
+def store_marts(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Make these the published marts, all at once and unchecked, and return them as stored."""
+    version = _version(warehouse, max(_started_versions(warehouse), default=0) + 1)
+    stored = {name: store_mart(version, name, rows) for name, rows in marts.items()}
+    warehouse.files.touch(version.folder(_PUBLISHED))
+    return stored
+
+
+def publish_marts(
+    warehouse: Warehouse, book: Book, baseline: int | None = None
+) -> dict[str, DataFrame]:
+    """Publish the book's three marts in a :func:`gated_run`, and return them as stored."""
+    with gated_run(warehouse, book, baseline) as cells:
+        return store_marts(warehouse, all_marts(cells))
 
 
 def export_marts(marts: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.book import Book
-from ratewright.jobs.publish import BlockedError, pass_gate
+from ratewright.jobs.publish import BlockedError, gated_run
 from ratewright.operators.marts import MART_BANDS, all_marts, mart_schema, stack_marts
 from ratewright.sources.tables import small_table
 from ratewright.sources.warehouse import Warehouse
@@ -22,7 +22,8 @@ class YearlyMarts:
     """The three marts with a partition per year, and a ledger of finished and failed years.
 
     Each year stands alone: its relativities are against its own burning cost, so rebuilding one
-    year never makes another stale. ``run_no`` on every row tells which run wrote it.
+    year never makes another stale. ``run_no`` on every row tells which run wrote it. Unless
+    given a ``baseline``, a run is held against the warehouse's last published one.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -78,13 +79,11 @@ class YearlyMarts:
         """Check the whole book and write ``years`` from the same pass over it."""
         run_no = self._next_run_no()
         try:
-            cells = book.compute_cells()
-            expected_policies = book.count_policy_ids() if baseline is None else baseline
-            pass_gate(self._warehouse, cells, expected_policies)
-            wanted = cells.where(F.col("accident_year").isin(*years))
-            written = sorted(wanted.agg(F.collect_set("accident_year")).first()[0])
-            if written:
-                self.store(wanted, run_no)
+            with gated_run(self._warehouse, book, baseline) as cells:
+                wanted = cells.where(F.col("accident_year").isin(*years))
+                written = sorted(wanted.agg(F.collect_set("accident_year")).first()[0])
+                if written:
+                    self.store(wanted, run_no)
         except Exception as error:
             self._record(run_no, dict.fromkeys(years, str(error)))
             raise

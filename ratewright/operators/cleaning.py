@@ -100,12 +100,18 @@ def stage_policies(
     One row per id is chosen before ranges are checked, so an invalid choice drops the policy
     even if it has a valid twin.
     """
-    policies = conform_policies(chosen_policy_rows(raw, columns).where(in_valid_ranges()))
+    return judge_policies(raw, regions, columns).where("is_valid").drop("is_valid")
+
+
+def judge_policies(raw: DataFrame, regions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The staged ``columns`` of every id's chosen row, and whether it ``is_valid``."""
+    judged = chosen_policy_rows(raw, columns).withColumn("is_valid", in_valid_ranges())
+    policies = conform_policies(judged)
     if "region" in columns:
         policies = canonicalize_region(policies, regions)
     if "accident_year" in columns:
         policies = policies.select("*", accident_year())
-    return select_policy_columns(policies, columns)
+    return select_policy_columns(policies, [*columns, "is_valid"])
 
 
 def rejected_policies(raw: DataFrame) -> DataFrame:

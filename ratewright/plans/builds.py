@@ -107,8 +107,7 @@ def export_marts(spark: SparkSession, folder: str) -> DataFrame:
 def partition_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The marts by year, from a run that gets as far as the first year and one that resumes."""
     book, yearly = Book.open(spark, folder), YearlyMarts(Warehouse.scratch(spark, "backfill"))
-    baseline = book.count_policy_ids()
     with suppress(publish.BlockedError):
-        yearly.backfill(book, [BASE_YEAR], baseline)
-        yearly.backfill(book, ACCIDENT_YEARS, baseline)
+        yearly.backfill(book, [BASE_YEAR])
+        yearly.backfill(book, ACCIDENT_YEARS)
     return stack_marts(yearly.marts())

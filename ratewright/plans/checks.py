@@ -15,19 +15,15 @@ from ratewright.sources.tables import read_table
 from ratewright.sources.warehouse import Warehouse
 
 
-def _suite(book: Book) -> Suite:
-    return Suite(book, all_marts(book.compute_cells()))
-
-
 def model_test_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of each of the thirty data tests on the cleaned tables and the marts."""
-    return _suite(Book.open(spark, folder)).report()
+    return Suite(Book.open(spark, folder)).report()
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The number of nulls in each column of the cleaned tables and marts that must have none."""
     tests = [test for test in TESTS if test.test_name == "not_null"]
-    return _suite(Book.open(spark, folder)).report(tests)
+    return Suite(Book.open(spark, folder)).report(tests)
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,13 +50,12 @@ def check_marts_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Whether cleaning leaves at least 90% of the policies that the raw table names."""
-    book = Book.open(spark, folder)
-    return gate.row_count_check(book.compute_cells(), book.count_policy_ids())
+    return gate.row_count_check(*Book.open(spark, folder).volumes())
 
 
 def check_null_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether at most 5% of the cleaned policies lack a bonus-malus."""
-    return gate.null_rate_check(Book.open(spark, folder).compute_cells())
+    return gate.null_rate_check(Book.open(spark, folder).policy_counts())
 
 
 def check_exposure_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,15 +65,14 @@ def check_exposure_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_partition_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every accident year, even an empty one, is within 50% of the mean policy count."""
-    return gate.balance_check(Book.open(spark, folder).compute_cells(), expected=ACCIDENT_YEARS)
+    return gate.balance_check(Book.open(spark, folder).policy_counts(), expected=ACCIDENT_YEARS)
 
 
 def quality_gate(spark: SparkSession, folder: str, baseline: int | None = None) -> DataFrame:
     """Publish the marts if the four blocking checks pass, and return their stored report."""
-    book, warehouse = Book.open(spark, folder), Warehouse.scratch(spark, "gate")
-    expected_policies = book.count_policy_ids() if baseline is None else baseline
+    warehouse = Warehouse.scratch(spark, "gate")
     with suppress(BlockedError):
-        publish_marts(warehouse, book.compute_cells(), expected_policies)
+        publish_marts(warehouse, Book.open(spark, folder), baseline)
     return warehouse.read(GATE_REPORT)
 
 

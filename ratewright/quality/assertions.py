@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.numeric import exact_literal, exact_sum
+from ratewright.functions.numeric import exact_literal, exact_sum, finite, rounded
 from ratewright.operators.marts import stack_marts
 
 # How far the marts' totals may drift apart through rounding: policy-years and euros.
 EXPOSURE_TOLERANCE = 1.0
 LOSS_TOLERANCE = 5.0
+EXPOSURE_MARTS = ("mart_by_age", "mart_by_bonus_malus")
 MISMATCH = "exposure or losses mismatch across marts"
 
 _MART_PREFIXES = {"mart_by_age": "age", "mart_by_bonus_malus": "bm", "mart_heatmap": "heatmap"}
@@ -44,15 +45,37 @@ def valid_regions(policies: DataFrame, regions: DataFrame) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Like :func:`unique`, but telling plain reloads from ``conflicting`` versions.
 
-    Rows are first counted per version, which spreads a much-repeated key over all tasks.
+    Rows are first counted per version, which spreads a much-repeated key over all tasks. NaN and
+    infinities count as null.
     """
-    versions = rows.dropna(subset=key).groupBy(*rows.columns).count()
+    comparable = {name: finite(name) for name, kind in rows.dtypes if kind == "double"}
+    versions = rows.dropna(subset=key).withColumns(comparable).groupBy(*rows.columns).count()
     counts = versions.groupBy(key).agg(
         F.sum("count").alias("n_records"), F.count("*").alias("n_versions")
     )
     return counts.where(F.col("n_records") > 1).withColumn("conflicting", F.col("n_versions") > 1)
 
 
+def mart_total(mart: str, column: str) -> Column:
+    """Aggregate over stacked marts: the exact sum of one mart's column, null if it is empty."""
+    return exact_sum(F.when(F.col("mart") == mart, F.col(column)))
+
+
+def reconcile_exposure(
+    marts: Mapping[str, DataFrame], tolerance: float = EXPOSURE_TOLERANCE
+) -> DataFrame:
+    """One row with the exposure of the ``EXPOSURE_MARTS``, and whether the two agree."""
+    by_age, by_bonus_malus = (mart_total(name, "earned_exposure") for name in EXPOSURE_MARTS)
+    gap = F.abs(by_age - by_bonus_malus)
+    return stack_marts({name: marts[name] for name in EXPOSURE_MARTS}).agg(
+        F.coalesce(gap <= exact_literal(tolerance), F.lit(False)).alias("passed"),
+        rounded(by_age, 2).alias("age_mart_exposure_py"),
+        rounded(by_bonus_malus, 2).alias("bm_mart_exposure_py"),
+        rounded(gap, 6).alias("absolute_diff_py"),
+        F.lit(float(tolerance)).alias("tolerance_py"),
+    )
+
+
 def reconcile_marts(
     marts: Mapping[str, DataFrame],
     exposure_tolerance: float = EXPOSURE_TOLERANCE,
@@ -68,7 +91,7 @@ def reconcile_marts(
     }
     totals = stack_marts(marts).agg(
         *(
-            exact_sum(F.when(F.col("mart") == mart, F.col(column))).alias(f"{prefix}_{measure}")
+            mart_total(mart, column).alias(f"{prefix}_{measure}")
             for measure, (column, _) in measures.items()
             for mart, prefix in _MART_PREFIXES.items()
         )

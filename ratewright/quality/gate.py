@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.basis import NULL_RATE_LIMIT_PCT, VOLUME_FLOOR
-from ratewright.functions.numeric import exact_literal, exact_sum, or_zero, rounded, rounded_ratio
+from ratewright.functions.numeric import exact_literal, or_zero, rounded_ratio
 from ratewright.functions.periods import sum_in_year
-from ratewright.operators.marts import mart, stack_marts
+from ratewright.operators.marts import mart
 from ratewright.operators.reshape import union_all
-from ratewright.quality.assertions import EXPOSURE_TOLERANCE
+from ratewright.quality.assertions import EXPOSURE_MARTS, EXPOSURE_TOLERANCE, reconcile_exposure
 from ratewright.sources.tables import small_table
 
 # How far a year's policy count may lie from the mean of all years, in percent.
@@ -48,18 +48,7 @@ def null_rate_check(cells: DataFrame, limit_pct: float = NULL_RATE_LIMIT_PCT) ->
 
 def exposure_check(cells: DataFrame, tolerance: float = EXPOSURE_TOLERANCE) -> DataFrame:
     """Catch a mart that loses or repeats policies: two marts must show the same exposure."""
-    names = ("mart_by_age", "mart_by_bonus_malus")
-    by_age, by_bonus_malus = (
-        exact_sum(F.when(F.col("mart") == name, F.col("earned_exposure"))) for name in names
-    )
-    gap = F.abs(by_age - by_bonus_malus)
-    return stack_marts({name: mart(cells, name) for name in names}).agg(
-        F.coalesce(gap <= exact_literal(tolerance), F.lit(False)).alias("passed"),
-        rounded(by_age, 2).alias("age_mart_exposure_py"),
-        rounded(by_bonus_malus, 2).alias("bm_mart_exposure_py"),
-        rounded(gap, 6).alias("absolute_diff_py"),
-        F.lit(float(tolerance)).alias("tolerance_py"),
-    )
+    return reconcile_exposure({name: mart(cells, name) for name in EXPOSURE_MARTS}, tolerance)
 
 
 def balance_check(

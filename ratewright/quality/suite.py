@@ -1,16 +1,19 @@
 """The data tests of the cleaned tables and the marts. A failure is reported, never raised."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.basis import ACCIDENT_YEARS, FUELS
 from ratewright.book import Book
-from ratewright.operators.marts import MART_BANDS, mart_keys
-from ratewright.operators.reshape import union_all
+from ratewright.functions.bands import BANDINGS
+from ratewright.operators.marts import MART_BANDS, all_marts, mart_keys, roll_up, sum_cells
+from ratewright.operators.reshape import labelled_rows, union_all
 from ratewright.quality import assertions
+from ratewright.session import materialize
 from ratewright.sources.tables import small_table
 
 
@@ -49,22 +52,55 @@ TESTS = (
     DataTest("marts", "totals_reconcile", "totals"),
 )
 
-_ROW_BY_ROW = ("not_null", "accepted_values", "valid_regions")
+MART_TESTS = tuple(test for test in TESTS if test.model.startswith("mart"))
+EXPOSURE_TEST = DataTest("marts", "exposure_reconcile", "earned_exposure")
 
+_POLICY_TESTS = tuple(test for test in TESTS if test.model == "stage_policies")
 
-class Suite:
-    """The tests applied to one book and the marts built from it."""
 
-    def __init__(self, book: Book, marts: Mapping[str, DataFrame]):
-        self._regions = book.regions
-        self._marts = marts
-        self._models = {"stage_policies": book.policies(), "stage_claims": book.claims(), **marts}
+class Suite:
+    """The tests applied to a book and its marts.
+
+    Without ``marts`` they are built, in the same pass that tests the policies. Tests of the marts
+    alone need no ``book``.
+    """
+
+    def __init__(self, book: Book | None, marts: Mapping[str, DataFrame] | None = None):
+        self._book = book
+        self._given_marts = marts
+
+    @cached_property
+    def _policy_cells(self) -> DataFrame:
+        """The cells of the marts, split further by which tests their policies break."""
+        names = self._book.regions.select("region_canonical").distinct()
+        base = self._book.base(*_REQUIRED["stage_policies"], *BANDINGS)
+        # Cleaning leaves the rows partitioned by id, so numbering them needs no further shuffle.
+        copy = F.row_number().over(Window.partitionBy("idpol").orderBy("idpol"))
+        rows = base.withColumn("copy", copy)
+        rows = rows.join(names, F.col("region") == F.col("region_canonical"), "left")
+        keys = ["accident_year", *BANDINGS, *map(_offence, _POLICY_TESTS)]
+        return materialize(sum_cells(rows, keys))
+
+    @cached_property
+    def _marts(self) -> Mapping[str, DataFrame]:
+        if self._given_marts is not None:
+            return self._given_marts
+        cells = roll_up(self._policy_cells, ["accident_year", *BANDINGS])
+        return all_marts(materialize(cells).coalesce(1))
+
+    def _model(self, name: str) -> DataFrame:
+        if name in MART_BANDS:
+            return self._marts[name]
+        return self._book.policies() if name == "stage_policies" else self._book.claims()
 
     def failing_rows(self, test: DataTest) -> DataFrame:
         """What breaks the test: as many rows as the report counts failures."""
-        if test.test_name == "totals_reconcile":
-            return assertions.reconcile_marts(self._marts).where(~F.col("passed"))
-        rows = self._models[test.model]
+        match test.test_name:
+            case "totals_reconcile":
+                return assertions.reconcile_marts(self._marts).where(~F.col("passed"))
+            case "exposure_reconcile":
+                return assertions.reconcile_exposure(self._marts).where(~F.col("passed"))
+        rows = self._model(test.model)
         match test.test_name:
             case "not_null":
                 return assertions.not_null(rows, test.column_name)
@@ -73,26 +109,26 @@ class Suite:
             case "unique":
                 return assertions.unique(rows, test.column_name)
             case "valid_regions":
-                return assertions.valid_regions(rows, self._regions)
+                return assertions.valid_regions(rows, self._book.regions)
         raise ValueError(f"Unknown kind of test: {test.test_name}")
 
     def report(self, tests: Sequence[DataTest] = TESTS) -> DataFrame:
         """One row per test with its number of ``failures`` and whether it ``passed``.
 
-        All row-by-row tests of a model share one pass over it.
+        All tests of a model share one pass over it.
         """
-        row_by_row: dict[str, dict[int, DataTest]] = {}
+        by_model: dict[str, dict[int, DataTest]] = {}
         counts = []
         for number, test in enumerate(tests):
-            if test.test_name in _ROW_BY_ROW:
-                row_by_row.setdefault(test.model, {})[number] = test
-            else:
+            if test.model == "marts":
                 failures = F.lit(1).cast("long").alias("failures")
                 counts.append(self.failing_rows(test).select(F.lit(number).alias("test"), failures))
-        counts += [self._failures(model, group) for model, group in row_by_row.items()]
+            else:
+                by_model.setdefault(test.model, {})[number] = test
+        counts += [self._failures(model, group) for model, group in by_model.items()]
 
         listed = small_table(
-            self._regions.sparkSession,
+            counts[0].sparkSession,
             [(number, *test[:3]) for number, test in enumerate(tests)],
             "test int, model string, test_name string, column_name string",
         )
@@ -102,25 +138,32 @@ class Suite:
 
     def _failures(self, model: str, tests: Mapping[int, DataTest]) -> DataFrame:
         """Failures per test number: every failing row counts, but an unlisted value counts once."""
-        rows = self._models[model]
-        if any(test.test_name == "valid_regions" for test in tests.values()):
-            names = self._regions.select("region_canonical").distinct()
-            rows = rows.join(names, F.col("region") == F.col("region_canonical"), "left")
-        offences = rows.select(F.inline(F.array(*(_offence(*test) for test in tests.items()))))
-        counts = offences.dropna(subset="test").groupBy("test", "unlisted").count()
-        failures = F.when(F.isnull("unlisted"), F.col("count")).otherwise(1)
-        return counts.select("test", failures.alias("failures"))
-
-
-def _offence(number: int, test: DataTest) -> Column:
-    """The test's number, and any ``unlisted`` value, where a row breaks the test; else null."""
-    value, unlisted = F.col(test.column_name), F.lit(None)
+        if model == "stage_policies":
+            judged = self._policy_cells.withColumnRenamed("policy_count", "rows")
+        else:
+            judged = self._model(model).select(*map(_offence, tests.values()))
+            judged = judged.withColumn("rows", F.lit(1))
+        offences = {number: {"offence": F.col(_name(test))} for number, test in tests.items()}
+        found = judged.select("rows", labelled_rows("test", offences)).dropna(subset="offence")
+        by_value = [number for number, test in tests.items() if test.values]
+        failures = F.when(F.col("test").isin(by_value), 1).otherwise(F.sum("rows"))
+        return found.groupBy("test", "offence").agg(failures.alias("failures")).drop("offence")
+
+
+def _name(test: DataTest) -> str:
+    return f"{test.test_name}_{test.column_name}"
+
+
+def _offence(test: DataTest) -> Column:
+    """Null unless a row breaks the test; then its unlisted value, or empty for other tests."""
+    value = F.col(test.column_name)
     match test.test_name:
         case "not_null":
-            broken = value.isNull()
+            offence = F.when(value.isNull(), "")
+        case "unique":
+            offence = F.when(value.isNotNull() & (F.col("copy") == 2), "")
         case "valid_regions":
-            broken = value.isNotNull() & F.isnull("region_canonical")
+            offence = F.when(value.isNotNull() & F.isnull("region_canonical"), "")
         case _:
-            broken, unlisted = ~value.isin(*test.values), value
-    offence = F.struct(F.lit(number).alias("test"), unlisted.cast("string").alias("unlisted"))
-    return F.when(broken, offence)
+            offence = F.when(~value.isin(*test.values), value.cast("string"))
+    return offence.alias(_name(test))

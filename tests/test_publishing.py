@@ -4,13 +4,15 @@ from dataclasses import replace
 
 import pytest
 
-from ratewright import Warehouse
+from ratewright import Warehouse, cli
 from ratewright.jobs import publish, yearly
-from ratewright.jobs.build import TEST_REPORT, build
+from ratewright.jobs.audit import TEST_REPORT, audit_marts, run_tests
+from ratewright.jobs.build import build
 from ratewright.jobs.yearly import YearlyMarts
 from ratewright.operators.marts import MART_BANDS, stack_marts
 from ratewright.plans.builds import full_build, table_replace
 from ratewright.plans.sql import definition
+from ratewright.session import materialize
 from tests.compare import assert_same_rows, assert_same_table, query, rows_of
 from tests.samples import book, ids_in, policy, write_delivery
 from tests.stops import file_states, stop_at
@@ -50,24 +52,53 @@ def test_a_blocked_build_replaces_no_mart_or_export(spark, tmp_path, warehouse):
     before = file_states(warehouse.root, "mart_")
     partial = write_delivery(tmp_path / "partial", POLICIES[::2], CLAIMS)
     with pytest.raises(publish.BlockedError, match="row_count is 15"):
-        build(spark, partial, warehouse.root, baseline=len(POLICIES))
+        build(spark, partial, warehouse.root)
     assert file_states(warehouse.root, "mart_") == before
     assert not warehouse.read(publish.GATE_REPORT).first().published
 
 
 def test_a_partial_delivery_does_not_lower_the_baseline(spark, warehouse):
-    publish.publish_monitored(warehouse, book(spark, POLICIES, CLAIMS))
+    publish.publish_marts(warehouse, book(spark, POLICIES, CLAIMS))
     before = file_states(warehouse.root, "mart_")
     for _ in range(2):
         with pytest.raises(publish.BlockedError):
-            publish.publish_monitored(warehouse, book(spark, POLICIES[::2], CLAIMS))
+            publish.publish_marts(warehouse, book(spark, POLICIES[::2], CLAIMS))
     assert file_states(warehouse.root, "mart_") == before
 
-    publish.publish_monitored(warehouse, book(spark, POLICIES[::2], CLAIMS), baseline=15)
+    publish.publish_marts(warehouse, book(spark, POLICIES[::2], CLAIMS), baseline=15)
     runs = [(1, 30, 30, True), (2, 15, 30, False), (3, 15, 30, False), (4, 15, 15, True)]
     assert_same_rows(warehouse.read(publish.RUN_COUNTS), runs)
 
 
+def test_the_yearly_jobs_are_held_against_the_last_publication(spark, warehouse):
+    publish.publish_marts(warehouse, book(spark, POLICIES, CLAIMS))
+    partial, marts = book(spark, POLICIES[::2], CLAIMS), YearlyMarts(warehouse)
+    with pytest.raises(publish.BlockedError, match="row_count is 15"):
+        marts.refresh(partial, 2019)
+    with pytest.raises(publish.BlockedError, match="row_count is 15"):
+        marts.backfill(partial, YEARS)
+
+
+def test_a_stop_while_publishing_leaves_the_previous_three_marts(spark, warehouse):
+    previous = rows_of(stack_marts(publish.publish_marts(warehouse, book(spark, POLICIES, CLAIMS))))
+    claim_free = book(spark, POLICIES)
+    with stop_at(Warehouse, "replace", "mart_heatmap"):
+        publish.publish_marts(warehouse, claim_free)
+    assert_same_rows(stack_marts(publish.stored_marts(warehouse)), previous)
+
+    publish.publish_marts(warehouse, claim_free)
+    assert stack_marts(publish.stored_marts(warehouse)).where("total_capped_losses > 0").isEmpty()
+
+
+def test_rows_lost_from_a_stored_mart_fail_the_tests(spark, warehouse):
+    sample = book(spark, POLICIES, CLAIMS)
+    by_age = publish.publish_marts(warehouse, sample)["mart_by_age"]
+    assert audit_marts(warehouse) == []
+    publish.published_version(warehouse).replace("mart_by_age", materialize(by_age.limit(1)))
+    assert [test.test_name for test in run_tests(warehouse, sample)] == ["totals_reconcile"]
+    assert cli.main(["audit", warehouse.root]) == cli.TESTS_FAILED
+
+
 def test_a_refresh_replaces_one_year_and_no_other_file(spark, warehouse):
     sample, marts = book(spark, POLICIES, CLAIMS), YearlyMarts(warehouse)
     marts.backfill(replace(sample, cap=10_000.0), YEARS)
@@ -92,7 +123,7 @@ def test_a_refused_refresh_changes_nothing_and_is_recorded(spark, warehouse, pol
     marts.backfill(book(spark, POLICIES, CLAIMS), YEARS)
     before = file_states(warehouse.root, "mart_")
     with pytest.raises(publish.BlockedError, match=problem):
-        marts.refresh(book(spark, policies), 2019)
+        marts.refresh(book(spark, policies), 2019, baseline=len(policies))
     assert file_states(warehouse.root, "mart_") == before
     [entry] = marts.ledger().where("run_no = 2").collect()
     assert entry.status == yearly.FAILED and problem in entry.detail

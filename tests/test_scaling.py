@@ -17,6 +17,7 @@ from ratewright.plans.catalog import PLANS
 from ratewright.sources import tables
 from ratewright.sources.tables import small_table
 from tests.compare import SPREAD_OUT, assert_same_rows, rows_of, settings
+from tests.work import recorded_plans
 
 HOT = 7
 
@@ -109,6 +110,41 @@ def test_a_slice_equals_sorting_everything(skewed, offset, count):
     assert_same_rows(KeyOrder(skewed, "key").slice(offset, count), expected)
 
 
+def test_a_page_among_long_ids_ranks_only_the_rows_near_it(spark):
+    first = 4_000_000_000_000
+    ordered = KeyOrder(spark.range(first, first + 100_000).toDF("key"), "key")
+    assert sum(bucket.size for _, bucket in ordered.buckets_around(60_000, 50)) < 200
+    assert_same_rows(ordered.slice(60_000, 50), [(first + n, n) for n in range(60_000, 60_050)])
+
+
+def work_of(spark, folder: str, name: str) -> str:
+    with recorded_plans() as plans_so_far:
+        PLANS[name](spark, folder).collect()
+        return "".join(plans_so_far())
+
+
+@pytest.mark.parametrize(
+    ("name", "needs_claims"),
+    [
+        ("model_test_suite", True),
+        ("quality_gate", True),
+        ("check_row_count", False),
+        ("check_null_rate", False),
+        ("check_partition_balance", False),
+    ],
+)
+def test_checks_read_and_shuffle_the_policies_once(spark, small_book, name, needs_claims):
+    work = work_of(spark, small_book, name)
+    assert len(re.findall(r"FileScan parquet \[idpol#\d+L,claimnb", work)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(idpol", work)) == 1 + needs_claims
+    assert ("claimamount" in work) == needs_claims
+
+
+def test_rejection_scans_the_policies_three_times(spark, small_book):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert work_of(spark, small_book, "rejected_policies").count("raw_policies.parquet") == 3
+
+
 def test_quantiles_equal_numpy(skewed):
     probabilities = {"low": 0.0, "third": 0.333, "p95": 0.95, "top": 1.0}
     described = describe(skewed, F.col("value").cast("double"), probabilities, by=["key"])

@@ -10,7 +10,7 @@ from ratewright.operators.ordering import KeyOrder
 from ratewright.plans import faults as plans
 from ratewright.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import book, policy, table
+from tests.samples import book, policy, table, write_tables
 
 REGION, BRAND, AGE, EXPOSURE = 11, 7, 5, 2
 STEPS = [
@@ -62,6 +62,22 @@ def test_duplicates_are_unchanged_copies_from_deep_in_the_table(spark):
     assert_same_rows(repeated, [(*policy(n), 2) for n in range(300_000, 300_020)])
 
 
+def test_a_large_table_gains_fifty_copies_and_its_counts_show_them(spark, tmp_path):
+    size = 300_100
+    tables = {"raw_policies": [policy(n) for n in range(size)], "raw_claims": [(1, 5.0)]}
+    folder = write_tables(tmp_path, tables)
+    faulty = plans.inject_duplicates(spark, folder)
+    repeated = faulty.groupBy(*faulty.columns).count().where("count > 1")
+    assert_same_rows(repeated, [(*policy(n), 2) for n in range(300_000, 300_050)])
+    assert faulty.count() == size + 50
+    assert rows_of(plans.table_row_counts(spark, folder)) == [
+        ("raw_claims", 1),
+        ("raw_claims_faulty", 1),
+        ("raw_policies", size),
+        ("raw_policies_faulty", size + 50),
+    ]
+
+
 def test_positions_past_the_end_add_nothing(spark, small_book):
     source = Book.open(spark, small_book).raw_policies
     assert_same_rows(plans.inject_duplicates(spark, small_book), source)

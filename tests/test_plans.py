@@ -9,6 +9,7 @@ import pytest
 from ratewright.plans.catalog import PLANS
 from ratewright.plans.sql import defined_names
 from tests.compare import SPREAD_OUT, assert_as_defined, settings
+from tests.work import recorded_plans
 
 # The books, and the session settings that each is compared under.
 BOOKS = {
@@ -28,11 +29,14 @@ def comparisons(request, spark) -> Iterator[dict[str, Future]]:
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name: str) -> None:
-        result = PLANS[name](spark, folder)
-        assert_as_defined(result, folder, name)
-        assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
-
-    with settings(spark, BOOKS[request.param]), ThreadPoolExecutor(max_workers=5) as pool:
+        assert_as_defined(PLANS[name](spark, folder), folder, name)
+        assert not UNSCALABLE.search("".join(plans_so_far()))
+
+    with (
+        settings(spark, BOOKS[request.param]),
+        recorded_plans() as plans_so_far,
+        ThreadPoolExecutor(max_workers=5) as pool,
+    ):
         yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)
 

@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from ratewright.jobs.audit import audit_marts, failing_rows_name, run_tests
 from ratewright.jobs.build import build
 from ratewright.jobs.drills import FAULTY_COPIES, store_faulty_copy
 from ratewright.jobs.feeds import ClaimTable, IncrementalMart, PolicyTable
+from ratewright.jobs.history import PolicyHistory
 from ratewright.jobs.load import load_files
 from ratewright.jobs.monitoring import DeliveryMonitor
 from ratewright.jobs.stage import store_base, store_rejected_policies
+from ratewright.jobs.vintages import MartVintages
 from ratewright.jobs.yearly import YearlyMarts
 from ratewright.plans.catalog import PLANS
 from ratewright.quality.suite import DataTest
@@ -55,6 +58,8 @@ _ARGUMENTS = {
     "plan": {"choices": list(PLANS), "metavar": "plan", "help": "a name from the list command"},
     "job": {"choices": list(STREAMS)},
     "statement": {"help": "Spark SQL over the layers, such as policy_base or mart_by_age"},
+    "night": {"type": date.fromisoformat, "help": "the last night to take in, as 2019-12-31"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "a moment, as 2019-12-31T12:00Z"},
     "--regions": {"metavar": "TABLES", "help": "folder with a region_lookup; default: France"},
     "--baseline": {"type": int, "help": "cleaned policies to expect; default: as last published"},
     "--cap": {"type": float, "default": CLAIM_CAP, "help": "large-loss cap per claim, in euros"},
@@ -201,6 +206,34 @@ def _update_heatmap(call: _Call) -> None:
     call.present(mart.read())
 
 
+@_command("keep-history", "tables", "warehouse", "delivery")
+def _keep_history(call: _Call) -> None:
+    """Add policy changes to the stored history, which starts from the cleaned book."""
+    history = PolicyHistory(call.store, call.book.regions)
+    if not history.exists():
+        history.start_from(call.book.policies())
+    history.apply(call.records("policy_feed"))
+
+
+@_command("show-history", "tables", "warehouse", "--as-of", *_RESULT)
+def _show_history(call: _Call) -> None:
+    """Show the stored periods of all policies, or the book as of one moment."""
+    history = PolicyHistory(call.store, call.book.regions)
+    call.present(history.as_of(call.as_of) if call.as_of else history.read())
+
+
+@_command("nightly", "tables", "warehouse", "night", "--cap")
+def _nightly(call: _Call) -> None:
+    """Take in both feeds up to a night, and store each night's marts as a vintage."""
+    book = call.book
+    vintages = MartVintages(call.store, book.regions, book.cap)
+    if not vintages.exists():
+        vintages.start_from(book)
+    feeds = (book.tables[name] for name in ("policy_feed", "claim_feed"))
+    if blocked := vintages.catch_up(*feeds, call.night):
+        raise publish.BlockedError("The quality gate failed on " + ", ".join(map(str, blocked)))
+
+
 @_command("check-delivery", "tables", "warehouse", "delivery", *_RESULT)
 def _check_delivery(call: _Call) -> int:
     """Record a policy delivery's counts, and show each night against the one before."""

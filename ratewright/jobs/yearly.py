@@ -71,7 +71,7 @@ class YearlyMarts:
 
     def store(self, cells: DataFrame, run_no: int) -> None:
         """Replace the years that the cells have, with no checks and no entry in the ledger."""
-        for name, rows in all_marts(cells, by_year=True).items():
+        for name, rows in all_marts(cells, by=["accident_year"]).items():
             stamped = rows.withColumn("run_no", F.lit(run_no))
             self._warehouse.replace_partitions(self.table_name(name), stamped, "accident_year")
 

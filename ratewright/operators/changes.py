@@ -1,5 +1,7 @@
 """Reducing change feeds to the record that decides, whatever the order of arrival."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,16 +30,22 @@ def unusable_policy_changes(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", _unusable_because()).dropna(subset="reason")
 
 
-def deciding_policy_changes(records: DataFrame, regions: DataFrame) -> DataFrame:
-    """Each policy's latest usable record, staged, with its version and whether it ``cancelled``."""
+def deciding_policy_changes(
+    records: DataFrame, regions: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
+    """Each policy's latest usable record, staged, with its version and whether it ``cancelled``.
+
+    With ``per``, there is one for each value of those columns, such as each night.
+    """
     usable = records.where(_unusable_because().isNull()).select(
         *cleaning.STAGED_NAMES,
         *POLICY_VERSION,
+        *per,
         (F.col("change_type") == "cancel").alias("cancelled"),
     )
-    latest = cleaning.conform_policies(latest_per_key(usable, ["idpol"], POLICY_VERSION))
+    latest = cleaning.conform_policies(latest_per_key(usable, ["idpol", *per], POLICY_VERSION))
     staged = cleaning.canonicalize_region(latest, regions).select("*", accident_year())
-    return staged.select(*cleaning.POLICY_COLUMNS, *POLICY_VERSION, "cancelled")
+    return staged.select(*cleaning.POLICY_COLUMNS, *POLICY_VERSION, *per, "cancelled")
 
 
 def newer_policy_changes(changes: DataFrame, held: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import (
+    EXACT,
     full_sum,
     full_value,
     or_zero,
@@ -35,6 +36,9 @@ MEASURES = (
     "relativity",
 )
 CELL_SUMS = ("policy_count", "exposure", "exposure_rest", "losses", "losses_rest")
+SUM_TYPES = f"""
+    policy_count bigint, exposure {EXACT}, exposure_rest double, losses {EXACT}, losses_rest double
+"""
 
 
 def mart_keys(name: str) -> list[str]:
@@ -91,16 +95,15 @@ def with_measures(cells: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def mart(cells: DataFrame, name: str, by_year: bool = False) -> DataFrame:
-    """The named mart. With ``by_year``, relativity is against the row's own accident year."""
-    keys = mart_keys(name)
-    within = ["accident_year"] if by_year else []
-    return with_measures(roll_up(cells, keys), within).select(*keys, *MEASURES)
+def mart(cells: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """The named mart. Each value of ``by``, such as each year, has its own relativities."""
+    keys = list(dict.fromkeys([*by, *mart_keys(name)]))
+    return with_measures(roll_up(cells, keys), by).select(*keys, *MEASURES)
 
 
-def all_marts(cells: DataFrame, by_year: bool = False) -> dict[str, DataFrame]:
+def all_marts(cells: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The three marts by name, from cells that have all three bands."""
-    return {name: mart(cells, name, by_year) for name in MART_BANDS}
+    return {name: mart(cells, name, by) for name in MART_BANDS}
 
 
 def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,9 +1,12 @@
 """The change feeds taken in as they arrived, in several runs against the same stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewright.book import Book
 from ratewright.jobs.feeds import ClaimTable, IncrementalMart, PolicyTable
+from ratewright.jobs.history import PolicyHistory
+from ratewright.jobs.vintages import MartVintages
 from ratewright.sources.archive import deliveries
 from ratewright.sources.warehouse import Warehouse
 
@@ -34,3 +37,24 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     for delivery in deliveries(spark, folder, "policy_feed"):
         mart.apply(delivery)
     return mart.read()
+
+
+def policy_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each policy with the period in which it was valid."""
+    book = Book.open(spark, folder)
+    history = PolicyHistory(Warehouse.scratch(spark, "feed"), book.regions)
+    history.start_from(book.policies())
+    for delivery in deliveries(spark, folder, "policy_feed"):
+        history.apply(delivery)
+    return history.read()
+
+
+def mart_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """The three marts as they stood after each night of policy changes and claim valuations."""
+    book = Book.open(spark, folder)
+    vintages = MartVintages(Warehouse.scratch(spark, "feed"), book.regions)
+    vintages.start_from(book)
+    for delivery in deliveries(spark, folder, "policy_feed"):
+        if last_night := delivery.agg(F.max("delivered_on")).first()[0]:
+            vintages.catch_up(delivery, book.tables["claim_feed"], last_night)
+    return vintages.read()

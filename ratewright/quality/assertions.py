@@ -62,12 +62,13 @@ def mart_total(mart: str, column: str) -> Column:
 
 
 def reconcile_exposure(
-    marts: Mapping[str, DataFrame], tolerance: float = EXPOSURE_TOLERANCE
+    marts: Mapping[str, DataFrame], tolerance: float = EXPOSURE_TOLERANCE, by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row with the exposure of the ``EXPOSURE_MARTS``, and whether the two agree."""
+    """The exposure of the ``EXPOSURE_MARTS``, and whether the two agree, per value of ``by``."""
     by_age, by_bonus_malus = (mart_total(name, "earned_exposure") for name in EXPOSURE_MARTS)
     gap = F.abs(by_age - by_bonus_malus)
-    return stack_marts({name: marts[name] for name in EXPOSURE_MARTS}).agg(
+    both = stack_marts({name: marts[name] for name in EXPOSURE_MARTS})
+    return both.groupBy(*by).agg(
         F.coalesce(gap <= exact_literal(tolerance), F.lit(False)).alias("passed"),
         rounded(by_age, 2).alias("age_mart_exposure_py"),
         rounded(by_bonus_malus, 2).alias("bm_mart_exposure_py"),

@@ -1,11 +1,12 @@
 """The four checks that must pass before marts are published.
 
 All of them read the cells of :meth:`ratewright.Book.compute_cells`, so checking a build costs no
-further pass over the policies.
+further pass over the policies. With ``by``, the cells of several books are checked side by side.
 """
 
 from collections.abc import Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +23,17 @@ from ratewright.sources.tables import small_table
 IMBALANCE_LIMIT_PCT = 50.0
 
 
-def row_count_check(cells: DataFrame, baseline: int, floor: float = VOLUME_FLOOR) -> DataFrame:
+def _least_count(baseline: int, floor: float = VOLUME_FLOOR) -> int:
+    return int(baseline * Decimal(str(floor)))
+
+
+def row_count_check(
+    cells: DataFrame, baseline: int, floor: float = VOLUME_FLOOR, by: Sequence[str] = ()
+) -> DataFrame:
     """Catch a partial extract: fewer policies than ``floor`` times the baseline. Growth passes."""
-    threshold = int(baseline * Decimal(str(floor)))
+    threshold = _least_count(baseline, floor)
     count = or_zero(F.sum("policy_count"))
-    return cells.agg(
+    return cells.groupBy(*by).agg(
         (count >= threshold).alias("passed"),
         count.alias("row_count"),
         F.lit(baseline).cast("long").alias("baseline"),
@@ -35,43 +42,51 @@ def row_count_check(cells: DataFrame, baseline: int, floor: float = VOLUME_FLOOR
     )
 
 
-def null_rate_check(cells: DataFrame, limit_pct: float = NULL_RATE_LIMIT_PCT) -> DataFrame:
+def null_rate_check(
+    cells: DataFrame, limit_pct: float = NULL_RATE_LIMIT_PCT, by: Sequence[str] = ()
+) -> DataFrame:
     """Catch a feed that has stopped sending the bonus-malus of part of the book."""
     count = or_zero(F.sum("policy_count"))
     missing = or_zero(F.sum(F.when(F.col("no_bonus_malus"), F.col("policy_count"))))
-    return cells.agg(
+    return cells.groupBy(*by).agg(
         (missing * 100 <= count * exact_literal(limit_pct)).alias("passed"),
         or_zero(rounded_ratio(missing * 100, count, 4)).alias("null_rate_pct"),
         F.lit(float(limit_pct)).alias("threshold_pct"),
     )
 
 
-def exposure_check(cells: DataFrame, tolerance: float = EXPOSURE_TOLERANCE) -> DataFrame:
+def exposure_check(
+    cells: DataFrame, tolerance: float = EXPOSURE_TOLERANCE, by: Sequence[str] = ()
+) -> DataFrame:
     """Catch a mart that loses or repeats policies: two marts must show the same exposure."""
-    return reconcile_exposure({name: mart(cells, name) for name in EXPOSURE_MARTS}, tolerance)
+    marts = {name: mart(cells, name, by) for name in EXPOSURE_MARTS}
+    return reconcile_exposure(marts, tolerance, by)
 
 
 def balance_check(
-    cells: DataFrame, limit_pct: float = IMBALANCE_LIMIT_PCT, expected: Sequence[int] = ()
+    cells: DataFrame,
+    limit_pct: float = IMBALANCE_LIMIT_PCT,
+    expected: Sequence[int] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Catch a lopsided split into accident years. A book without policies fails.
 
-    Only years with policies are compared, unless ``expected`` names years that must be there.
-    Each of those also gets a column ``rows_<year>``.
+    Only years with policies are compared, unless ``expected`` names years that a single book must
+    have. Each of those also gets a column ``rows_<year>``.
     """
-    years = cells.select("accident_year", "policy_count")
+    years = cells.select(*by, "accident_year", "policy_count")
     if expected:
         zeros = small_table(cells.sparkSession, [(year, 0) for year in expected], years.schema)
         years = years.unionByName(zeros)
-    everything = Window.partitionBy()
-    counts = years.groupBy("accident_year").agg(F.sum("policy_count").alias("rows"))
+    everything = Window.partitionBy(*by)
+    counts = years.groupBy(*by, "accident_year").agg(F.sum("policy_count").alias("rows"))
     counts = counts.withColumns(
         {"all_rows": F.sum("rows").over(everything), "years": F.count("*").over(everything)}
     )
     # |rows - mean| / mean, with both parts times the number of years to stay in whole numbers.
     gap = F.abs(F.col("rows") * F.col("years") - F.col("all_rows"))
     worst_pct, all_rows = F.max(gap) * 100, or_zero(F.sum("rows"))
-    return counts.agg(
+    return counts.groupBy(*by).agg(
         ((all_rows > 0) & (worst_pct <= all_rows * exact_literal(limit_pct))).alias("passed"),
         *(sum_in_year(year, "rows").alias(f"rows_{year}") for year in expected),
         rounded_ratio(all_rows, F.count("*"), 1).alias("mean_rows"),
@@ -81,16 +96,17 @@ def balance_check(
     )
 
 
-def gate_report(cells: DataFrame, baseline: int) -> DataFrame:
+def gate_report(cells: DataFrame, baseline: int, by: Sequence[str] = ()) -> DataFrame:
     """One row per check; ``published`` is true on all of them exactly when all four pass."""
     checks = {
-        "row_count": (row_count_check(cells, baseline), "row_count", "threshold_90pct"),
-        "null_rate": (null_rate_check(cells), "null_rate_pct", "threshold_pct"),
-        "exposure_reconcile": (exposure_check(cells), "absolute_diff_py", "tolerance_py"),
-        "partition_balance": (balance_check(cells), "worst_deviation_pct", "threshold_pct"),
+        "row_count": (row_count_check(cells, baseline, by=by), "row_count", "threshold_90pct"),
+        "null_rate": (null_rate_check(cells, by=by), "null_rate_pct", "threshold_pct"),
+        "exposure_reconcile": (exposure_check(cells, by=by), "absolute_diff_py", "tolerance_py"),
+        "partition_balance": (balance_check(cells, by=by), "worst_deviation_pct", "threshold_pct"),
     }
     report = union_all(
         result.select(
+            *by,
             F.lit(name).alias("check_name"),
             F.col(observed).cast("double").alias("observed"),
             F.col(threshold).cast("double").alias("threshold"),
@@ -99,7 +115,33 @@ def gate_report(cells: DataFrame, baseline: int) -> DataFrame:
         )
         for name, (result, observed, threshold) in checks.items()
     )
-    return report.withColumn("published", F.bool_and("passed").over(Window.partitionBy()))
+    return report.withColumn("published", F.bool_and("passed").over(Window.partitionBy(*by)))
+
+
+class Succession(NamedTuple):
+    """The reports of several books, those that were blocked, and the baseline for the next."""
+
+    report: DataFrame
+    blocked: list
+    baseline: int
+
+
+def successive_reports(cells: DataFrame, by: str, books: Sequence, baseline: int) -> Succession:
+    """Check the ``books``, values of column ``by``, each against the last one that passed."""
+    report = gate_report(cells, 0, [by])
+    found, rows, blocked = report.collect(), [], []
+    for book in books:
+        own = [row for row in found if row[by] == book] or gate_report(cells.limit(0), 0).collect()
+        checks = {row.check_name: {by: book, **row.asDict()} for row in own}
+        volume, least = checks["row_count"], float(_least_count(baseline))
+        volume.update(threshold=least, passed=volume["observed"] >= least)
+        if published := all(check["passed"] for check in checks.values()):
+            baseline = int(volume["observed"])
+        else:
+            blocked.append(book)
+        rows += [(check | {"published": published}).values() for check in checks.values()]
+    table = small_table(cells.sparkSession, rows, report.schema.toNullable())
+    return Succession(table.coalesce(1), blocked, baseline)
 
 
 def _worst_year(result: DataFrame) -> Column:

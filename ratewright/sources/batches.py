@@ -121,9 +121,12 @@ class KeyedTable:
         return self._without(snapshot, changes).unionByName(self._latest(changes))
 
     def rows_for(self, changed: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows held before a batch for the keys of ``changed``, which is read twice."""
-        current = self._current(before)
-        found = look_up(self._versions(current), changed.select(*self._keys))
+        """The rows held before a batch for the keys of ``changed``, which is read twice.
+
+        If it has only the leading key columns, all rows that agree in those are given.
+        """
+        current, keys = self._current(before), [key for key in self._keys if key in changed.columns]
+        found = look_up(self._versions(current), changed.select(keys))
         return self._latest(found) if any(current[:-1]) else found.drop("batch")
 
     def upsert(self, number: int, rows: DataFrame) -> None:

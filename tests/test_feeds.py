@@ -1,16 +1,20 @@
 """Stored tables that follow the feeds, through late records, replays and stops."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from ratewright import Book
 from ratewright.jobs.feeds import ClaimTable, IncrementalMart, PolicyTable
+from ratewright.jobs.history import PolicyHistory
 from ratewright.jobs.monitoring import DeliveryMonitor
+from ratewright.jobs.vintages import GATE_REPORTS, MartVintages
 from ratewright.sources.archive import deliveries
 from ratewright.sources.batches import BatchTable, KeyedTable
 from ratewright.sources.tables import small_table
 from tests.compare import assert_as_defined, assert_same_rows, rows_of
-from tests.samples import book, change, ids_in, policy, table
+from tests.samples import START, book, change, ids_in, policy, table, valuation
 from tests.stops import file_states, stop_at
 from tests.work import rows_scanned
 
@@ -145,3 +149,51 @@ def test_drift_is_judged_from_the_stored_counts_of_earlier_nights(spark, warehou
     for delivery in disorderly(spark, hostile_book, "policy_feed"):
         monitor.record(delivery)
     assert_as_defined(monitor.drift(), hostile_book, "delivery_volume_drift")
+
+
+def test_a_late_change_corrects_the_stored_periods(spark, warehouse):
+    def at(hour: int | None):
+        return hour and START + timedelta(hours=hour)
+
+    sample = book(spark, [policy(1), policy(None)])
+    history = PolicyHistory(warehouse, sample.regions)
+    history.start_from(sample.policies())
+    first = [change(1, 1, 5), change(2, 1, 7, "cancel"), change(3, 1, 9, drivage=41)]
+    late = [change(4, 1, 3, drivage=30), change(0, 1, 9, drivage=99), change(5, 2, 3, "cancel")]
+    for delivery in (first, late + first):
+        history.apply(table(spark, "policy_feed", delivery))
+
+    periods = [(None, 3, 40), (3, 5, 30), (5, 7, 40), (9, None, 41)]
+    expected = [(1, at(start), at(end), age) for start, end, age in periods]
+    assert_same_rows(history.read().select("idpol", "valid_from", "valid_to", "driv_age"), expected)
+    assert history.as_of(at(3)).first().driv_age == 30 and history.as_of(at(7)).isEmpty()
+
+
+def test_vintages_skip_a_blocked_night_and_survive_a_stop(spark, warehouse):
+    ids = ids_in(2019, 10)
+    sample = book(spark, [policy(n) for n in ids], [(ids[0], 1.0)])
+    cancelled = [change(10 + n, n, 24, "cancel") for n in ids[5:]]
+    restored = [change(900 + n, n, 48) for n in ids[6:]]
+    feeds = (
+        table(spark, "policy_feed", [change(1, ids[0], 0), *cancelled, *restored]),
+        table(spark, "claim_feed", [valuation(n, 7, 23 + n, 100.0 + n, ids[1]) for n in (0, 1)]),
+    )
+    first, second, third = (START.date() + timedelta(days=n) for n in range(3))
+    vintages = MartVintages(warehouse, sample.regions)
+    vintages.start_from(sample)
+
+    def stored() -> list[tuple]:
+        by_age = vintages.read().where("mart = 'mart_by_age'")
+        return sorted(rows_of(by_age.select("data_vintage", "policy_count", "total_capped_losses")))
+
+    assert vintages.catch_up(*feeds, first) == []
+    untouched = file_states(warehouse.root, f"data_vintage={first}")
+    with stop_at(DataFrameWriter, "parquet", "/runs/"):
+        vintages.catch_up(*feeds, third)
+    assert stored() == [(first, 10, 101.0)]
+
+    assert vintages.catch_up(*feeds, third) == [second]
+    assert vintages.catch_up(*feeds, third) == []
+    assert stored() == [(first, 10, 101.0), (third, 9, 102.0)]
+    assert warehouse.read(GATE_REPORTS).count() == 12
+    assert file_states(warehouse.root, f"data_vintage={first}") == untouched

@@ -3,13 +3,14 @@
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from ratewright.plans.catalog import PLANS
 from ratewright.plans.sql import defined_names
 from tests.compare import SPREAD_OUT, assert_as_defined, settings
-from tests.work import recorded_plans
+from tests.work import plan_of, recorded_plans
 
 # The books, and the session settings that each is compared under.
 BOOKS = {
@@ -29,12 +30,15 @@ def comparisons(request, spark) -> Iterator[dict[str, Future]]:
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name: str) -> None:
-        assert_as_defined(PLANS[name](spark, folder), folder, name)
-        assert not UNSCALABLE.search("".join(plans_so_far()))
+        result = PLANS[name](spark, folder)
+        assert_as_defined(result, folder, name)
+        assert not UNSCALABLE.search("".join([*plans_so_far(), plan_of(result)]))
 
+    # Recording plans everything twice, so the work behind stored results is seen on one book.
+    recording = recorded_plans() if request.param == "hostile_book" else nullcontext(list)
     with (
         settings(spark, BOOKS[request.param]),
-        recorded_plans() as plans_so_far,
+        recording as plans_so_far,
         ThreadPoolExecutor(max_workers=5) as pool,
     ):
         yield {name: pool.submit(compare, name) for name in names}

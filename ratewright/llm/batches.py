@@ -43,8 +43,10 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         start, used = stop, ends[stop - 1]
 
 
-def map_slices(rows: DataFrame, prepare: Callable[[], SliceFunction], columns: str) -> DataFrame:
-    """Turn each slice of ``rows``, which have a non-null ``text``, into rows of ``columns``.
+def map_slices(
+    rows: DataFrame, prepare: Callable[[], SliceFunction], columns: str, sized_by: str = "text"
+) -> DataFrame:
+    """Turn each slice of ``rows``, cut by the non-null ``sized_by``, into rows of ``columns``.
 
     ``prepare`` runs once in each task and returns the function for its slices.
     """
@@ -53,7 +55,7 @@ def map_slices(rows: DataFrame, prepare: Callable[[], SliceFunction], columns: s
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch[sized_by]):
                 yield pa.RecordBatch.from_pydict(compute(batch[part]), schema)
 
     return rows.mapInArrow(task, columns)

@@ -149,7 +149,9 @@ def encode_documents(
         return encode
 
     columns = "doc_id long, n_tokens long, token_ids binary"
-    return map_slices(id_and_text(docs), prepare, columns + ", decoded binary" * round_trip)
+    if round_trip:
+        columns += ", decoded binary"
+    return map_slices(id_and_text(docs), prepare, columns)
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -163,12 +165,12 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
         codec = Codec(model)
 
         def decode(batch: pa.RecordBatch) -> dict:
-            runs = batch["text"].to_pylist()
+            runs = batch["token_ids"].to_pylist()
             whole = [ids[: len(ids) - len(ids) % ID_TYPE.itemsize] for ids in runs]
             return {"doc_id": batch["doc_id"], "decoded": codec.decode(whole)}
 
         return decode
 
-    ids = F.coalesce("token_ids", F.lit(b"")).alias("text")
+    ids = F.coalesce("token_ids", F.lit(b"")).alias("token_ids")
     rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), ids)
-    return map_slices(rows, prepare, "doc_id long, decoded binary")
+    return map_slices(rows, prepare, "doc_id long, decoded binary", sized_by="token_ids")

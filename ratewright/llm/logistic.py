@@ -3,6 +3,7 @@
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ class SparseRows:
     shape: tuple[int, int]
 
     @classmethod
-    def counting(cls, rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]):
+    def counting(cls, rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> Self:
         """How often each pair of row and column is listed."""
         kind = np.int32 if shape[0] * shape[1] < 2**31 else np.int64
         keys = rows.astype(kind) * kind(shape[1]) + columns.astype(kind)
@@ -32,20 +33,20 @@ class SparseRows:
         return cls(found_in, pairs - found_in * shape[1], counts.astype(np.float32), shape)
 
     @classmethod
-    def from_dense(cls, matrix: np.ndarray):
+    def from_dense(cls, matrix: np.ndarray) -> Self:
         """The entries of an ordinary matrix."""
         rows, columns = np.nonzero(matrix)
         return cls(rows, columns, matrix[rows, columns].astype(np.float32), matrix.shape)
 
     @classmethod
-    def from_arrow(cls, packed: pa.ChunkedArray, width: int):
+    def from_arrow(cls, packed: pa.ChunkedArray, width: int) -> Self:
         """Read a column of type ``SPARSE_ROW``."""
         columns, values = packed.combine_chunks().flatten()
         entries = (pc.list_parent_indices(columns), columns.flatten(), values.flatten())
         return cls(*(part.to_numpy() for part in entries), (len(packed), width))
 
     @classmethod
-    def joined(cls, parts: Sequence["SparseRows"], axis: int):
+    def joined(cls, parts: Sequence[Self], axis: int) -> Self:
         """Put matrices below each other (axis 0) or side by side (axis 1)."""
         starts = np.cumsum([0, *(part.shape[axis] for part in parts)]).tolist()
         height, width = parts[0].shape

@@ -9,7 +9,7 @@ from ratewright import Book, cli, session
 from ratewright.jobs.feeds import ClaimTable, PolicyTable
 from ratewright.plans.catalog import PLANS
 from tests.compare import assert_as_defined
-from tests.samples import change, policy, table, write_delivery
+from tests.samples import change, policy, table, write_delivery, write_tables
 
 
 def test_list_describes_every_plan(capsys):
@@ -81,6 +81,25 @@ def test_a_short_delivery_is_signalled(spark, warehouse, hostile_book, tmp_path)
     assert statuses == [0, 0, cli.TESTS_FAILED]
 
 
+@pytest.fixture
+def changed_book(tmp_path_factory) -> str:
+    """One policy, which loses its bonus-malus on the morning of 1 December 2019."""
+    tables = {"raw_policies": [policy(1)], "policy_feed": [change(1, 1, 9, bonusmalus=None)]}
+    return write_tables(tmp_path_factory.mktemp("changed"), tables)
+
+
+def test_the_book_can_be_read_as_of_a_moment(spark, warehouse, changed_book, tmp_path):
+    places, output = [changed_book, warehouse.root], str(tmp_path / "out")
+    assert cli.main(["keep-history", *places, f"{changed_book}/policy_feed.parquet"]) == 0
+    moment = ["--as-of", "2019-12-01T08:59Z"]
+    assert cli.main(["show-history", *places, *moment, "--output", output]) == 0
+    assert [row.bonus_malus for row in spark.read.parquet(output).collect()] == [50]
+
+
+def test_a_blocked_night_is_signalled(warehouse, changed_book):
+    assert cli.main(["nightly", changed_book, warehouse.root, "2019-12-01"]) == cli.BLOCKED
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     """A made-up stand-in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)

@@ -7,6 +7,7 @@ tie, which is the merge rule of byte-level BPE. Nothing is trained and nothing i
 
 import base64
 import struct
+import unicodedata
 from collections.abc import Mapping
 from itertools import chain, filterfalse
 from pathlib import Path
@@ -18,6 +19,8 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from ratewright.llm.batches import SliceFunction, id_and_text, map_slices
 from ratewright.llm.tokens import ID_TYPE, cut_ids
@@ -91,12 +94,23 @@ class Codec:
 
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._pre_tokens = regex.compile(pattern).findall
+        self._matches = regex.compile(pattern).findall
+        self._splitter = Split(Regex(pattern), "removed", invert=True)
         self._known: dict[str, bytes] = {}
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
         self._piece_ids = {piece: [rank] for rank, piece in enumerate(pieces)}
         self._token_bytes = pa.array(map(_as_bytes, pieces), pa.binary())
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        """The matches of the pattern.
+
+        Whether a recently added character is a letter depends on an engine's Unicode version. A
+        text with one takes the slower engine of ``tokenizers``, whose version is that of tiktoken.
+        """
+        if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+            return self._matches(text)
+        return [match for match, _ in self._splitter.pre_tokenize_str(text)]
+
     def _merge(self, pre_tokens: list[str]) -> list[bytes]:
         mapped = [_as_piece(pre_token.encode()) for pre_token in pre_tokens]
         merged = self._processor.encode(mapped, num_threads=1)

@@ -34,17 +34,26 @@ def codec() -> byte_bpe.Codec:
     return byte_bpe.Codec(MODEL)
 
 
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+CHARACTERS = st.characters(exclude_categories=["Cs"])
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(text=st.text(ASSIGNED | st.sampled_from(" \n\t'stel0a.")))
+@given(text=st.text(CHARACTERS | st.sampled_from(" \n\t'stel0a.")))
 def test_any_text_is_encoded_as_by_tiktoken_and_decoded_again(codec, text):
     encoded = codec.encode([text])
     assert encoded == [expected_ids(text)]
     assert codec.decode(encoded).to_pylist() == [text.encode()]
 
 
+def test_letters_of_any_unicode_version_are_split_as_by_tiktoken(codec):
+    points = [*range(0x80, 0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x40000, 16)]
+    runs = (points[start : start + 64] for start in range(0, len(points), 64))
+    # The contraction is a token after a letter or digit, and is cut in two after any other mark.
+    texts = ["".join(f"{chr(point)}'s  " for point in run) for run in runs]
+    encoded = codec.encode(texts)
+    assert [text for text, ids in zip(texts, encoded) if ids != expected_ids(text)] == []
+
+
 def test_ties_merge_leftmost_and_a_whole_token_needs_no_merges():
     ranks = {**BYTES, b"aa": 256, b"xyz": 257}
     texts = ["aaa", "aaaaa", "xyz", "xyzz"]

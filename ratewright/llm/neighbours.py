@@ -2,7 +2,8 @@
 
 Every vector is entered in one bucket of each table. A query probes its nearest buckets, whose
 members are ranked exactly. How many it must probe depends on the data, so that is measured against
-brute force on a few of the queries first.
+brute force on a few of the queries first. Copies of a vector tie, so however many there are, only
+the few with the smallest ids can be anyone's neighbours and need be compared.
 """
 
 import logging
@@ -46,6 +47,21 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return by_id.agg(F.min("embedding").alias("embedding"))
 
 
+def contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among any query's ``k`` nearest: of equal vectors, the first ``k + 1``.
+
+    Ties go to the smaller id, and one of those may be the query itself. Only ids and 128-bit
+    digests are shuffled, and each task sends at most ``k + 1`` of them for a vector.
+    """
+    digest = F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("a", "b")))
+    keyed = rows.withColumn("digest", digest)
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    numbered = keyed.select("digest", F.col("vec_id").alias("last_id"), copy.alias("copy"))
+    lasts = stored(numbered.where(F.col("copy") == k + 1).drop("copy"), "copies")
+    marked = keyed.join(broadcast_if_few(lasts, _BROADCAST_BUCKETS), "digest", "left")
+    return marked.where("last_id IS NULL OR vec_id <= last_id").select(rows.columns)
+
+
 def exact_neighbours(
     rows: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -97,21 +113,24 @@ class NeighbourIndex:
         every row, so it gets fewer than ``k`` only if there are no more. No rows give no rows.
         """
         queries = stored(usable_vectors(queries), "queries")
-        probes = self._probes_needed(queries, k, target_recall, tuning_queries)
+        rows = contenders(self.entries, k)
+        probes = self._probes_needed(rows, queries, k, target_recall, tuning_queries)
         probing = stored(_with_buckets(queries, self.hashing, probes), "probes")
-        found = stored(_nearest_in_buckets(self.entries, probing, k, self._block_rows), "found")
+        found = stored(_nearest_in_buckets(rows, probing, k, self._block_rows), "found")
 
         served = found.where(F.col("rank") == k).select("query_id")
         short = stored(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"), "short")
         if short.isEmpty():
             return found
-        completed = exact_neighbours(self.entries, short, k, self._block_rows)
+        completed = exact_neighbours(rows, short, k, self._block_rows)
         return found.join(served, "query_id", "left_semi").unionByName(completed)
 
-    def _probes_needed(self, queries: DataFrame, k: int, target: float, sample_size: int) -> int:
+    def _probes_needed(
+        self, rows: DataFrame, queries: DataFrame, k: int, target: float, sample_size: int
+    ) -> int:
         """The fewest probes per table that give a sample of the queries the target recall."""
         sample = stored(queries.orderBy(F.xxhash64("vec_id")).limit(sample_size), "tuning")
-        exact = exact_neighbours(self.entries, sample, k, self._block_rows)
+        exact = exact_neighbours(rows, sample, k, self._block_rows)
         true_pairs = self.entries.join(F.broadcast(exact), "vec_id").select("query_id", "buckets")
         homes = dict(true_pairs.groupBy("query_id").agg(F.collect_list("buckets")).collect())
         cases = [

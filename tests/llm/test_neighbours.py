@@ -1,6 +1,7 @@
 """Cross-polytope hashing, and the search against brute force."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from ratewright.llm import neighbours, queries
 from ratewright.llm.cross_polytope import CrossPolytopeHash, hadamard
 from ratewright.sources.tables import small_table
 from tests.compare import assert_same_rows, rows_of
+from tests.work import recorded_plans
 
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
 
@@ -67,6 +69,20 @@ def test_a_crowd_of_equal_vectors_is_ranked_in_blocks_with_ties_to_the_smaller_i
     assert sorted(rows_of(found)) == brute_force(vectors, range(0, 150, 2), 7)
 
 
+def test_only_the_first_copies_of_a_vector_are_compared_and_no_neighbour_is_lost(spark):
+    vectors = np.random.default_rng(3).normal(size=(300, 10)).astype(np.float32)
+    vectors[::3], vectors[1:24:3] = 4 * vectors[0], vectors[1]
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index = neighbours.NeighbourIndex(rows)
+    with recorded_plans() as plans_so_far:
+        compared = {row.vec_id for row in neighbours.contenders(index.entries, 7).collect()}
+        assert re.search("WindowGroupLimit.*Partial", "".join(plans_so_far()))
+    assert index.entries.count() == 300
+    assert compared == set(range(300)) - set(range(24, 300, 3))
+    found = index.search(rows.where("vec_id % 2 = 0"), 7, target_recall=1.0)
+    assert sorted(rows_of(found)) == brute_force(vectors, range(0, 300, 2), 7)
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [-1.0]), (3, [0.0, 2.0, 5.0])]
     rows = embeddings(spark, [*usable, (None, [1.0, 1.0]), *enumerate(UNUSABLE, 10)])

@@ -69,6 +69,16 @@ def assign_shards(
     return result.toDF("doc", "placing").select("doc.*", "placing.*")
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write the result of ``assign_shards`` as Parquet, in a ``shard=<n>`` folder for each shard.
+
+    A large shard is written by many tasks. Its files, read in the order of their names, give its
+    rows by ``slot``. A shard without rows gets no folder, and an existing ``folder`` is refused.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.parquet(folder, partitionBy="shard", compression="zstd")
+
+
 def _edges(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Each usable link in both directions, and a loop on every linked node."""
     nameable = stored(rows.groupBy("node").count().where("count = 1").select("node"), "nodes")

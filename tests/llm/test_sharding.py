@@ -4,7 +4,9 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from ratewright.llm import queries, sharding
 from ratewright.sources.tables import small_table
@@ -59,6 +61,21 @@ def test_communities_are_found_by_swaps_between_full_shards(spark):
     assert sum(shard[one] != shard[other] for one, other in links) < cut_at_random / 2
 
 
+def test_the_files_of_a_shard_hold_its_rows_in_order(spark, tmp_path):
+    columns = ("string(id) AS text", "id % 2 AS shard", "id div 2 AS slot")
+    placed = spark.range(600).selectExpr(*columns)
+    with settings(spark, {**SPREAD_OUT, "spark.sql.shuffle.partitions": "6"}):
+        sharding.write_shards(placed.repartition(3), str(tmp_path / "shards"))
+    for shard in range(2):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("part-*.parquet"))
+        texts = [text for file in files for text in pq.read_table(file)["text"].to_pylist()]
+        assert len(files) > 1 and texts == [str(n) for n in range(shard, 600, 2)]
+    with pytest.raises(AnalysisException):
+        sharding.write_shards(placed, str(tmp_path / "shards"))
+    sharding.write_shards(placed.limit(0), str(tmp_path / "none"))
+    assert not list((tmp_path / "none").glob("shard=*"))
+
+
 def test_no_rows_give_no_shards_and_no_shards_are_refused(spark):
     docs, links = documents(spark, []), small_table(spark, [], LINKS)
     assert sharding.assign_shards(docs, links, 3).isEmpty()

@@ -7,7 +7,7 @@ the few with the smallest ids can be anyone's neighbours and need be compared.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,15 @@ TUNING_QUERIES = 200
 
 _PROBES_AT_ONCE = 8192
 _QUERIES_AT_ONCE = 64
+_QUERIES_PER_MERGE = 1024
+_COMPONENTS_PER_BLOCK = 1 << 22
 _PRODUCTS_AT_ONCE = 1 << 20
-_BROADCAST_BUCKETS = 200_000
+_BROADCAST_KEYS = 200_000
 _SCORED = "query_id long, vec_id long, score double"
 
+# The query id, row id and score of some pairs.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _log = logging.getLogger(__name__)
 
 
@@ -40,11 +45,14 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     Null ids take no part, nor do vectors that are null, empty or zero or have a component that is
     null or not finite.
     """
+    by_id = _valid(rows).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    return by_id.agg(F.min("embedding").alias("embedding"))
+
+
+def _valid(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)
-    valid = rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
-    by_id = valid.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.min("embedding").alias("embedding"))
+    return rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
 
 
 def contenders(rows: DataFrame, k: int) -> DataFrame:
@@ -58,7 +66,7 @@ def contenders(rows: DataFrame, k: int) -> DataFrame:
     copy = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
     numbered = keyed.select("digest", F.col("vec_id").alias("last_id"), copy.alias("copy"))
     lasts = stored(numbered.where(F.col("copy") == k + 1).drop("copy"), "copies")
-    marked = keyed.join(broadcast_if_few(lasts, _BROADCAST_BUCKETS), "digest", "left")
+    marked = keyed.join(broadcast_if_few(lasts, _BROADCAST_KEYS), "digest", "left")
     return marked.where("last_id IS NULL OR vec_id <= last_id").select(rows.columns)
 
 
@@ -93,10 +101,9 @@ class NeighbourIndex:
         block_rows: int = BLOCK_ROWS,
         seed: int = 0,
     ):
-        vectors = stored(usable_vectors(rows), "vectors")
-        count, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        count, dimensions = _valid(rows).agg(F.count("*"), F.max(F.size("embedding"))).first()
         self.hashing = CrossPolytopeHash.draw(dimensions or 1, tables, count / bucket_rows, seed)
-        self.entries = stored(_with_buckets(vectors, self.hashing, 1), "index")
+        self.entries = stored(_with_buckets(usable_vectors(rows), self.hashing, 1), "index")
         self._block_rows = block_rows
 
     def search(
@@ -116,7 +123,8 @@ class NeighbourIndex:
         rows = contenders(self.entries, k)
         probes = self._probes_needed(rows, queries, k, target_recall, tuning_queries)
         probing = stored(_with_buckets(queries, self.hashing, probes), "probes")
-        found = stored(_nearest_in_buckets(rows, probing, k, self._block_rows), "found")
+        nearest = _nearest_in_buckets(rows, probing, k, self._block_rows, self._cell_buckets())
+        found = stored(nearest, "found")
 
         served = found.where(F.col("rank") == k).select("query_id")
         short = stored(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"), "short")
@@ -125,6 +133,13 @@ class NeighbourIndex:
         completed = exact_neighbours(rows, short, k, self._block_rows)
         return found.join(served, "query_id", "left_semi").unionByName(completed)
 
+    def _cell_buckets(self) -> int:
+        """As many buckets as a task can hold, while every task still gets a few cells."""
+        tables, *_, width = self.hashing.signs.shape
+        tasks = int(self.entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fitting = _COMPONENTS_PER_BLOCK // (self._block_rows * width)
+        return max(1, min(fitting, tables * self.hashing.buckets_per_table // (2 * tasks)))
+
     def _probes_needed(
         self, rows: DataFrame, queries: DataFrame, k: int, target: float, sample_size: int
     ) -> int:
@@ -176,35 +191,30 @@ def _with_buckets(rows: DataFrame, hashing: CrossPolytopeHash, probes: int) -> D
     return rows.withColumn("buckets", buckets("embedding"))
 
 
-def _nearest_in_buckets(rows: DataFrame, queries: DataFrame, k: int, block_rows: int) -> DataFrame:
+def _nearest_in_buckets(
+    rows: DataFrame, queries: DataFrame, k: int, block_rows: int, cell_buckets: int = 1
+) -> DataFrame:
     """Each query's ``k`` best among the rows with which it shares one of its ``buckets``.
 
-    Both sides of a crowded bucket are cut into blocks, and each pair of blocks is its own group.
+    Runs of ``cell_buckets`` buckets form a cell. A query is sent to a cell once and gets ``k`` rows
+    back, however many of its buckets it probes. Both sides of a crowded cell are cut into blocks,
+    and each pair of blocks is its own group.
     """
 
-    def blocks_of(side: str) -> Column:
-        return F.ceil(F.count_if(F.col("side") == side) / block_rows).alias(f"{side}_blocks")
-
-    def listed(vectors: DataFrame, side: str) -> DataFrame:
-        bucket = F.explode("buckets").alias("bucket")
-        return vectors.select(F.lit(side).alias("side"), bucket, "vec_id", "embedding")
-
     def block(side: str) -> Column:
         """A vector lies in one block of its own side and meets all those of the other."""
         count = F.greatest(f"{side}_blocks", F.lit(1))
-        own = F.array(F.pmod(F.xxhash64("vec_id", "bucket"), count))
+        own = F.array(F.pmod(F.xxhash64("vec_id", "cell"), count))
         every = F.sequence(F.lit(0).cast("long"), count - 1)
         return F.explode(F.when(F.col("side") == side, own).otherwise(every))
 
     def rank(group: pa.Table) -> pa.Table:
         return _rank_block(group, k)
 
-    both = listed(rows, "row").unionByName(listed(queries, "query"))
-    sizes = both.groupBy("bucket").agg(blocks_of("row"), blocks_of("query"))
-    crowded = stored(sizes.where("greatest(row_blocks, query_blocks) > 1"), "crowded")
-    dealt = both.join(broadcast_if_few(crowded, _BROADCAST_BUCKETS), "bucket", "left")
+    both = _in_cells(rows, "row", cell_buckets).union(_in_cells(queries, "query", cell_buckets))
+    dealt = _with_block_counts(both, block_rows * cell_buckets)
     dealt = dealt.withColumn("row_block", block("row")).withColumn("query_block", block("query"))
-    groups = dealt.drop("row_blocks", "query_blocks").groupBy("bucket", "row_block", "query_block")
+    groups = dealt.drop("row_blocks", "query_blocks").groupBy("cell", "row_block", "query_block")
 
     # A dense rank, because several tables may find the same pair.
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -213,22 +223,85 @@ def _nearest_in_buckets(rows: DataFrame, queries: DataFrame, k: int, block_rows:
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()
 
 
+def _in_cells(vectors: DataFrame, side: str, cell_buckets: int) -> DataFrame:
+    """A row for each cell in which a vector has ``buckets``, with only those."""
+
+    def cell_of(bucket: Column) -> Column:
+        return F.call_function("div", bucket, F.lit(cell_buckets))
+
+    cells = F.array_distinct(F.transform("buckets", cell_of))
+    inside = F.filter("buckets", lambda bucket: cell_of(bucket) == F.col("cell"))
+    return vectors.withColumn("cell", F.explode(cells)).select(
+        "cell", F.lit(side).alias("side"), inside.alias("buckets"), "vec_id", "embedding"
+    )
+
+
+def _with_block_counts(both: DataFrame, block_rows: int) -> DataFrame:
+    """Add into how many blocks each side of a vector's cell is cut, where null means one.
+
+    If the two sides meet in few enough cells to broadcast, all other cells are left out before the
+    shuffle, so that a few queries move only a small part of a large index.
+    """
+
+    def blocks_of(side: str) -> Column:
+        return F.ceil(F.count_if(F.col("side") == side) / block_rows).alias(f"{side}_blocks")
+
+    sizes = both.groupBy("cell").agg(blocks_of("row"), blocks_of("query"))
+    shared = stored(sizes.where("least(row_blocks, query_blocks) > 0"), "cells")
+    if shared.count() <= _BROADCAST_KEYS:
+        return both.join(F.broadcast(shared), "cell")
+    crowded = shared.where("greatest(row_blocks, query_blocks) > 1")
+    return both.join(broadcast_if_few(crowded, _BROADCAST_KEYS), "cell", "left")
+
+
+def _by_bucket(vectors: pa.Table) -> dict[int, np.ndarray]:
+    """The positions of the vectors that list each bucket."""
+    lists = vectors["buckets"].combine_chunks()
+    buckets, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    order = np.argsort(buckets, kind="stable")
+    names, starts = np.unique(buckets[order], return_index=True)
+    return dict(zip(names.tolist(), np.split(owners[order], starts[1:])))
+
+
 def _rank_block(group: pa.Table, k: int) -> pa.Table:
     rows, queries = (group.filter(pc.equal(group["side"], side)) for side in ("row", "query"))
-    row_ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-    members, probing = _matrix(rows["embedding"]), _matrix(queries["embedding"])
-    width = min(members.shape[1], probing.shape[1])
+    row_ids, members = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
+    homes = _by_bucket(rows)
+
+    def best_per_bucket(some: pa.Table) -> Iterator[_Pairs]:
+        query_ids, probing = some["vec_id"].to_numpy(), _matrix(some["embedding"])
+        width = min(members.shape[1], probing.shape[1])
+        probes = _by_bucket(some)
+        for bucket in probes.keys() & homes.keys():
+            candidates = row_ids[homes[bucket]], members[homes[bucket], :width]
+            for start in range(0, len(probes[bucket]), _QUERIES_AT_ONCE):
+                asking = probes[bucket][start : start + _QUERIES_AT_ONCE]
+                yield _best(query_ids[asking], probing[asking, :width], *candidates, k)
+
+    starts = range(0, len(queries), _QUERIES_PER_MERGE)
+    runs = (queries.slice(start, _QUERIES_PER_MERGE) for start in starts)
+    best = _joined(_top(*_joined(best_per_bucket(run)), k) for run in runs)
+    return pa.table(list(best), ["query_id", "vec_id", "score"])
+
+
+def _joined(parts: Iterable[_Pairs]) -> _Pairs:
+    none = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    return tuple(map(np.concatenate, zip(none, *parts)))
+
 
-    best = [(query_ids[:0], row_ids[:0], np.zeros(0))]
-    for start in range(0, len(queries) if len(rows) else 0, _QUERIES_AT_ONCE):
-        some = slice(start, start + _QUERIES_AT_ONCE)
-        best.append(_best(query_ids[some], probing[some, :width], row_ids, members[:, :width], k))
-    return pa.table([np.concatenate(part) for part in zip(*best)], ["query_id", "vec_id", "score"])
+def _top(query_ids: np.ndarray, row_ids: np.ndarray, scores: np.ndarray, k: int) -> _Pairs:
+    """Each query's ``k`` best distinct pairs, with ties to the smaller row id."""
+    order = np.lexsort((row_ids, -scores, query_ids))
+    this, last = order[1:], order[:-1]
+    repeats = (query_ids[this] == query_ids[last]) & (row_ids[this] == row_ids[last])
+    order = np.delete(order, np.flatnonzero(repeats) + 1)
+    kept = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
+    return query_ids[kept], row_ids[kept], scores[kept]
 
 
 def _best(
     query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarray, rows: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> _Pairs:
     """The ids and scores of each query's ``k`` best rows.
 
     The last digits of a matrix product depend on where a pair lies in it. It only draws up a
@@ -242,9 +315,7 @@ def _best(
     query, row = np.nonzero(is_other & ~(rough < cut[:, None]))
 
     scores = np.concatenate([np.zeros(0), *_exact_scores(queries, rows, query, row)])
-    order = np.lexsort((row_ids[row], -scores, query))
-    kept = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-    return query_ids[query[kept]], row_ids[row[kept]], scores[kept]
+    return _top(query_ids[query], row_ids[row], scores, k)
 
 
 def _exact_scores(

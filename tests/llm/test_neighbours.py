@@ -9,7 +9,7 @@ import pytest
 from ratewright.llm import neighbours, queries
 from ratewright.llm.cross_polytope import CrossPolytopeHash, hadamard
 from ratewright.sources.tables import small_table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, settings
 from tests.work import recorded_plans
 
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
@@ -83,6 +83,18 @@ def test_only_the_first_copies_of_a_vector_are_compared_and_no_neighbour_is_lost
     assert sorted(rows_of(found)) == brute_force(vectors, range(0, 300, 2), 7)
 
 
+def test_cells_blocks_and_broadcasts_do_not_change_the_result(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(600, 12)).astype(np.float32)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    asked = rows.where("vec_id % 50 = 0")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        in_large_cells = rows_of(neighbours.NeighbourIndex(rows).search(asked, 5, 0.7))
+    monkeypatch.setattr(neighbours, "_COMPONENTS_PER_BLOCK", 1)
+    monkeypatch.setattr(neighbours, "_BROADCAST_KEYS", 0)
+    by_bucket = neighbours.NeighbourIndex(rows, block_rows=16).search(asked, 5, 0.7)
+    assert len(in_large_cells) == 60 and sorted(rows_of(by_bucket)) == sorted(in_large_cells)
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [-1.0]), (3, [0.0, 2.0, 5.0])]
     rows = embeddings(spark, [*usable, (None, [1.0, 1.0]), *enumerate(UNUSABLE, 10)])

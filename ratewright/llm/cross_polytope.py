@@ -50,6 +50,10 @@ class CrossPolytopeHash:
         """The number of buckets in each table."""
         return math.prod(2 * count for count in self.axes)
 
+    def first(self, tables: int) -> "CrossPolytopeHash":
+        """Only the first tables, whose buckets keep their numbers."""
+        return CrossPolytopeHash(self.signs[:tables], self.axes)
+
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` nearest buckets as ``[vector, table, nearness]``; the first is its own."""
         scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)

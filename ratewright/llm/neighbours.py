@@ -2,12 +2,15 @@
 
 Every vector is entered in one bucket of each table. A query probes its nearest buckets, whose
 members are ranked exactly. How many it must probe depends on the data, so that is measured against
-brute force on a few of the queries first. Copies of a vector tie, so however many there are, only
-the few with the smallest ids can be anyone's neighbours and need be compared.
+brute force on a few of the queries first. Each table that is searched shuffles the vectors once
+more, so fewer tables are probed more deeply where that reaches the same recall for less.
+
+Copies of a vector tie, so however many there are, only the few with the smallest ids can be
+anyone's neighbours and need be compared.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,10 @@ BLOCK_ROWS = 2048
 TARGET_RECALL = 0.96
 TUNING_QUERIES = 200
 
+# One rotation alone can be unlucky for a group of queries that the tuning sample missed.
+_MIN_TABLES = 2
+# Roughly how many comparisons within a bucket cost as much as shuffling one vector.
+_COMPARISONS_PER_MOVE = 100
 _PROBES_AT_ONCE = 8192
 _QUERIES_AT_ONCE = 64
 _QUERIES_PER_MERGE = 1024
@@ -104,7 +111,7 @@ class NeighbourIndex:
         count, dimensions = _valid(rows).agg(F.count("*"), F.max(F.size("embedding"))).first()
         self.hashing = CrossPolytopeHash.draw(dimensions or 1, tables, count / bucket_rows, seed)
         self.entries = stored(_with_buckets(usable_vectors(rows), self.hashing, 1), "index")
-        self._block_rows = block_rows
+        self._count, self._block_rows = count, block_rows
 
     def search(
         self,
@@ -121,10 +128,13 @@ class NeighbourIndex:
         """
         queries = stored(usable_vectors(queries), "queries")
         rows = contenders(self.entries, k)
-        probes = self._probes_needed(rows, queries, k, target_recall, tuning_queries)
-        probing = stored(_with_buckets(queries, self.hashing, probes), "probes")
-        nearest = _nearest_in_buckets(rows, probing, k, self._block_rows, self._cell_buckets())
-        found = stored(nearest, "found")
+        needed = self._probes_needed(rows, queries, k, target_recall, tuning_queries)
+        tables, probes = self.cheapest(needed, queries.count())
+        _log.info("Searching %d tables with %d probes each, out of %s", tables, probes, needed)
+        probing = stored(_with_buckets(queries, self.hashing.first(tables), probes), "probes")
+        listed = rows.withColumn("buckets", F.slice("buckets", 1, tables))
+        sizes = self._block_rows, self._cell_buckets(tables)
+        found = stored(_nearest_in_buckets(listed, probing, k, *sizes), "found")
 
         served = found.where(F.col("rank") == k).select("query_id")
         short = stored(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"), "short")
@@ -133,17 +143,33 @@ class NeighbourIndex:
         completed = exact_neighbours(rows, short, k, self._block_rows)
         return found.join(served, "query_id", "left_semi").unionByName(completed)
 
-    def _cell_buckets(self) -> int:
+    def cheapest(self, probes_by_tables: Mapping[int, int], queries: int) -> tuple[int, int]:
+        """The numbers of tables and probes that serve so many queries with the least work."""
+        bucket_rows = self._count / self.hashing.buckets_per_table
+
+        def work(choice: tuple[int, int]) -> float:
+            tables, probes = choice
+            visits = queries * probes
+            comparisons = visits * bucket_rows
+            moves = visits + min(self._count, comparisons)
+            return tables * (moves + comparisons / _COMPARISONS_PER_MOVE)
+
+        return min(probes_by_tables.items(), key=work)
+
+    def _cell_buckets(self, tables: int) -> int:
         """As many buckets as a task can hold, while every task still gets a few cells."""
-        tables, *_, width = self.hashing.signs.shape
+        width = self.hashing.signs.shape[-1]
         tasks = int(self.entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fitting = _COMPONENTS_PER_BLOCK // (self._block_rows * width)
         return max(1, min(fitting, tables * self.hashing.buckets_per_table // (2 * tasks)))
 
     def _probes_needed(
         self, rows: DataFrame, queries: DataFrame, k: int, target: float, sample_size: int
-    ) -> int:
-        """The fewest probes per table that give a sample of the queries the target recall."""
+    ) -> dict[int, int]:
+        """By number of tables, the fewest probes in each that give a sample the target recall.
+
+        Numbers of tables that need far more probes than the whole index does are left out.
+        """
         sample = stored(queries.orderBy(F.xxhash64("vec_id")).limit(sample_size), "tuning")
         exact = exact_neighbours(rows, sample, k, self._block_rows)
         true_pairs = self.entries.join(F.broadcast(exact), "vec_id").select("query_id", "buckets")
@@ -154,20 +180,21 @@ class NeighbourIndex:
             if query_id in homes
         ]
 
-        limit = 16
+        most = len(self.hashing.signs)
+        choices = range(min(_MIN_TABLES, most), most + 1)
+        wanted, limit = min(target, 1.0) * sum(map(len, homes.values())), 2 * most
         while cases:
-            reached = np.concatenate([self._reached(*case, limit) for case in cases]).mean(axis=0)
-            if reached[-1] >= min(target, 1.0):
-                probes = int(np.argmax(reached >= min(target, 1.0))) + 1
-                _log.info("%d probes per table give recall %.3f", probes, reached[probes - 1])
-                return probes
+            enough = sum(self._reached(*case, limit) for case in cases) >= wanted
+            if enough[-1, : limit // most].any():
+                return {n: int(enough[n - 1].argmax()) + 1 for n in choices if enough[n - 1, -1]}
             limit *= 4
-        return 1
+        return dict.fromkeys(choices, 1)
 
     def _reached(self, query: np.ndarray, homes: np.ndarray, limit: int) -> np.ndarray:
-        """For each neighbour, whether 1, 2, ... ``limit`` probes find it in any table."""
+        """How many neighbours the first 1, 2, ... tables find with 1, 2, ... ``limit`` probes."""
         is_home = self.hashing.probes(query, limit) == homes[:, :, None]
-        return np.logical_or.accumulate(is_home.any(axis=1), axis=1)
+        in_any_table = np.logical_or.accumulate(is_home, axis=1)
+        return np.logical_or.accumulate(in_any_table, axis=2).sum(axis=0)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

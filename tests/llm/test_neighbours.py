@@ -44,6 +44,7 @@ def test_probes_start_at_the_own_bucket_and_can_reach_every_other():
     assert hashing.axes == (4, 2) and sorted(every[0].ravel()) == list(range(2 * size))
     for count in (1, 5):
         assert np.array_equal(hashing.probes(2.0**600 * vectors, count), every[:, :, :count])
+    assert np.array_equal(hashing.first(1).probes(vectors, 5), every[:, :1, :5])
 
 
 def test_recall_on_random_vectors_of_unequal_length_is_high(spark, tmp_path):
@@ -61,6 +62,14 @@ def test_recall_on_random_vectors_of_unequal_length_is_high(spark, tmp_path):
     assert np.allclose(table.score, products.sum(axis=1), rtol=1e-12)
 
 
+def test_more_tables_are_searched_only_where_they_save_enough_probes(spark):
+    vectors = np.random.default_rng(5).normal(size=(2000, 16)).astype(np.float32)
+    index = neighbours.NeighbourIndex(embeddings(spark, enumerate(vectors.tolist())))
+    assert index.cheapest({2: 18, 4: 8, 8: 4}, queries=100) == (2, 18)
+    assert index.cheapest({2: 30, 4: 8, 8: 2}, queries=2000) == (8, 2)
+    assert index.cheapest({2: 18, 4: 8, 8: 3}, queries=1) == (8, 3)
+
+
 def test_a_crowd_of_equal_vectors_is_ranked_in_blocks_with_ties_to_the_smaller_id(spark):
     vectors = np.random.default_rng(2).normal(size=(150, 10)).astype(np.float32)
     vectors[::3] = vectors[0]

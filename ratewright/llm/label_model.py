@@ -12,7 +12,9 @@ import numpy as np
 
 from ratewright.llm.logistic import sigmoid
 
-_PSEUDO_COUNT = 0.1
+# Every estimate is steadied by this many imagined rows, of which this share is in class 1.
+_PSEUDO_ROWS = 1.0
+_PSEUDO_SHARE = 0.1
 _MAX_ROUNDS = 100
 _TOLERANCE = 1e-6
 
@@ -26,10 +28,17 @@ class VoterTree:
 
     @classmethod
     def fit(cls, votes: np.ndarray, weights: np.ndarray) -> "VoterTree":
-        """The tree of greatest likelihood: the spanning tree of most mutual information."""
+        """The tree of greatest likelihood: the spanning tree of most mutual information.
+
+        Pairs are smoothed towards independence. If they were smoothed towards even odds, one vote
+        unheard of in a class would make all further votes likely in it, and the class in which
+        nobody votes would claim the rare texts on which everybody does.
+        """
         states = np.stack([~votes, votes], axis=-1).astype(float)
         counts = np.einsum("n,nia,njb->ijab", weights, states, states, optimize=True)
-        joint = (counts + _PSEUDO_COUNT) / (weights.sum() + 4 * _PSEUDO_COUNT)
+        total = weights.sum() + _PSEUDO_ROWS
+        rates = (counts[:, 0].sum(-1) + _PSEUDO_ROWS / 2) / total
+        joint = (counts + _PSEUDO_ROWS * np.einsum("ia,jb->ijab", rates, rates)) / total
         if_independent = joint.sum(3, keepdims=True) * joint.sum(2, keepdims=True)
         information = (joint * np.log(joint / if_independent)).sum((2, 3))
 
@@ -87,6 +96,9 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
 
     Known classes are optional. They are given as much weight together as all the other rows, so
     that they anchor the model equally at every size of corpus.
+
+    Voters speak only for class 1, so further votes are never allowed to lower a belief. Otherwise
+    a rare pattern could settle in class 0 by being the only example of its own correlations.
     """
     is_known = ~np.isnan(known)
     weights = counts.astype(float)
@@ -96,11 +108,18 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
     belief = np.where(is_known, known, 1 - 0.5 ** votes.sum(1))
     for _ in range(_MAX_ROUNDS):
         model = LabelModel(
-            (weights @ belief + _PSEUDO_COUNT) / (weights.sum() + 1),
+            (weights @ belief + _PSEUDO_ROWS * _PSEUDO_SHARE) / (weights.sum() + _PSEUDO_ROWS),
             VoterTree.fit(votes, weights * (1 - belief)),
             VoterTree.fit(votes, weights * belief),
         )
-        previous, belief = belief, np.where(is_known, known, model.posterior(votes))
+        inferred = _rising_with_votes(votes, model.posterior(votes))
+        previous, belief = belief, np.where(is_known, known, inferred)
         if np.abs(belief - previous).max(initial=0.0) < _TOLERANCE:
             break
     return model
+
+
+def _rising_with_votes(votes: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
+    """Raise each belief to the highest among the patterns whose votes its own include."""
+    codes = votes @ (1 << np.arange(votes.shape[1]))
+    return np.array([beliefs[codes & code == codes].max() for code in codes])

@@ -46,6 +46,24 @@ def test_the_label_model_finds_accuracies_and_voters_who_repeat_each_other():
     assert fitted.posterior(np.array([two_voices]))[0] > 0.8
 
 
+def test_a_rare_text_that_voters_of_two_languages_flag_is_not_taken_for_clean():
+    # Four voters on the amount of abuse, two lexicons of one language and a lexicon of another.
+    seen = [
+        ([0, 0, 0, 0, 0, 0, 0], 10_000, 0),
+        ([1, 0, 0, 0, 0, 0, 1], 10, 0),
+        ([1, 0, 0, 1, 0, 0, 1], 3, 0),
+        ([1, 1, 1, 1, 1, 1, 0], 700, 1),
+        ([1, 1, 0, 1, 1, 1, 0], 300, 1),
+        ([1, 1, 1, 1, 0, 0, 1], 300, 1),
+        ([1, 1, 0, 1, 0, 0, 1], 100, 1),
+    ]
+    unlabelled = [(votes, 4 * count, np.nan) for votes, count, _ in seen]
+    votes, counts, known = map(np.array, zip(*seen, *unlabelled, ([1] * 7, 1, np.nan)))
+    posterior = fit_label_model(votes > 0, counts, known).posterior(votes > 0)
+    assert posterior[-1] > 0.99
+    assert posterior[: len(seen)] == pytest.approx(known[: len(seen)], abs=0.05)
+
+
 def test_terms_match_words_and_stems_in_any_case():
     words = lexicons.letter_words(pa.array(["«ÉTÉ», étés; idiots", "", "idio t"]))
     counts = lexicons.count_terms(words, pa.array(["été", "été*", "idiot", "idiot*"]))

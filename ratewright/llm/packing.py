@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 from ratewright.llm.batches import Words, arrow_schema, id_and_text, slices
 from ratewright.llm.tokens import ID_TYPE, cut_ids
 from ratewright.operators.skew import hot_keys, is_crowded
+from ratewright.session import stored
 
 SEQUENCE_TOKENS = 4096
 BIN_BYTES = 32 * 1024 * 1024
@@ -143,6 +144,19 @@ class _EncodedBin:
             yield first, pc.binary_join(pa.LargeListArray.from_arrays(bounds - bounds[0], ids), b"")
 
 
+def _dealt(texts: DataFrame, bins: int) -> DataFrame:
+    """Add each row's ``bin``: by its id, or by its position if that id is null or much repeated.
+
+    Positions are stored before they are used. A task that is run again after the loss of an
+    executor may see its rows in another order, and would send some to a second bin and lose others.
+    """
+    crowded = is_crowded("doc_id", hot_keys(texts, "doc_id", _MAX_ROWS_PER_ID))
+    numbered = texts.where(crowded).withColumn("salt", F.monotonically_increasing_id())
+    salted = texts.where(~crowded).unionByName(stored(numbered, "salted"), allowMissingColumns=True)
+    chosen = F.pmod(F.xxhash64("doc_id", "salt"), F.lit(bins)).cast("int")
+    return salted.select(*texts.columns, chosen.alias("bin"))
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -172,9 +186,7 @@ def pack_documents(
     texts = id_and_text(docs)
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
     bins = math.ceil(total_bytes / bin_bytes)
-    crowded = is_crowded("doc_id", hot_keys(texts, "doc_id", _MAX_ROWS_PER_ID))
-    salt = F.when(crowded, F.monotonically_increasing_id())
-    binned = texts.withColumn("bin", F.pmod(F.xxhash64("doc_id", salt), F.lit(bins)).cast("int"))
+    binned = _dealt(texts, bins)
 
     def pack(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratewright.llm import packing, queries
@@ -16,6 +17,8 @@ from tests.llm.samples import ODD_ROWS, documents, labelled_corpus, prose
 
 PATH = tokenizer_file(queries.TRAINING_TOKENIZER)
 END = queries.END_OF_DOCUMENT
+# Unlike rand(), this differs each time that a plan is run.
+FRESH_RANDOM_NUMBER = "reflect('java.lang.Math', 'random')"
 
 
 def place_plainly(lengths: list[int], capacity: int, weight: float) -> list[tuple]:
@@ -96,6 +99,15 @@ def test_a_much_repeated_row_is_spread_over_the_bins(spark):
     assert len(pieces) == 300 and max(per_bin.values()) < 150
 
 
+def test_rows_without_ids_keep_their_bins_when_computed_again_in_another_order(spark):
+    rows = [(None, prose(n, 10 + n)) for n in range(40)]
+    jumbled = documents(spark, rows).sortWithinPartitions(F.expr(FRESH_RANDOM_NUMBER))
+    pieces = packing.pack_documents(jumbled, PATH, END, 256, by_word=True, bin_bytes=3_000)
+    first, again = (pieces.select("*").collect() for _ in range(2))
+    assert_packed(first, rows, 256)
+    assert sorted(first, key=str) == sorted(again, key=str)
+
+
 @pytest.mark.parametrize(("text", "padding"), [("a b c", 0), ("a b", 13)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, text, padding):
     pieces = packing.pack_documents(documents(spark, [(1, text)]), PATH, END, 16, by_word=True)

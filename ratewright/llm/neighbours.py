@@ -50,10 +50,14 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     """One ``embedding`` for each ``vec_id``, the first in sort order if it has several.
 
     Null ids take no part, nor do vectors that are null, empty or zero or have a component that is
-    null or not finite.
+    null or not finite. Only the vectors of repeated ids are shuffled, if those ids are few.
     """
-    by_id = _valid(rows).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.min("embedding").alias("embedding"))
+    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    repeated = rows.groupBy("vec_id").count().where("count > 1").select("vec_id")
+    repeated = broadcast_if_few(stored(repeated, "repeated"), _BROADCAST_KEYS)
+    versions = _valid(rows).join(repeated, "vec_id", "left_semi")
+    chosen = versions.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return _valid(rows).join(repeated, "vec_id", "left_anti").unionByName(chosen)
 
 
 def _valid(rows: DataFrame) -> DataFrame:
@@ -86,6 +90,26 @@ def exact_neighbours(
     return _nearest_in_buckets(*sides, k, block_rows)
 
 
+def scanned_neighbours(
+    rows: DataFrame, queries: pa.Table, k: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The ``exact_neighbours`` of a few queries, which go to every task. No vector is shuffled."""
+    query_ids, probing = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _joined([])
+        for batch in batches:
+            for start in range(0, len(batch), block_rows):
+                block = batch.slice(start, block_rows)
+                row_ids, members = block["vec_id"].to_numpy(), _matrix(block["embedding"])
+                if width := min(members.shape[1], probing.shape[1]):
+                    found = _best(query_ids, probing[:, :width], row_ids, members[:, :width], k)
+                    best = _top(*_joined([best, found]), k)
+        yield pa.record_batch(list(best), ["query_id", "vec_id", "score"])
+
+    return _ranked(rows.select("vec_id", "embedding").mapInArrow(scan, _SCORED), k)
+
+
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the true neighbours that were found; 1 if there are none."""
     pair = ["query_id", "vec_id"]
@@ -170,14 +194,14 @@ class NeighbourIndex:
 
         Numbers of tables that need far more probes than the whole index does are left out.
         """
-        sample = stored(queries.orderBy(F.xxhash64("vec_id")).limit(sample_size), "tuning")
-        exact = exact_neighbours(rows, sample, k, self._block_rows)
+        sample = queries.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+        exact = scanned_neighbours(rows, sample, k, self._block_rows)
         true_pairs = self.entries.join(F.broadcast(exact), "vec_id").select("query_id", "buckets")
         homes = dict(true_pairs.groupBy("query_id").agg(F.collect_list("buckets")).collect())
         cases = [
-            (np.array([embedding], float), np.array(homes[query_id]))
-            for query_id, embedding in sample.collect()
-            if query_id in homes
+            (np.array([query["embedding"]], float), np.array(homes[query["vec_id"]]))
+            for query in sample.to_pylist()
+            if query["vec_id"] in homes
         ]
 
         most = len(self.hashing.signs)
@@ -242,10 +266,12 @@ def _nearest_in_buckets(
     dealt = _with_block_counts(both, block_rows * cell_buckets)
     dealt = dealt.withColumn("row_block", block("row")).withColumn("query_block", block("query"))
     groups = dealt.drop("row_blocks", "query_blocks").groupBy("cell", "row_block", "query_block")
+    return _ranked(groups.applyInArrow(rank, _SCORED), k)
+
 
-    # A dense rank, because several tables may find the same pair.
+def _ranked(scored: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best pairs. The rank is dense, as several tables may find one pair."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    scored = groups.applyInArrow(rank, _SCORED)
     ranked = scored.withColumn("rank", F.dense_rank().over(nearest_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()
 

@@ -76,6 +76,10 @@ def test_a_crowd_of_equal_vectors_is_ranked_in_blocks_with_ties_to_the_smaller_i
     rows = neighbours.usable_vectors(embeddings(spark, enumerate(vectors.tolist())))
     found = neighbours.exact_neighbours(rows, rows.where("vec_id % 2 = 0"), 7, block_rows=32)
     assert sorted(rows_of(found)) == brute_force(vectors, range(0, 150, 2), 7)
+    few = rows.where("vec_id % 2 = 0").toArrow()
+    scanned = neighbours.scanned_neighbours(rows, few, 7, block_rows=32)
+    assert sorted(rows_of(scanned)) == brute_force(vectors, range(0, 150, 2), 7)
+    assert neighbours.scanned_neighbours(rows, few[:0], 7).isEmpty()
 
 
 def test_only_the_first_copies_of_a_vector_are_compared_and_no_neighbour_is_lost(spark):

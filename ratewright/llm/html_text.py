@@ -3,7 +3,8 @@
 Parser events cut a page into lines, one for each block of text, since the line breaks of minified
 markup mean nothing. Articles have much text per tag and menus little. The ratios are smoothed with
 a Gaussian kernel and split into a high and a low cluster. The elements that hold the high lines are
-the content regions, which brings in the headings and short paragraphs among them.
+the content regions, which brings in the headings and short paragraphs among them. An
+``<article>`` or ``<main>`` around such a region widens it, but never rules out text elsewhere.
 
 A long advert or comment has the same ratio as an article, so text that the markup itself declares
 to be page furniture counts as none.
@@ -11,6 +12,7 @@ to be page furniture counts as none.
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -228,34 +230,54 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
 
 
 def _region(line: _Line) -> _Element:
-    """The article around a line, or else the nearest container that holds more than this line."""
+    """The nearest container around a line that holds more than this line or is an article."""
     element = line.element
-    while element.parent and (element.tag in _WITHIN_TEXT or element.end - element.first == 1):
+    while element.parent and element is not element.article:
+        if element.tag not in _WITHIN_TEXT and element.end - element.first != 1:
+            break
         element = element.parent
-    return line.element.article or element
+    return element
+
 
+def _span(regions: set[_Element]) -> range:
+    return range(min(region.first for region in regions), max(region.end for region in regions))
 
-def _content_span(lines: list[_Line], chars: np.ndarray, dense: np.ndarray) -> range:
-    """The lines from the first content region to the last, with the headings that lead up to them.
 
-    Where the headline's own region holds enough dense text, anything beside it is not the article.
+def _content(
+    lines: list[_Line], chars: np.ndarray, dense: np.ndarray
+) -> tuple[list[int], set[_Element]]:
+    """The numbers of the lines that the content regions span, and the articles among them.
+
+    Where the headline's own region holds enough dense text, lighter regions beside it are not the
+    story. The span is widened to the articles around the regions and to the headings that lead up
+    to it, but not to further articles with little dense text, such as teasers.
     """
     dense_before = np.cumsum([0, *(chars * dense)])
 
     def weight(region: _Element) -> int:
         return dense_before[region.end] - dense_before[region.first]
 
-    regions = {_region(lines[index]) for index in np.flatnonzero(dense)}
+    regions: Counter[_Element] = Counter()
+    for index in np.flatnonzero(dense):
+        regions[_region(lines[index])] += chars[index]
     least = MIN_REGION_SHARE * max(map(weight, regions))
+
+    def heavy(candidates: Iterable[_Element | None]) -> set[_Element]:
+        return {region for region in candidates if region and weight(region) >= least}
+
     headlines = (line for line, size in zip(lines, chars) if size and line.element.tag == "h1")
     titled = [region for region in map(_region, headlines) if region.tag not in _PAGE]
-    for candidates in (titled, regions):
-        if chosen := [region for region in candidates if weight(region) >= least]:
-            break
-    first = min(region.first for region in chosen)
+    chosen = heavy(each if weight(each) >= least else each.article for each in titled)
+    chosen = (chosen or heavy(regions)) | {max(regions, key=regions.get)}
+
+    around = {region.article for region in chosen if region.article}
+    core, widened = _span(chosen), _span(chosen | around)
+    articles = around | heavy({lines[index].element.article for index in widened})
+    first = widened.start
     while first and lines[first - 1].element.tag in _HEADINGS:
         first -= 1
-    return range(first, max(region.end for region in chosen))
+    kept = (index for index in widened if index in core or lines[index].element.article in articles)
+    return [*range(first, widened.start), *kept], articles
 
 
 def extract_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
@@ -264,22 +286,21 @@ def extract_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     lines = page.lines
     _settle_furniture(page.elements, lines)
     usable = np.array([not line.element.furniture for line in lines], bool)
-    in_article = usable & np.array([line.element.article is not None for line in lines], bool)
     chars = np.array([len(line.text) - line.link_chars for line in lines])
-    usable = in_article if (chars * in_article).any() else usable
     if not (chars := chars * usable).any():
         return ""
 
     ratios = chars / np.array([max(line.tags, 1) for line in lines])
     dense = high_cluster(smooth(ratios, sigma) * (chars > 0))
     prose_tags = _PROSE | {lines[index].element.tag for index in np.flatnonzero(dense)}
+    content, articles = _content(lines, chars, dense)
 
     def belongs(line: _Line) -> bool:
-        if line.element.article:
+        if line.element.article in articles:
             return not line.is_links or line.element.tag in _HEADINGS | {"p"}
         return not line.is_links and line.element.tag in prose_tags
 
-    chosen = (lines[index] for index in _content_span(lines, chars, dense) if usable[index])
+    chosen = (lines[index] for index in content if usable[index])
     return " ".join(line.text for line in chosen if belongs(line))
 
 

@@ -44,6 +44,34 @@ def test_only_the_article_is_kept(layout):
     assert extract_text(LAYOUTS[layout]) == ARTICLE
 
 
+TEASER = '<article><h2><a href="/next">Up next</a></h2><p>A short teaser.</p></article>'
+TEASED = {
+    "before": f"{TEASER}<div>{BODY}</div>",
+    "after": f"<div>{BODY}</div>{TEASER}",
+    "both in main": f"<main>{TEASER}<div>{BODY}</div>{TEASER}</main>",
+    "only teasers in main": f"<div>{BODY}</div><main>{TEASER * 3}</main>",
+    "with a headline": f"<article><h1>Up next</h1><p>A teaser.</p></article><div>{BODY}</div>",
+    "one character": f"<main>x</main><div>{BODY}</div>",
+}
+
+
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", "<h2>Title</h2>"])
+@pytest.mark.parametrize("layout", TEASED)
+def test_a_story_in_a_div_wins_over_a_teaser_article(layout, title):
+    assert extract_text(TEASED[layout].replace("<h1>Title</h1>", title)) == ARTICLE
+
+
+def test_the_headline_of_a_long_teaser_does_not_rule_out_the_story():
+    teaser = f"<article><h1>Up next</h1><p>{OTHER}</p></article>"
+    story = f"<div><p>{FIRST}</p><p>{SECOND}</p></div>"
+    assert f"{FIRST} {SECOND}" in extract_text(teaser + story)
+
+
+def test_an_article_widens_the_region_that_the_ratios_chose():
+    page = f"<article><div>{BODY}</div>{MENU}<div>A note.</div></article>{TEASER}"
+    assert extract_text(page) == f"{ARTICLE} A note."
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

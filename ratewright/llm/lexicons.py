@@ -15,7 +15,6 @@ from ratewright.llm.batches import Words, map_slices
 from ratewright.llm.logistic import SparseRows
 
 STEM_LENGTHS = range(3, 8)
-MAX_CANDIDATES = 4_000
 # Among very many terms, smaller margins arise by chance.
 MIN_MARGIN = 4
 
@@ -61,16 +60,16 @@ def _document_frequencies(batch: pa.RecordBatch) -> dict:
     }
 
 
-def candidate_terms(sample: DataFrame, max_terms: int = MAX_CANDIDATES) -> list[str]:
-    """The terms that lean most towards ``label`` 1 in a sample of ``text``."""
+def candidate_terms(sample: DataFrame) -> list[str]:
+    """Every term that leans towards ``label`` 1 in a sample of ``text``, the strongest first."""
     columns = "term string, positives double, negatives double"
     partial = map_slices(sample.select("text", "label"), lambda: _document_frequencies, columns)
     totals = partial.groupBy("term").sum("positives", "negatives").toDF(*partial.columns)
     positives, negatives = F.col("positives"), F.col("negatives")
     precise = positives >= _MIN_PRECISION * (positives + negatives)
     leaning = totals.where(precise & (positives >= _MIN_POSITIVES))
-    best = leaning.orderBy((positives - negatives).desc(), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
+    leads = leaning.select("term", (positives - negatives).alias("lead")).toArrow()
+    return leads.sort_by([("lead", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
 def margins(counts: SparseRows, labels: np.ndarray) -> np.ndarray:
@@ -83,16 +82,20 @@ def telling_terms(terms: Sequence[str], margins: np.ndarray, listed: np.ndarray)
 
     On a tie the longer term wins, as it claims less.
     """
-    taken = [terms[index] for index in np.flatnonzero(listed)]
+    stem_lengths = {len(term) - 1 for term in terms if term.endswith("*")}
+
+    def covering(term: str) -> set[str]:
+        """The term itself, and the stems that match every word that it does."""
+        return {term, *(term.rstrip("*")[:length] + "*" for length in stem_lengths)}
+
+    taken = {terms[index] for index in np.flatnonzero(listed)}
+    covering_taken = {form for term in taken for form in covering(term)}
     chosen = np.zeros(len(terms), bool)
     telling = np.flatnonzero(margins >= MIN_MARGIN)
     for index in sorted(telling, key=lambda n: (-margins[n], -len(terms[n].rstrip("*")))):
-        if not any(_overlap(terms[index], term) for term in taken):
-            taken.append(terms[index])
+        term = terms[index]
+        if term not in covering_taken and taken.isdisjoint(forms := covering(term)):
+            taken.add(term)
+            covering_taken |= forms
             chosen[index] = True
     return chosen
-
-
-def _overlap(one: str, other: str) -> bool:
-    pairs = ((one, other), (other, one))
-    return one == other or any(a.endswith("*") and b.startswith(a[:-1]) for a, b in pairs)

@@ -119,10 +119,12 @@ def _recruit_voters(sample: DataFrame) -> Voters:
     counts = SparseRows.from_arrow(counted["counts"], len(terms))
     margins = lexicons.margins(counts, np.array(counted["label"]))
 
+    # As objects, since an array of strings would give every term the width of the longest.
+    names = np.array(terms, object)
     unrefuted = margins > -lexicons.MIN_MARGIN
-    members = {name: np.isin(terms, each.split()) & unrefuted for name, each in LEXICONS.items()}
-    mined = lexicons.telling_terms(terms, margins, np.isin(terms, built_in) & unrefuted)
-    is_stem = np.char.endswith(terms, "*")
+    members = {name: np.isin(names, each.split()) & unrefuted for name, each in LEXICONS.items()}
+    mined = lexicons.telling_terms(terms, margins, np.isin(names, built_in) & unrefuted)
+    is_stem = np.array([term.endswith("*") for term in terms])
     members.update(mined_stems=mined & is_stem, mined_words=mined & ~is_stem)
     return Voters(terms, members)
 

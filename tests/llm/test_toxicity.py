@@ -71,6 +71,25 @@ def test_terms_match_words_and_stems_in_any_case():
     assert list(entries) == [(0, 0, 1), (0, 1, 2), (0, 3, 1)]
 
 
+def test_every_telling_word_reaches_a_voter_however_many_there_are(spark):
+    # Made up for the test: 5,000 words of abuse, no two of which share a stem.
+    slang = [chr(0x4E00 + n) * 3 for n in range(5000)]
+    rows = [(n, float(n < 4), " ".join(slang) if n < 4 else prose(n)) for n in range(8)]
+    sample = small_table(spark, rows, "doc_id long, label double, text string")
+    voters = toxicity._recruit_voters(sample)
+    votes, _ = voters.observe(pa.array(slang))
+    assert votes[:, voters.names.index("1_hits")].sum() == len(slang)
+    assert not votes[:, voters.names.index("2_hits")].any()
+
+
+def test_of_overlapping_terms_only_the_listed_or_best_one_is_taken():
+    margins = {"scoundrel*": 0, "scoundrels": 9, "sco*": 9, "abc*": 8, "abcd": 7, "abcd*": 7}
+    margins |= {"xyz*": 5, "xyzzy": 5, "xy": 4, "rare": 3}
+    terms, listed = np.array(list(margins)), np.arange(len(margins)) == 0
+    chosen = lexicons.telling_terms(terms, np.array(list(margins.values())), listed)
+    assert terms[chosen].tolist() == ["abc*", "xyzzy", "xy"]
+
+
 def test_held_out_documents_are_judged_right_and_their_labels_never_read(
     spark, corpus, model, tmp_path
 ):

@@ -70,12 +70,16 @@ class Book:
     def _stored_base(self) -> DataFrame | None:
         return self.stored.read(self.cap) if self.stored else None
 
-    def policies(self, *columns: str) -> DataFrame:
-        """The cleaned policies, with all staged columns if none are named."""
+    def policies(self, *columns: str, in_ranges: bool = False) -> DataFrame:
+        """The cleaned policies, with all staged columns if none are named.
+
+        ``in_ranges`` partitions them by ranges of ids, which suits a table stored for lookups.
+        """
         wanted = _once("idpol", *(columns or cleaning.POLICY_COLUMNS))
         if self._stored_base is not None:
-            return cleaning.select_policy_columns(self._stored_base, wanted)
-        return cleaning.stage_policies(self.raw_policies, self.regions, wanted)
+            stored = cleaning.select_policy_columns(self._stored_base, wanted)
+            return stored.repartitionByRange("idpol") if in_ranges else stored
+        return cleaning.stage_policies(self.raw_policies, self.regions, wanted, in_ranges)
 
     def claims(self) -> DataFrame:
         """The cleaned claims."""

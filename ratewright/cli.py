@@ -211,7 +211,7 @@ def _keep_history(call: _Call) -> None:
     """Add policy changes to the stored history, which starts from the cleaned book."""
     history = PolicyHistory(call.store, call.book.regions)
     if not history.exists():
-        history.start_from(call.book.policies())
+        history.start_from(call.book.policies(in_ranges=True))
     history.apply(call.records("policy_feed"))
 
 

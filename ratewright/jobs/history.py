@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from ratewright.functions.numeric import whole_quotient
 from ratewright.operators.changes import deciding_policy_changes
 from ratewright.operators.dedup import latest_per_key
+from ratewright.operators.skew import MIN_HOT_ROWS, hot_keys
 from ratewright.session import materialize
 from ratewright.sources.batches import KeyedTable
 from ratewright.sources.schemas import STAGED_POLICIES
@@ -28,8 +29,9 @@ class PolicyHistory:
     rows that it corrects. A stopped or repeated run is simply made again.
     """
 
-    def __init__(self, warehouse: Warehouse, regions: DataFrame):
+    def __init__(self, warehouse: Warehouse, regions: DataFrame, min_hot_rows: int = MIN_HOT_ROWS):
         self._regions = regions
+        self._min_hot_rows = min_hot_rows
         columns = "idpol bigint, since bigint, record_id bigint, opens boolean, until bigint"
         schema = StructType.fromDDL(columns).add("state", _STATE)
         self._events = KeyedTable(warehouse, "policy_history", schema, ["idpol", "since"])
@@ -44,7 +46,7 @@ class PolicyHistory:
             raise ValueError("The history has already taken in changes.")
         first = policies.select("idpol", F.struct(_STATE.names).alias("state")).dropna()
         marks = {"since": _OUTSET, "record_id": None, "opens": True, "until": None}
-        self._events.upsert(0, first.withColumns({n: F.lit(value) for n, value in marks.items()}))
+        self._events.start(first.withColumns({n: F.lit(value) for n, value in marks.items()}))
 
     def apply(self, records: DataFrame) -> None:
         """Take in a delivery of changes, and correct the periods of the policies that it names."""
@@ -56,10 +58,18 @@ class PolicyHistory:
         state = F.when(~F.col("cancelled"), F.struct(_STATE.names)).alias("state")
         arrived = materialize(deciding.select("idpol", "since", "record_id", state))
 
-        held = materialize(self._events.rows_for(arrived.select("idpol").distinct(), before=run))
-        both = arrived.unionByName(held.select(arrived.columns))
-        events = _with_periods(latest_per_key(both, ["idpol", "since"], ["record_id"]))
-        self._events.upsert(run, events.select(held.columns).subtract(held))
+        named = materialize(arrived.select("idpol").distinct())
+        held = materialize(self._events.rows_for(named, before=run))
+        both = held.unionByName(arrived, allowMissingColumns=True)
+        fleets = hot_keys(both, "idpol", self._min_hot_rows)
+        of_fleet = F.col("idpol").isin(fleets)
+        corrected = _corrections(both.where(~of_fleet))
+        if fleets:
+            crowd = both.where(of_fleet).select(arrived.columns)
+            events = _with_periods(latest_per_key(crowd, ["idpol", "since"], ["record_id"]))
+            altered = events.select(held.columns).subtract(held.where(of_fleet))
+            corrected = corrected.unionByName(altered)
+        self._events.upsert(run, corrected)
 
     def read(self) -> DataFrame:
         """A row per policy and period, from ``valid_from`` up to ``valid_to``; null is open."""
@@ -78,6 +88,25 @@ class PolicyHistory:
         return self.read().where(begun & lasting).drop("valid_from", "valid_to")
 
 
+def _corrections(events: DataFrame) -> DataFrame:
+    """The rows to store for policies with few events each, found in a single shuffle.
+
+    ``events`` holds their stored events and their new ones, on which ``opens`` is still null.
+    """
+    opens, row = F.col("opens"), F.struct("record_id", "opens", "until", "state")
+    by_policy = events.repartition("idpol")
+    moments = by_policy.groupBy("idpol", "since").agg(
+        F.max(F.struct("record_id", "state")).alias("latest"),
+        F.max(F.when(opens.isNotNull(), row)).alias("held"),
+    )
+    previous = F.lag("state").over(Window.partitionBy("idpol").orderBy("since"))
+    deciding = moments.select("idpol", "since", "latest.*", "held")
+    marked = deciding.withColumn("opens", ~F.col("state").eqNullSafe(previous))
+    following = F.lead("since").over(Window.partitionBy("idpol", "opens").orderBy("since"))
+    ended = marked.withColumn("until", F.when(opens, following))
+    return ended.where(~row.eqNullSafe(F.col("held"))).select(events.columns)
+
+
 def _with_periods(events: DataFrame) -> DataFrame:
     """Mark whether each event ``opens`` a period in a new state, and ``until`` when that lasts."""
     span = whole_quotient(F.col("since"), _MICROS_PER_SPAN)

@@ -81,7 +81,9 @@ def select_policy_columns(policies: DataFrame, columns: Sequence[str]) -> DataFr
     return policies.select(*(BANDINGS[c].label() if c in BANDINGS else c for c in columns))
 
 
-def chosen_policy_rows(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def chosen_policy_rows(
+    raw: DataFrame, columns: Sequence[str] = (), in_ranges: bool = False
+) -> DataFrame:
     """One raw row per id, valid or not, with enough columns to stage ``columns``.
 
     The choice compares columns in table order, so those after the last one needed could only
@@ -89,23 +91,28 @@ def chosen_policy_rows(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame
     """
     needed = {"driv_age", *(BANDINGS[c].factor if c in BANDINGS else c for c in columns)}
     width = max(n for n, name in enumerate(STAGED_NAMES.values(), 1) if name in needed)
-    return least_per_key(raw.select(*list(STAGED_NAMES)[:width]), "idpol")
+    return least_per_key(raw.select(*list(STAGED_NAMES)[:width]), "idpol", in_ranges)
 
 
 def stage_policies(
-    raw: DataFrame, regions: DataFrame, columns: Sequence[str] = POLICY_COLUMNS
+    raw: DataFrame,
+    regions: DataFrame,
+    columns: Sequence[str] = POLICY_COLUMNS,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """The cleaned policy table, or just some of its ``columns`` and rating bands.
 
     One row per id is chosen before ranges are checked, so an invalid choice drops the policy
-    even if it has a valid twin.
+    even if it has a valid twin. With ``in_ranges``, the rows are shuffled by ranges of ids.
     """
-    return judge_policies(raw, regions, columns).where("is_valid").drop("is_valid")
+    return judge_policies(raw, regions, columns, in_ranges).where("is_valid").drop("is_valid")
 
 
-def judge_policies(raw: DataFrame, regions: DataFrame, columns: Sequence[str]) -> DataFrame:
+def judge_policies(
+    raw: DataFrame, regions: DataFrame, columns: Sequence[str], in_ranges: bool = False
+) -> DataFrame:
     """The staged ``columns`` of every id's chosen row, and whether it ``is_valid``."""
-    judged = chosen_policy_rows(raw, columns).withColumn("is_valid", in_valid_ranges())
+    judged = chosen_policy_rows(raw, columns, in_ranges).withColumn("is_valid", in_valid_ranges())
     policies = conform_policies(judged)
     if "region" in columns:
         policies = canonicalize_region(policies, regions)

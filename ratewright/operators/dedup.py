@@ -35,10 +35,11 @@ def _rank(rows: DataFrame, key: str) -> Column:
     return F.struct(*parts)
 
 
-def least_per_key(rows: DataFrame, key: str) -> DataFrame:
+def least_per_key(rows: DataFrame, key: str, in_ranges: bool = False) -> DataFrame:
     """One row per key: the least by the other columns in table order, nulls last.
 
-    Null keys count as one key. NaN and infinities count as null and come out as null.
+    Null keys count as one key. NaN and infinities count as null and come out as null. With
+    ``in_ranges``, each partition of the result holds a range of keys.
     """
 
     def restored(name: str, kind: str) -> Column:
@@ -49,6 +50,7 @@ def least_per_key(rows: DataFrame, key: str) -> DataFrame:
 
     ranked = rows.select(key, _rank(rows, key).alias("rank"))
     chosen = ranked.groupBy(key).agg(F.min("rank").alias("least"))
+    chosen = chosen.repartitionByRange(key) if in_ranges else chosen
     return chosen.select(key, *(restored(name, kind) for name, kind in rows.dtypes if name != key))
 
 

@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key, such as a fleet's id, holds much of a table."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 2_000_000
+# The places in a key's hash that choose its three bits in a word of the sieve.
+_SIEVE_SHIFTS = (46, 52, 58)
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
@@ -54,4 +58,37 @@ def broadcast_if_few(keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> Dat
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that match a row of ``keys`` on all its columns."""
-    return rows.join(broadcast_if_few(keys), keys.columns, "left_semi")
+    few = broadcast_if_few(keys, MAX_BROADCAST_KEYS)
+    if few is not keys:
+        return rows.join(few, keys.columns, "left_semi").select(*rows.columns)
+    possible, _ = _sift(rows, keys)
+    # Spark would move a semi join in front of the sieve, and shuffle every row.
+    return possible.join(keys.distinct(), keys.columns).select(*rows.columns)
+
+
+def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that match no row of ``keys``. Both may be read several times."""
+    few = broadcast_if_few(keys, MAX_BROADCAST_KEYS)
+    if few is not keys:
+        return rows.join(few, keys.columns, "left_anti").select(*rows.columns)
+    possible, others = _sift(rows, keys)
+    # Spark would move an anti join in front of the sieve, and shuffle every row.
+    compared = possible.join(keys.distinct().withColumn("_found", F.lit(1)), keys.columns, "left")
+    return others.unionByName(compared.where(F.isnull("_found")).drop("_found"))
+
+
+def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of many keys, and those that cannot, without shuffling any.
+
+    Each key sets bits in a sieve of bounded size, a Bloom filter, which is broadcast. More keys
+    only let more rows through to the exact join that follows.
+    """
+    digest = F.xxhash64(*(F.col(c).try_cast(rows.schema[c].dataType) for c in keys.columns))
+    word = F.pmod(digest, MAX_BROADCAST_KEYS)
+    places = ((F.shiftrightunsigned(digest, n) % 64).cast("int") for n in _SIEVE_SHIFTS)
+    single = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), single)
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)

@@ -43,7 +43,7 @@ def policy_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each policy with the period in which it was valid."""
     book = Book.open(spark, folder)
     history = PolicyHistory(Warehouse.scratch(spark, "feed"), book.regions)
-    history.start_from(book.policies())
+    history.start_from(book.policies(in_ranges=True))
     for delivery in deliveries(spark, folder, "policy_feed"):
         history.apply(delivery)
     return history.read()

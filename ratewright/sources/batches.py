@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from ratewright.operators.dedup import latest_per_key
 from ratewright.operators.reshape import union_all
-from ratewright.operators.skew import broadcast_if_few
+from ratewright.operators.skew import lacking_keys
 from ratewright.session import materialize
 from ratewright.sources.clustering import clustered, look_up
 from ratewright.sources.tables import small_table
@@ -129,6 +129,14 @@ class KeyedTable:
         found = look_up(self._versions(current), changed.select(keys))
         return self._latest(found) if any(current[:-1]) else found.drop("batch")
 
+    def start(self, rows: DataFrame) -> None:
+        """Store batch 0 as it is partitioned, each file in key order, without a copy or a shuffle.
+
+        A lookup reads a page of each file whose keys surround its own, so it reads least if the
+        rows are partitioned by ranges of the key.
+        """
+        self._snapshots.write(0, rows.sortWithinPartitions(*self._keys))
+
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Store batch ``number``: one row for each key that is new or has changed."""
         current = self._current(before=number)
@@ -170,5 +178,4 @@ class KeyedTable:
         return latest_per_key(versions, self._keys, ["batch"]).drop("batch")
 
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        keys = broadcast_if_few(changes.select(*self._keys))
-        return rows.join(keys, self._keys, "left_anti").select(*rows.columns)
+        return lacking_keys(rows, changes.select(*self._keys))

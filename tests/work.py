@@ -53,3 +53,17 @@ def rows_scanned(rows: DataFrame) -> int:
     scans = (leaves.apply(n) for n in range(leaves.size()))
     files = (scan for scan in scans if scan.nodeName().startswith("Scan parquet"))
     return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """Compute a result, and count the rows that its shuffles write."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+    pending, total = [fresh._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        step = pending.pop()
+        pending += [step.children().apply(n) for n in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+    return total

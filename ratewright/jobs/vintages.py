@@ -13,7 +13,6 @@ from ratewright.functions.numeric import EXACT, capped, exact
 from ratewright.functions.periods import utc_date
 from ratewright.operators import changes, marts
 from ratewright.operators.cleaning import is_payable
-from ratewright.operators.dedup import latest_per_key
 from ratewright.quality.gate import successive_reports
 from ratewright.session import materialize
 from ratewright.sources.batches import BatchTable, KeyedTable
@@ -91,7 +90,7 @@ class MartVintages:
         untouched = {"changed_at": F.lit(None), "record_id": F.lit(None), "cancelled": F.lit(False)}
         policies = book.policies().withColumns(untouched).select("idpol", _policy())
         losses = book.policy_losses().select("idpol", exact("policy_loss_capped").alias("loss"))
-        self._policies.upsert(0, policies.join(losses.dropna(), "idpol", "full"))
+        self._policies.start(policies.join(losses.dropna(), "idpol", "full"))
         self._finish(0, _cells_of(self._policies.read()), last_night=None, baseline=0)
 
     def catch_up(self, policy_feed: DataFrame, claim_feed: DataFrame, up_to: date) -> list[date]:
@@ -170,12 +169,14 @@ def _advance(
     reduced = (fold(name).alias(name) for name, fold in folds.items())
     nightly = materialize(events.groupBy(key, NIGHT).agg(*reduced))
     timeline = nightly.unionByName(table.rows_for(nightly, before=run), allowMissingColumns=True)
+    by_night = Window.partitionBy(key).orderBy(NIGHT)
 
     def state(end: int) -> Column:
-        so_far = Window.partitionBy(key).orderBy(NIGHT).rowsBetween(Window.unboundedPreceding, end)
+        so_far = by_night.rowsBetween(Window.unboundedPreceding, end)
         return F.struct(*(fold(name).over(so_far).alias(name) for name, fold in folds.items()))
 
-    states = timeline.select(key, NIGHT, state(-1).alias("before"), state(0).alias("after"))
+    last = F.lead(NIGHT).over(by_night).isNull().alias("is_last")
+    states = timeline.select(key, NIGHT, state(-1).alias("before"), state(0).alias("after"), last)
     states = materialize(states.dropna(subset=NIGHT))
-    table.upsert(run, latest_per_key(states.drop("before"), [key], [NIGHT]).select(key, "after.*"))
+    table.upsert(run, states.where("is_last").select(key, "after.*"))
     return changes.signed(*(states.select(key, NIGHT, f"{side}.*") for side in ("before", "after")))

@@ -73,3 +73,9 @@ def test_a_fleet_and_an_ordinary_policy_get_the_same_periods(spark, warehouse):
 
 def test_a_history_stores_the_book_without_copying_it(spark, small_book):
     assert not shuffles_a_copy_of_the_book(plans_of(spark, small_book, "policy_history"))
+
+
+def test_vintages_store_their_states_without_another_shuffle(spark, small_book):
+    plans = plans_of(spark, small_book, "mart_vintages")
+    assert not shuffles_a_copy_of_the_book(plans)
+    assert "max(struct(data_vintage" not in "".join(plans)

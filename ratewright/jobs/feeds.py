@@ -14,6 +14,7 @@ from ratewright.operators import changes, marts
 from ratewright.operators.cleaning import select_policy_columns
 from ratewright.operators.losses import policy_base
 from ratewright.operators.reshape import union_all
+from ratewright.operators.skew import having_keys
 from ratewright.session import materialize
 from ratewright.sources.batches import BatchTable, KeyedTable
 from ratewright.sources.clustering import clustered, look_up
@@ -54,7 +55,7 @@ class PolicyTable:
         if self._rows.last_number() > 0:
             raise ValueError("The policy table has already taken in changes.")
         untouched = {"changed_at": F.lit(None), "record_id": F.lit(None), "cancelled": F.lit(False)}
-        self._rows.upsert(0, policies.withColumns(untouched))
+        self._rows.start(policies.withColumns(untouched))
 
     def apply(self, records: DataFrame, run: int | None = None) -> tuple[DataFrame, DataFrame]:
         """Merge a delivery, and return the affected policies in force before and after it.
@@ -152,11 +153,16 @@ class IncrementalMart:
 
     def start_from(self, book: Book) -> None:
         """Store the book's policies, their losses and the mart that they give."""
-        self._policies.start_from(book.policies())
+        self._policies.start_from(book.policies(in_ranges=True))
         by_id = clustered(book.policy_losses(), ["idpol"])
         losses = self._warehouse.replace(self._losses_table, by_id)
-        base = policy_base(self._banded(self._policies.read()), losses)
-        self._mart.add(0, marts.sum_cells(base, self._mart.keys))
+        policies, keys = self._policies.read(), self._mart.keys
+        # Volume is added up where the policies lie, so only those with a claim are joined.
+        claim_free = self._banded(policies).withColumn("policy_loss_capped", F.lit(0.0))
+        claimants = self._banded(having_keys(policies, losses.select("idpol")))
+        no_volume = dict.fromkeys(("policy_count", "exposure", "exposure_rest"), F.lit(0))
+        costs = marts.sum_cells(policy_base(claimants, losses), keys).withColumns(no_volume)
+        self._mart.add(0, marts.sum_cells(claim_free, keys).unionByName(costs))
 
     def apply(self, records: DataFrame) -> None:
         """Take in a delivery of policy changes."""

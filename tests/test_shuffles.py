@@ -1,10 +1,13 @@
 """A large book is shuffled, sorted and copied no more than its result needs."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from ratewright import Book
+from ratewright.jobs import feeds
 from ratewright.jobs.history import PolicyHistory
 from ratewright.operators import skew
 from ratewright.plans.catalog import PLANS
@@ -79,3 +82,12 @@ def test_vintages_store_their_states_without_another_shuffle(spark, small_book):
     plans = plans_of(spark, small_book, "mart_vintages")
     assert not shuffles_a_copy_of_the_book(plans)
     assert "max(struct(data_vintage" not in "".join(plans)
+
+
+def test_a_new_mart_joins_only_the_policies_with_claims(spark, warehouse, small_book):
+    sample = Book.open(spark, small_book)
+    mart = feeds.IncrementalMart(warehouse, sample.regions)
+    with mock.patch.object(feeds, "policy_base", wraps=feeds.policy_base) as join:
+        mart.start_from(sample)
+    assert join.call_args.args[0].count() == sample.base().where("has_claim = 1").count()
+    assert_same_rows(mart.read(), sample.mart("mart_heatmap"))

@@ -25,6 +25,7 @@ _SAFE_LINE_BYTES = 20_000
 _NULL_SPELLINGS = ("", "NA")
 _NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 _SHORT_WHOLE_NUMBER = r"^-?\d{1,18}(\.0*)?\z"
+_SHORT_WHOLE_NUMBERS = r"^(?:-?\d{1,18}+(?:\.0*+)?+(?:\n|\z))*+\z"
 _ZERO = r"^[^1-9]*([eE]|\z)"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _QUOTING = {"quote": '"', "escape": '"'}
@@ -99,7 +100,7 @@ def _headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per file: its first line as ``header``, and the ``layout`` that it gives."""
     # Lines that cannot be a header are blanked, so they all collapse before the shuffle.
     line = F.col("line")
-    candidate = F.when(line.rlike(f"(?i){names[0]}"), line).alias("line")
+    candidate = F.when(F.lower(line).contains(names[0].lower()), line).alias("line")
     first_lines = (
         lines.withColumn("position", F.monotonically_increasing_id())
         .where("in_first_split")
@@ -130,7 +131,11 @@ def _with_values(lines: DataFrame, schema: StructType) -> DataFrame:
     )
     # Whole numbers share one lambda: a copy per column would make the stage too long to compile.
     whole = [field.name for field in schema if isinstance(field.dataType, IntegralType)]
-    numbers = F.transform(F.array(*(f"{name}_text" for name in whole)), _whole_number)
+    spelled = [f"{name}_text" for name in whole]
+    # The lambda is interpreted, so a line whose numbers are all plain is spared it by one match.
+    all_plain = F.concat_ws("\n", *spelled).rlike(_SHORT_WHOLE_NUMBERS)
+    plain = F.array(*(F.substring_index(text, ".", 1).try_cast("long") for text in spelled))
+    numbers = F.when(all_plain, plain).otherwise(F.transform(F.array(*spelled), _whole_number))
 
     def value(field: StructField) -> Column:
         text = F.col(f"{field.name}_text")

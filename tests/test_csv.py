@@ -5,9 +5,11 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratewright.jobs.load import load_files, quarantine_name
 from ratewright.plans.builds import csv_ingest
+from ratewright.sources import csv_files
 from ratewright.sources.archive import in_arrival_order, lay_out_files
 from ratewright.sources.csv_files import accepted_lines, export_csv, read_delivery, rejected_lines
 from ratewright.sources.schemas import RAW_CLAIMS, RAW_POLICIES
@@ -100,6 +102,14 @@ def test_awkward_text_survives_in_a_file_read_in_many_splits(spark, tmp_path, qu
         assert rejected_lines(delivery).isEmpty()
 
 
+def test_only_lines_with_unusual_numbers_take_the_slow_conversion(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_whole_number", lambda text: F.lit(99).cast("long"))
+    lines = ("1,1", "-2.0,2", "NA,3", "4e0,4", "5.5,5")
+    folder = write(tmp_path / "in" / "a.csv", "idpol,claimamount", *lines)
+    expected = [(1, 1.0), (-2, 2.0), (None, 3.0), (99, 4.0), (99, 5.0)]
+    assert_same_rows(accepted_lines(read_delivery(spark, folder, RAW_CLAIMS)), expected)
+
+
 def test_a_number_must_fit_its_column(spark, tmp_path):
     lines = (",".join(map(str, policy(1, density=density))) for density in (2**31 - 1, 2**31))
     folder = write(tmp_path / "in" / "a.csv", ",".join(RAW_POLICIES.names), *lines)

@@ -186,7 +186,7 @@ def _merge_policies(call: _Call) -> None:
     """Merge policy changes into the stored policy table, which starts from the cleaned book."""
     table = PolicyTable(call.store, call.book.regions)
     if not table.exists():
-        table.start_from(call.book.policies())
+        table.start_from(call.book.policies(in_ranges=True))
     table.apply(call.records("policy_feed"))
 
 

@@ -15,7 +15,7 @@ def policy_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned policy table after all nightly inserts, updates and cancellations."""
     book = Book.open(spark, folder)
     table = PolicyTable(Warehouse.scratch(spark, "feed"), book.regions)
-    table.start_from(book.policies())
+    table.start_from(book.policies(in_ranges=True))
     for delivery in deliveries(spark, folder, "policy_feed"):
         table.apply(delivery)
     return table.read()

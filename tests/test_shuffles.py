@@ -91,3 +91,8 @@ def test_a_new_mart_joins_only_the_policies_with_claims(spark, warehouse, small_
         mart.start_from(sample)
     assert join.call_args.args[0].count() == sample.base().where("has_claim = 1").count()
     assert_same_rows(mart.read(), sample.mart("mart_heatmap"))
+
+
+def test_a_policy_table_is_written_in_id_ranges_straight_from_cleaning(spark, small_book):
+    plans = plans_of(spark, small_book, "policy_feed_upsert")
+    assert "rangepartitioning(idpol" in plans[0] and not shuffles_a_copy_of_the_book(plans)

@@ -1,22 +1,27 @@
 """Choosing one row per key, and listing the rows that were not chosen.
 
-The choice is an aggregate, so each task reduces its own rows first and a key with a third of the
-table sends one row per task through the shuffle.
+The choice is an aggregate, so a key with a third of the table sends one row per task through the
+shuffle. Spark sorts for such an aggregate, and a whole split of a compressed file outgrows a task's
+memory. So the ordinary keys of a large table are shuffled first, into parts of a bounded size.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import finite
 from ratewright.operators.reshape import join_null_safe
-from ratewright.operators.skew import MIN_HOT_ROWS, hot_keys, is_crowded
+from ratewright.operators.skew import MIN_HOT_ROWS, hot_keys, is_crowded, sampled_keys
 from ratewright.session import stored
+from ratewright.sources.files import Files
 
 _ABOVE_ALL = {"int": 2**31, "double": math.inf}
 _COPIES_PER_CHUNK = 10_000
+_ROWS_PER_TASK = 1_000_000
+_SMALL_BYTES = 8 * 1024 * 1024
 
 
 def _rank(rows: DataFrame, key: str) -> Column:
@@ -40,8 +45,30 @@ def least_per_key(rows: DataFrame, key: str, in_ranges: bool = False) -> DataFra
 
     Null keys count as one key. NaN and infinities count as null and come out as null. With
     ``in_ranges``, each partition of the result holds a range of keys.
-    """
 
+    Unless the rows come from small files, a sample of their keys is read at once. It tells how to
+    spread the work, and has no bearing on the result.
+    """
+    if _is_small(rows):
+        return _least(rows.repartitionByRange(key) if in_ranges else rows, key)
+    size, frequent = sampled_keys(rows, key)
+    if frequent:
+        crowded = is_crowded(key, [value for value in frequent if value is not None])
+        rows = rows.where(~crowded).unionByName(_least(rows.where(crowded), key))
+    spread = rows.repartitionByRange if in_ranges else rows.repartition
+    tasks = math.ceil(size / _ROWS_PER_TASK)
+    has_enough = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _least(spread(key) if has_enough else spread(tasks, key), key)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from files that a single task could sort."""
+    paths = rows.inputFiles()
+    sizes = accumulate(map(Files(rows.sparkSession).size, paths))
+    return bool(paths) and all(size <= _SMALL_BYTES for size in sizes)
+
+
+def _least(rows: DataFrame, key: str) -> DataFrame:
     def restored(name: str, kind: str) -> Column:
         value = F.col(f"least.{name}")
         if kind not in _ABOVE_ALL:
@@ -50,7 +77,6 @@ def least_per_key(rows: DataFrame, key: str, in_ranges: bool = False) -> DataFra
 
     ranked = rows.select(key, _rank(rows, key).alias("rank"))
     chosen = ranked.groupBy(key).agg(F.min("rank").alias("least"))
-    chosen = chosen.repartitionByRange(key) if in_ranges else chosen
     return chosen.select(key, *(restored(name, kind) for name, kind in rows.dtypes if name != key))
 
 

@@ -5,10 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.session import materialize
+
 # A key with no more rows than this is no burden to the task that receives it.
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 2_000_000
+_SAMPLE_RATE = 0.001
 # The places in a key's hash that choose its three bits in a word of the sieve.
 _SIEVE_SHIFTS = (46, 52, 58)
 
@@ -24,6 +27,14 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
     return [row[key] for row in hot.take(MAX_HOT_KEYS)]
 
 
+def sampled_keys(rows: DataFrame, key: str) -> tuple[int, list]:
+    """From a sample: about how many rows there are, and the keys that look hot, null included."""
+    counts = materialize(rows.select(key).sample(_SAMPLE_RATE, seed=0).groupBy(key).count())
+    [seen] = counts.agg(F.sum("count")).first()
+    hot = counts.where(F.col("count") > MIN_HOT_ROWS * _SAMPLE_RATE).orderBy(F.desc("count"), key)
+    return round((seen or 0) / _SAMPLE_RATE), [row[key] for row in hot.take(MAX_HOT_KEYS)]
+
+
 def is_crowded(key: str, hot: list) -> Column:
     """Whether a row must be kept out of a shuffle by ``key``: its key is hot or null."""
     return F.col(key).isNull() | F.col(key).isin(hot)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from ratewright import Book
 from ratewright.jobs import feeds
 from ratewright.jobs.history import PolicyHistory
-from ratewright.operators import skew
+from ratewright.operators import dedup, skew
 from ratewright.plans.catalog import PLANS
 from ratewright.sources.batches import KeyedTable
 from ratewright.sources.tables import small_table
 from tests.compare import SPREAD_OUT, assert_same_rows, settings
 from tests.samples import book, change, ids_in, policy, table
-from tests.work import recorded_plans, rows_shuffled
+from tests.work import plan_of, recorded_plans, rows_shuffled
 
 
 @pytest.fixture(autouse=True)
@@ -96,3 +96,22 @@ def test_a_new_mart_joins_only_the_policies_with_claims(spark, warehouse, small_
 def test_a_policy_table_is_written_in_id_ranges_straight_from_cleaning(spark, small_book):
     plans = plans_of(spark, small_book, "policy_feed_upsert")
     assert "rangepartitioning(idpol" in plans[0] and not shuffles_a_copy_of_the_book(plans)
+
+
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_choosing_sorts_bounded_parts_and_never_a_whole_split(spark, monkeypatch, in_ranges):
+    monkeypatch.setattr(dedup, "_ROWS_PER_TASK", 10_000)
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id div 2 AS key", "string(id) value")
+    chosen = dedup.least_per_key(rows, "key", in_ranges)
+    after, before = plan_of(chosen).split("Exchange")
+    assert "Sort" in after and "Sort" not in before
+    sizes = [size for _, size in chosen.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) < 10_000
+
+
+@pytest.mark.parametrize("hot", [-1, None])
+def test_choosing_reduces_a_hot_key_before_the_shuffle(spark, hot):
+    key = F.when(F.col("id") < 100, F.col("id")).otherwise(hot).alias("key")
+    chosen = dedup.least_per_key(spark.range(100_000).select(key, "id"), "key")
+    assert_same_rows(chosen, [(hot, 100), *((n, n) for n in range(100))])
+    assert rows_shuffled(chosen) < 1_000

@@ -13,7 +13,7 @@ from ratewright.operators import dedup, skew
 from ratewright.plans.catalog import PLANS
 from ratewright.sources.batches import KeyedTable
 from ratewright.sources.tables import small_table
-from tests.compare import SPREAD_OUT, assert_same_rows, settings
+from tests.compare import SPREAD_OUT, assert_as_defined, assert_same_rows, settings
 from tests.samples import book, change, ids_in, policy, table
 from tests.work import plan_of, recorded_plans, rows_shuffled
 
@@ -115,3 +115,14 @@ def test_choosing_reduces_a_hot_key_before_the_shuffle(spark, hot):
     chosen = dedup.least_per_key(spark.range(100_000).select(key, "id"), "key")
     assert_same_rows(chosen, [(hot, 100), *((n, n) for n in range(100))])
     assert rows_shuffled(chosen) < 1_000
+
+
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_a_large_book_is_staged_by_one_unsorted_shuffle(
+    spark, hostile_book, monkeypatch, in_ranges
+):
+    monkeypatch.setattr(dedup, "_SMALL_BYTES", 0)
+    staged = Book.open(spark, hostile_book).policies(in_ranges=in_ranges)
+    _, before = re.split(r"Exchange \w+partitioning\(idpol", plan_of(staged))
+    assert "Sort" not in before
+    assert_as_defined(staged, hostile_book, "stage_policies")

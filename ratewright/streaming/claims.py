@@ -23,7 +23,7 @@ class StaticPolicies:
     def __init__(self, warehouse: Warehouse, name: str, policies: DataFrame):
         self._table = KeyedTable(warehouse, name, policies.schema.toNullable(), ["idpol"])
         if self._table.last_number() < 0:
-            self._table.upsert(0, policies)
+            self._table.start(policies)
         self.rows = self._table.read()
 
     def of(self, claims: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ class ClaimIntake(StreamJob):
 
     def __init__(self, warehouse: Warehouse, book: Book):
         super().__init__(warehouse, book)
-        segments = book.policies("accident_year", "age_band", "bm_band")
+        segments = book.policies("accident_year", "age_band", "bm_band", in_ranges=True)
         self._policies = StaticPolicies(warehouse, f"{self.name}/policies", segments)
         accepted = """
             idpol bigint, claim_amount_raw double, claim_amount_capped double,
@@ -79,7 +79,7 @@ class BurningCost(StreamJob):
     def __init__(self, warehouse: Warehouse, book: Book, mart: str = "mart_by_age"):
         super().__init__(warehouse, book)
         self._mart = RunningMart(warehouse, mart, f"{self.name}/{mart}")
-        segments = book.policies("exposure", *self._mart.keys)
+        segments = book.policies("exposure", *self._mart.keys, in_ranges=True)
         self._policies = StaticPolicies(warehouse, f"{self.name}/policies", segments)
         if self._mart.last_run() < 0:
             claim_free = self._policies.rows.withColumn("policy_loss_capped", F.lit(0.0))

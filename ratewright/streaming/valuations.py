@@ -126,7 +126,7 @@ class LargeLossAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, book: Book):
         super().__init__(warehouse, book)
-        segments = book.policies("region", "age_band")
+        segments = book.policies("region", "age_band", in_ranges=True)
         self._policies = StaticPolicies(warehouse, f"{self.name}/policies", segments)
         schema = """
             claim_id bigint, idpol bigint, received_at timestamp_ltz, claim_amount double,

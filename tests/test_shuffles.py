@@ -126,3 +126,8 @@ def test_a_large_book_is_staged_by_one_unsorted_shuffle(
     _, before = re.split(r"Exchange \w+partitioning\(idpol", plan_of(staged))
     assert "Sort" not in before
     assert_as_defined(staged, hostile_book, "stage_policies")
+
+
+def test_alerts_store_their_policies_in_id_ranges_straight_from_cleaning(spark, small_book):
+    plans = plans_of(spark, small_book, "stream_large_loss_alerts")
+    assert "rangepartitioning(idpol" in plans[0] and not shuffles_a_copy_of_the_book(plans)

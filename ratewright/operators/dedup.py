@@ -1,26 +1,28 @@
 """Choosing one row per key, and listing the rows that were not chosen.
 
-The choice is an aggregate, so a key with a third of the table sends one row per task through the
-shuffle. Spark sorts for such an aggregate, and a whole split of a compressed file outgrows a task's
-memory. So the ordinary keys of a large table are shuffled first, into parts of a bounded size.
+The choice is an aggregate for which Spark sorts, and a whole split of a compressed file outgrows a
+task's memory. So a large table is shuffled first, into parts of a bounded size. A key with a third
+of the table fits no such part and may fill whole splits, so its rows are not sorted either: they
+are compared with the least of a sample of them, and only the few that beat it are shuffled.
 """
 
 import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import finite
 from ratewright.operators.reshape import join_null_safe
 from ratewright.operators.skew import MIN_HOT_ROWS, hot_keys, is_crowded, sampled_keys
-from ratewright.session import stored
+from ratewright.session import materialize, stored
 from ratewright.sources.files import Files
 
 _ABOVE_ALL = {"int": 2**31, "double": math.inf}
 _COPIES_PER_CHUNK = 10_000
 _ROWS_PER_TASK = 1_000_000
+_MAX_STRETCH = 4
 _SMALL_BYTES = 8 * 1024 * 1024
 
 
@@ -46,19 +48,32 @@ def least_per_key(rows: DataFrame, key: str, in_ranges: bool = False) -> DataFra
     Null keys count as one key. NaN and infinities count as null and come out as null. With
     ``in_ranges``, each partition of the result holds a range of keys.
 
-    Unless the rows come from small files, a sample of their keys is read at once. It tells how to
-    spread the work, and has no bearing on the result.
+    Unless the rows come from small files, samples of the keys and of the hot keys' rows are read at
+    once. They tell how to spread the work, and have no bearing on the result.
     """
     if _is_small(rows):
         return _least(rows.repartitionByRange(key) if in_ranges else rows, key)
     size, frequent = sampled_keys(rows, key)
+    tasks = math.ceil(size / _ROWS_PER_TASK)
     if frequent:
         crowded = is_crowded(key, [value for value in frequent if value is not None])
-        rows = rows.where(~crowded).unionByName(_least(rows.where(crowded), key))
+        # At this rate the sample fits one task, and about ``tasks`` rows of each hot key remain.
+        rows = _contenders(rows, key, rows.where(crowded).sample(1 / tasks, seed=0))
     spread = rows.repartitionByRange if in_ranges else rows.repartition
-    tasks = math.ceil(size / _ROWS_PER_TASK)
-    has_enough = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _least(spread(key) if has_enough else spread(tasks, key), key)
+    parts = _shuffle_parts(rows.sparkSession, tasks)
+    has_enough = parts <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _least(spread(key) if has_enough else spread(parts, key), key)
+
+
+def _shuffle_parts(spark: SparkSession, tasks: int) -> int:
+    """Into how many parts to shuffle the rows of that many tasks.
+
+    Up to a threshold of parts, Spark writes rows straight to disk; above it, each reading task
+    buffers its whole split. Staying at the threshold takes less memory until the parts have grown
+    to ``_MAX_STRETCH`` times their usual size.
+    """
+    threshold = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(tasks, threshold) if tasks <= _MAX_STRETCH * threshold else tasks
 
 
 def _is_small(rows: DataFrame) -> bool:
@@ -68,6 +83,18 @@ def _is_small(rows: DataFrame) -> bool:
     return bool(paths) and all(size <= _SMALL_BYTES for size in sizes)
 
 
+def _contenders(rows: DataFrame, key: str, sample: DataFrame) -> DataFrame:
+    """The least sampled row of each key, the rows that beat it, and all rows of unsampled keys.
+
+    Every key's least row is among them, whichever of the rows the sample holds. One row per sampled
+    key is broadcast.
+    """
+    leaders = materialize(_least(sample, key))
+    bounds = leaders.select(F.col(key).alias("_key"), _rank(leaders, key).alias("_bound"))
+    no_better = F.col(key).eqNullSafe(F.col("_key")) & (_rank(rows, key) >= F.col("_bound"))
+    return rows.join(F.broadcast(bounds), no_better, "left_anti").unionByName(leaders)
+
+
 def _least(rows: DataFrame, key: str) -> DataFrame:
     def restored(name: str, kind: str) -> Column:
         value = F.col(f"least.{name}")

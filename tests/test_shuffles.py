@@ -1,6 +1,8 @@
 """A large book is shuffled, sorted and copied no more than its result needs."""
 
+import math
 import re
+from itertools import product
 from unittest import mock
 
 import pytest
@@ -15,7 +17,7 @@ from ratewright.sources.batches import KeyedTable
 from ratewright.sources.tables import small_table
 from tests.compare import SPREAD_OUT, assert_as_defined, assert_same_rows, settings
 from tests.samples import book, change, ids_in, policy, table
-from tests.work import plan_of, recorded_plans, rows_shuffled
+from tests.work import plan_of, recorded_plans, rows_shuffled, rows_sorted
 
 
 @pytest.fixture(autouse=True)
@@ -109,6 +111,14 @@ def test_choosing_sorts_bounded_parts_and_never_a_whole_split(spark, monkeypatch
     assert sum(sizes) == 50_000 and max(sizes) < 10_000
 
 
+@pytest.mark.parametrize(("size", "fewest", "most"), [(300_000, 200, 200), (2_000_000, 1800, 2200)])
+def test_parts_grow_only_a_little_to_spare_buffering_splits(spark, monkeypatch, size, fewest, most):
+    monkeypatch.setattr(dedup, "_ROWS_PER_TASK", 1_000)
+    chosen = dedup.least_per_key(spark.range(size).selectExpr("id AS key", "id"), "key")
+    [parts] = re.findall(r"hashpartitioning\(key#\w+, (\d+)\)", plan_of(chosen))
+    assert fewest <= int(parts) <= most
+
+
 @pytest.mark.parametrize("hot", [-1, None])
 def test_choosing_reduces_a_hot_key_before_the_shuffle(spark, hot):
     key = F.when(F.col("id") < 100, F.col("id")).otherwise(hot).alias("key")
@@ -117,6 +127,30 @@ def test_choosing_reduces_a_hot_key_before_the_shuffle(spark, hot):
     assert rows_shuffled(chosen) < 1_000
 
 
+@pytest.mark.parametrize(("hot", "versions"), [(-1, 100_000), (None, 100_000), (-1, 1)])
+def test_choosing_never_sorts_a_split_full_of_one_key(spark, monkeypatch, hot, versions):
+    monkeypatch.setattr(dedup, "_ROWS_PER_TASK", 5_000)
+    key, value = F.lit(hot).cast("long").alias("key"), (F.col("id") % versions).alias("value")
+    rows = spark.range(100_000, numPartitions=1).select(key, value)
+    kind = type(rows)
+    with mock.patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as kept:
+        chosen = dedup.least_per_key(rows, "key")
+    assert_same_rows(chosen, [(hot, 0)])
+    steps = [call.args[0] for call in kept.call_args_list]
+    assert sum(map(rows_sorted, [*steps, chosen])) < 6_000
+
+
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_hot_keys_keep_their_least_row_however_rare(spark, monkeypatch, in_ranges):
+    monkeypatch.setattr(dedup, "_ROWS_PER_TASK", 5_000)
+    schema = "key bigint, share double, age int, name string"
+    versions = product([None, 0, 1], [None, math.nan, -math.inf], [None, 2**31 - 1], [None, "b"])
+    copies = small_table(spark, versions, schema).crossJoin(spark.range(3_000)).drop("id")
+    rare = [(None, None, 2**31 - 1, "a"), (0, 0.5, None, None), (2, None, None, None)]
+    chosen = dedup.least_per_key(copies.union(small_table(spark, rare, schema)), "key", in_ranges)
+    assert_same_rows(chosen, [*rare, (1, None, 2**31 - 1, "b")])
+
+
 @pytest.mark.parametrize("in_ranges", [False, True])
 def test_a_large_book_is_staged_by_one_unsorted_shuffle(
     spark, hostile_book, monkeypatch, in_ranges

@@ -67,3 +67,24 @@ def rows_shuffled(rows: DataFrame) -> int:
         if step.nodeName() == "Exchange":
             total += step.metrics().apply("shuffleRecordsWritten").value()
     return total
+
+
+def rows_sorted(rows: DataFrame) -> int:
+    """Compute a result, and count the rows that enter its sorts."""
+
+    def handed_on(step) -> int:
+        for name in ("numOutputRows", "shuffleRecordsWritten"):
+            if step.metrics().contains(name):
+                return step.metrics().apply(name).value()
+        return handed_on(step.children().head())
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+    pending, total = [fresh._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        step = pending.pop()
+        pending += [step.children().apply(n) for n in range(step.children().size())]
+        if step.nodeName() == "Sort":
+            total += handed_on(step)
+    return total
